@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.chat import context, display, history, tokens
+from lakelens.chat import context, display, history, tokens, tool_calls
 from lakelens.chat.context import ClearingRule
 from lakelens.chat.log import ENTRY
 from lakelens.sources.raw import read_table
@@ -67,3 +67,8 @@ def conversation_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes and dislikes per day."""
     return history.daily_feedback(_log(spark, data_dir))
+
+
+def tool_usage_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tool is called, how often that fails, and how much context its results take."""
+    return tool_calls.tool_statistics(_log(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelens.customers import cleaning, master, revenue, segments, usage
+from lakelens.customers import audit, cleaning, master, revenue, segments, usage
 from lakelens.sources.raw import read_table
 
 
@@ -75,3 +75,8 @@ def marketing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of customers with similar contracts and usage."""
     return segments.peer_groups(_customers_with_usage(spark, data_dir))
+
+
+def sheet_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell texts that cleaning cannot read, for the sheets' owners to correct."""
+    return audit.unreadable_cells({sheet: read_table(spark, data_dir, sheet) for sheet in audit.READERS})

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 DOTTED_DATE = r"\A(\d{2})\.\s*(\d{1,2})\.\s*(\d{1,2})\z"
 DASHED_DATE = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 CALENDAR_MONTH = r"\A\d{4}-(?:0[1-9]|1[0-2])\z"
-NUMBER = r"\A\s*([+-]?\d+)(?:\.\d*)?\s*\z"
+WHOLE_PART = r"\A\s*[+-]?\d+(?=(?:\.\d*)?\s*\z)"
 YES = ("true", "t", "yes", "y", "1")
 NO = ("false", "f", "no", "n", "0")
 
 
 def whole_number(cell: Column | str, data_type: str) -> Column:
     """`1,234.7` as 1234 of `data_type`; null for other text and on overflow."""
-    return F.regexp_extract(F.replace(cell, F.lit(",")), NUMBER, 1).try_cast(data_type)
+    return F.regexp_substr(F.replace(cell, F.lit(",")), F.lit(WHOLE_PART)).try_cast(data_type)
 
 
 def sheet_date(cell: Column | str) -> Column:
     """`24. 3. 9` or `2024-3-9` as a date."""
     dashed = F.regexp_replace(cell, DOTTED_DATE, "20$1-$2-$3")
-    return F.regexp_extract(dashed, DASHED_DATE, 0).try_cast("date")
+    return F.regexp_substr(dashed, F.lit(DASHED_DATE)).try_cast("date")
 
 
 def month_label(cell: Column | str) -> Column:

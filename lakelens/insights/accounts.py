@@ -11,7 +11,7 @@ from lakelens.operators.joins import lookup
 from lakelens.operators.ranking import top_per_group, top_rows
 from lakelens.tracker.entities import INCIDENT
 from lakelens.tracker.items import issue_discussions
-from lakelens.tracker.keywords import with_each_token, without_stop_words
+from lakelens.tracker.keywords import keyword_counts
 from lakelens.tracker.measures import days_to_close
 
 
@@ -90,10 +90,9 @@ def top_customer_incidents(items: DataFrame, comments: DataFrame, created: Perio
 
 def sector_interests(customers: DataFrame, items: DataFrame, top: int = 10) -> DataFrame:
     """The keywords raised by the most customers of each sector."""
-    counts = with_each_token(items).groupBy("customer_name", "keyword").agg(F.count("*").alias("n_items"))
     sectors = customers.select("customer_name", "public_sector_type")
     interests = (
-        lookup(without_stop_words(counts, items), sectors, ["customer_name"])
+        lookup(keyword_counts(items, ["customer_name"]), sectors, ["customer_name"])
         .groupBy("public_sector_type", "keyword")
         .agg(F.count("*").alias("n_customers"), F.sum("n_items").alias("n_items"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelens.functions.text import sparse_vector
 from lakelens.operators.joins import broadcast_if_small, lookup
 from lakelens.search.keyword import postings, sparse_hits
 from lakelens.sources.storage import materialize
@@ -13,9 +14,10 @@ def similar_cases(
     requests: DataFrame, issues: DataFrame, project_items: DataFrame, comments: DataFrame
 ) -> DataFrame:
     """Each accepted request's `top_k` issues with customer, state and lead time, ignoring its type filter."""
-    texts = issues.withColumns({"doc_type": F.lit("ISSUE"), "text": F.concat_ws("\n", "title", "body")})
+    vector = sparse_vector(F.concat_ws("\n", "title", "body"))
+    index = postings(issues.withColumn("doc_type", F.lit("ISSUE")), vector, ["issue_id"])
     of_issues = requests.withColumn("doc_types", F.lit(["ISSUE"]))
-    hits = materialize(sparse_hits(of_issues, postings(texts, "text", ["issue_id"]), ["issue_id"], "top_k"))
+    hits = materialize(sparse_hits(of_issues, index, ["issue_id"], "top_k"))
     found = broadcast_if_small(hits.select(F.col("issue_id").alias("found_id")))
 
     def of_found(rows: DataFrame, issue_id: str) -> DataFrame:

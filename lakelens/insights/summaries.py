@@ -10,11 +10,11 @@ from lakelens.functions.markdown import without_markup
 from lakelens.functions.text import preview
 from lakelens.functions.times import utc_date
 from lakelens.operators.joins import lookup
-from lakelens.operators.ranking import latest_per_key, top_per_group
+from lakelens.operators.ranking import latest_per_key
 from lakelens.sources.storage import materialize
 from lakelens.tracker.entities import INCIDENT
 from lakelens.tracker.items import issue_discussions
-from lakelens.tracker.keywords import with_each_token, without_stop_words
+from lakelens.tracker.keywords import top_keywords
 from lakelens.tracker.measures import days_to_close
 
 QUOTE_LENGTH = 120
@@ -69,10 +69,9 @@ def _figures(issues: DataFrame) -> DataFrame:
 
 
 def _topics(issues: DataFrame, n_topics: int) -> DataFrame:
-    counts = with_each_token(issues).groupBy("customer_name", "keyword").agg(F.count("*").alias("n_items"))
-    recurring = without_stop_words(counts, issues).where("n_items > 1")
     return (
-        top_per_group(recurring, ["customer_name"], [F.desc("n_items"), "keyword"], n_topics)
+        top_keywords(issues, ["customer_name"], n_topics)
+        .where("n_items > 1")
         .groupBy("customer_name")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "keyword")))["keyword"].alias("topics"))
     )

@@ -1,27 +1,126 @@
-"""K-means on Spark ML."""
+"""K-means: on Spark ML for short or sparse feature vectors, and by matrix products for long dense ones."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.functions.vectors import from_matrix, to_matrix
 from lakelens.sources.storage import materialize
 
 SEED = 20_250_101
+# Centres are broadcast, so their number is limited: 2,048 of 1,024 doubles take 16 MB.
+MAX_CENTRES = 2048
+# Further vectors no longer move the centres, so a larger table is learned from a sample of this size.
+TRAINING_VECTORS_PER_CENTRE = 256
+SEED_VECTORS_PER_CENTRE = 12
+VECTORS_PER_TASK = 2048
 
 
-def fit_kmeans(points: DataFrame, k: int, label: str, max_passes: int = 20) -> KMeansModel:
-    """Fit at most `k` centres to the `features` of a non-empty table; the model writes the column `label`."""
-    return KMeans(k=k, predictionCol=label, maxIter=max_passes, seed=SEED).fit(points)
-
+def cluster(points: DataFrame, k: int, label: str, learn_from: DataFrame | None = None, **options) -> DataFrame:
+    """Replace `features` by `label`, the number of the nearest of at most `k` centres.
 
-def cluster(points: DataFrame, k: int, label: str, max_passes: int = 20) -> DataFrame:
-    """Replace `features` by `label`, the number of the nearest of at most `k` centres."""
-    if points.isEmpty():
+    The centres are learned from the points themselves by default. `options` go to Spark ML's `KMeans`.
+    """
+    hashes = points.select(F.xxhash64("features").alias("hash"))
+    first = hashes.first()
+    # Spark ML fails unless it can find two different centres.
+    if first is None or hashes.where(F.col("hash") != first.hash).isEmpty():
         return points.drop("features").withColumn(label, F.lit(0))
-    return materialize(fit_kmeans(points, k, label, max_passes).transform(points).drop("features"))
+    model = KMeans(k=k, predictionCol=label, seed=SEED, **options).fit(learn_from or points)
+    return materialize(model.transform(points).drop("features"))
 
 
 def with_cluster_size(members: DataFrame, label: str, name: str) -> DataFrame:
     """Add the size of each row's cluster. The broadcast holds one row per centre."""
     sizes = members.groupBy(label).agg(F.count("*").alias(name))
     return members.join(F.broadcast(sizes), label).select(*members.columns, name)
+
+
+def fit_centres(points: DataFrame, n_points: int, k: int, max_passes: int = 10) -> np.ndarray | None:
+    """At most `k` k-means centres for the column `vector` of `n_points` rows; None if there are no rows.
+
+    Spark ML measures one distance at a time, which is some ten times slower for vectors of this length.
+    """
+    if not 0 < k <= MAX_CENTRES:
+        raise ValueError(f"The number of centres must be from 1 to {MAX_CENTRES}, not {k}")
+    if not n_points:
+        return None
+    n_training = min(n_points, k * TRAINING_VECTORS_PER_CENTRE)
+    sample = points.select("vector").sample(n_training / n_points, SEED)
+    training = sample.repartition(math.ceil(n_training / VECTORS_PER_TASK)).persist()
+    try:
+        seed_share = min(1.0, max(k * SEED_VECTORS_PER_CENTRE, 100) / n_training)
+        centres = _spread_seeds(to_matrix(training.sample(seed_share, SEED).toArrow()["vector"]), k)
+        cost = math.inf
+        for _ in range(max_passes):
+            earlier_cost, (centres, cost) = cost, _lloyd_pass(training, centres)
+            if cost >= 0.99 * earlier_cost:
+                break
+    finally:
+        training.unpersist()
+    return centres
+
+
+def nearest_centres(spark: SparkSession, centres: np.ndarray, n: int) -> Column:
+    """The positions of the `n` centres nearest to the column `vector`, nearest first."""
+    if len(centres) > MAX_CENTRES:
+        raise ValueError(f"At most {MAX_CENTRES} centres can be broadcast, not {len(centres)}")
+    shared = spark.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("array<int>")
+    def rank_centres(vectors: pa.Array) -> pa.Array:
+        distances = _squared_distances(to_matrix(vectors), shared.value)
+        order = distances.argmin(axis=1)[:, None] if n == 1 else distances.argsort(axis=1)[:, :n]
+        return from_matrix(order.astype(np.int32))
+
+    return rank_centres("vector")
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    point_norms, centre_norms = (np.einsum("ij,ij->i", matrix, matrix) for matrix in (points, centres))
+    return np.maximum(point_norms[:, None] - 2 * (points @ centres.T) + centre_norms, 0)
+
+
+def _spread_seeds(sample: np.ndarray, k: int) -> np.ndarray:
+    """Greedy k-means++: each next seed is the best of a few drawn by their distance from the seeds so far."""
+    random = np.random.default_rng(SEED)
+    chosen, gaps = [0], _squared_distances(sample, sample[:1])[:, 0]
+    while len(chosen) < k and gaps.any():
+        drawn = random.choice(len(sample), size=4, p=gaps / gaps.sum())
+        outcomes = np.minimum(_squared_distances(sample, sample[drawn]), gaps[:, None])
+        best = outcomes.sum(axis=0).argmin()
+        chosen.append(drawn[best])
+        gaps = outcomes[:, best]
+    return np.array(list({sample[i].tobytes(): sample[i] for i in chosen}.values()))
+
+
+def _lloyd_pass(training: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """The means of the vectors nearest to each centre, and their summed squared distances to the old ones."""
+    shared = training.sparkSession.sparkContext.broadcast(centres)
+
+    def partial_means(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"])
+            distances = _squared_distances(vectors, shared.value)
+            cells, member_of, sizes = np.unique(distances.argmin(axis=1), return_inverse=True, return_counts=True)
+            means = np.array([vectors[member_of == i].mean(axis=0) for i in range(len(cells))])
+            costs = np.bincount(member_of, distances.min(axis=1))
+            yield pa.record_batch({"cell": cells, "size": sizes, "cost": costs, "mean": from_matrix(means)})
+
+    mean = vector_to_array(Summarizer.mean(array_to_vector("mean"), F.col("size").cast("double")))
+    moved = (
+        training.mapInArrow(partial_means, "cell bigint, size bigint, cost double, mean array<double>")
+        .groupBy("cell")
+        .agg(mean.alias("mean"), F.sum("cost").alias("cost"))
+        .toArrow()
+        .sort_by("cell")
+    )
+    shared.unpersist()
+    return to_matrix(moved["mean"]), moved["cost"].to_numpy().sum()

@@ -3,12 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelens.sources.storage import materialize_counted
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+ROWS_PER_SALT = 5000
+MAX_SALTS = 20_000
+MAX_HOT_KEYS = 1000
 TILE = ("left_part", "right_part")
 
 
@@ -17,6 +20,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"The keys {unlike} must have the same type on both sides, or they hash differently")
+    return F.xxhash64(*keys).alias("_key_hash")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key to a table with one row per key.
 
@@ -24,8 +34,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     and a table that was just grouped by the same keys gets none. Joining on one derived column more gives
     it one. Spark still broadcasts the table whenever it measures it as small.
     """
-    spread = F.hash(*keys).alias("_spread")
-    return rows.select("*", spread).join(table.select("*", spread), [*keys, "_spread"], how).drop("_spread")
+    key_hash = _key_hash(rows, table, keys)
+    joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
+    return joined.drop("_key_hash")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """As `lookup`, for rows that are known to crowd, at the price of one more pass over their keys.
+
+    The rows of each hot key are dealt out by `row_id` to as many tasks as they need, and only the table rows
+    of those keys are repeated. The broadcast list of hot keys has at most `MAX_HOT_KEYS` pairs of numbers; a
+    key beyond them is joined unsalted.
+    """
+    key_hash = _key_hash(rows, table, keys)
+    hot = F.broadcast(
+        rows.groupBy(key_hash)
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_n_salts"))
+        .where("_n_salts > 1")
+        .orderBy(F.desc("_n_salts"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+    )
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(row_id), n_salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,18 +10,19 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakelens.functions.vectors import from_matrix, to_matrix, unit_vector
+from lakelens.functions.vectors import to_matrix, unit_vector
+from lakelens.operators.clustering import MAX_CENTRES, nearest_centres
 from lakelens.operators.joins import TILE, tiled
 from lakelens.operators.ranking import top_per_group
 from lakelens.sources.storage import materialize, materialize_counted
 
 BLOCK_ROWS = 2048
-MAX_BROADCAST_VECTORS = 2048
+MAX_BROADCAST_QUERIES = 2048
 MAX_CELL_ROWS = 1024
 
 
@@ -40,7 +41,7 @@ class Match:
 
 
 def exact_neighbours(
-    queries: DataFrame, points: DataFrame, match: Match, max_broadcast: int = MAX_BROADCAST_VECTORS
+    queries: DataFrame, points: DataFrame, match: Match, max_broadcast: int = MAX_BROADCAST_QUERIES
 ) -> DataFrame:
     """The true best points of every query.
 
@@ -78,7 +79,7 @@ def approximate_neighbours(
     points: DataFrame,
     match: Match,
     probes: int = 12,
-    max_broadcast: int = MAX_BROADCAST_VECTORS,
+    max_broadcast: int = MAX_CENTRES,
 ) -> DataFrame:
     """Nearly the best points of every query, for two large tables, by cluster pruning.
 
@@ -98,7 +99,7 @@ def approximate_neighbours(
 
     def in_cells(rows: DataFrame, row_id: str, n_cells: int) -> DataFrame:
         if centres is not None:
-            routed = rows.withColumn("cell", nearest_centres(rows, centres, n_cells))
+            routed = rows.withColumn("cell", nearest_centres(rows.sparkSession, centres, n_cells))
         else:
             seekers = rows.select(F.col(row_id).alias("seeker"), "vector")
             found = approximate_neighbours(
@@ -113,20 +114,6 @@ def approximate_neighbours(
     )
 
 
-def nearest_centres(rows: DataFrame, centres: np.ndarray, n: int) -> Column:
-    """The positions of the `n` centres with the greatest inner product with `vector`, best first."""
-    if len(centres) > MAX_BROADCAST_VECTORS:
-        raise ValueError(f"At most {MAX_BROADCAST_VECTORS} centres can be broadcast, not {len(centres)}")
-    shared = rows.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def rank_centres(vectors: pa.Array) -> pa.Array:
-        order = np.argsort(-(to_matrix(vectors) @ shared.value.T), axis=1, kind="stable")
-        return from_matrix(order[:, :n].astype(np.int32))
-
-    return rank_centres("vector")
-
-
 def _pair_schema(queries: DataFrame, points: DataFrame, match: Match) -> StructType:
     left_out = {"vector", "cell", *match.filters}
     fields = [column for column in (*queries.schema, *points.schema) if column.name not in left_out]

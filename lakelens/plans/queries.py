@@ -21,6 +21,7 @@ from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import RUN_DATE, location_and_dataset, read_table
 from lakelens.sources.storage import materialize, scratch_folder
 from lakelens.tracker.entities import ENTITIES, ISSUES
+from lakelens.tracker.items import with_comment_ids_only
 from lakelens.tracker.queries import read_bronze
 
 # Earlier runs that the incremental jobs continue from.
@@ -46,6 +47,12 @@ def _loaded(spark: SparkSession, data_dir: str, table: str, days: Period) -> Dat
     return read_table(spark, data_dir, table).where(days.holds_date(F.col("ingest_date")))
 
 
+def _chunks(spark: SparkSession, data_dir: str, days: Period) -> DataFrame:
+    names = ("issues", "pull_requests", "comments", "project_items")
+    silver = (ENTITIES[name].current(_loaded(spark, data_dir, f"raw_{name}", days)) for name in names)
+    return materialize(chunk_documents(normalize_documents(assemble_documents(*silver))))
+
+
 def customer_bronze_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the three sheets into silver; returns silver usage."""
     return customer.CustomerSilver(spark, *_customer_silver(spark, data_dir)).usage.read().drop("written_on")
@@ -165,21 +172,13 @@ def tracker_silver_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and then gold documents, chunks, timelines and details; returns the details."""
     (silver, dataset), gold = _tracker_silver(spark, data_dir), scratch_folder(spark, "gold")
     tracker_gold.silver_to_gold(spark, silver, gold, dataset)
-    details = tracker_gold.TrackerGold(spark, gold, dataset).details.read()
-    comment_ids = details.withColumn("recent_comments", F.col("recent_comments.comment_id"))
-    return comment_ids.withColumnRenamed("recent_comments", "recent_comment_ids")
+    return with_comment_ids_only(tracker_gold.TrackerGold(spark, gold, dataset).details.read())
 
 
 def vector_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the chunks of the autumn and then today's; returns what the second sync did with each chunk."""
-
-    def chunks_of(days: Period) -> DataFrame:
-        names = ("issues", "pull_requests", "comments", "project_items")
-        silver = (ENTITIES[name].current(_loaded(spark, data_dir, f"raw_{name}", days)) for name in names)
-        return materialize(chunk_documents(normalize_documents(assemble_documents(*silver))))
-
     periods = {"autumn": Period(last=AUTUMN_RUN), "today": ALL_TIME}
-    chunks = side_by_side(spark, {name: partial(chunks_of, days) for name, days in periods.items()})
+    chunks = side_by_side(spark, {when: partial(_chunks, spark, data_dir, periods[when]) for when in periods})
     store = VectorStore(spark, scratch_folder(spark, "gold"), "tracker")
     store.sync(chunks["autumn"], HASHING_ENCODER, AUTUMN_RUN)
     done = store.sync(chunks["today"], HASHING_ENCODER, RUN_DATE)
@@ -190,3 +189,11 @@ def vector_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna({"action": "unchanged", "n_stored": 0})
         .select("chunk_uid", "action", "synced_on", "n_stored")
     )
+
+
+def tracker_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the tracker's chunks, then answer the search requests from their text alone; returns the hits."""
+    chunks = _chunks(spark, data_dir, ALL_TIME)
+    store = VectorStore(spark, scratch_folder(spark, "gold"), "tracker")
+    store.sync(chunks, HASHING_ENCODER, RUN_DATE)
+    return store.search(read_table(spark, data_dir, "search_requests"), chunks, HASHING_ENCODER).hits

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from lakelens.documents.embedding import Encoder
 from lakelens.functions.text import sparse_vector
 from lakelens.plans.tracker_gold import TrackerGold
+from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, SearchResult, Weights, hybrid_search
+from lakelens.search.keyword import postings
 from lakelens.sources.keyed import KeyedTable
-from lakelens.sources.storage import materialize_counted, scratch_scope
+from lakelens.sources.storage import materialize, materialize_counted, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +70,14 @@ class VectorStore:
             self._record_state()
         return pending
 
-    def searchable(self, chunks: DataFrame) -> DataFrame:
-        """The chunks with their stored dense vectors, as the search operators take them."""
-        vectors = self.collection.read().select("chunk_uid", "dense_vector")
-        return chunks.drop("text_hash").join(vectors.hint("merge"), "chunk_uid", "left")
+    def search(
+        self, requests: DataFrame, chunks: DataFrame, encoder: Encoder, weights: Weights = DEFAULT_WEIGHTS
+    ) -> SearchResult:
+        """Hybrid search of the synced chunks for requests given as text. Use the encoder of the last sync."""
+        vectors = self.collection.read()
+        collection = Collection(chunks, vectors, postings(vectors, F.col("sparse_vector")), encoder.dim)
+        embedded = materialize(requests.withColumn("dense_vector", encoder.dense_vector(F.trim("query_text"))))
+        return hybrid_search(embedded, collection, weights)
 
     def audit(self, chunks: DataFrame) -> DataFrame:
         """The chunks with the sizes of their stored vectors, and whether those are of the present text."""

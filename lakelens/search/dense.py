@@ -5,24 +5,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelens.functions.vectors import DENSE_DIM, from_matrix, is_usable_vector, to_matrix
 from lakelens.operators import neighbours
-from lakelens.operators.clustering import fit_kmeans
+from lakelens.operators.clustering import MAX_CENTRES, fit_centres, nearest_centres
 from lakelens.operators.joins import lookup
 from lakelens.operators.neighbours import Match
 from lakelens.operators.ranking import first_per_key, top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, count_eligible
-from lakelens.sources.storage import materialize, materialize_counted
+from lakelens.sources.storage import materialize
 from lakelens.sources.tables import PartitionedTable
 
 BEST_CHUNKS = Match("request_id", "chunk_uid", MAX_TOP_K, FILTERS)
 INDEXED = "chunk_uid string, doc_uid string, repo string, doc_type string, vector array<float>, cell int"
-# More vectors than this per centre no longer move the centres, so a larger collection trains on a sample.
-TRAINING_VECTORS_PER_CELL = 1024
 
 
 def _queries(requests: DataFrame) -> DataFrame:
@@ -58,15 +55,12 @@ class DenseIndex:
 
     def build(self, chunks: DataFrame, n_cells: int | None = None) -> "DenseIndex":
         """Index every usable vector. By default the number of cells grows with the root of their number."""
-        points, n_points = materialize_counted(_points(chunks, self.dim))
-        n_cells = n_cells or min(math.isqrt(n_points) + 2, neighbours.MAX_BROADCAST_VECTORS)
-        centres, placed = np.zeros((1, self.dim)), points.withColumn("cell", F.lit(0))
-        if n_points:
-            features = points.withColumn("features", array_to_vector("vector"))
-            share = min(1.0, TRAINING_VECTORS_PER_CELL * n_cells / n_points)
-            model = fit_kmeans(features.sample(share, seed=n_cells), n_cells, "cell", max_passes=10)
-            centres, placed = np.array(model.clusterCenters()), model.transform(features).drop("features")
-        self.vectors.overwrite(placed)
+        points = _points(chunks, self.dim)
+        n_points = points.count()
+        centres = fit_centres(points, n_points, n_cells or min(math.isqrt(n_points) + 1, MAX_CENTRES))
+        if centres is None:
+            centres = np.zeros((1, self.dim))
+        self.vectors.overwrite(points.withColumn("cell", nearest_centres(self.spark, centres, 1)[0]))
         numbered = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": from_matrix(centres)})
         self.spark.createDataFrame(numbered).write.parquet(f"{self.path}/centres", "overwrite")
         sizes = self.vectors.read().groupBy("cell", *FILTERS.values()).agg(F.count("*").alias("n_chunks"))
@@ -86,7 +80,7 @@ class DenseIndex:
         """
         queries, centres = _queries(requests), self.centres()
         directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
-        by_nearness = neighbours.nearest_centres(queries, directions, len(centres))
+        by_nearness = nearest_centres(self.spark, directions, len(centres))
         sizes = self.spark.read.parquet(f"{self.path}/sizes")
         up_to_here = Window.partitionBy("request_id").orderBy("position")
         probes = materialize(

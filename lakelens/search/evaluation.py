@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import token_set
-from lakelens.functions.vectors import DENSE_DIM
 from lakelens.operators.joins import broadcast_if_small
 from lakelens.search import hybrid
-from lakelens.search.hybrid import Weights
+from lakelens.search.hybrid import Collection, Weights
 from lakelens.search.requests import FILTERS, is_eligible
 from lakelens.sources.storage import materialize
 
@@ -43,11 +42,7 @@ def without_titles(chunks: DataFrame) -> DataFrame:
 
 
 def evaluate_weights(
-    requests: DataFrame,
-    chunks: DataFrame,
-    judgments: DataFrame,
-    grid: Sequence[Weights] = WEIGHT_GRID,
-    dim: int = DENSE_DIM,
+    requests: DataFrame, collection: Collection, judgments: DataFrame, grid: Sequence[Weights] = WEIGHT_GRID
 ) -> DataFrame:
     """Mean precision, recall and reciprocal rank at `top_k` for each setting of the weights.
 
@@ -58,7 +53,7 @@ def evaluate_weights(
     judgments = materialize(judgments)
     settings = F.posexplode(F.array(*map(_described, grid))).alias("setting", "weights")
     scores = F.posexplode(F.array(*map(_score_if_listed, grid))).alias("setting", "score")
-    scored = hybrid.candidates(requests, chunks, dim).select("*", scores).dropna(subset="score")
+    scored = hybrid.candidates(requests, collection).select("*", scores).dropna(subset="score")
     found = (
         hybrid.best_documents(hybrid.best_chunks(scored, "setting"), "setting")
         .join(judgments, ["request_id", "doc_uid"], "left_semi")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelens.functions.text import preview
+from lakelens.functions.text import preview, sparse_vector
 from lakelens.functions.vectors import DENSE_DIM
 from lakelens.operators.joins import broadcast_if_small
 from lakelens.search import keyword
@@ -42,6 +42,20 @@ class Weights:
 DEFAULT_WEIGHTS = Weights()
 
 
+class Collection(NamedTuple):
+    """What is searched: the chunks with their text, their dense vectors of length `dim`, and their postings."""
+
+    chunks: DataFrame
+    vectors: DataFrame
+    postings: DataFrame
+    dim: int = DENSE_DIM
+
+    @classmethod
+    def of(cls, chunks: DataFrame, dim: int = DENSE_DIM) -> "Collection":
+        """The collection held by one table that has both `chunk_text` and `dense_vector`."""
+        return cls(chunks, chunks, keyword.postings(chunks, sparse_vector("chunk_text")), dim)
+
+
 class SearchResult(NamedTuple):
     hits: DataFrame
     rejected: DataFrame
@@ -60,9 +74,10 @@ def pair_up(dense: DataFrame, sparse: DataFrame) -> DataFrame:
     )
 
 
-def candidates(requests: DataFrame, chunks: DataFrame, dim: int = DENSE_DIM) -> DataFrame:
+def candidates(requests: DataFrame, collection: Collection) -> DataFrame:
     """The exact dense and keyword hits of accepted requests, paired up."""
-    return pair_up(dense_hits(requests, chunks, dim), keyword.sparse_hits(requests, keyword.postings(chunks)))
+    dense = dense_hits(requests, collection.vectors, collection.dim)
+    return pair_up(dense, keyword.sparse_hits(requests, collection.postings))
 
 
 def _position(*groups: str) -> Column:
@@ -86,16 +101,16 @@ def fuse(paired: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
 
 
 def hybrid_search(
-    requests: DataFrame, chunks: DataFrame, weights: Weights = DEFAULT_WEIGHTS, dim: int = DENSE_DIM
+    requests: DataFrame, collection: Collection, weights: Weights = DEFAULT_WEIGHTS
 ) -> SearchResult:
     """Answer raw requests from a collection, setting aside those that cannot be answered.
 
     Chunk text stays out of the scoring and is fetched only for the final hits.
     """
-    validated = validate(requests, dim)
-    best = best_documents(fuse(candidates(accepted(validated), chunks, dim), weights))
+    validated = validate(requests, collection.dim)
+    best = best_documents(fuse(candidates(accepted(validated), collection), weights))
     best = materialize(best.select("request_id", "rank", "chunk_uid", "score"))
-    hits = chunks.join(broadcast_if_small(best), "chunk_uid").select(
+    hits = collection.chunks.join(broadcast_if_small(best), "chunk_uid").select(
         "request_id",
         "rank",
         "chunk_uid",
@@ -109,12 +124,10 @@ def hybrid_search(
     return SearchResult(hits, rejected(validated))
 
 
-def answers(
-    requests: DataFrame, chunks: DataFrame, weights: Weights = DEFAULT_WEIGHTS, dim: int = DENSE_DIM
-) -> DataFrame:
+def answers(requests: DataFrame, collection: Collection, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """One row per raw request: its status, and the documents and scores of its hits in order."""
-    validated = validate(requests, dim)
-    best = best_documents(fuse(candidates(accepted(validated), chunks, dim), weights))
+    validated = validate(requests, collection.dim)
+    best = best_documents(fuse(candidates(accepted(validated), collection), weights))
     listed = best.groupBy("request_id").agg(F.collect_list(F.struct("rank", "doc_uid", "score")).alias("hits"))
     hits = F.coalesce(F.sort_array("hits"), F.array())
     return validated.join(listed, "request_id", "left").select(

@@ -5,8 +5,9 @@ requests' terms are broadcast when they measure small, so each task sums its sco
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import sparse_vector, token_set, tokens
@@ -16,19 +17,24 @@ from lakelens.search.requests import FILTERS, MAX_TOP_K, is_eligible
 from lakelens.sources.storage import materialize
 
 CHUNK = ("chunk_uid", "doc_uid")
+POSTINGS = "chunk_uid string, doc_uid string, repo string, doc_type string, term_index int, weight double"
 _REQUEST = ("request_id", "top_k", "prefetch")
 
 
-def _each_term(rows: DataFrame, text: str, weight: str) -> DataFrame:
-    kept = rows.drop(text).columns
+def _each_term(vectors: DataFrame, weight: str) -> DataFrame:
     pairs = F.inline(F.arrays_zip("sparse.indices", "sparse.weights")).alias("term_index", weight)
-    return rows.select(*kept, sparse_vector(text).alias("sparse")).select(*kept, pairs)
+    return vectors.select("*", pairs).drop("sparse")
 
 
-def postings(rows: DataFrame, text: str = "chunk_text", target: Sequence[str] = CHUNK) -> DataFrame:
-    """One row per hashed term of each text, with its `weight`. The first `target` column names the text."""
-    texts = rows.select(*target, *FILTERS.values(), text).repartition(target[0])
-    return _each_term(texts, text, "weight")
+def postings(rows: DataFrame, vector: Column, target: Sequence[str] = CHUNK) -> DataFrame:
+    """One row per term of each row's sparse vector, with its `weight`. The first `target` names the row."""
+    vectors = rows.select(*target, *FILTERS.values(), vector.alias("sparse"))
+    return _each_term(vectors.repartition(target[0]), "weight")
+
+
+def _request_terms(requests: DataFrame) -> DataFrame:
+    vectors = requests.select(*_REQUEST, *FILTERS, sparse_vector("query_text").alias("sparse"))
+    return _each_term(vectors, "query_weight")
 
 
 def _best(matches: DataFrame, target: Sequence[str], score: Column, limit: str, order: Column) -> DataFrame:
@@ -42,8 +48,7 @@ def sparse_hits(
     requests: DataFrame, index: DataFrame, target: Sequence[str] = CHUNK, limit: str = "prefetch"
 ) -> DataFrame:
     """The best eligible targets in `index`, a table of postings, by inner product of term frequencies."""
-    terms = _each_term(requests.select(*_REQUEST, *FILTERS, "query_text"), "query_text", "query_weight")
-    matches = index.join(broadcast_if_small(terms), "term_index")
+    matches = index.join(broadcast_if_small(_request_terms(requests)), "term_index")
     return _best(matches, target, F.col("weight") * F.col("query_weight"), limit, F.col("score"))
 
 
@@ -71,20 +76,37 @@ def bm25_hits(requests: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float
     return _best(matches, CHUNK, score, "top_k", F.round("score", 9))
 
 
-def write_index(chunks: DataFrame, path: str) -> DataFrame:
-    """Store the collection's postings, clustered by term, and return them for use with `sparse_hits`."""
-    index = _each_term(chunks.select(*CHUNK, *FILTERS.values(), "chunk_text"), "chunk_text", "weight")
-    index.hint("rebalance", "term_index").sortWithinPartitions("term_index").write.parquet(path, "overwrite")
-    return chunks.sparkSession.read.schema(index.schema).parquet(path)
-
-
-def term_statistics(index: DataFrame) -> DataFrame:
-    """Per term: the chunks and documents that hold it, its total and greatest weight, and where that is."""
-    strongest = F.min(F.struct((-F.col("weight")).alias("lightness"), "chunk_uid"))
-    return index.groupBy("term_index").agg(
-        F.count("*").alias("n_chunks"),
-        F.count_distinct("doc_uid").alias("n_docs"),
-        F.sum("weight").alias("total_weight"),
-        F.max("weight").alias("max_weight"),
-        strongest["chunk_uid"].alias("top_chunk_uid"),
-    )
+@dataclass(frozen=True)
+class KeywordIndex:
+    """The stored postings of a collection, so that a search need not read or tokenise its text."""
+
+    spark: SparkSession
+    path: str
+
+    def build(self, chunks: DataFrame) -> "KeywordIndex":
+        """Store every posting, clustered by term. A long posting list is spread over several files."""
+        index = postings(chunks, sparse_vector("chunk_text"))
+        clustered = index.hint("rebalance", "term_index").sortWithinPartitions("term_index")
+        clustered.write.parquet(f"{self.path}/postings", "overwrite")
+        return self
+
+    def read(self) -> DataFrame:
+        """All postings."""
+        return self.spark.read.schema(POSTINGS).parquet(f"{self.path}/postings")
+
+    def search(self, requests: DataFrame) -> DataFrame:
+        """As `sparse_hits`. Only the postings of the terms asked for are shuffled."""
+        asked = broadcast_if_small(_request_terms(requests).select("term_index").distinct())
+        return sparse_hits(requests, self.read().join(asked, "term_index", "left_semi").repartition(CHUNK[0]))
+
+    def term_statistics(self) -> DataFrame:
+        """Per term: its chunks and documents, its total and greatest weight, and where that is."""
+        strongest = F.min(F.struct((-F.col("weight")).alias("lightness"), "chunk_uid"))
+        by_term = self.read().groupBy("term_index")
+        return by_term.agg(
+            F.count("*").alias("n_chunks"),
+            F.count_distinct("doc_uid").alias("n_docs"),
+            F.sum("weight").alias("total_weight"),
+            F.max("weight").alias("max_weight"),
+            strongest["chunk_uid"].alias("top_chunk_uid"),
+        )

@@ -10,13 +10,17 @@ from lakelens.sources.storage import scratch_folder
 _HIT = ("request_id", "rank", "chunk_uid")
 
 
-def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
+def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chunk_vectors")
 
 
+def _collection(spark: SparkSession, data_dir: str) -> hybrid.Collection:
+    return hybrid.Collection.of(_chunks(spark, data_dir))
+
+
 def _dense_index(spark: SparkSession, data_dir: str, n_cells: int | None = None) -> dense.DenseIndex:
     index = dense.DenseIndex(spark, scratch_folder(spark, "dense-index"))
-    return index.build(_collection(spark, data_dir), n_cells)
+    return index.build(_chunks(spark, data_dir), n_cells)
 
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,24 +31,24 @@ def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status and limits, and how many chunks it may search."""
     validated = requests.validate(read_table(spark, data_dir, "search_requests"))
-    return requests.validation_report(validated, _collection(spark, data_dir))
+    return requests.validation_report(validated, _chunks(spark, data_dir))
 
 
 def dense_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best chunks by meaning, exactly."""
-    hits = dense.dense_hits(accepted_requests(spark, data_dir), _collection(spark, data_dir))
+    hits = dense.dense_hits(accepted_requests(spark, data_dir), _chunks(spark, data_dir))
     return hits.select(*_HIT, "doc_uid", "score")
 
 
 def sparse_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best chunks by shared words."""
-    index = keyword.postings(_collection(spark, data_dir))
+    index = _collection(spark, data_dir).postings
     return keyword.sparse_hits(accepted_requests(spark, data_dir), index).select(*_HIT, "doc_uid", "score")
 
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best chunks by shared words, weighed by rarity and chunk length."""
-    hits = keyword.bm25_hits(accepted_requests(spark, data_dir), _collection(spark, data_dir))
+    hits = keyword.bm25_hits(accepted_requests(spark, data_dir), _chunks(spark, data_dir))
     return hits.select(*_HIT, "score")
 
 
@@ -62,8 +66,8 @@ def hybrid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyword index and describe each of its terms."""
-    path = f"{scratch_folder(spark, 'keyword-index')}/postings"
-    return keyword.term_statistics(keyword.write_index(_collection(spark, data_dir), path))
+    index = keyword.KeywordIndex(spark, scratch_folder(spark, "keyword-index"))
+    return index.build(_chunks(spark, data_dir)).term_statistics()
 
 
 def dense_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +83,11 @@ def dense_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_documents_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar other documents of every document."""
-    return dense.related_documents(_collection(spark, data_dir))
+    return dense.related_documents(_chunks(spark, data_dir))
 
 
 def search_quality_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense, keyword and hybrid search compared, with relevance taken from the withheld titles."""
-    asked, chunks = accepted_requests(spark, data_dir), _collection(spark, data_dir)
-    judgments = evaluation.title_judgments(asked, chunks)
-    return evaluation.evaluate_weights(asked, evaluation.without_titles(chunks), judgments)
+    asked, chunks = accepted_requests(spark, data_dir), _chunks(spark, data_dir)
+    untitled = hybrid.Collection.of(evaluation.without_titles(chunks))
+    return evaluation.evaluate_weights(asked, untitled, evaluation.title_judgments(asked, chunks))

@@ -9,6 +9,7 @@ from lakelens.functions.times import Period
 from lakelens.operators.joins import union_all
 from lakelens.plans.tracker_bronze import land_records
 from lakelens.plans.tracker_silver import TrackerSilver
+from lakelens.search.hybrid import Collection
 from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import read_table, stream_table
 from lakelens.sources.storage import scratch_folder
@@ -66,7 +67,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every search request, with a stop and restart at noon."""
     requests, chunks = (read_table(spark, data_dir, name) for name in ("search_requests", "chunk_vectors"))
     deliveries = _before_and_after(requests, "requested_at", datetime(2025, 12, 31, 12, tzinfo=UTC))
-    return SearchResponder(spark, scratch_folder(spark, "stream"), chunks).replay(deliveries)
+    return SearchResponder(spark, scratch_folder(spark, "stream"), Collection.of(chunks)).replay(deliveries)
 
 
 def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

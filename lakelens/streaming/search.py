@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelens.functions.vectors import DENSE_DIM
-from lakelens.search.hybrid import DEFAULT_WEIGHTS, Weights, answers
+from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, Weights, answers
 from lakelens.sources.storage import materialize
 from lakelens.sources.tables import BatchTable
 from lakelens.streaming.runner import TableJob
@@ -15,17 +14,11 @@ class SearchResponder(TableJob):
     """Appends one answer per request. All requests of a batch share one search of the collection."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        chunks: DataFrame,
-        weights: Weights = DEFAULT_WEIGHTS,
-        dim: int = DENSE_DIM,
+        self, spark: SparkSession, folder: str, collection: Collection, weights: Weights = DEFAULT_WEIGHTS
     ):
         super().__init__(folder, BatchTable(spark, f"{folder}/answers", ANSWERS))
-        self._chunks = chunks
+        self._collection = collection
         self._weights = weights
-        self._dim = dim
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(answers(materialize(batch), self._chunks, self._weights, self._dim), batch_id)
+        self.table.write(answers(materialize(batch), self._collection, self._weights), batch_id)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.operators.joins import lookup, union_all
+from lakelens.operators.joins import lookup, salted_lookup, union_all
 from lakelens.operators.ordered import row_numbers
 from lakelens.operators.ranking import latest_per_key, top_per_group
 
@@ -129,9 +129,15 @@ def item_details(tracker: Tracker, n_recent_comments: int = 5) -> DataFrame:
     return details.fillna(0, ["n_comments", "n_events"])
 
 
+def with_comment_ids_only(details: DataFrame) -> DataFrame:
+    """The detail table with `recent_comment_ids` in place of the comments themselves."""
+    ids = details.withColumn("recent_comments", F.col("recent_comments.comment_id"))
+    return ids.withColumnRenamed("recent_comments", "recent_comment_ids")
+
+
 def item_timelines(items: DataFrame, timeline: DataFrame) -> DataFrame:
     """Every event of every item in `all_items`, numbered in time order."""
-    events = lookup(with_item(timeline), items.select(*ITEM, "repo", "number"), ITEM)
+    events = salted_lookup(with_item(timeline), items.select(*ITEM, "repo", "number"), ITEM, "event_uid")
     columns = ["repo", "number", "event_uid", "event_type", "detail", "created_at"]
     numbered = row_numbers(events.select(*ITEM, *columns), ITEM, ["created_at", "event_uid"], "event_no")
     return numbered.select(*ITEM, "event_no", *columns)
@@ -139,15 +145,14 @@ def item_timelines(items: DataFrame, timeline: DataFrame) -> DataFrame:
 
 def orphans(tracker: Tracker) -> DataFrame:
     """Comments, events and cards that name a parent which does not exist. Naming none is allowed."""
+    keys = {"comments": "comment_id", "timeline": "event_uid", "project_items": "project_item_id"}
     children = union_all(
-        with_item(rows).select(F.lit(name).alias("child_table"), F.col(key).cast("string").alias("child_id"), *ITEM)
-        for name, key, rows in (
-            ("comments", "comment_id", tracker.comments),
-            ("timeline", "event_uid", tracker.timeline),
-            ("project_items", "project_item_id", tracker.project_items),
-        )
+        with_item(getattr(tracker, name))
+        .where(F.isnotnull("item_id"))
+        .select(F.lit(name).alias("child_table"), F.col(key).cast("string").alias("child_id"), *ITEM)
+        for name, key in keys.items()
     )
     parents = all_items(tracker.issues, tracker.pull_requests).select(*ITEM)
-    return lookup(children.where(F.col("item_id").isNotNull()), parents, ITEM, "left_anti").selectExpr(
+    return salted_lookup(children, parents, ITEM, "child_id", "left_anti").selectExpr(
         "child_table", "child_id", "item_type as parent_type", "item_id as parent_id"
     )

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.functions.text import token_set
+from lakelens.functions.text import token_set, tokens
 from lakelens.operators.joins import lookup
 from lakelens.operators.ranking import top_per_group
+from lakelens.sources.storage import materialize
 
 # A token in more than one item out of this many says nothing about any of them.
 STOP_WORD_ONE_IN = 10
@@ -15,23 +16,21 @@ STOP_WORD_ONE_IN = 10
 SKETCH_BITS = 12
 
 
-def with_each_token(items: DataFrame) -> DataFrame:
-    """Repeat each item for every distinct token of its title and body, as `keyword`."""
-    return items.withColumn("keyword", F.explode(token_set("title", "body")))
-
-
-def without_stop_words(counts: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop the too common tokens from `counts`, which gives `n_items` per `keyword` and group of `items`."""
-    n_all = items.agg(F.count("*")).scalar()
-    totals = counts.groupBy("keyword").agg(F.sum("n_items").alias("n_items"))
-    stop_words = totals.where(F.col("n_items") * STOP_WORD_ONE_IN > n_all).select("keyword")
+def keyword_counts(items: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`n_items` per group and `keyword`: a token of the title or body that is no stop word over all items."""
+    # Every item also gets the empty token, whose total is the number of items, so they are read only once.
+    keyword = F.explode(F.array_append(token_set("title", "body"), "")).alias("keyword")
+    mentions = items.select(*groups, keyword)
+    counts = materialize(mentions.groupBy(*groups, "keyword").agg(F.count("*").alias("n_items")))
+    n_all = counts.where("keyword = ''").agg(F.sum("n_items")).scalar()
+    totals = counts.groupBy("keyword").agg(F.sum("n_items").alias("total"))
+    stop_words = totals.where(F.col("total") * STOP_WORD_ONE_IN > n_all).select("keyword")
     return lookup(counts, stop_words, ["keyword"], "left_anti")
 
 
 def top_keywords(items: DataFrame, groups: Sequence[str], top: int = 10) -> DataFrame:
     """The keywords found in the most items of each group."""
-    counts = with_each_token(items).groupBy(*groups, "keyword").agg(F.count("*").alias("n_items"))
-    ranked = top_per_group(without_stop_words(counts, items), groups, [F.desc("n_items"), "keyword"], top)
+    ranked = top_per_group(keyword_counts(items, groups), groups, [F.desc("n_items"), "keyword"], top)
     return ranked.select(*groups, "rank", "keyword", "n_items")
 
 
@@ -50,9 +49,9 @@ def customer_reach(issues: DataFrame, project_items: DataFrame, comments: DataFr
         .agg(F.hll_sketch_agg("customer_name", SKETCH_BITS).alias("customers"))
         .join(issues.select("issue_id", "created_at"), "issue_id")
     )
+    mentions = texts.select("issue_id", F.explode(tokens("text")).alias("keyword")).distinct()
     return (
-        lookup(texts, raised, ["issue_id"])
-        .withColumn("keyword", F.explode(token_set("text")))
+        lookup(mentions, raised, ["issue_id"])
         .groupBy("keyword")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("n_customers"),

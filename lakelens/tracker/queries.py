@@ -28,6 +28,10 @@ def _all_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.all_items(read_current(spark, data_dir, "issues"), read_current(spark, data_dir, "pull_requests"))
 
 
+def _tracker(spark: SparkSession, data_dir: str) -> items.Tracker:
+    return items.Tracker(*(read_current(spark, data_dir, entity) for entity in ENTITIES))
+
+
 def pull_requests_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of every pull request, with its lead time."""
     return read_current(spark, data_dir, "pull_requests").drop("labels")
@@ -61,7 +65,7 @@ def label_assignee_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments, events and cards whose parent does not exist."""
-    return items.orphans(items.Tracker(*(read_current(spark, data_dir, entity) for entity in ENTITIES)))
+    return items.orphans(_tracker(spark, data_dir))
 
 
 def serving_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +101,12 @@ def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.look_up_items(serving_items(spark, data_dir), requests)
 
 
+def item_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full details of the issue or pull request behind each of those requests."""
+    details = items.with_comment_ids_only(items.item_details(_tracker(spark, data_dir)))
+    return listing.look_up_details(details, detail_requests(read_table(spark, data_dir, "chat_log")))
+
+
 def issue_share_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's 20 largest groups by customer, type, assignee and status."""
     axes = ["customer", "type", "assignee", "status"]

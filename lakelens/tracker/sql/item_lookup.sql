@@ -1,15 +1,5 @@
-WITH calls AS (
-    SELECT CASE WHEN c.name = 'issue_detail' AND json_valid(c.args) THEN c.args::JSON END AS args
-    FROM (SELECT unnest(tool_calls) AS c FROM chat_log)
-), asked AS (
-    SELECT DISTINCT try_cast(args ->> 'issue_number' AS BIGINT) AS issue_number,
-        CASE WHEN json_type(args, '$.repo') = 'VARCHAR' THEN nullif(args ->> 'repo', '') END AS asked_repo
-    FROM calls
-    WHERE json_type(args, '$.issue_number') IN ('BIGINT', 'UBIGINT')
-)
 SELECT a.issue_number, asked_repo, project_item_id IS NOT NULL AS found, project_item_id, repo, title, status,
     customer_name, assignee, created_at, closed_at, left(body, 500) AS body
-FROM asked a
+FROM detail_requests a
 LEFT JOIN serving_items s ON s.issue_number = a.issue_number AND s.repo = coalesce(asked_repo, s.repo)
-WHERE a.issue_number IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY a.issue_number, asked_repo ORDER BY project_item_id) = 1

@@ -1,11 +1,12 @@
 """Models learned from the title and body of issues, on Spark ML."""
 
 import logging
+import math
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +15,16 @@ from lakelens.functions.text import token_set
 from lakelens.functions.times import midnight
 from lakelens.operators.clustering import cluster, with_cluster_size
 from lakelens.operators.ranking import top_per_group
-from lakelens.sources.storage import materialize
+from lakelens.sources.storage import materialize, materialize_counted
 from lakelens.tracker.entities import BUG, GENERAL, IMPROVEMENT, INCIDENT
 
 log = logging.getLogger(__name__)
 
 ISSUE_TYPES = [GENERAL, IMPROVEMENT, INCIDENT, BUG]
-# A title is short and to the point, so each of its words counts this many times more.
+# A title is short and to the point, so in a pattern each of its words counts this many times more.
 EXTRA_TITLE_WEIGHT = 2
+# Keeps a text of only unique or only universal words from becoming a zero vector, which has no direction.
+LEAST_WORD_WEIGHT = 0.01
 
 
 class TypeSuggestions(NamedTuple):
@@ -31,60 +34,61 @@ class TypeSuggestions(NamedTuple):
     accuracy: float | None
 
 
-def _with_words(rows: DataFrame, *kept) -> DataFrame:
-    words = token_set("title", "body").alias("words"), token_set("title").alias("title_words")
-    return materialize(rows.select(*kept, *words))
-
-
-def _word_counts(rows: DataFrame, n_features: int) -> DataFrame:
-    weighted = rows.withColumn("terms", F.concat("words", *["title_words"] * EXTRA_TITLE_WEIGHT))
-    return HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features).transform(weighted)
-
-
-def suggest_issue_types(items: DataFrame, train_before: date) -> TypeSuggestions:
+def suggest_issue_types(items: DataFrame, train_before: date, n_features: int = 2**15) -> TypeSuggestions:
     """Learn the type from the hand-labelled serving items created before a day, and suggest one for the rest.
 
-    The model is naive Bayes, which trains in a single pass over the items.
+    The model is a logistic regression on hashed words. Its L1 penalty leaves only the few words that tell a
+    type, and eases as there are more items to learn from.
     """
-    types = F.lit(ISSUE_TYPES)
-    is_training = F.col("issue_type").isin(ISSUE_TYPES) & (F.col("created_at") < midnight(train_before))
+    types, is_labelled = F.lit(ISSUE_TYPES), F.col("issue_type").isin(ISSUE_TYPES)
+    is_training = is_labelled & (F.col("created_at") < midnight(train_before))
     label = F.when(is_training, F.array_position(types, F.col("issue_type")) - 1.0).alias("label")
-    rows = _word_counts(_with_words(items, "project_item_id", "issue_type", label), 2**16)
+    words = token_set("title", "body").alias("words")
+    rows = materialize(items.select("project_item_id", "issue_type", label, words))
+    rows = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features).transform(rows)
     training, others = rows.where("label is not null"), rows.where("label is null")
 
-    # The model numbers the labels that it has seen, which need not be all four.
-    seen = [ISSUE_TYPES[int(label)] for (label,) in sorted(training.select("label").distinct().collect())]
     predicted_type, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if seen:
-        others = NaiveBayes(featuresCol="counts", smoothing=0.3).fit(training).transform(others)
-        predicted_type = F.get(F.lit(seen), F.col("prediction").cast("int"))
+    if n_training := training.count():
+        learner = LogisticRegression(maxIter=15, elasticNetParam=1.0, regParam=1 / math.sqrt(n_training + 100))
+        others = learner.fit(training).transform(others)
+        predicted_type = F.get(types, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))
-    suggestions = materialize(
-        others.select(
-            "project_item_id", "issue_type", predicted_type.alias("predicted_type"), confidence.alias("confidence")
-        )
-    )
+    guesses = predicted_type.alias("predicted_type"), confidence.alias("confidence")
+    suggestions = materialize(others.select("project_item_id", "issue_type", *guesses))
+
     is_right = (F.col("predicted_type") == F.col("issue_type")).cast("double")
-    accuracy = suggestions.where(F.col("issue_type").isin(ISSUE_TYPES)).agg(F.avg(is_right)).first()[0]
+    accuracy = suggestions.where(is_labelled).agg(F.avg(is_right)).first()[0]
     log.info("Issue type accuracy on labelled items from %s on: %s", train_before, accuracy)
     return TypeSuggestions(suggestions, accuracy)
 
 
-def issue_patterns(issues: DataFrame, n_patterns: int = 40, n_keywords: int = 10) -> DataFrame:
-    """Cluster the issues that have words by k-means on unit TF-IDF vectors, and describe each pattern.
+def issue_patterns(
+    issues: DataFrame, n_patterns: int = 40, n_keywords: int = 10, n_features: int = 2**13
+) -> DataFrame:
+    """Cluster the issues that have words by the cosine of their TF-IDF vectors, and describe each pattern.
 
-    A pattern's keywords are those that are both frequent in it and concentrated in it.
+    Each wording is learned from once, so a flood of one alert does not claim the patterns. A pattern's
+    keywords are those that are both frequent in it and concentrated in it.
     """
-    rows = _word_counts(_with_words(issues, "issue_id").where(F.size("words") > 0), 2**14)
-    if not rows.isEmpty():
-        rows = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(rows).transform(rows)
-        rows = rows.withColumn("counts", F.col("weights"))
-    points = Normalizer(inputCol="counts", outputCol="features").transform(rows)
-    members = cluster(points.select("issue_id", "words", "features"), n_patterns, "pattern", max_passes=10)
-
-    counts = members.select("pattern", F.explode("words").alias("word")).groupBy("pattern", "word").count()
+    stressed = F.flatten(F.array_repeat(token_set("title"), EXTRA_TITLE_WEIGHT))
+    terms = F.sort_array(F.concat(token_set("title", "body"), stressed))
+    worded = materialize(issues.select("issue_id", terms.alias("terms"))).where(F.size("terms") > 0)
+    wordings, n_wordings = materialize_counted(worded.select("terms").distinct())
+
+    count_terms = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features).transform
+    weigher = ElementwiseProduct(inputCol="counts", outputCol="features", scalingVec=[1.0] * n_features)
+    if n_wordings:
+        rarity = IDF(inputCol="counts", minDocFreq=2).fit(count_terms(wordings)).idf
+        weigher.setScalingVec(rarity + LEAST_WORD_WEIGHT)
+    points, distinct = (weigher.transform(count_terms(rows)).drop("counts") for rows in (worded, wordings))
+    members = cluster(
+        points, n_patterns, "pattern", distinct, distanceMeasure="cosine", initMode="random", maxIter=10
+    )
+
+    words = members.select("pattern", F.explode(F.array_distinct("terms")).alias("word"))
     concentration = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    scored = counts.withColumn("score", F.col("count") * concentration)
+    scored = words.groupBy("pattern", "word").count().withColumn("score", F.col("count") * concentration)
     keywords = (
         top_per_group(scored, ["pattern"], [F.desc("score"), "word"], n_keywords)
         .groupBy("pattern")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lakelens.session import build_session
+from tests.odd_data import write_odd_copy
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,8 @@ def small(datasets) -> str:
 @pytest.fixture(scope="session")
 def medium(datasets) -> str:
     return str(datasets / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd(small, tmp_path_factory) -> str:
+    return write_odd_copy(small, tmp_path_factory.mktemp("odd"))

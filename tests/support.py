@@ -1,34 +1,22 @@
 """Building small tables and comparing results."""
 
-import importlib
-import inspect
 import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakelens import definitions
+from lakelens.sources import storage
 from lakelens.sources.raw import SCHEMAS, table_path
 
-QUERY_PACKAGES = ("customers", "tracker", "insights", "documents", "search", "chat", "plans", "streaming")
-
-
-def ready_made_queries() -> dict:
-    """Every public function of the `queries` modules, by name."""
-    modules = [importlib.import_module(f"lakelens.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -138,6 +126,20 @@ def settings(spark, values: dict):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_before_write(table_name: str):
+    """Let the job in the block die just as it is about to write to a table."""
+    write_folder = storage.write_folder
+
+    def write_or_stop(rows, path, *args):
+        if table_name in Path(path).parts:
+            raise RuntimeError("stopped for the test")
+        return write_folder(rows, path, *args)
+
+    with patch.object(storage, "write_folder", write_or_stop), pytest.raises(Exception, match="stopped for"):
+        yield
+
+
 def final_plan(frame) -> str:
     """The physical plan as it was in the end, after running it."""
     frame.collect()
