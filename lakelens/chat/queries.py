@@ -7,7 +7,6 @@ from lakelens.chat import context, display, history, tokens, tool_calls
 from lakelens.chat.context import ClearingRule
 from lakelens.chat.log import ENTRY
 from lakelens.sources.raw import read_table
-from lakelens.sources.storage import materialize
 
 # The to-do list is the assistant's plan, so the everyday rule leaves it alone.
 EVERYDAY_RULE = ClearingRule(excluded_tools=["write_todos"])
@@ -59,11 +58,6 @@ def conversation_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.conversation_index(_log(spark, data_dir))
 
 
-def conversation_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of current messages, after edits and deletions, and read it back."""
-    return materialize(history.current_messages(_log(spark, data_dir)))
-
-
 def reply_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes and dislikes per day."""
     return history.daily_feedback(_log(spark, data_dir))

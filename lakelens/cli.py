@@ -13,15 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from lakelens.catalog import ready_made_queries
 from lakelens.documents.embedding import Encoder
 from lakelens.functions.times import Period
-from lakelens.plans import customer, daily, tracker_bronze, tracker_gold, tracker_silver, vector_sync
+from lakelens.plans import conversations, customer, daily, tracker_bronze, tracker_gold, tracker_silver, vector_sync
+from lakelens.plans.views import create_views
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Weights
 from lakelens.session import build_session
 from lakelens.sources.landing import LandingZone
-from lakelens.sources.raw import RECORD_SCHEMAS, read_table
-from lakelens.streaming.tracker import start_landing_to_silver
+from lakelens.sources.raw import RECORD_SCHEMAS, read_table, stream_table
+from lakelens.streaming.conversations import BudgetAlerts, MessageStore
+from lakelens.streaming.replies import ChunkLog, ReplyStore, ToolCallStore
+from lakelens.streaming.tracker import CardStatusCounts, start_landing_to_silver
 
 Args = argparse.Namespace
 
+# Each streaming job, and the raw table that it follows.
+STREAMS = {
+    "reply-chunks": (ChunkLog, "reply_lines"),
+    "replies": (ReplyStore, "reply_lines"),
+    "tool-calls": (ToolCallStore, "reply_lines"),
+    "budget-alerts": (BudgetAlerts, "chat_log"),
+    "messages": (MessageStore, "chat_log"),
+    "card-counts": (CardStatusCounts, "raw_project_items"),
+}
 OPTIONS = {
     "--lake": dict(required=True, help="folder that holds the landing, bronze, silver and gold layers"),
     "--dataset": dict(required=True, help="name of the dataset within each layer"),
@@ -40,6 +52,10 @@ OPTIONS = {
     "--top-k": dict(type=int, help="documents per search"),
     "--dense-weight": dict(type=float, default=DEFAULT_WEIGHTS.dense, help="weight of meaning"),
     "--sparse-weight": dict(type=float, default=DEFAULT_WEIGHTS.sparse, help="weight of shared words"),
+    "--every": dict(help='keep running at this interval, such as "1 minute" (default: catch up and end)'),
+    "--as-of": dict(type=date.fromisoformat, default=date.max, help="day of the snapshots (default: the latest)"),
+    "job": dict(choices=STREAMS, help="the table to keep up to date"),
+    "statement": dict(help="a Spark SQL statement; SHOW VIEWS lists the tables"),
     "name": dict(help="a name that list-queries shows"),
     "texts": dict(nargs="+", help="one search per text"),
 }
@@ -117,8 +133,8 @@ def stream_tracker(spark: SparkSession, args: Args) -> None:
     """Take the files that landed since the last call straight into silver."""
     lake = _lake(args)
     silver = tracker_silver.TrackerSilver(spark, lake.silver, args.dataset)
-    for stream in start_landing_to_silver(LandingZone(spark, lake.landing), silver):
-        stream.awaitTermination()
+    for running in start_landing_to_silver(LandingZone(spark, lake.landing), silver):
+        running.awaitTermination()
 
 
 def build_documents(spark: SparkSession, args: Args) -> dict:
@@ -150,6 +166,25 @@ def search(spark: SparkSession, args: Args) -> dict:
     return {"rejected": dict(result.rejected.collect())}
 
 
+def apply_chat_log(spark: SparkSession, args: Args) -> dict:
+    """Write the day's snapshot of current chat messages."""
+    log = read_table(spark, args.data, "chat_log")
+    return {"messages": conversations.apply_log(log, _lake(args).silver, args.dataset, args.run_date)}
+
+
+def stream(spark: SparkSession, args: Args) -> None:
+    """Keep a table up to date from the files that a raw table gains."""
+    job_type, source = STREAMS[args.job]
+    job = job_type(spark, f"{args.lake}/streams/{args.dataset}/{args.job}")
+    job.start(stream_table(spark, args.data, source), args.every).awaitTermination()
+
+
+def sql(spark: SparkSession, args: Args) -> None:
+    """Run SQL on the stored silver and gold tables."""
+    create_views(spark, _lake(args), args.dataset, args.as_of)
+    _deliver(spark.sql(args.statement), args.out)
+
+
 def query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query on a folder of raw tables."""
     _deliver(ready_made_queries()[args.name](spark, args.data), args.out)
@@ -168,6 +203,9 @@ COMMANDS = {
     sync_vectors: (*DATASET, *MODEL, "--run-date"),
     run_daily: (*DATASET, *DAYS, *MODEL, "--run-date", "--last-stage"),
     search: (*DATASET, *MODEL, *SEARCH),
+    apply_chat_log: (*DATASET, "--data", "--run-date"),
+    stream: ("job", *DATASET, "--data", "--every"),
+    sql: ("statement", *DATASET, "--as-of", "--out"),
     query: ("name", "--data", "--out"),
 }
 

@@ -1,6 +1,6 @@
 """The customer lakehouse: spreadsheet exports to bronze, silver and gold.
 
-A layer keeps a dataset's tables in the folder `<location>/<dataset>`, which its first write creates.
+A dataset's namespace in a layer is the folder `<location>/<dataset>`. The first write creates it and its tables.
 """
 
 from collections.abc import Callable, Sequence
@@ -152,6 +152,7 @@ def silver_to_gold(
     """Write the run date's gold snapshots from all usage months and the latest contracts and contacts."""
     silver = CustomerSilver(spark, silver_location, dataset)
     gold = CustomerGold(spark, gold_location, dataset)
+    storage.require(spark, silver.usage.path)
     usage, contracts = silver.usage.read(), silver.contracts.as_of(run_date)
     master = customer_master(contracts, silver.contacts.as_of(run_date), usage)
     writes = {

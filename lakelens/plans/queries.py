@@ -14,7 +14,7 @@ from lakelens.documents.chunking import chunk_documents
 from lakelens.documents.embedding import HASHING_ENCODER
 from lakelens.functions.times import ALL_TIME, Period
 from lakelens.operators.joins import union_all
-from lakelens.plans import customer, tracker_bronze, tracker_gold, tracker_silver
+from lakelens.plans import conversations, customer, tracker_bronze, tracker_gold, tracker_silver
 from lakelens.plans.vector_sync import VectorStore
 from lakelens.session import side_by_side
 from lakelens.sources.landing import LandingZone
@@ -197,3 +197,10 @@ def tracker_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     store = VectorStore(spark, scratch_folder(spark, "gold"), "tracker")
     store.sync(chunks, HASHING_ENCODER, RUN_DATE)
     return store.search(read_table(spark, data_dir, "search_requests"), chunks, HASHING_ENCODER).hits
+
+
+def conversation_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the chat log's edits and deletions; returns the stored current messages."""
+    silver = scratch_folder(spark, "silver")
+    conversations.apply_log(read_table(spark, data_dir, "chat_log"), silver, "chat", RUN_DATE)
+    return conversations.messages_table(spark, silver, "chat").as_of(RUN_DATE).drop("snapshot_date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.times import ALL_TIME, Period
 from lakelens.session import side_by_side
-from lakelens.sources import landing, raw
+from lakelens.sources import landing, raw, storage
 from lakelens.sources.landing import LandingZone
 from lakelens.sources.tables import PartitionedTable
 
@@ -52,10 +52,11 @@ def landing_to_bronze(
 
     Each day is a partition of its own, so loading it again does not double its rows.
     """
+    storage.require(spark, landing_location)
     zone, bronze = LandingZone(spark, landing_location), TrackerBronze(spark, bronze_location, dataset)
 
     def load(entity: str) -> LoadCounts:
-        landed = {day for day in zone.days(entity) if day in days}
+        landed = zone.days(entity, days)
         parsed = landing.parse_lines(entity, zone.lines(entity, days)).persist()
         try:
             return LoadCounts(

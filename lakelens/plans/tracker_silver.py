@@ -9,6 +9,7 @@ from lakelens.functions.times import ALL_TIME, Period
 from lakelens.operators.joins import union_all
 from lakelens.plans.tracker_bronze import TrackerBronze
 from lakelens.session import side_by_side
+from lakelens.sources import storage
 from lakelens.sources.keyed import KeyedTable
 from lakelens.sources.tables import BatchTable, PartitionedTable
 from lakelens.tracker.entities import ENTITIES, Entity
@@ -71,6 +72,7 @@ def bronze_to_silver(
     """Merge the bronze rows of these days into silver. Returns the rows changed and quarantined."""
     bronze = TrackerBronze(spark, bronze_location, dataset)
     silver = TrackerSilver(spark, silver_location, dataset)
+    storage.require(spark, bronze.folder)
     steps = {}
     for name, entity in ENTITIES.items():
         rows = bronze.records(name).read_days(days)

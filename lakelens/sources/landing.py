@@ -26,6 +26,8 @@ REQUIRED_FIELDS = {
 
 @dataclass(frozen=True)
 class LandingZone:
+    """The landed files of all five entities under one location."""
+
     spark: SparkSession
     location: str
 
@@ -36,13 +38,14 @@ class LandingZone:
         lines = records.select(line.alias("line"), F.col("ingest_date").alias("date"))
         return self._table(entity).replace_partitions(lines)
 
-    def days(self, entity: str) -> list[date]:
-        """The days that have landed, oldest first."""
-        return self._table(entity).days()
+    def days(self, entity: str, period: Period = ALL_TIME) -> list[date]:
+        """The days of the period that have landed, oldest first."""
+        return self._table(entity).days(period)
 
     def lines(self, entity: str, days: Period = ALL_TIME) -> DataFrame:
         """The landed `line`s of these days with their `ingest_date`. Other days' files are not opened."""
-        return self._table(entity).read_days(days).withColumnRenamed("date", "ingest_date")
+        landed = self._table(entity).read_days(days) if self.days(entity, days) else storage.no_rows(self.spark, LINES)
+        return landed.withColumnRenamed("date", "ingest_date")
 
     def stream_lines(self, entity: str) -> DataFrame:
         """As `lines`, as a stream that takes each file once."""

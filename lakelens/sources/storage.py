@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail if a job's input is absent, so that a mistyped location does not pass for a quiet day."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     file_system, located = _locate(spark, path)

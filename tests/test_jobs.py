@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from lakelens import cli
 from lakelens.documents.embedding import HASHING_ENCODER
 from lakelens.functions.times import Period
-from lakelens.plans import customer, daily, queries
+from lakelens.plans import conversations, customer, daily, queries
 from lakelens.plans.tracker_gold import TrackerGold, silver_to_gold
 from lakelens.plans.tracker_silver import TrackerSilver, bronze_to_silver
 from lakelens.plans.vector_sync import VectorStore
 from lakelens.sources.raw import RUN_DATE, SCHEMAS, location_and_dataset, read_table, table_path
+from lakelens.streaming.conversations import MessageStore
 from lakelens.tracker.entities import ENTITIES
 from tests import plain_text
 from tests.records import bronze, card, comment, event, issue
@@ -161,6 +162,24 @@ def test_landed_records_become_searchable_from_the_command_line(spark, tiny, tmp
     best = spark.read.parquet(out).where("rank = 1").first()
     assert (best.chunk_uid, best.score) == (wanted.chunk_uid, pytest.approx(0.6))
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"rejected": {"2": "no_tokens"}}
+    cli.main(["sql", "SELECT count(*) FROM gold_chunks", *lake, "--out", str(tmp_path / "count")])
+    assert tuples(spark.read.parquet(str(tmp_path / "count"))) == [(chunks.count(),)]
+
+
+def test_chat_commands_store_the_same_messages_in_batch_and_as_a_stream(spark, tiny, tmp_path):
+    common = ["--lake", str(tmp_path), "--dataset", "mail", "--data", tiny]
+    cli.main(["apply-chat-log", *common, "--run-date", "2026-01-01"])
+    cli.main(["stream", "messages", *common])
+    streamed = MessageStore(spark, str(tmp_path / "streams/mail/messages")).read().drop("seq")
+    snapshot = conversations.messages_table(spark, str(tmp_path / "silver"), "mail").as_of(RUN_DATE)
+    assert streamed.count() > 0
+    assert_same_table(snapshot.select(streamed.columns), streamed)
+
+
+@pytest.mark.parametrize("command", ["load-tracker", "merge-tracker", "build-documents"])
+def test_a_missing_input_layer_is_an_error(spark, tmp_path, command):
+    with pytest.raises(FileNotFoundError):
+        cli.main([command, "--lake", str(tmp_path), "--dataset", "mistyped"])
 
 
 def test_queries_are_listed_and_run_by_name(spark, tiny, capsys):
