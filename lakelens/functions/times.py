@@ -58,10 +58,14 @@ def fractional_days(start: Column | str, end: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Period:
-    """The days from `first` through `last`. A missing end is open, so `Period()` is all time."""
+    """The days from `first` through `last`. A missing end is open, so `Period()` is all time.
+
+    For timestamps the period ends at 00:00 UTC of its last day, unless `whole_last_day` is set.
+    """
 
     first: date | None = None
     last: date | None = None
+    whole_last_day: bool = False
 
     @classmethod
     def after(cls, day: date) -> "Period":
@@ -79,12 +83,12 @@ class Period:
         from_first = day >= self.first if self.first else F.lit(True)
         return from_first & (day <= self.last) if self.last else from_first
 
-    def holds_instant(self, instant: Column, whole_last_day: bool = False) -> Column:
-        """Whether a timestamp lies in the period, which ends at 00:00 UTC of its last day by default."""
+    def holds_instant(self, instant: Column) -> Column:
+        """Whether a timestamp lies in the period."""
         from_first = instant >= midnight(self.first) if self.first else F.lit(True)
         if self.last is None:
             return from_first
-        if whole_last_day:
+        if self.whole_last_day:
             return from_first & (instant < midnight(self.last + timedelta(days=1)))
         return from_first & (instant <= midnight(self.last))
 

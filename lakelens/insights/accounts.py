@@ -19,8 +19,8 @@ def risk_view(
     headroom: DataFrame, items: DataFrame, as_of: date, recent_days: int = 90, min_incidents: int = 2
 ) -> DataFrame:
     """Flag the customers who exceed their contract or had repeated incidents in the days before `as_of`."""
-    recent = Period(as_of - timedelta(days=recent_days), as_of - timedelta(days=1))
-    is_recent = recent.holds_instant(F.col("created_at"), whole_last_day=True)
+    recent = Period(as_of - timedelta(days=recent_days), as_of - timedelta(days=1), whole_last_day=True)
+    is_recent = recent.holds_instant(F.col("created_at"))
     history = items.groupBy("customer_name").agg(
         F.count("*").alias("n_items"),
         F.count_if(F.col("state") == "OPEN").alias("n_open"),
@@ -67,7 +67,7 @@ def top_customer_incidents(items: DataFrame, comments: DataFrame, created: Perio
     incidents = items.where(
         (F.col("issue_type") == INCIDENT)
         & F.isnotnull("customer_name")
-        & created.holds_instant(F.col("created_at"), whole_last_day=True)
+        & created.holds_instant(F.col("created_at"))
     )
     counts = incidents.groupBy("customer_name").agg(F.count("*").alias("n_incidents"))
     leaders = top_rows(counts, [F.desc("n_incidents"), "customer_name"], top, "customer_rank")

@@ -27,7 +27,8 @@ def customer_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customer_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents of the ten customers who had the most in the last quarter."""
     items, comments = serving_items(spark, data_dir), comments_silver(spark, data_dir)
-    return accounts.top_customer_incidents(items, comments, Period(date(2025, 10, 1), date(2025, 12, 31)))
+    quarter = Period(date(2025, 10, 1), date(2025, 12, 31), whole_last_day=True)
+    return accounts.top_customer_incidents(items, comments, quarter)
 
 
 def segment_interests(spark: SparkSession, data_dir: str) -> DataFrame:

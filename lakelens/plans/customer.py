@@ -53,12 +53,13 @@ class CustomerBronze:
     """Sheet rows as text. Usage extracts pile up by load date; the other sheets come whole each time."""
 
     def __init__(self, spark: SparkSession, location: str, dataset: str):
-        def table(kind: type, sheet: str):
-            return kind(spark, raw.table_path(f"{location}/{dataset}", sheet), raw.SCHEMAS[sheet], "ingest_date")
-
+        paths = {sheet: raw.table_path(f"{location}/{dataset}", sheet) for sheet in sheets.HEADERS}
         self.spark = spark
-        self.usage = table(PartitionedTable, "usage_sheet")
-        self._exports = {sheet: table(SnapshotTable, sheet) for sheet in ("contract_sheet", "contact_sheet")}
+        self.usage = PartitionedTable(spark, paths["usage_sheet"], raw.SCHEMAS["usage_sheet"], "ingest_date")
+        self._exports = {
+            sheet: SnapshotTable(spark, paths[sheet], raw.SCHEMAS[sheet], "ingest_date")
+            for sheet in ("contract_sheet", "contact_sheet")
+        }
 
     def write(self, sheet: str, rows: DataFrame, run_date: date) -> int:
         """Store an export under the run date; usage rows that bring a load date keep theirs."""

@@ -34,9 +34,9 @@ class TrackerSilver:
         """The current version of each entity table."""
         return {name: self.tables[name].version() for name in ENTITIES}
 
-    def read(self, versions: dict[str, int] | None = None) -> Tracker:
-        """The five entity tables, now or at the given versions."""
-        return Tracker(*(self.tables[name].read(versions and versions[name]) for name in ENTITIES))
+    def read(self) -> Tracker:
+        """The current rows of the five entity tables."""
+        return Tracker(*(self.tables[name].read() for name in ENTITIES))
 
     def merge(self, entity: Entity, bronze: DataFrame) -> int:
         """Upsert the valid bronze rows that are newer than what is stored, and bring the bridges along.

@@ -96,7 +96,7 @@ class DenseIndex:
 
 
 def related_documents(chunks: DataFrame, k: int = 5, dim: int = DENSE_DIM) -> DataFrame:
-    """For every document, about the `k` most similar others, judged by each one's first usable vector.
+    """For every document, about the `k` most similar others, going by each one's first usable vector.
 
     Copies of a vector are searched for once. Only their first k + 1 can ever be an answer, as ties go to the
     smaller name, so a flood of copies costs no more than a handful.

@@ -17,6 +17,8 @@ from lakelens.sources import storage
 DELETED = "is_deleted"
 CHANGES, FULL = "changes", "full"
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -32,19 +34,27 @@ class KeyedTable:
         """The number of the last write; 0 for a table that was never written."""
         return max(self._versions(CHANGES), default=0)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood at `version`."""
+    def read(self, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+        """The current rows, or the rows as they stood at `version`.
+
+        `only` is applied to the full copy before the changes are laid over it. Give it any semi join, which
+        Spark would not move there by itself, and the rows left out are never shuffled.
+        """
         written = [v for v in self._versions(CHANGES) if version is None or v <= version]
         if not written:
             return storage.no_rows(self.spark, self.schema)
         compacted = [v for v in self._versions(FULL) if v <= written[-1]]
         kind, start = (FULL, compacted[-1]) if compacted else (CHANGES, written[0])
-        rows = self._scan(kind, [start]).drop("version")
+        copy = self._scan(kind, [start]).drop("version")
+        rows = only(copy)
         if later := [v for v in written if v > start]:
             replaced = self._scan(CHANGES, later).select(*self.keys)
-            kept = rows.join(replaced, list(self.keys), "left_anti").select(rows.columns)
-            rows = kept.unionByName(self._net(later))
-        return rows.where(~F.col(DELETED)).drop(DELETED)
+            rows = rows.join(replaced, list(self.keys), "left_anti").unionByName(only(self._net(later)))
+        return rows.where(~F.col(DELETED)).select(copy.drop(DELETED).columns)
+
+    def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows of the keys that occur in `wanted`."""
+        return self.read(version, lambda rows: rows.join(wanted, list(self.keys), "left_semi"))
 
     def written_since(self, version: int) -> DataFrame:
         """Every row written after `version`, also those that were replaced again."""
@@ -60,7 +70,7 @@ class KeyedTable:
 
     def newer(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
         """Those of `rows`, one per key, that are new or greater in `recency` than the stored row."""
-        stored = self.read().select(*self.keys, F.struct(*recency).alias("_stored"))
+        stored = self.read_keys(rows).select(*self.keys, F.struct(*recency).alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored"))
         return rows.join(stored, list(self.keys), "left").where(is_newer).drop("_stored")
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.operators.joins import lookup
 from lakelens.sources.keyed import KeyedTable
 from lakelens.sources.tables import BatchTable
 
@@ -30,8 +31,8 @@ class Journal:
         batches.write(rows, batch_id)
         arrived = batches.read([batch_id])
         touched = arrived.select(*self.keys).distinct()
-        known = index.read().join(touched, self.keys, "left_semi")
+        known = index.read_keys(touched)
         earlier = {n for (n,) in known.select(F.explode("batch_ids")).distinct().collect()} - {batch_id}
         batch_ids = F.array_union(F.coalesce("batch_ids", F.array()), F.lit([batch_id]))
         index.upsert(touched.join(known, self.keys, "left").withColumn("batch_ids", batch_ids))
-        return arrived.unionByName(batches.read(earlier).join(touched, self.keys, "left_semi"))
+        return arrived.unionByName(lookup(batches.read(earlier), touched, self.keys, "left_semi"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakelens.operators.joins import lookup
 from lakelens.plans.tracker_silver import TrackerSilver
 from lakelens.session import side_by_side
 from lakelens.sources import landing
@@ -55,7 +56,7 @@ def start_landing_to_silver(
 class CardStatusCounts(TableJob):
     """Keeps the number of board cards per customer and status, from a stream of bronze cards.
 
-    Only the groups that a batch's cards leave or join are written again.
+    Only the groups that a batch's cards leave or join are counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,17 +66,19 @@ class CardStatusCounts(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         group = F.struct("customer_name", "status").alias("board_group")
-        stored = self._cards.read()
         changed = materialize(self._cards.newer(PROJECT_ITEMS.current(batch), PROJECT_ITEMS.recency))
-        replaced, kept = (stored.join(changed, PROJECT_ITEMS.key, how) for how in ("left_semi", "left_anti"))
-        touched = changed.unionByName(replaced).select(group).distinct()
+        touched = materialize(changed.unionByName(self._cards.read_keys(changed)).select(group).distinct())
+        members = self._cards.read(
+            only=lambda cards: lookup(cards.select("*", group), touched, ["board_group"], "left_semi")
+        )
         counts = (
-            kept.unionByName(changed)
+            members.join(changed, PROJECT_ITEMS.key, "left_anti")
+            .unionByName(changed)
             .groupBy(group)
             .agg(F.count("*").alias("n_items"), F.max("updated_at").alias("last_updated_at"))
         )
         # The cards come last: until they are stored, a repeated batch finds the same changes.
-        self.table.upsert(counts.join(touched, "board_group", "left_semi"), remove=touched)
+        self.table.upsert(counts, remove=touched)
         self._cards.upsert(changed)
 
     def read(self) -> DataFrame:

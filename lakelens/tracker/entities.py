@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakelens.functions.arrays import name_set
 from lakelens.functions.cells import trimmed_or_null
@@ -71,7 +72,7 @@ class Entity:
             rows = rows.withColumn("created_date", utc_date("created_at"))
         if self.finished_at:
             rows = rows.withColumn("lead_time", fractional_days("created_at", F.coalesce(*self.finished_at)))
-        return rows.select(*(column.split()[0] for column in self.silver_schema.split(",")))
+        return rows.select(StructType.fromDDL(self.silver_schema).names)
 
     def quarantined(self, bronze: DataFrame) -> DataFrame:
         """Each invalid row with the rules that it breaks, and its original values as JSON in `record`."""

@@ -18,7 +18,7 @@ from lakelens.functions.times import (
 )
 from lakelens.operators.ordered import row_numbers
 from lakelens.tracker.entities import BUG, DONE, GENERAL, IMPROVEMENT, INCIDENT
-from lakelens.tracker.measures import along_axes, days_to_close, is_resolved
+from lakelens.tracker.measures import along_axes, by_dimensions, days_to_close, is_resolved
 
 TARGET_DAYS = {INCIDENT: 1, BUG: 7, GENERAL: 7, IMPROVEMENT: 30}
 
@@ -49,15 +49,12 @@ def by_axis(items: DataFrame, axes: Sequence[str], closed: Period = ALL_TIME) ->
     return ranked.select("axis", "category", F.col("rank").cast("int"), *groups.columns[2:])
 
 
-def by_engineer(items: DataFrame, closed: Period = ALL_TIME) -> DataFrame:
-    """Mean calendar days of the items marked done on the board, counted for each of their assignees."""
+def calendar_days_by(items: DataFrame, dimensions: Sequence[str], closed: Period = ALL_TIME) -> DataFrame:
+    """Mean calendar days of the items marked done on the board, whatever the state of their issue."""
     closed_on = utc_date("closed_at")
-    return (
-        items.where((F.col("status") == DONE) & closed_on.isNotNull() & closed.holds_date(closed_on))
-        .withColumn("engineer", F.explode_outer("assignees"))
-        .groupBy("engineer")
-        .agg(F.count("*").alias("cnt"), F.avg(F.datediff(closed_on, utc_date("created_at"))).alias("avg_days"))
-    )
+    done = items.where((F.col("status") == DONE) & closed_on.isNotNull() & closed.holds_date(closed_on))
+    days = F.datediff(closed_on, utc_date("created_at"))
+    return by_dimensions(done, dimensions).agg(F.count("*").alias("cnt"), F.avg(days).alias("avg_days"))
 
 
 def percentiles(items: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -141,7 +141,7 @@ def leadtime_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leadtime_by_engineer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days to finish an item, for every engineer."""
-    return leadtime.by_engineer(serving_items(spark, data_dir), REPORT_YEAR)
+    return leadtime.calendar_days_by(serving_items(spark, data_dir), ["engineer"], REPORT_YEAR)
 
 
 def leadtime_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

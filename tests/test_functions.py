@@ -69,7 +69,7 @@ def test_a_period_ends_at_midnight_unless_told_otherwise(spark):
     march = times.Period(date(2025, 3, 1), date(2025, 3, 31))
     instants = [utc(t) for t in ("2025-02-28T23:59", "2025-03-31T00:00", "2025-03-31T09:00", "2025-04-01T00:00")]
     assert evaluate(spark, march.holds_instant, "timestamp", instants) == [False, True, False, False]
-    whole = partial(march.holds_instant, whole_last_day=True)
+    whole = times.Period(march.first, march.last, whole_last_day=True).holds_instant
     assert evaluate(spark, whole, "timestamp", instants) == [False, True, True, False]
 
 

@@ -76,7 +76,7 @@ def test_lead_time_in_whole_spans_and_in_calendar_days(spark):
     overnight = issue(1, state="closed", created_at="2025-01-01T23:00:00Z", closed_at="2025-01-02T01:00:00Z")
     rows = serving(spark, [overnight, issue(2, closed_at=at(9)), card(1, 1, status=DONE), card(2, 2)])
     assert tuples(leadtime.overall(rows)) == [(1, 0.0, 0, 0)]
-    assert tuples(leadtime.by_engineer(rows)) == [(None, 1, 1.0)]
+    assert tuples(leadtime.calendar_days_by(rows, ["engineer"])) == [(None, 1, 1.0)]
     assert tuples(leadtime.overall(rows.where("issue_id = 2"))) == []
 
 
