@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelens.chat.log import ENTRY
 from lakelens.chat.tokens import TOKEN_BUDGET
 from lakelens.functions.text import estimated_model_tokens
 from lakelens.operators.joins import lookup
@@ -47,15 +48,21 @@ def edit_context(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFram
     No message is removed and tool calls stay, so that every result still answers its call.
     """
     marked = _marked(messages, rules)
-    decided = lookup(marked, _play(marked, rules).select("conv_id", "fired"), ["conv_id"])
-    cleared = _is_cleared(F.col("marks"))
-    return decided.withColumns(
-        {
-            "content": F.when(cleared, PLACEHOLDER).otherwise(F.col("content")),
-            "tokens": F.when(cleared, _placeholder_tokens()).otherwise(F.col("tokens")),
-            "cleared": cleared,
-        }
-    ).drop("marks", "fired", "content_tokens", "call_tokens")
+    decisions = _play(marked, rules).select("conv_id", "fired")
+    # Only keys take part in the decision, so the messages' text is not shuffled for it.
+    to_clear = lookup(marked.where("msg_type = 'tool'"), decisions, ["conv_id"]).where(_is_cleared(F.col("marks")))
+    cleared = F.isnotnull("cleared")
+    return (
+        messages.drop("cleared", "content_tokens", "call_tokens")
+        .join(to_clear.select(*ENTRY, F.lit(True).alias("cleared")), ENTRY, "left")
+        .withColumns(
+            {
+                "content": F.when(cleared, PLACEHOLDER).otherwise(F.col("content")),
+                "tokens": F.when(cleared, _placeholder_tokens()).otherwise(F.col("tokens")),
+                "cleared": cleared,
+            }
+        )
+    )
 
 
 def context_savings(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFrame:

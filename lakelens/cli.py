@@ -20,7 +20,7 @@ from lakelens.session import build_session
 from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import RECORD_SCHEMAS, read_table, stream_table
 from lakelens.streaming.conversations import BudgetAlerts, MessageStore
-from lakelens.streaming.replies import ChunkLog, ReplyStore, ToolCallStore
+from lakelens.streaming.replies import ChunkLog, ReplyHealth, ReplyStore, ToolCallStore
 from lakelens.streaming.tracker import CardStatusCounts, start_landing_to_silver
 
 Args = argparse.Namespace
@@ -30,6 +30,7 @@ STREAMS = {
     "reply-chunks": (ChunkLog, "reply_lines"),
     "replies": (ReplyStore, "reply_lines"),
     "tool-calls": (ToolCallStore, "reply_lines"),
+    "reply-health": (ReplyHealth, "reply_lines"),
     "budget-alerts": (BudgetAlerts, "chat_log"),
     "messages": (MessageStore, "chat_log"),
     "card-counts": (CardStatusCounts, "raw_project_items"),

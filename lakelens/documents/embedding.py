@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakelens.functions.vectors import DENSE_DIM, from_matrix
+from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix
 
 Encode = Callable[[list[str]], Sequence[Sequence[float]]]
 
@@ -71,8 +71,7 @@ def hashed_words(texts: list[str], dim: int = DENSE_DIM) -> np.ndarray:
     halves = hashes.view(np.uint32).astype(np.int64)
     rows = np.repeat(np.arange(len(texts)), [2 * len(found) for found in words])
     sums = np.bincount(rows * dim + (halves >> 1) % dim, (halves & 1) * 2.0 - 1, len(texts) * dim)
-    matrix = sums.reshape(len(texts), dim)
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+    return directions(sums.reshape(len(texts), dim))
 
 
 # For running without a model: it sees shared words, not meaning.

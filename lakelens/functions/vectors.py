@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from lakelens.functions.arrays import bind
+from pyspark.sql.types import BinaryType
 
 DENSE_DIM = 1024
+PACKED_FLOAT = "<f4"
 
 
 def is_usable_vector(vector: Column | str, dim: int = DENSE_DIM) -> Column:
@@ -18,18 +18,37 @@ def is_usable_vector(vector: Column | str, dim: int = DENSE_DIM) -> Column:
     return F.coalesce((F.size(vector) == dim) & no_gaps & finite, F.lit(False))
 
 
-def unit_vector(vector: Column | str) -> Column:
-    """The vector scaled to length 1; a zero vector stays as it is."""
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    divisor = F.greatest(length, F.lit(1e-300))
-    return bind(divisor, lambda by: F.transform(vector, lambda x: (x / by).cast("float")))
+@F.arrow_udf(BinaryType())
+def packed(vectors: pa.Array) -> pa.Array:
+    """Usable vectors as their raw floats, which Spark stores and moves whole instead of value by value."""
+    return _pack(to_matrix(vectors))
+
+
+@F.arrow_udf(BinaryType())
+def packed_direction(vectors: pa.Array) -> pa.Array:
+    """As `packed`, after scaling each vector to length 1."""
+    return _pack(directions(to_matrix(vectors)))
+
+
+def _pack(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix.astype(PACKED_FLOAT)], pa.binary())
+
+
+def directions(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; a zero row stays as it is."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more equally long vectors as the rows of a double-precision matrix."""
+    """One or more equally long vectors, as lists or packed, as the rows of a double-precision matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        values = np.frombuffer(b"".join(vectors.to_pylist()), PACKED_FLOAT)
+    else:
+        values = vectors.flatten().to_numpy()
+    return values.astype(np.float64).reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -1,7 +1,7 @@
 """Top-k joins by inner product between a table of queries and a table of points.
 
-Both tables have a column `vector` of equally long, finite vectors. Spark decides which queries meet which
-points; numpy scores one bounded block at a time and passes on only the pairs that can still be among the best.
+Both tables have a column `vector` of equally long, finite vectors, as lists or packed. Spark decides which queries
+meet which points; numpy scores one bounded block at a time and passes on only the pairs that can still be best.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakelens.functions.vectors import to_matrix, unit_vector
+from lakelens.functions.vectors import packed_direction, to_matrix
 from lakelens.operators.clustering import MAX_CENTRES, nearest_centres
 from lakelens.operators.joins import TILE, tiled
 from lakelens.operators.ranking import top_per_group
@@ -78,7 +78,7 @@ def approximate_neighbours(
     queries: DataFrame,
     points: DataFrame,
     match: Match,
-    probes: int = 12,
+    probes: int = 8,
     max_broadcast: int = MAX_CENTRES,
 ) -> DataFrame:
     """Nearly the best points of every query, for two large tables, by cluster pruning.
@@ -90,7 +90,7 @@ def approximate_neighbours(
     cell_rows = min(math.isqrt(points.count()) + 2, MAX_CELL_ROWS)
     leaders, n_leaders = materialize_counted(
         points.sample(1 / cell_rows, seed=cell_rows).select(
-            F.monotonically_increasing_id().alias("leader"), unit_vector("vector").alias("vector")
+            F.monotonically_increasing_id().alias("leader"), packed_direction("vector").alias("vector")
         )
     )
     if n_leaders <= probes:

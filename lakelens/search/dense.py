@@ -8,18 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakelens.functions.vectors import DENSE_DIM, from_matrix, is_usable_vector, to_matrix
+from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector, packed, to_matrix
 from lakelens.operators import neighbours
 from lakelens.operators.clustering import MAX_CENTRES, fit_centres, nearest_centres
 from lakelens.operators.joins import lookup
 from lakelens.operators.neighbours import Match
 from lakelens.operators.ranking import first_per_key, top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, count_eligible
-from lakelens.sources.storage import materialize
+from lakelens.sources.storage import materialize, materialize_counted
 from lakelens.sources.tables import PartitionedTable
 
 BEST_CHUNKS = Match("request_id", "chunk_uid", MAX_TOP_K, FILTERS)
-INDEXED = "chunk_uid string, doc_uid string, repo string, doc_type string, vector array<float>, cell int"
+INDEXED = "chunk_uid string, doc_uid string, repo string, doc_type string, vector binary, cell int"
 
 
 def _queries(requests: DataFrame) -> DataFrame:
@@ -55,8 +55,7 @@ class DenseIndex:
 
     def build(self, chunks: DataFrame, n_cells: int | None = None) -> "DenseIndex":
         """Index every usable vector. By default the number of cells grows with the root of their number."""
-        points = _points(chunks, self.dim)
-        n_points = points.count()
+        points, n_points = materialize_counted(_points(chunks, self.dim).withColumn("vector", packed("vector")))
         centres = fit_centres(points, n_points, n_cells or min(math.isqrt(n_points) + 1, MAX_CENTRES))
         if centres is None:
             centres = np.zeros((1, self.dim))
@@ -79,8 +78,7 @@ class DenseIndex:
         hit that it wants, so a narrow filter costs no recall.
         """
         queries, centres = _queries(requests), self.centres()
-        directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
-        by_nearness = nearest_centres(self.spark, directions, len(centres))
+        by_nearness = nearest_centres(self.spark, directions(centres), len(centres))
         sizes = self.spark.read.parquet(f"{self.path}/sizes")
         up_to_here = Window.partitionBy("request_id").orderBy("position")
         probes = materialize(
@@ -105,7 +103,7 @@ def related_documents(chunks: DataFrame, k: int = 5, dim: int = DENSE_DIM) -> Da
         chunks.where(is_usable_vector("dense_vector", dim)), ["doc_uid"], ["chunk_index", "chunk_uid"]
     )
     vector_id = F.concat_ws("/", F.xxhash64("dense_vector"), F.hash("dense_vector")).alias("vector_id")
-    documents = materialize(firsts.select("doc_uid", vector_id, F.col("dense_vector").alias("vector")))
+    documents = materialize(firsts.select("doc_uid", vector_id, packed("dense_vector").alias("vector")))
     copies = materialize(top_per_group(documents, ["vector_id"], ["doc_uid"], k + 1, "copy_no"))
     found = neighbours.approximate_neighbours(
         copies.where("copy_no = 1").select("vector_id", "vector"),

@@ -1,6 +1,6 @@
 """Each streaming job run over a dataset's folder until it has caught up, returning its table."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import read_table, stream_table
 from lakelens.sources.storage import scratch_folder
 from lakelens.streaming.conversations import BudgetAlerts, MessageStore
-from lakelens.streaming.replies import ChunkLog, ReplyStore, ToolCallStore
+from lakelens.streaming.replies import ChunkLog, ReplyHealth, ReplyStore, ToolCallStore
 from lakelens.streaming.search import SearchResponder
 from lakelens.streaming.tracker import CardStatusCounts, start_landing_to_silver
 from lakelens.tracker.entities import ENTITIES, Entity
@@ -27,8 +27,10 @@ def _caught_up(job_type: type, spark: SparkSession, data_dir: str, table: str) -
     return job.read()
 
 
-def _before_and_after(rows: DataFrame, column: str, instant: datetime) -> list[DataFrame]:
-    return [rows.where(F.col(column) < instant), rows.where(F.col(column) >= instant)]
+def _earlier_and_later_half(rows: DataFrame, time_column: str) -> list[DataFrame]:
+    instant = F.unix_micros(time_column)
+    middle = rows.agg(F.percentile_approx(instant, 0.5)).first()[0]
+    return [rows.where(instant <= middle), rows.where(instant > middle)]
 
 
 def stream_reply_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,11 @@ def stream_tool_call_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(ToolCallStore, spark, data_dir, "reply_lines")
 
 
+def stream_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, malformed lines, errors, tool calls and terminators per hour."""
+    return _caught_up(ReplyHealth, spark, data_dir, "reply_lines")
+
+
 def stream_token_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message at which each conversation passed the token budget."""
     return _caught_up(BudgetAlerts, spark, data_dir, "chat_log")
@@ -57,16 +64,16 @@ def stream_customer_item_status(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_conversation_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current chat messages, with a stop and restart in the middle of December."""
+    """The current chat messages, with a stop and restart half-way."""
     log = read_table(spark, data_dir, "chat_log")
     store = MessageStore(spark, scratch_folder(spark, "stream"))
-    return store.replay(_before_and_after(log, "ts", datetime(2025, 12, 16, tzinfo=UTC)))
+    return store.replay(_earlier_and_later_half(log, "ts"))
 
 
 def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every search request, with a stop and restart at noon."""
+    """The answer to every search request, with a stop and restart half-way."""
     requests, chunks = (read_table(spark, data_dir, name) for name in ("search_requests", "chunk_vectors"))
-    deliveries = _before_and_after(requests, "requested_at", datetime(2025, 12, 31, 12, tzinfo=UTC))
+    deliveries = _earlier_and_later_half(requests, "requested_at")
     return SearchResponder(spark, scratch_folder(spark, "stream"), Collection.of(chunks)).replay(deliveries)
 
 

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state, against that SQL, on a deliberately corrupted and skewed sample."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -10,8 +12,7 @@ from tests.support import assert_same_table, defined
 QUERIES = ready_made_queries()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & definitions.sql_files().keys()))
-def test_query_matches_its_sql(spark, odd, name):
+def compare_with_sql(spark, odd: str, name: str) -> None:
     result = QUERIES[name](spark, odd)
     expected = defined(odd, name)
     assert expected.num_rows > 0
@@ -20,6 +21,21 @@ def test_query_matches_its_sql(spark, odd, name):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd):
+    """The selected comparisons, started a few at a time, as one query on so little data leaves most cores idle."""
+    cases = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    names = [case.callspec.params["name"] for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare_with_sql, spark, odd, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & definitions.sql_files().keys()))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("values", [[1.0], [1.0, 2.001], [1.0, None], [1, 2], [1.0, 2.0, 2.0]])
 def test_the_comparison_notices_a_difference(values):
     with pytest.raises(AssertionError):

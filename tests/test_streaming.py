@@ -9,12 +9,12 @@ from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import SCHEMAS, read_table
 from lakelens.streaming.conversations import BudgetAlerts, MessageStore
 from lakelens.streaming.journal import Journal
-from lakelens.streaming.replies import ChunkLog, ReplyStore, ToolCallStore
+from lakelens.streaming.replies import ChunkLog, ReplyHealth, ReplyStore, ToolCallStore
 from lakelens.streaming.search import SearchResponder
 from lakelens.streaming.tracker import CardStatusCounts, SilverLoader
 from lakelens.tracker.entities import ISSUES
 from tests.records import card, issue
-from tests.support import assert_same_table, defined, stopping_before_write, table, tuples
+from tests.support import assert_same_table, defined, stopping_before_write, table, tuples, utc
 
 
 def feeder(spark, job, data_dir: str, name: str, inbox: str):
@@ -57,6 +57,17 @@ def test_the_chunk_log_resumes_without_loss_or_repeats(spark, small, tmp_path):
     assert_same_table(job.read().drop("ts"), defined(small, "stream_reply_chunks"))
 
 
+def test_reply_health_counts_a_line_once_and_only_within_its_delay(spark, tmp_path):
+    def lines(*rows):
+        # Cut-off reply lines, made up for the test.
+        return table(spark, "reply_lines", [(1, seq, utc(time), "data: {") for seq, time in rows])
+
+    first, next_day, much_later = "2025-12-01T10:00", "2025-12-02T10:00", "2025-12-20T10:00"
+    deliveries = [lines((0, first), (5, next_day)), lines((0, first), (1, first), (9, much_later)), lines((2, first))]
+    health = ReplyHealth(spark, str(tmp_path)).replay(deliveries)
+    assert tuples(health, "window_start", "n_malformed") == [(utc(first), 2), (utc(next_day), 1), (utc(much_later), 1)]
+
+
 def test_every_request_is_answered_once_across_a_stop(spark, tiny, tmp_path):
     job = SearchResponder(spark, str(tmp_path / "job"), Collection.of(read_table(spark, tiny, "chunk_vectors")))
     parts, deliver = feeder(spark, job, tiny, "search_requests", str(tmp_path / "inbox"))
