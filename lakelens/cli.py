@@ -25,6 +25,15 @@ from lakelens.streaming.tracker import CardStatusCounts, start_landing_to_silver
 
 Args = argparse.Namespace
 
+
+def _import_encoder(spec: str) -> Encoder:
+    module, _, name = spec.partition(":")
+    try:
+        return getattr(importlib.import_module(module), name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot load {spec} as module:name: {error}") from error
+
+
 # Each streaming job, and the raw table that it follows.
 STREAMS = {
     "reply-chunks": (ChunkLog, "reply_lines"),
@@ -43,7 +52,7 @@ OPTIONS = {
     "--last-day": dict(type=date.fromisoformat, help="last day of collection to process (default: all)"),
     "--exports": dict(required=True, help="folder of the spreadsheet exports"),
     "--data": dict(required=True, help="folder of raw tables"),
-    "--encoder": dict(required=True, help="an Encoder, as module:name"),
+    "--encoder": dict(required=True, type=_import_encoder, help="an Encoder, as module:name"),
     "--model-name": dict(help="name to store with the vectors (default: the encoder's)"),
     "--batch-size": dict(type=int, help="texts per call of the encoder (default: the encoder's)"),
     "--last-stage": dict(choices=daily.STAGES, default=daily.STAGES[-1], help="stage after which to stop"),
@@ -53,6 +62,7 @@ OPTIONS = {
     "--top-k": dict(type=int, help="documents per search"),
     "--dense-weight": dict(type=float, default=DEFAULT_WEIGHTS.dense, help="weight of meaning"),
     "--sparse-weight": dict(type=float, default=DEFAULT_WEIGHTS.sparse, help="weight of shared words"),
+    "--scaled": dict(action="store_true", help="scale both scores first, so that word counts cannot dominate"),
     "--every": dict(help='keep running at this interval, such as "1 minute" (default: catch up and end)'),
     "--as-of": dict(type=date.fromisoformat, default=date.max, help="day of the snapshots (default: the latest)"),
     "job": dict(choices=STREAMS, help="the table to keep up to date"),
@@ -63,7 +73,7 @@ OPTIONS = {
 DATASET = ("--lake", "--dataset")
 DAYS = ("--first-day", "--last-day")
 MODEL = ("--encoder", "--model-name", "--batch-size")
-SEARCH = ("texts", "--repo", "--doc-types", "--top-k", "--dense-weight", "--sparse-weight", "--out")
+SEARCH = ("texts", "--repo", "--doc-types", "--top-k", "--dense-weight", "--sparse-weight", "--scaled", "--out")
 
 
 def _lake(args: Args) -> daily.Locations:
@@ -75,8 +85,7 @@ def _days(args: Args) -> Period:
 
 
 def _encoder(args: Args) -> Encoder:
-    module, _, name = args.encoder.partition(":")
-    encoder = getattr(importlib.import_module(module), name)
+    encoder = args.encoder
     return replace(encoder, name=args.model_name or encoder.name, batch_size=args.batch_size or encoder.batch_size)
 
 
@@ -159,7 +168,7 @@ def search(spark: SparkSession, args: Args) -> dict:
     """Search the synced chunks by meaning and by keyword."""
     asked = [(n, text, args.repo, args.doc_types, args.top_k) for n, text in enumerate(args.texts, 1)]
     schema = "request_id bigint, query_text string, repo string, doc_types array<string>, top_k int"
-    gold, weights = _lake(args).gold, Weights(args.dense_weight, args.sparse_weight)
+    gold, weights = _lake(args).gold, Weights(args.dense_weight, args.sparse_weight, args.scaled)
     chunks = tracker_gold.TrackerGold(spark, gold, args.dataset).chunks.read()
     store = vector_sync.VectorStore(spark, gold, args.dataset)
     result = store.search(spark.createDataFrame(asked, schema), chunks, _encoder(args), weights)

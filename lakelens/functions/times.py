@@ -67,6 +67,10 @@ class Period:
     last: date | None = None
     whole_last_day: bool = False
 
+    def __post_init__(self):
+        if self.first and self.last and self.first > self.last:
+            raise ValueError(f"The period starts on {self.first}, after its last day {self.last}")
+
     @classmethod
     def after(cls, day: date) -> "Period":
         return cls(first=day + timedelta(days=1))

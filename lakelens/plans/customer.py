@@ -6,7 +6,7 @@ A dataset's namespace in a layer is the folder `<location>/<dataset>`. The first
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,9 @@ REVENUE_ANALYTICS = (
 )
 
 
-class RowCounts(NamedTuple):
+class RowCounts(TypedDict):
+    """The rows of a table before and after cleaning."""
+
     before: int
     after: int
 
@@ -76,7 +78,7 @@ class CustomerBronze:
         """
         exports = self._exports[sheet]
         if storage.partition_values(self.spark, exports.path, exports.column):
-            return exports.as_of(day)
+            return exports.as_of(day, required=True)
         return sheets.with_bronze_names(self.spark.read.parquet(exports.path), sheet)
 
 
@@ -136,7 +138,7 @@ def bronze_to_silver(
     silver = CustomerSilver(spark, silver_location, dataset)
 
     def step(rows: DataFrame, clean: Callable, store: Callable) -> Callable[[], RowCounts]:
-        return lambda: RowCounts(rows.count(), store(clean(rows), run_date))
+        return lambda: RowCounts(before=rows.count(), after=store(clean(rows), run_date))
 
     export = partial(bronze.latest_export, day=run_date)
     steps = {
@@ -153,9 +155,9 @@ def silver_to_gold(
     """Write the run date's gold snapshots from all usage months and the latest contracts and contacts."""
     silver = CustomerSilver(spark, silver_location, dataset)
     gold = CustomerGold(spark, gold_location, dataset)
-    storage.require(spark, silver.usage.path)
-    usage, contracts = silver.usage.read(), silver.contracts.as_of(run_date)
-    master = customer_master(contracts, silver.contacts.as_of(run_date), usage)
+    contracts, contacts = (table.as_of(run_date, required=True) for table in (silver.contracts, silver.contacts))
+    usage = silver.usage.read()
+    master = customer_master(contracts, contacts, usage)
     writes = {
         "customer_master": partial(gold.customer_master.write, master, run_date),
         "usage_analytics": partial(gold.usage_analytics.write, usage_growth(usage), run_date),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
-from typing import NamedTuple
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from lakelens.sources.landing import LandingZone
 from lakelens.sources.tables import PartitionedTable
 
 
-class LoadCounts(NamedTuple):
+class LoadCounts(TypedDict):
+    """What became of the landed lines of an entity."""
+
     records: int
     broken_lines: int
 
@@ -60,8 +62,8 @@ def landing_to_bronze(
         parsed = landing.parse_lines(entity, zone.lines(entity, days)).persist()
         try:
             return LoadCounts(
-                bronze.records(entity).replace_days(landing.sound_records(parsed), landed),
-                bronze.broken_lines(entity).replace_days(landing.broken_lines(parsed), landed),
+                records=bronze.records(entity).replace_days(landing.sound_records(parsed), landed),
+                broken_lines=bronze.broken_lines(entity).replace_days(landing.broken_lines(parsed), landed),
             )
         finally:
             parsed.unpersist()

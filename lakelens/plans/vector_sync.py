@@ -12,7 +12,7 @@ from lakelens.plans.tracker_gold import TrackerGold
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, SearchResult, Weights, hybrid_search
 from lakelens.search.keyword import postings
 from lakelens.sources.keyed import KeyedTable
-from lakelens.sources.storage import materialize, materialize_counted, scratch_scope
+from lakelens.sources.storage import materialize, materialize_counted, require, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +73,13 @@ class VectorStore:
     def search(
         self, requests: DataFrame, chunks: DataFrame, encoder: Encoder, weights: Weights = DEFAULT_WEIGHTS
     ) -> SearchResult:
-        """Hybrid search of the synced chunks for requests given as text. Use the encoder of the last sync."""
+        """Hybrid search of the synced chunks for requests given as text, with the encoder of the last sync."""
+        require(self.spark, self.collection.path)
         vectors = self.collection.read()
+        # A sync stores all of its vectors at once, so any one of them names the model.
+        stored = vectors.select("embed_model").first()
+        if stored and stored.embed_model != encoder.name:
+            raise ValueError(f"The collection was embedded with {stored.embed_model}, not {encoder.name}")
         collection = Collection(chunks, vectors, postings(vectors, F.col("sparse_vector")), encoder.dim)
         embedded = materialize(requests.withColumn("dense_vector", encoder.dense_vector(F.trim("query_text"))))
         return hybrid_search(embedded, collection, weights)
@@ -102,7 +107,8 @@ def sync_vectors(
     spark: SparkSession, gold_location: str, dataset: str, encoder: Encoder, run_date: date
 ) -> dict[str, int]:
     """Sync the collection with the stored gold chunks. Returns the number of chunks per action."""
-    chunks = TrackerGold(spark, gold_location, dataset).chunks.read()
+    gold = TrackerGold(spark, gold_location, dataset)
+    require(spark, gold.documents.path)
     with scratch_scope(spark):
-        done = VectorStore(spark, gold_location, dataset).sync(chunks, encoder, run_date)
+        done = VectorStore(spark, gold_location, dataset).sync(gold.chunks.read(), encoder, run_date)
         return dict(done.groupBy("action").count().collect())

@@ -128,9 +128,11 @@ class SnapshotTable:
         """The dates of the completely written snapshots, oldest first."""
         return list(map(date.fromisoformat, storage.finished_partitions(self.spark, self.path, self.column)))
 
-    def as_of(self, day: date) -> DataFrame:
-        """The latest snapshot on or before `day`, with its date; no rows if there is none."""
+    def as_of(self, day: date, required: bool = False) -> DataFrame:
+        """The latest snapshot on or before `day`, with its date. None gives no rows, or an error if `required`."""
         latest = max((stored for stored in self.dates() if stored <= day), default=None)
+        if latest is None and required:
+            raise FileNotFoundError(f"{self.path} has no snapshot on or before {day}")
         if latest is None:
             return storage.no_rows(self.spark, f"{self.schema}, {self.column} date")
         rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{self.column}={latest}")

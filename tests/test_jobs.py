@@ -134,7 +134,7 @@ def test_customer_commands_keep_one_snapshot_per_day_and_each_month_once(spark,
         cli.main(["clean-customers", *lake, "--run-date", run_date])
         cli.main(["snapshot-customers", *lake, "--run-date", run_date])
     loaded, cleaned, built = map(json.loads, capsys.readouterr().out.splitlines()[-3:])
-    assert cleaned["usage"] == [loaded["usage_sheet"], built["usage_analytics"]]
+    assert cleaned["usage"] == {"before": loaded["usage_sheet"], "after": built["usage_analytics"]}
     gold = customer.CustomerGold(spark, str(tmp_path / "gold"), "mail")
     assert gold.customer_master.dates() == [date(2025, 12, 31), RUN_DATE]
     for stored, name in (
@@ -144,6 +144,9 @@ def test_customer_commands_keep_one_snapshot_per_day_and_each_month_once(spark,
     ):
         assert_same_table(stored.as_of(RUN_DATE).drop("snapshot_date"), defined(tiny, name))
 
+    with pytest.raises(FileNotFoundError, match="no snapshot"):
+        cli.main(["snapshot-customers", *lake, "--run-date", "2025-01-01"])
+
     untouched = tmp_path / "silver/mail/usage/usage_month=2024-06"
     files = sorted(untouched.iterdir())
     cli.main(["refresh-usage", *lake, "--run-date", "2026-01-02", "--first-day", "2025-12-01"])
@@ -162,6 +165,8 @@ def test_landed_records_become_searchable_from_the_command_line(spark, tiny, tmp
     best = spark.read.parquet(out).where("rank = 1").first()
     assert (best.chunk_uid, best.score) == (wanted.chunk_uid, pytest.approx(0.6))
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"rejected": {"2": "no_tokens"}}
+    with pytest.raises(ValueError, match="embedded with"):
+        cli.main(["search", "spf", *lake, *encoder, "--model-name", "another"])
     cli.main(["sql", "SELECT count(*) FROM gold_chunks", *lake, "--out", str(tmp_path / "count")])
     assert tuples(spark.read.parquet(str(tmp_path / "count"))) == [(chunks.count(),)]
 
@@ -182,6 +187,14 @@ def test_a_missing_input_layer_is_an_error(spark, tmp_path, command):
         cli.main([command, "--lake", str(tmp_path), "--dataset", "mistyped"])
 
 
+def test_senseless_arguments_are_refused(spark, tmp_path):
+    lake = ["--lake", str(tmp_path), "--dataset", "mail"]
+    with pytest.raises(ValueError, match="after its last day"):
+        cli.main(["merge-tracker", *lake, "--first-day", "2025-12-01", "--last-day", "2025-01-01"])
+    with pytest.raises(SystemExit):
+        cli.main(["sync-vectors", *lake, "--run-date", "2026-01-01", "--encoder", "nowhere"])
+
+
 def test_queries_are_listed_and_run_by_name(spark, tiny, capsys):
     cli.main(["list-queries"])
     assert "revenue_by_csp: Active contracts per cloud provider." in capsys.readouterr().out
