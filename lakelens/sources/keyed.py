@@ -16,6 +16,8 @@ from lakelens.sources import storage
 
 DELETED = "is_deleted"
 CHANGES, FULL = "changes", "full"
+MIN_CHANGED_SHARE = 0.1
+MAX_CHANGE_FOLDERS = 256
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -40,14 +42,13 @@ class KeyedTable:
         `only` is applied to the full copy before the changes are laid over it. Give it any semi join, which
         Spark would not move there by itself, and the rows left out are never shuffled.
         """
-        written = [v for v in self._versions(CHANGES) if version is None or v <= version]
-        if not written:
+        layers = self._layers(version)
+        if layers is None:
             return storage.no_rows(self.spark, self.schema)
-        compacted = [v for v in self._versions(FULL) if v <= written[-1]]
-        kind, start = (FULL, compacted[-1]) if compacted else (CHANGES, written[0])
+        kind, start, later = layers
         copy = self._scan(kind, [start]).drop("version")
         rows = only(copy)
-        if later := [v for v in written if v > start]:
+        if later:
             replaced = self._scan(CHANGES, later).select(*self.keys)
             rows = rows.join(replaced, list(self.keys), "left_anti").unionByName(only(self._net(later)))
         return rows.where(~F.col(DELETED)).select(copy.drop(DELETED).columns)
@@ -115,11 +116,28 @@ class KeyedTable:
     def _commit(self, changes: DataFrame, version: int, unless_empty: bool = True) -> int:
         changes = storage.conform(changes, f"{self.schema}, {DELETED} boolean")
         n_changes = storage.write_folder(changes, self._folder(CHANGES, version), unless_empty)
-        compacted = max(self._versions(FULL), default=0)
-        if sum(v > compacted for v in self._versions(CHANGES)) > self.compact_after:
+        if self._is_worth_compacting():
             self.compact()
         return n_changes
 
+    def _layers(self, version: int | None = None) -> tuple[str, int, list[int]] | None:
+        """The kind and number of the last full copy, which the first write also is, and the writes after it."""
+        written = [v for v in self._versions(CHANGES) if version is None or v <= version]
+        if not written:
+            return None
+        compacted = [v for v in self._versions(FULL) if v <= written[-1]]
+        kind, start = (FULL, compacted[-1]) if compacted else (CHANGES, written[0])
+        return kind, start, [v for v in written if v > start]
+
+    def _is_worth_compacting(self) -> bool:
+        """A large table is not rewritten for a few small changes, until their folders become too many to open."""
+        kind, start, later = self._layers() or (CHANGES, 0, [])
+        if len(later) < self.compact_after:
+            return False
+        changed = sum(storage.size_in_bytes(self.spark, self._folder(CHANGES, version)) for version in later)
+        full = storage.size_in_bytes(self.spark, self._folder(kind, start))
+        return changed >= MIN_CHANGED_SHARE * full or len(later) >= MAX_CHANGE_FOLDERS
+
     def _net(self, versions: Sequence[int]) -> DataFrame:
         """For each key, what the last of these writes said about it."""
         changes = self._scan(CHANGES, versions)

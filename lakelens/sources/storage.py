@@ -38,6 +38,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under the path."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are absent."""
     file_system, located = _locate(spark, path)

@@ -60,6 +60,15 @@ def test_compaction_bounds_what_a_reader_opens(spark, keyed):
     assert tuples(keyed.read(1)) == [(0, "0")]
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, keyed):
+    keyed = replace(keyed, compact_after=2)
+    keyed.upsert(spark.range(50_000).selectExpr("id as k", "md5(string(id)) as v"))
+    for n in range(3):
+        keyed.upsert(table(spark, PAIRS, [(n, "new")]))
+    assert not Path(keyed.path, "full").exists()
+    assert tuples(keyed.read_keys(table(spark, "k int", [(2,), (-1,)]))) == [(2, "new")]
+
+
 def test_reconcile_writes_only_differences_within_its_part(spark, keyed):
     keyed.upsert(table(spark, PAIRS, [(1, "same"), (2, ""), (3, "gone"), (9, "outside")]))
     wanted = table(spark, PAIRS, [(1, "same"), (2, None), (4, "new")])
