@@ -3,26 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakelens.functions.arrays import bind
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON object, white space aside.
+def json_object(text: Column, *names: str) -> Column:
+    """The named fields as a struct of variants, which remember their JSON type; null unless the text is one object.
 
     Spark's parser stops after the first value and overlooks what trails it. The text is therefore parsed
     inside an envelope that ends in the text's own hash, which is reached only if nothing is in the way.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    sealed = F.from_json(envelope, "seal bigint", STRICT)["seal"] == seal
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & single & sealed, F.lit(False))
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    fields = "".join(f"`{name}` variant, " for name in names)
+    parsed = F.from_json(envelope, f"array<struct<{fields}_seal string>>", STRICT)
+    return bind(parsed, lambda values: F.when(F.get(values, 1)["_seal"] == seal, F.get(values, 0)))
 
 
-def json_fields(text: Column, *names: str) -> Column:
-    """The named fields of a JSON object as a struct of variants, which remember their JSON type."""
-    return F.from_json(text, ", ".join(f"`{name}` variant" for name in names), STRICT)
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON object, white space aside."""
+    return json_object(text).isNotNull()
 
 
 def json_string(value: Column) -> Column:

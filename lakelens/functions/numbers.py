@@ -19,12 +19,16 @@ def percent(part: Column, whole: Column) -> Column:
 def ratio_to_hundredths(numerator: Column, denominator: Column) -> Column:
     """The exact ratio of two integers to two decimals, halves away from zero; the denominator is positive.
 
-    Dividing doubles first would put a half such as 1.005 on the wrong side.
+    Dividing doubles first would put a half such as 1.005 on the wrong side. Decimal division is slow, so it
+    is kept for values that would overflow a long.
     """
-    numerator, denominator = numerator.cast("decimal(24,0)"), denominator.cast("decimal(20,0)")
-    shifted, step = F.abs(numerator) * 200 + denominator, denominator * 2
-    magnitude = (shifted - shifted % step) / (step * 100)
-    return F.when(numerator < 0, -magnitude).otherwise(magnitude).cast("double")
+    top, bottom = F.abs(numerator.cast("decimal(24,0)")), denominator.cast("decimal(20,0)")
+    in_longs = quotient(top.cast("long") * 200 + denominator, denominator.cast("long") * 2)
+    shifted, step = top * 200 + bottom, bottom * 2
+    in_decimals = (shifted - shifted % step) / step
+    fits_long = F.greatest(top, bottom) < 2**55
+    hundredths = F.when(fits_long, in_longs.cast("double")).otherwise(in_decimals.cast("double"))
+    return F.when(numerator < 0, 0 - hundredths).otherwise(hundredths) / 100
 
 
 def band(value: Column, floors: Sequence[tuple[float, str]], below: str) -> Column:

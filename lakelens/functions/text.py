@@ -67,13 +67,8 @@ def preview(text: Column, length: int = 200) -> Column:
     return F.concat(stripped, F.when(F.length(text) > length, "...").otherwise(""))
 
 
-def count_characters(text: Column, character_class: str) -> Column:
-    """How many characters of the text belong to a regular-expression class."""
-    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
-
-
 def estimated_model_tokens(text: Column) -> Column:
     """A language model's token count, taken as two Hangul syllables or four other characters per token."""
-    hangul = count_characters(text, HANGUL)
+    hangul = F.length(text) - F.length(F.regexp_replace(text, f"{HANGUL}+", ""))
     estimate = quotient(hangul, 2) + quotient(F.length(text) - hangul, 4) + (text != "").cast("long")
     return F.coalesce(estimate, F.lit(0))

@@ -1,56 +1,76 @@
 """Jaccard similarity join by MinHash banding (Broder, 1997), with every candidate pair verified exactly."""
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
+from lakelens.functions.arrays import bind
 from lakelens.functions.vectors import from_matrix
 from lakelens.operators.joins import lookup, tiled_join
+from lakelens.sources.storage import materialize
+
+# Unrelated texts are about this similar, through their commonest words.
+BACKGROUND_SIMILARITY = 0.1
+
+
+class Banding(NamedTuple):
+    """Two sets become candidates if all `band_length` min-hashes agree in any one of `n_bands` bands."""
+
+    n_bands: int
+    band_length: int
+
+    @classmethod
+    def fitting(cls, n_sets: int, threshold: float, miss_rate: float = 0.01) -> "Banding":
+        """Bands long enough that a set meets few others by chance, and enough of them for the miss rate.
+
+        With a fixed length, the chance meetings would grow with the square of the number of sets.
+        """
+        if not 0 < threshold < 1:
+            raise ValueError(f"The threshold must be between 0 and 1, not {threshold}")
+        length = max(3, math.ceil(math.log(n_sets + 1, 1 / BACKGROUND_SIMILARITY)))
+        return cls(math.ceil(math.log(miss_rate) / math.log1p(-(threshold**length))), length)
 
-# Two sets share a band with probability 0.994 at similarity 0.6, 0.02 at 0.2, and always if they are equal.
-N_BANDS = 64
-HASHES_PER_BAND = 5
+    def keys(self, members: Column | str) -> Column:
+        """The band keys of a non-empty set whose members are already 64-bit hashes."""
+        odd_factors = np.random.PCG64(0).random_raw(tuple(self)) | np.uint64(1)
 
+        @F.arrow_udf("array<bigint>")
+        def minhash_bands(sets: pa.Array) -> pa.Array:
+            hashes, sizes = sets.flatten().to_numpy().view(np.uint64), sets.value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            keys = np.zeros((len(odd_factors), len(sets)), dtype=np.uint64)
+            for band, factors in enumerate(odd_factors):
+                for factor in factors:
+                    keys[band] = keys[band] * factor + np.minimum.reduceat(hashes * factor, starts)
+            return from_matrix(np.ascontiguousarray(keys.T).view(np.int64))
 
-@F.arrow_udf(ArrayType(LongType()))
-def minhash_bands(sets: pa.Array) -> pa.Array:
-    """The band keys of non-empty sets whose members are already 64-bit hashes."""
-    members = sets.flatten().to_numpy().view(np.uint64)
-    sizes = sets.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    odd_factors = np.random.PCG64(0).random_raw((N_BANDS, HASHES_PER_BAND)) | np.uint64(1)
-    keys = np.zeros((N_BANDS, len(sets)), dtype=np.uint64)
-    for band, factors in enumerate(odd_factors):
-        for factor in factors:
-            keys[band] = keys[band] * factor + np.minimum.reduceat(members * factor, starts)
-    return from_matrix(np.ascontiguousarray(keys.T).view(np.int64))
+        return minhash_bands(members)
 
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: float, wanted: Column) -> DataFrame:
-    """Pairs `(left_set_id, right_set_id, similarity)` that reach the threshold and satisfy `wanted`.
+def similar_sets(sets: DataFrame, banding: Banding, threshold: float, as_right: Column, wanted: Column) -> DataFrame:
+    """Pairs `(left_set_id, right_set_id, similarity)` that reach the threshold; a set also pairs with itself.
 
-    Both tables hold distinct sets as `set_id`, `members`, `n_members` and `bands`. `wanted` sees their other
-    columns with the prefixes `left_` and `right_`, and is applied before any members are fetched.
+    `sets` holds distinct sets as `set_id` and `members`. Only rows that satisfy `as_right` stand on the right.
+    `wanted` sees both rows' other columns, prefixed `left_` and `right_`, before any members are fetched.
     """
-    left, right = (
-        rows.toDF(*(f"{side}_{name}" for name in rows.columns))
-        for side, rows in (("left", left), ("right", right))
-    )
-    collisions = tiled_join(
-        left.withColumn("band", F.explode("left_bands")).drop("left_bands", "left_members"),
-        right.withColumn("band", F.explode("right_bands")).drop("right_bands", "right_members"),
-        "band",
-        "left_set_id",
-        "right_set_id",
-    )
-    sizes = F.col("left_n_members"), F.col("right_n_members")
-    close_in_size = F.least(*sizes) / F.greatest(*sizes) >= threshold
-    pairs = collisions.where(wanted & close_in_size).select("left_set_id", "right_set_id").distinct()
-    for side, rows in (("left", left), ("right", right)):
-        members = rows.select(f"{side}_set_id", f"{side}_members", f"{side}_n_members")
-        pairs = lookup(pairs, members, [f"{side}_set_id"])
+    sets = materialize(sets.withColumns({"size": F.size("members"), "bands": banding.keys("members")}))
+    sides = {
+        side: rows.toDF(*(f"{side}_{name}" for name in rows.columns))
+        for side, rows in (("left", sets), ("right", sets.where(as_right)))
+    }
+    banded = [
+        rows.withColumn("band", F.explode(f"{side}_bands")).drop(f"{side}_bands", f"{side}_members")
+        for side, rows in sides.items()
+    ]
+    close_in_size = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
+    pair = ["left_set_id", "right_set_id"]
+    pairs = tiled_join(*banded, "band", *pair).where(wanted & close_in_size).select(pair).distinct()
+    for side, rows in sides.items():
+        pairs = lookup(pairs, rows.select(f"{side}_set_id", f"{side}_members", f"{side}_size"), [f"{side}_set_id"])
     shared = F.size(F.array_intersect("left_members", "right_members"))
-    similarity = (shared / (sizes[0] + sizes[1] - shared)).alias("similarity")
-    return pairs.select("left_set_id", "right_set_id", similarity).where(F.col("similarity") >= threshold)
+    similarity = bind(shared, lambda n: n / (F.col("left_size") + F.col("right_size") - n))
+    return pairs.select(*pair, similarity.alias("similarity")).where(F.col("similarity") >= threshold)

@@ -59,15 +59,17 @@ def bm25_hits(requests: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float
     agree to nine decimals tie, which keeps the order of summing out of the ranking.
     """
     asked = requests.select(*_REQUEST, *FILTERS, F.explode(token_set("query_text")).alias("token"))
-    tokenized = chunks.select(*CHUNK, *FILTERS.values(), tokens("chunk_text").alias("tokens"))
-    n_chunks, mean_length = tokenized.agg(F.count("*"), F.avg(F.size("tokens"))).first()
+    # Every chunk also gets the empty token, so that one pass over the text yields all lengths as well.
+    needed = requests.select(F.explode(F.array_append(tokens("query_text"), "")).alias("token")).distinct()
     frequencies = materialize(
-        tokenized.withColumn("length", F.size("tokens"))
-        .withColumn("token", F.explode_outer("tokens"))
-        .join(broadcast_if_small(asked.select("token").distinct()), "token", "left_semi")
+        chunks.select(*CHUNK, *FILTERS.values(), tokens("chunk_text").alias("tokens"))
+        .withColumn("length", F.size("tokens"))
+        .withColumn("token", F.explode(F.array_append("tokens", "")))
+        .join(broadcast_if_small(needed), "token", "left_semi")
         .groupBy(*CHUNK, *FILTERS.values(), "length", "token")
         .agg(F.count("*").alias("tf"))
     )
+    n_chunks, mean_length = frequencies.where("token = ''").agg(F.count("*"), F.avg("length")).first()
     idf = F.ln(1 + (n_chunks - F.count("*") + 0.5) / (F.count("*") + 0.5))
     weighted = asked.join(frequencies.groupBy("token").agg(idf.alias("idf")), "token")
     matches = frequencies.repartition("chunk_uid").join(broadcast_if_small(weighted), "token")

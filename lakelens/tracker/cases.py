@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lakelens.functions.text import TOKEN_CHARACTER, token_set
 from lakelens.operators.components import connected_components
 from lakelens.operators.joins import lookup, tiled_join
-from lakelens.operators.set_similarity import minhash_bands, similar_sets
-from lakelens.sources.storage import materialize
+from lakelens.operators.set_similarity import Banding, similar_sets
+from lakelens.sources.storage import materialize, materialize_counted
 from lakelens.tracker.items import ITEM, with_item
 
 CASE_MENTION = rf"#(?<!{TOKEN_CHARACTER}#)(0|[1-9]\d*)(?!{TOKEN_CHARACTER})"
@@ -45,16 +45,13 @@ def repeat_case_matches(issues: DataFrame, min_similarity: float = 0.6) -> DataF
     """Pair each issue with the earlier, closed issues that share most of its words.
 
     The similarity is the exact Jaccard index. Issues with the same words are searched for as one and always
-    found; at the default threshold fewer than one in a hundred of the other pairs is missed.
+    found. A pair right at the threshold is missed one time in a hundred, and a closer one far less often.
     """
     words = F.sort_array(F.transform(token_set("title", "body"), lambda token: F.xxhash64(token)))
-    solved_since = F.when(F.col("state") == "CLOSED", F.col("created_at")).alias("solved_created_at")
-    worded = materialize(
-        issues.select("issue_id", "created_at", solved_since, "lead_time", words.alias("members")).withColumn(
-            "set_id", F.unhex(F.md5(F.col("members").cast("string")))
-        )
-    )
-    wordings = materialize(
+    solved_created_at = F.when(F.col("state") == "CLOSED", F.col("created_at")).alias("solved_created_at")
+    worded = issues.select("issue_id", "created_at", solved_created_at, "lead_time", words.alias("members"))
+    worded, n_issues = materialize_counted(worded.withColumn("set_id", F.unhex(F.md5(F.to_json("members")))))
+    wordings = (
         worded.where(F.size("members") > 0)
         .groupBy("set_id")
         .agg(
@@ -62,10 +59,14 @@ def repeat_case_matches(issues: DataFrame, min_similarity: float = 0.6) -> DataF
             F.max("created_at").alias("newest"),
             F.min("solved_created_at").alias("oldest_solved"),
         )
-        .withColumns({"n_members": F.size("members"), "bands": minhash_bands("members")})
     )
-    solved_first = F.col("right_oldest_solved") < F.col("left_newest")
-    similar = similar_sets(wordings, wordings.dropna(subset="oldest_solved"), min_similarity, solved_first)
+    similar = similar_sets(
+        wordings,
+        Banding.fitting(n_issues, min_similarity),
+        min_similarity,
+        as_right=F.isnotnull("oldest_solved"),
+        wanted=F.col("right_oldest_solved") < F.col("left_newest"),
+    )
 
     seekers = worded.selectExpr("set_id as left_set_id", "issue_id", "created_at")
     solved = worded.dropna(subset="solved_created_at").selectExpr(

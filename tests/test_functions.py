@@ -110,8 +110,9 @@ def test_hangul_costs_twice_the_model_tokens(spark):
 
 
 def test_only_one_strict_json_object_counts(spark):
-    sound = ["{}", ' {"a": [1, {"b": null}]}\r', '{"a":1,"a":2}', '{"seal": 1}']
+    sound = ["{}", ' {"a": [1, {"b": null}]}\r', '{"a":1,"a":2}', '{"_seal": [1]}']
     unsound = ['{"a":1} x', "{}{}", '{},"b":1', "{}] x", "{}}", "{'a':1}", '{"a":NaN}', '{"a":1,}', "[{}]", "", None]
+    unsound += ["{},{}", "{},", "null", "7", '""', '"{}"', '{"a":"\t"}', '{"a":01}', "\ufeff{}"]
     assert_maps(spark, json_text.is_json_object, "string", dict.fromkeys(sound, True) | dict.fromkeys(unsound, False))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakelens.operators import clustering, joins, neighbours, ordered, quality, ranking
 from lakelens.operators.components import connected_components
 from lakelens.operators.neighbours import Match
+from lakelens.operators.set_similarity import Banding, similar_sets
 from tests.support import final_plan, settings, table, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -125,6 +126,16 @@ def test_components_of_chains_stars_and_cycles(spark, max_edges_in_a_task):
     assert tuples(groups, "scope", "nodes") == expected
 
 
+@pytest.mark.parametrize("n_sets", [10**3, 10**9])
+def test_banding_for_any_size_finds_pairs_right_at_the_threshold(spark, n_sets):
+    # Sets 2n and 2n + 1 share 15 of their 25 members.
+    members = F.expr("transform(sequence(0, 19), i -> xxhash64(id div 2, i + 5 * (id % 2)))")
+    sets = spark.range(2000).select(F.col("id").alias("set_id"), members.alias("members"))
+    is_ordered = F.col("left_set_id") < F.col("right_set_id")
+    found = set(tuples(similar_sets(sets, Banding.fitting(n_sets, 0.6), 0.6, F.lit(True), is_ordered)))
+    assert found <= {(n, n + 1, 0.6) for n in range(0, 2000, 2)} and len(found) >= 975
+
+
 def clustered_vectors(n: int, dim: int) -> np.ndarray:
     dice = np.random.default_rng(3)
     vectors = dice.normal(size=(25, dim))[dice.integers(25, size=n)] + 0.3 * dice.normal(size=(n, dim))
