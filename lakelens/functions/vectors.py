@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 DENSE_DIM = 1024
+# The most vectors that numpy compares at once, which bounds the memory of a task.
+BLOCK_ROWS = 2048
 PACKED_FLOAT = "<f4"
 
 

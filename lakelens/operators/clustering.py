@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.functions.vectors import from_matrix, to_matrix
+from lakelens.functions.vectors import BLOCK_ROWS, from_matrix, to_matrix
 from lakelens.sources.storage import materialize
 
 SEED = 20_250_101
@@ -20,7 +20,6 @@ MAX_CENTRES = 2048
 # Further vectors no longer move the centres, so a larger table is learned from a sample of this size.
 TRAINING_VECTORS_PER_CENTRE = 256
 SEED_VECTORS_PER_CENTRE = 12
-VECTORS_PER_TASK = 2048
 
 
 def cluster(points: DataFrame, k: int, label: str, learn_from: DataFrame | None = None, **options) -> DataFrame:
@@ -54,7 +53,7 @@ def fit_centres(points: DataFrame, n_points: int, k: int, max_passes: int = 10)
         return None
     n_training = min(n_points, k * TRAINING_VECTORS_PER_CENTRE)
     sample = points.select("vector").sample(n_training / n_points, SEED)
-    training = sample.repartition(math.ceil(n_training / VECTORS_PER_TASK)).persist()
+    training = sample.repartition(math.ceil(n_training / BLOCK_ROWS)).persist()
     try:
         seed_share = min(1.0, max(k * SEED_VECTORS_PER_CENTRE, 100) / n_training)
         centres = _spread_seeds(to_matrix(training.sample(seed_share, SEED).toArrow()["vector"]), k)
@@ -74,11 +73,15 @@ def nearest_centres(spark: SparkSession, centres: np.ndarray, n: int) -> Column:
         raise ValueError(f"At most {MAX_CENTRES} centres can be broadcast, not {len(centres)}")
     shared = spark.sparkContext.broadcast(centres)
 
-    @F.arrow_udf("array<int>")
-    def rank_centres(vectors: pa.Array) -> pa.Array:
+    def nearest(vectors: pa.Array) -> np.ndarray:
         distances = _squared_distances(to_matrix(vectors), shared.value)
         order = distances.argmin(axis=1)[:, None] if n == 1 else distances.argsort(axis=1)[:, :n]
-        return from_matrix(order.astype(np.int32))
+        return order.astype(np.int32)
+
+    @F.arrow_udf("array<int>")
+    def rank_centres(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), BLOCK_ROWS)
+        return from_matrix(np.concatenate([nearest(vectors.slice(start, BLOCK_ROWS)) for start in starts]))
 
     return rank_centres("vector")
 

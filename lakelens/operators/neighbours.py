@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakelens.functions.vectors import packed_direction, to_matrix
+from lakelens.functions.vectors import BLOCK_ROWS, packed_direction, to_matrix
 from lakelens.operators.clustering import MAX_CENTRES, nearest_centres
 from lakelens.operators.joins import TILE, tiled
 from lakelens.operators.ranking import top_per_group
 from lakelens.sources.storage import materialize, materialize_counted
 
-BLOCK_ROWS = 2048
 MAX_BROADCAST_QUERIES = 2048
 MAX_CELL_ROWS = 1024
 
