@@ -38,6 +38,7 @@ class ClearingRule:
             raise ValueError(f"keep must not be negative: {self.keep}")
 
     def is_candidate(self) -> Column:
+        """Whether a message is a tool result that this rule may clear."""
         excluded = F.col("tool_name").isin(list(self.excluded_tools)).eqNullSafe(True)
         return F.col("msg_type").eqNullSafe("tool") & ~excluded
 

@@ -1,13 +1,13 @@
 """How much of the model's context each message and conversation takes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelens.chat.log import entries, once
 from lakelens.functions.arrays import bind
 from lakelens.functions.json_text import is_json_object, respaced
 from lakelens.functions.text import estimated_model_tokens
-from lakelens.operators.ordered import counter_block, running_total
+from lakelens.operators.ordered import counter_block
 
 TOKEN_BUDGET = 7000
 
@@ -41,16 +41,35 @@ def conversation_budgets(messages: DataFrame, budget: int = TOKEN_BUDGET) -> Dat
     )
 
 
-def budget_crossings(messages: DataFrame, budget: int = TOKEN_BUDGET) -> DataFrame:
-    """For each conversation over the budget, the message at which its running total first exceeds it."""
-    running = running_total(messages, ["conv_id"], ["seq"], F.col("tokens"), "so_far", counter_block("seq"))
+def token_blocks(messages: DataFrame, budget: int = TOKEN_BUDGET) -> DataFrame:
+    """Per conversation and block of `seq`: its `tokens`, and the `opening` messages that could cross the budget."""
+    tokens, so_far = F.col("tokens"), F.col("so_far")
+    could_cross = F.when((tokens > 0) & (so_far - tokens <= budget), F.struct("seq", "ts", so_far))
     return (
-        running.where(F.col("so_far") > budget)
-        .groupBy("conv_id")
-        .agg(
-            F.min("seq").alias("crossed_seq"),
-            F.min_by("ts", "seq").alias("crossed_at"),
-            F.min("so_far").alias("tokens_at_crossing"),
-            F.max("so_far").alias("total_tokens"),
+        once(messages)
+        .withColumn("block", counter_block("seq"))
+        .withColumn("so_far", F.sum(tokens).over(Window.partitionBy("conv_id", "block").orderBy("seq")))
+        .groupBy("conv_id", "block")
+        .agg(F.sum(tokens).alias("tokens"), F.sort_array(F.collect_list(could_cross)).alias("opening"))
+    )
+
+
+def budget_crossings(blocks: DataFrame, budget: int = TOKEN_BUDGET) -> DataFrame:
+    """From `token_blocks`, the message at which each conversation's running total first exceeds the budget."""
+    conversation, before = Window.partitionBy("conv_id"), F.col("before")
+    totals = {
+        "before": F.sum("tokens").over(conversation.orderBy("block")) - F.col("tokens"),
+        "total_tokens": F.sum("tokens").over(conversation),
+    }
+    crossing = F.get(F.filter("opening", lambda message: before + message["so_far"] > budget), 0)
+    return (
+        blocks.withColumns(totals)
+        .where((before <= budget) & (before + F.col("tokens") > budget))
+        .select(
+            "conv_id",
+            crossing["seq"].alias("crossed_seq"),
+            crossing["ts"].alias("crossed_at"),
+            (before + crossing["so_far"]).alias("tokens_at_crossing"),
+            "total_tokens",
         )
     )

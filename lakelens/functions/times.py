@@ -73,10 +73,12 @@ class Period:
 
     @classmethod
     def after(cls, day: date) -> "Period":
+        """All days later than `day`."""
         return cls(first=day + timedelta(days=1))
 
     @classmethod
     def year(cls, year: int) -> "Period":
+        """From 1 January through 31 December."""
         return cls(date(year, 1, 1), date(year, 12, 31))
 
     def __contains__(self, day: date) -> bool:

@@ -31,6 +31,7 @@ class Locations:
 
     @classmethod
     def under(cls, root: str) -> "Locations":
+        """All four layers as folders of one root."""
         return cls(f"{root}/landing", f"{root}/bronze", f"{root}/silver", f"{root}/gold")
 
 

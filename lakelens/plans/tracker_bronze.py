@@ -29,10 +29,12 @@ class TrackerBronze:
         self.folder = f"{location}/{dataset}"
 
     def records(self, entity: str) -> PartitionedTable:
+        """The bronze table of an entity."""
         path = raw.table_path(self.folder, f"raw_{entity}")
         return PartitionedTable(self.spark, path, raw.SCHEMAS[f"raw_{entity}"], "ingest_date")
 
     def broken_lines(self, entity: str) -> PartitionedTable:
+        """The side table of an entity's unreadable lines."""
         path = f"{self.folder}/broken_lines/{entity}"
         return PartitionedTable(self.spark, path, "broken_line string, ingest_date date", "ingest_date")
 

@@ -51,6 +51,7 @@ class DenseIndex:
 
     @property
     def vectors(self) -> PartitionedTable:
+        """The packed vectors, partitioned by cell."""
         return PartitionedTable(self.spark, f"{self.path}/vectors", INDEXED, "cell")
 
     def build(self, chunks: DataFrame, n_cells: int | None = None) -> "DenseIndex":
@@ -75,7 +76,7 @@ class DenseIndex:
         """As `dense_hits`, but looking only into the cells nearest to each request.
 
         A request goes on to further cells until it has seen `candidates_per_hit` eligible chunks for each
-        hit that it wants, so a narrow filter costs no recall.
+        hit that it wants, so a narrow filter costs little recall.
         """
         queries, centres = _queries(requests), self.centres()
         by_nearness = nearest_centres(self.spark, directions(centres), len(centres))

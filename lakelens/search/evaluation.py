@@ -21,7 +21,7 @@ WEIGHT_GRID = (
 
 
 def title_judgments(requests: DataFrame, chunks: DataFrame, max_title_share: float = 0.02) -> DataFrame:
-    """Stand-in relevance labels `(request_id, doc_uid)` for a collection that nobody has judged.
+    """Weak relevance labels `(request_id, doc_uid)`, for tuning a collection that has no human ones.
 
     An eligible document is relevant if its title has a word of the request that few titles have. Search
     `without_titles(chunks)` against these labels, or keyword search is handed the answer.

@@ -32,6 +32,7 @@ class Weights:
             raise ValueError(f"Weights must not be negative or both zero: {self}")
 
     def score(self) -> Column:
+        """The fused score of a row with `dense_score` and `sparse_score`."""
         def weighted(column: str, weight: float) -> Column:
             value = 0.5 + F.atan(column) / math.pi if self.scaled else F.col(column)
             return F.coalesce(weight * value, F.lit(0.0))
@@ -57,6 +58,8 @@ class Collection(NamedTuple):
 
 
 class SearchResult(NamedTuple):
+    """The ranked hits of the accepted requests, and the other requests with their reason."""
+
     hits: DataFrame
     rejected: DataFrame
 

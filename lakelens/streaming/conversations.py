@@ -1,15 +1,20 @@
 """Streams over the chat log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.chat import history, tokens
-from lakelens.chat.log import MESSAGE, once
+from lakelens.chat.log import MESSAGE
 from lakelens.operators.joins import lookup
 from lakelens.sources.keyed import KeyedTable
-from lakelens.streaming.journal import Journal
+from lakelens.streaming.journal import BlockSummaries, Journal
 from lakelens.streaming.runner import TableJob
 
+TOKEN_BLOCKS = (
+    "conv_id bigint, block bigint, tokens bigint, opening array<struct<seq bigint, ts timestamp, so_far bigint>>"
+)
 ALERTS = (
     "conv_id bigint, crossed_seq bigint, crossed_at timestamp, tokens_at_crossing bigint, total_tokens bigint"
 )
@@ -24,12 +29,13 @@ class BudgetAlerts(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, budget: int = tokens.TOKEN_BUDGET):
         super().__init__(folder, KeyedTable(spark, f"{folder}/alerts", ALERTS, ["conv_id"]))
-        self._journal = Journal(spark, f"{folder}/journal", ["conv_id"])
+        summarize = partial(tokens.token_blocks, budget=budget)
+        self._blocks = BlockSummaries(spark, folder, "conv_id", TOKEN_BLOCKS, summarize)
         self._budget = budget
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         costs = tokens.messages_with_tokens(batch).select("conv_id", "seq", "ts", "tokens")
-        self.table.upsert(tokens.budget_crossings(once(self._journal.append(costs, batch_id)), self._budget))
+        self.table.upsert(tokens.budget_crossings(self._blocks.update(costs, batch_id), self._budget))
 
 
 class MessageStore(TableJob):

@@ -4,12 +4,13 @@ A watermark would have to drop late rows, and a state store would hold a hot key
 journal, a job recomputes the keys of each batch from all their rows, by the same operators as in batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.operators.joins import lookup
+from lakelens.operators.ordered import counter_block
 from lakelens.sources.keyed import KeyedTable
 from lakelens.sources.tables import BatchTable
 
@@ -36,3 +37,26 @@ class Journal:
         batch_ids = F.array_union(F.coalesce("batch_ids", F.array()), F.lit([batch_id]))
         index.upsert(touched.join(known, self.keys, "left").withColumn("batch_ids", batch_ids))
         return arrived.unionByName(lookup(batches.read(earlier), touched, self.keys, "left_semi"))
+
+
+class BlockSummaries:
+    """One stored summary per key and block of `seq`, for keys that may have rows in every batch.
+
+    Only the blocks that a batch touches are read back and summarised again, not the key's whole past.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, schema: str, summarize: Callable[[DataFrame], DataFrame]
+    ):
+        self._journal = Journal(spark, f"{path}/journal", [key, "block"])
+        self._summaries = KeyedTable(spark, f"{path}/blocks", schema, [key, "block"])
+        self._key = key
+        self._summarize = summarize
+
+    def update(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch and return the summaries of all blocks of the keys in it."""
+        before = self._summaries.version()
+        past = self._journal.append(rows.withColumn("block", counter_block("seq")), batch_id)
+        self._summaries.upsert(self._summarize(past))
+        touched = self._summaries.written_since(before)
+        return self._summaries.read(only=lambda blocks: blocks.join(touched, self._key, "left_semi"))

@@ -82,4 +82,5 @@ class CardStatusCounts(TableJob):
         self._cards.upsert(changed)
 
     def read(self) -> DataFrame:
+        """The counts as of the last batch. A group that has emptied has no row."""
         return self.table.read().select("board_group.*", "n_items", "last_updated_at")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,21 +64,14 @@ class Entity:
 
     def current(self, bronze: DataFrame) -> DataFrame:
         """The latest valid version of each record, typed. Repeats and late old versions change nothing."""
-        if "updated_at_text" in self.recency:
-            bronze = bronze.withColumn("updated_at_text", F.col("updated_at"))
         # Ranking valid rows first and filtering afterwards spares Spark from parsing each time twice.
-        typed = self._typed(bronze).withColumn("is_valid", quality.passes(self._rules()))
-        rows = latest_per_key(typed, [self.key], ["is_valid", *self.recency]).where("is_valid")
-        if "created_at" in self.cleaners:
-            rows = rows.withColumn("created_date", utc_date("created_at"))
-        if self.finished_at:
-            rows = rows.withColumn("lead_time", fractional_days("created_at", F.coalesce(*self.finished_at)))
-        return rows.select(StructType.fromDDL(self.silver_schema).names)
+        typed = bronze.withColumns(self._typed_columns).withColumn("is_valid", quality.passes(self._rules))
+        return latest_per_key(typed, [self.key], ["is_valid", *self.recency]).where("is_valid").select(self._silver)
 
     def quarantined(self, bronze: DataFrame) -> DataFrame:
         """Each invalid row with the rules that it breaks, and its original values as JSON in `record`."""
         original = F.to_json(F.struct(*bronze.drop("ingest_date").columns), {"ignoreNullFields": "false"})
-        return quality.violating(self._typed(bronze.withColumn("record", original)), self._rules()).select(
+        return quality.violating(bronze.withColumns({**self._typed_columns, "record": original}), self._rules).select(
             F.lit(self.name).alias("entity"),
             F.col(self.key).cast("string").alias("record_id"),
             "ingest_date",
@@ -89,12 +83,25 @@ class Entity:
         """The rows of one bridge table for these silver rows."""
         return silver.select(self.key, F.explode(bridge.array).alias(bridge.column))
 
-    def _typed(self, bronze: DataFrame) -> DataFrame:
-        return bronze.withColumns({name: clean(F.col(name)) for name, clean in self.cleaners.items()})
+    @cached_property
+    def _typed_columns(self) -> dict[str, Column]:
+        columns = {name: clean(F.col(name)) for name, clean in self.cleaners.items()}
+        if "updated_at_text" in self.recency:
+            columns["updated_at_text"] = F.col("updated_at")
+        return columns
 
+    @cached_property
     def _rules(self) -> dict[str, Column]:
         return {f"bad_{name}": F.isnotnull(name) for name in self.required}
 
+    @cached_property
+    def _silver(self) -> list[Column | str]:
+        derived = {"created_date": utc_date("created_at")}
+        if self.finished_at:
+            derived["lead_time"] = fractional_days("created_at", F.coalesce(*self.finished_at))
+        names = StructType.fromDDL(self.silver_schema).names
+        return [derived[name].alias(name) if name in derived else name for name in names]
+
 
 _TIMES = {"created_at": iso_timestamp, "updated_at": iso_timestamp}
 _ITEM_CLEANERS = {

@@ -139,7 +139,7 @@ def test_lines_are_decoded_strictly(spark):
 def test_a_reply_ends_at_its_terminator_and_knows_what_is_missing(spark, lost, expected):
     a, b, c = (data(type="content", content=text) for text in "abc")
     lines = lines_of(spark, a, ": ping", "data: {", b, "data: [DONE]", c).where(F.col("seq") != lost)
-    reply = replies.assemble_replies(replies.decode_lines(lines.union(lines)))
+    reply = replies.assemble_replies(replies.reply_blocks(replies.decode_lines(lines.union(lines))))
     assert tuples(reply, "content", "n_malformed", "terminated", "complete") == [expected]
 
 
@@ -147,5 +147,5 @@ def test_a_reply_of_many_blocks_stays_in_order(spark):
     content = F.format_string(data(type="content", content="%d,"), "id")
     line = F.when(F.col("id").isin(40_000, 60_000), "data: [DONE]").otherwise(content)
     lines = spark.range(70_000).select(F.lit(1).alias("response_id"), F.col("id").alias("seq"), line.alias("line"))
-    reply = replies.assemble_replies(replies.decode_lines(lines))
+    reply = replies.assemble_replies(replies.reply_blocks(replies.decode_lines(lines)))
     assert tuples(reply, "content", "complete") == [("".join(f"{n}," for n in range(40_000)), True)]

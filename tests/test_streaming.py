@@ -57,6 +57,19 @@ def test_the_chunk_log_resumes_without_loss_or_repeats(spark, small, tmp_path):
     assert_same_table(job.read().drop("ts"), defined(small, "stream_reply_chunks"))
 
 
+def test_a_late_message_in_an_earlier_block_moves_the_crossing(spark, tmp_path):
+    def messages(*seqs):
+        # Messages of four tokens each, made up for the test.
+        entry = {"conv_id": 1, "ts": utc("2025-12-01T10:00"), "op": "message", "content": "x" * 12}
+        return table(spark, "chat_log", [{**entry, "seq": seq} for seq in seqs])
+
+    alerts = BudgetAlerts(spark, str(tmp_path), budget=8)
+    steps = [((0, 50_000), []), ((50_001, 90_000), [(50_001, 12, 16)]), ((1, 50_000), [(50_000, 12, 20)])]
+    for batch_id, (seqs, expected) in enumerate(steps):
+        alerts.apply(messages(*seqs), batch_id)
+        assert tuples(alerts.read(), "crossed_seq", "tokens_at_crossing", "total_tokens") == expected
+
+
 def test_reply_health_counts_a_line_once_and_only_within_its_delay(spark, tmp_path):
     def lines(*rows):
         # Cut-off reply lines, made up for the test.
