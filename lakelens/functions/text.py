@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from lakelens.functions.numbers import quotient
 
@@ -32,7 +31,6 @@ def term_index(token: bytes) -> int:
     return int.from_bytes(hashlib.md5(token, usedforsecurity=False).digest()) % TERM_SPACE
 
 
-@F.arrow_udf(StructType().add("indices", ArrayType(IntegerType())).add("weights", ArrayType(DoubleType())))
 def _hashed_counts(token_lists: pa.Array) -> pa.Array:
     coded = token_lists.flatten().cast(pa.binary()).dictionary_encode()
     index_of = np.array([term_index(token) for token in coded.dictionary.to_pylist()], dtype=np.int64)
@@ -51,7 +49,7 @@ def sparse_vector(text: Column | str) -> Column:
     Spark has no 128-bit remainder. Hashing each distinct token of an Arrow batch once takes a third of the
     time of piecing that remainder together for every occurrence.
     """
-    return _hashed_counts(tokens(text))
+    return F.arrow_udf(_hashed_counts, "struct<indices array<int>, weights array<double>>")(tokens(text))
 
 
 def is_blank(text: Column) -> Column:

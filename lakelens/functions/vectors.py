@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 DENSE_DIM = 1024
 # The most vectors that numpy compares at once, which bounds the memory of a task.
@@ -20,20 +19,15 @@ def is_usable_vector(vector: Column | str, dim: int = DENSE_DIM) -> Column:
     return F.coalesce((F.size(vector) == dim) & no_gaps & finite, F.lit(False))
 
 
-@F.arrow_udf(BinaryType())
-def packed(vectors: pa.Array) -> pa.Array:
-    """Usable vectors as their raw floats, which Spark stores and moves whole instead of value by value."""
-    return _pack(to_matrix(vectors))
+def packed(vector: Column | str, unit_length: bool = False) -> Column:
+    """A usable vector as its raw floats, which Spark stores and moves whole instead of value by value."""
 
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        matrix = directions(to_matrix(vectors)) if unit_length else to_matrix(vectors)
+        return pa.array([row.tobytes() for row in matrix.astype(PACKED_FLOAT)], pa.binary())
 
-@F.arrow_udf(BinaryType())
-def packed_direction(vectors: pa.Array) -> pa.Array:
-    """As `packed`, after scaling each vector to length 1."""
-    return _pack(directions(to_matrix(vectors)))
-
-
-def _pack(matrix: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in matrix.astype(PACKED_FLOAT)], pa.binary())
+    return pack(vector)
 
 
 def directions(matrix: np.ndarray) -> np.ndarray:

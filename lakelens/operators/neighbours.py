@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakelens.functions.vectors import BLOCK_ROWS, packed_direction, to_matrix
+from lakelens.functions.vectors import BLOCK_ROWS, packed, to_matrix
 from lakelens.operators.clustering import MAX_CENTRES, nearest_centres
 from lakelens.operators.joins import TILE, tiled
 from lakelens.operators.ranking import top_per_group
@@ -89,7 +89,7 @@ def approximate_neighbours(
     cell_rows = min(math.isqrt(points.count()) + 2, MAX_CELL_ROWS)
     leaders, n_leaders = materialize_counted(
         points.sample(1 / cell_rows, seed=cell_rows).select(
-            F.monotonically_increasing_id().alias("leader"), packed_direction("vector").alias("vector")
+            F.monotonically_increasing_id().alias("leader"), packed("vector", unit_length=True).alias("vector")
         )
     )
     if n_leaders <= probes:

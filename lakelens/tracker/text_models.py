@@ -1,12 +1,11 @@
 """Models learned from the title and body of issues, on Spark ML."""
 
 import logging
-import math
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from lakelens.tracker.entities import BUG, GENERAL, IMPROVEMENT, INCIDENT
 log = logging.getLogger(__name__)
 
 ISSUE_TYPES = [GENERAL, IMPROVEMENT, INCIDENT, BUG]
+# Among four types, chance reaches this value for one word in a thousand.
+MIN_CHI_SQUARED = 16.3
 # A title is short and to the point, so in a pattern each of its words counts this many times more.
 EXTRA_TITLE_WEIGHT = 2
 # Keeps a text of only unique or only universal words from becoming a zero vector, which has no direction.
@@ -34,24 +35,23 @@ class TypeSuggestions(NamedTuple):
     accuracy: float | None
 
 
-def suggest_issue_types(items: DataFrame, train_before: date, n_features: int = 2**15) -> TypeSuggestions:
+def suggest_issue_types(items: DataFrame, train_before: date, max_words: int = 2000) -> TypeSuggestions:
     """Learn the type from the hand-labelled serving items created before a day, and suggest one for the rest.
 
-    The model is a logistic regression on hashed words. Its L1 penalty leaves only the few words that tell a
-    type, and eases as there are more items to learn from.
+    The model is a logistic regression on the words that go most clearly with one type or another.
     """
     types, is_labelled = F.lit(ISSUE_TYPES), F.col("issue_type").isin(ISSUE_TYPES)
     is_training = is_labelled & (F.col("created_at") < midnight(train_before))
-    label = F.when(is_training, F.array_position(types, F.col("issue_type")) - 1.0).alias("label")
-    words = token_set("title", "body").alias("words")
-    rows = materialize(items.select("project_item_id", "issue_type", label, words))
-    rows = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features).transform(rows)
+    label = F.when(is_training, F.array_position(types, F.col("issue_type")) - 1).alias("label")
+    rows = materialize(items.select("project_item_id", "issue_type", label, token_set("title", "body").alias("words")))
     training, others = rows.where("label is not null"), rows.where("label is null")
 
     predicted_type, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if n_training := training.count():
-        learner = LogisticRegression(maxIter=15, elasticNetParam=1.0, regParam=1 / math.sqrt(n_training + 100))
-        others = learner.fit(training).transform(others)
+    if class_sizes := dict(training.groupBy("label").count().collect()):
+        # With no telling word, the empty one leaves a model that knows only how common each type is.
+        vocabulary = _telling_words(training, class_sizes, max_words) or [""]
+        vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform
+        others = LogisticRegression(maxIter=10, regParam=0.02).fit(vectorize(training)).transform(vectorize(others))
         predicted_type = F.get(types, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))
     guesses = predicted_type.alias("predicted_type"), confidence.alias("confidence")
@@ -63,6 +63,19 @@ def suggest_issue_types(items: DataFrame, train_before: date, n_features: int =
     return TypeSuggestions(suggestions, accuracy)
 
 
+def _telling_words(training: DataFrame, class_sizes: dict[int, int], max_words: int) -> list[str]:
+    """The words whose spread over the labels differs most from that of all items, by chi-squared."""
+    chi_squared, n_items = F.lit(0.0), sum(class_sizes.values())
+    for label, size in sorted(class_sizes.items()):
+        expected = F.count("*") * (size / n_items)
+        chi_squared += (F.count_if(F.col("label") == label) - expected) ** 2 / expected
+    # This factor accounts for the items that lack the word.
+    score = F.try_divide(chi_squared, 1 - F.count("*") / n_items).alias("score")
+    scored = training.select("label", F.explode("words").alias("word")).groupBy("word").agg(score)
+    best = scored.where(F.col("score") >= MIN_CHI_SQUARED).orderBy(F.desc("score"), "word").limit(max_words)
+    return [row.word for row in best.collect()]
+
+
 def issue_patterns(
     issues: DataFrame, n_patterns: int = 40, n_keywords: int = 10, n_features: int = 2**13
 ) -> DataFrame:
