@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakelens.chat.log import ENTRY
 from lakelens.chat.tokens import TOKEN_BUDGET
 from lakelens.functions.text import estimated_model_tokens
-from lakelens.operators.joins import lookup
+from lakelens.operators.joins import salted_lookup, union_all
 from lakelens.operators.ranking import top_per_group
 
 # What the model sees in place of a cleared result: "earlier call result omitted".
@@ -48,10 +48,11 @@ def edit_context(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFram
 
     No message is removed and tool calls stay, so that every result still answers its call.
     """
-    marked = _marked(messages, rules)
-    decisions = _play(marked, rules).select("conv_id", "fired")
+    kept = _kept_calls(messages, rules)
+    decisions = _play(messages, kept, rules).where("fired != 0").join(kept, "conv_id", "left")
     # Only keys take part in the decision, so the messages' text is not shuffled for it.
-    to_clear = lookup(marked.where("msg_type = 'tool'"), decisions, ["conv_id"]).where(_is_cleared(F.col("marks")))
+    results = salted_lookup(messages.where("msg_type = 'tool'"), decisions, ["conv_id"], "seq")
+    to_clear = results.where(_is_cleared(_marks(rules)))
     cleared = F.isnotnull("cleared")
     return (
         messages.drop("cleared", "content_tokens", "call_tokens")
@@ -69,7 +70,7 @@ def edit_context(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFram
 def context_savings(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFrame:
     """Per conversation: `totals` before the first rule and after each, rules fired and messages cleared."""
     n_cleared = _sum_over_patterns(lambda p: F.when(_is_cleared(p["marks"]), p["n_messages"]).otherwise(0))
-    return _play(_marked(messages, rules), rules).select(
+    return _play(messages, _kept_calls(messages, rules), rules).select(
         "conv_id", "totals", F.bit_count("fired").alias("n_rules_fired"), n_cleared.alias("n_cleared")
     )
 
@@ -86,27 +87,39 @@ def _sum_over_patterns(value: Callable[[Column], Column]) -> Column:
     return F.aggregate("patterns", F.lit(0).cast("long"), lambda total, pattern: total + value(pattern))
 
 
-def _marked(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFrame:
-    """Add `marks`, in which bit i says that rule i would clear the message."""
-    # Wrapped in a struct, a null call id equals another null one.
-    call = F.struct("tool_call_id")
-    marked = messages.withColumn("marks", F.lit(0))
+def _call_under(bit: int) -> Column:
+    """A result's call id with a rule's number. Inside a struct, a null id equals another null one."""
+    return F.struct(F.lit(bit).alias("rule"), "tool_call_id")
+
+
+def _kept_calls(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFrame:
+    """Per conversation, the few calls that each rule would keep."""
+    newest = union_all(
+        top_per_group(messages.where(rule.is_candidate()), ["conv_id"], [F.desc("seq")], rule.keep).select(
+            "conv_id", _call_under(bit).alias("call")
+        )
+        for bit, rule in enumerate(rules)
+    )
+    return newest.groupBy("conv_id").agg(F.collect_list("call").alias("kept_calls"))
+
+
+def _marks(rules: Sequence[ClearingRule]) -> Column:
+    """For a message with its conversation's `kept_calls`: bit i says that rule i would clear it."""
+    marks = F.lit(0)
     for bit, rule in enumerate(rules):
-        newest = top_per_group(messages.where(rule.is_candidate()), ["conv_id"], [F.desc("seq")], rule.keep)
-        kept = newest.groupBy("conv_id").agg(F.collect_list(call).alias("kept_calls"))
-        is_stale = rule.is_candidate() & ~F.array_contains("kept_calls", call).eqNullSafe(True)
-        marks = F.col("marks") + F.when(is_stale, 1 << bit).otherwise(0)
-        marked = lookup(marked, kept, ["conv_id"], "left").withColumn("marks", marks).drop("kept_calls")
-    return marked
+        is_kept = F.array_contains("kept_calls", _call_under(bit)).eqNullSafe(True)
+        marks += F.when(rule.is_candidate() & ~is_kept, 1 << bit).otherwise(0)
+    return marks
 
 
-def _play(marked: DataFrame, rules: Sequence[ClearingRule]) -> DataFrame:
+def _play(messages: DataFrame, kept: DataFrame, rules: Sequence[ClearingRule]) -> DataFrame:
     """Per conversation, the bits of the rules that `fired` and its `totals` along the way."""
     total = _sum_over_patterns(
         lambda p: F.when(_is_cleared(p["marks"]), p["n_messages"] * _placeholder_tokens()).otherwise(p["tokens"])
     )
     conversations = (
-        marked.groupBy("conv_id", "marks")
+        salted_lookup(messages, kept, ["conv_id"], "seq", "left")
+        .groupBy("conv_id", _marks(rules).alias("marks"))
         .agg(F.count("*").alias("n_messages"), F.sum("tokens").alias("tokens"))
         .groupBy("conv_id")
         .agg(F.collect_list(F.struct("marks", "n_messages", "tokens")).alias("patterns"))

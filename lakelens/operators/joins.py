@@ -1,4 +1,8 @@
-"""Joins that stay parallel when one key holds much of a table."""
+"""Joins that stay parallel when one key holds much of a table.
+
+Use `lookup` where a key may be hot, `salted_lookup` where one is expected to be, and `tiled_join` where both
+sides repeat a key. Pass a table that is usually small through `broadcast_if_small` first.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.sources.storage import materialize_counted
+from lakelens.sources.storage import materialize, materialize_counted
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 5000
@@ -74,7 +78,8 @@ def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], ho
 
 def with_group_total(rows: DataFrame, groups: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the sum of a column over the row's group, without gathering the group as a window would."""
-    return lookup_with_nulls(rows, rows.groupBy(*groups).agg(F.sum(column).alias(name)), groups)
+    rows = materialize(rows)
+    return lookup_with_nulls(rows, broadcast_if_small(rows.groupBy(*groups).agg(F.sum(column).alias(name))), groups)
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector, packed, to_matrix
 from lakelens.operators import neighbours
 from lakelens.operators.clustering import MAX_CENTRES, fit_centres, nearest_centres
-from lakelens.operators.joins import lookup
+from lakelens.operators.joins import salted_lookup
 from lakelens.operators.neighbours import Match
 from lakelens.operators.ranking import first_per_key, top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, count_eligible
@@ -116,7 +116,7 @@ def related_documents(chunks: DataFrame, k: int = 5, dim: int = DENSE_DIM) -> Da
     )
     others = F.slice(F.filter("best", lambda hit: hit["related_doc_uid"] != F.col("doc_uid")), 1, k)
     return (
-        lookup(documents.drop("vector"), best, ["vector_id"])
+        salted_lookup(documents.drop("vector"), best, ["vector_id"], "doc_uid")
         .select("doc_uid", F.posexplode(others).alias("position", "hit"))
         .select("doc_uid", (F.col("position") + 1).alias("rank"), "hit.related_doc_uid", "hit.score")
     )

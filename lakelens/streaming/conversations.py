@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakelens.chat import history, tokens
 from lakelens.chat.log import MESSAGE
-from lakelens.operators.joins import lookup
+from lakelens.operators.joins import broadcast_if_small, lookup
 from lakelens.sources.keyed import KeyedTable
 from lakelens.streaming.journal import BlockSummaries, Journal
 from lakelens.streaming.runner import TableJob
@@ -50,13 +50,14 @@ class MessageStore(TableJob):
         self._deleted = KeyedTable(spark, f"{folder}/deleted_conversations", "conv_id bigint", ["conv_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        just_deleted = history.deleted_conversations(batch)
-        self._deleted.upsert(just_deleted)
+        before = self._deleted.version()
+        self._deleted.upsert(history.deleted_conversations(batch))
+        just_deleted = broadcast_if_small(self._deleted.written_since(before))
         entries = batch.where(F.col("op").isin("message", "edit") & F.isnotnull("message_id")).select(
             *MESSAGE, "seq", "ts", "op", "msg_type", "content"
         )
         changed = history.edited_messages(self._journal.append(entries, batch_id))
         self.table.upsert(
-            lookup(changed, self._deleted.read(), ["conv_id"], "left_anti"),
+            lookup(changed, broadcast_if_small(self._deleted.read()), ["conv_id"], "left_anti"),
             remove=self.table.read(only=lambda stored: lookup(stored, just_deleted, ["conv_id"], "left_semi")),
         )

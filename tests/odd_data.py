@@ -31,7 +31,10 @@ HOT_COLUMNS = {
     "raw_project_items": ["issue_id"],
     "chunk_vectors": ["chunk_text", "dense_vector"],
 }
-ODD_TEXTS = ["", " ", "\t", " ", "a\r\nb", 'x,"y"\\', "미정 😀", "|", "```", "9" * 300, "%/="]
+ODD_TEXTS = [
+    *("", " ", "\t", "\xa0", "a\r\nb", "a\x00b", 'x,"y"\\', "미정 😀", "|", "```", "%/=", "null"),
+    *("9" * 300, str(2**63 - 1), str(-(2**31)), "99.99.99", "1582-10-10T00:00:00", "9999-12-31T23:59:59.999Z"),
+]
 
 
 def write_odd_copy(source: str, target: Path) -> str:
@@ -63,5 +66,13 @@ def _corrupted(table: str, row: dict, hot_row: dict) -> dict:
         row.update({column: hot_row[column] for column in HOT_COLUMNS.get(table, [])})
     for column, value in row.items():
         if column not in NEVER_NULL.get(table, ()) and dice.random() < 0.04:
-            row[column] = dice.choice(ODD_TEXTS) if isinstance(value, str) and dice.random() < 0.5 else None
+            row[column] = _odd_value(value, dice) if dice.random() < 0.5 else None
     return row
+
+
+def _odd_value(value, dice: random.Random):
+    if isinstance(value, str):
+        return dice.choice(ODD_TEXTS)
+    if isinstance(value, int):
+        return dice.choice([-1, 0, 2**31 - 1])
+    return [None, *value[1:]] if isinstance(value, list) else None

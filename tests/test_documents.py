@@ -16,10 +16,10 @@ from tests.support import defined, evaluate, table, tuples
 
 # Pieces of deliberately tangled Markdown, made up for the test.
 PIECES = [
-    *("\n", "\n", "\n", "\r\n", "\r", " ", "  ", "\t", " ", " ", "\x85", "\x00"),
+    *("\n", "\n", "\n", "\r\n", "\r", " ", "  ", "\t", "\u00a0", "\u2028", "\x85", "\x00"),
     *("```", "\n```", "\n```py ", "> ", "# ", "- ", "* ", "12. ", "---", "=_*", "[a](b)", "[", "](", ")"),
     *("<b>", "</p\n>", "<", ">", "<ScRipt x>", "</script>", "<style>", "</STYLE >", "＜i＞", "＃ "),
-    *("word", "가나", "한", "ﬁ", "😀", "❤️", "\U00020000", "x" * 37, "@eng-01", "#12"),
+    *("word", "가나", "\u1112\u1161\u11ab", "ﬁ", "😀", "❤\ufe0f", "\U00020000", "x" * 37, "@eng-01", "#12"),
 ]
 markdown = st.lists(st.sampled_from(PIECES), min_size=4, max_size=25).map("".join)
 few_big_batches = settings(max_examples=6, deadline=None, database=None, derandomize=True)

@@ -20,7 +20,7 @@ def assert_maps(spark, expression, data_type, cases) -> None:
 
 def test_numbers_lose_commas_and_fractions(spark):
     readable = {"1,234": 1234, " 12.7\t": 12, "-3.9": -3, "+5": 5, "007": 7, "2,147,483,647": 2**31 - 1}
-    unreadable = ["", "-", "1e3", "#N/A", "3,000,000,000", "9" * 60, "１２", "1 2", "5 ", ".5", None]
+    unreadable = ["", "-", "1e3", "#N/A", "3,000,000,000", "9" * 60, "１２", "1 2", "5\u00a0", ".5", None]
     assert_maps(spark, partial(cells.whole_number, data_type="int"), "string", readable | dict.fromkeys(unreadable))
 
 
@@ -100,7 +100,7 @@ def test_sparse_vectors_count_md5_indices(spark):
 
 
 def test_previews_are_one_trimmed_line(spark):
-    cases = {"　a\nb ": "a b", "가" * 200: "가" * 200, "😀" * 199 + " z": "😀" * 199 + "...", None: ""}
+    cases = {"\u3000a\nb ": "a b", "가" * 200: "가" * 200, "😀" * 199 + " z": "😀" * 199 + "...", None: ""}
     assert_maps(spark, text.preview, "string", cases)
 
 

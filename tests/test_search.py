@@ -28,7 +28,7 @@ def asking(spark, *overrides):
 def test_a_request_gets_the_first_status_that_applies(spark):
     asked = asking(
         spark,
-        {"query_text": "　\t", "top_k": 0},
+        {"query_text": "\u3000\t", "top_k": 0},
         {"query_text": "?!", "top_k": 51},
         {"query_text": "?!", "dense_vector": None},
         {"dense_vector": [1.0, float("nan")]},

@@ -163,7 +163,7 @@ def test_a_missing_export_column_is_an_error(spark, tmp_path):
 def test_landed_records_come_back_exactly(spark, tmp_path):
     base = {"repo": "o/r", "number": 1, "ingest_date": JAN}
     records = [
-        {**base, "issue_id": 2**62, "title": "", "body": 'a\r\n"\\\x00 😀', "labels": [None, "", "x"]},
+        {**base, "issue_id": 2**62, "title": "", "body": 'a\r\n"\\\x00\u2028😀', "labels": [None, "", "x"]},
         {**base, "issue_id": 1, "labels": []},
         {**base, "issue_id": 1, "labels": []},
     ]
