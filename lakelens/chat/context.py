@@ -16,6 +16,7 @@ from lakelens.chat.tokens import TOKEN_BUDGET
 from lakelens.functions.text import estimated_model_tokens
 from lakelens.operators.joins import salted_lookup, union_all
 from lakelens.operators.ranking import top_per_group
+from lakelens.sources.storage import materialize
 
 # What the model sees in place of a cleared result: "earlier call result omitted".
 PLACEHOLDER = "[이전 호출 결과 생략됨]"
@@ -48,10 +49,10 @@ def edit_context(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFram
 
     No message is removed and tool calls stay, so that every result still answers its call.
     """
-    kept = _kept_calls(messages, rules)
-    decisions = _play(messages, kept, rules).where("fired != 0").join(kept, "conv_id", "left")
-    # Only keys take part in the decision, so the messages' text is not shuffled for it.
-    results = salted_lookup(messages.where("msg_type = 'tool'"), decisions, ["conv_id"], "seq")
+    ledger = _ledger(messages)
+    kept = _kept_calls(ledger, rules)
+    decisions = _play(ledger, kept, rules).where("fired != 0").join(kept, "conv_id", "left")
+    results = salted_lookup(ledger.where("msg_type = 'tool'"), decisions, ["conv_id"], "seq")
     to_clear = results.where(_is_cleared(_marks(rules)))
     cleared = F.isnotnull("cleared")
     return (
@@ -70,11 +71,17 @@ def edit_context(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFram
 def context_savings(messages: DataFrame, rules: Sequence[ClearingRule]) -> DataFrame:
     """Per conversation: `totals` before the first rule and after each, rules fired and messages cleared."""
     n_cleared = _sum_over_patterns(lambda p: F.when(_is_cleared(p["marks"]), p["n_messages"]).otherwise(0))
-    return _play(messages, _kept_calls(messages, rules), rules).select(
+    ledger = _ledger(messages)
+    return _play(ledger, _kept_calls(ledger, rules), rules).select(
         "conv_id", "totals", F.bit_count("fired").alias("n_rules_fired"), n_cleared.alias("n_cleared")
     )
 
 
+def _ledger(messages: DataFrame) -> DataFrame:
+    """All that the rules look at, set aside so that their several passes never touch the text."""
+    return materialize(messages.select(*ENTRY, "msg_type", "tool_name", "tool_call_id", "tokens"))
+
+
 def _placeholder_tokens() -> Column:
     return estimated_model_tokens(F.lit(PLACEHOLDER))
 

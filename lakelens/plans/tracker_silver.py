@@ -45,8 +45,11 @@ class TrackerSilver:
         """
         table = self.tables[entity.name]
         n_changed = table.upsert(table.newer(entity.current(bronze), entity.recency))
-        for bridge in entity.bridges:
-            self.tables[bridge.name].follow(table, partial(entity.bridge_rows, bridge))
+        bridges = {
+            bridge.name: partial(self.tables[bridge.name].follow, table, partial(entity.bridge_rows, bridge))
+            for bridge in entity.bridges
+        }
+        side_by_side(self.spark, bridges)
         return n_changed
 
     def quarantine_days(self, entity: Entity, bronze: DataFrame, days: Period = ALL_TIME) -> int:

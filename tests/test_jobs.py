@@ -10,18 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelens import cli
-from lakelens.documents.embedding import HASHING_ENCODER
+from lakelens.documents.embedding import HASHING_ENCODER, hashed_words
 from lakelens.functions.times import Period
 from lakelens.plans import conversations, customer, daily, queries
 from lakelens.plans.tracker_gold import TrackerGold, silver_to_gold
 from lakelens.plans.tracker_silver import TrackerSilver, bronze_to_silver
 from lakelens.plans.vector_sync import VectorStore
+from lakelens.search.hybrid import Collection, hybrid_search
 from lakelens.sources.raw import RUN_DATE, SCHEMAS, location_and_dataset, read_table, table_path
 from lakelens.streaming.conversations import MessageStore
 from lakelens.tracker.entities import ENTITIES
 from tests import plain_text
 from tests.records import bronze, card, comment, event, issue
-from tests.support import assert_same_table, defined, stopping_before_write, table, tuples
+from tests.support import assert_same_table, defined, dicts, stopping_before_write, table, tuples
 
 
 def test_silver_is_the_same_for_days_out_of_order_and_repeated(spark, tiny, tmp_path):
@@ -108,6 +109,21 @@ def test_two_syncs_of_the_sample_report_the_difference_of_their_chunks(spark, sm
     assert tuples(queries.vector_sync_job(spark, small)) == [(uid, *outcome(uid)) for uid in sorted(old | new)]
 
 
+def test_searching_the_synced_collection_equals_searching_one_built_by_hand(spark, tiny):
+    def embedded(text: str | None) -> list[float]:
+        return hashed_words([text or ""])[0].tolist()
+
+    chunks = []
+    for uid, text in plain_text.gold_chunks(defined(tiny, "documents_assemble").to_pylist()).items():
+        (doc_uid, index), (doc_type, repo, _) = uid.split("#"), uid.split(":")
+        chunks.append((uid, doc_uid, repo, doc_type, int(index), text, embedded(text)))
+    asked = dicts(read_table(spark, tiny, "search_requests"))
+    requests = table(spark, "search_requests", [{**row, "dense_vector": embedded(row["query_text"])} for row in asked])
+    expected = hybrid_search(requests, Collection.of(table(spark, "chunk_vectors", chunks))).hits
+    assert not expected.isEmpty()
+    assert_same_table(queries.tracker_text_search(spark, tiny), expected)
+
+
 @pytest.mark.parametrize("failures, expected", [(2, "bsssgv"), (3, "bsss")])
 def test_a_stage_gets_two_more_tries_before_the_run_stops(monkeypatch, failures, expected):
     calls = []
