@@ -164,6 +164,11 @@ def run_daily(spark: SparkSession, args: Args) -> dict:
     return daily.run_daily(spark, _lake(args), args.dataset, days, args.run_date, encoder, args.last_stage)
 
 
+def build_indexes(spark: SparkSession, args: Args) -> None:
+    """Index the synced collection, so that searches until the next sync need not scan it."""
+    vector_sync.VectorStore(spark, _lake(args).gold, args.dataset).build_indexes(args.encoder.dim)
+
+
 def search(spark: SparkSession, args: Args) -> dict:
     """Search the synced chunks by meaning and by keyword."""
     asked = [(n, text, args.repo, args.doc_types, args.top_k) for n, text in enumerate(args.texts, 1)]
@@ -212,6 +217,7 @@ COMMANDS = {
     build_documents: DATASET,
     sync_vectors: (*DATASET, *MODEL, "--run-date"),
     run_daily: (*DATASET, *DAYS, *MODEL, "--run-date", "--last-stage"),
+    build_indexes: (*DATASET, "--encoder"),
     search: (*DATASET, *MODEL, *SEARCH),
     apply_chat_log: (*DATASET, "--data", "--run-date"),
     stream: ("job", *DATASET, "--data", "--every"),

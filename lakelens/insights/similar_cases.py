@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.functions.text import sparse_vector
 from lakelens.operators.joins import broadcast_if_small, lookup
-from lakelens.search.keyword import postings, sparse_hits
+from lakelens.search.keyword import postings, sparse_hits, with_sparse_vector
 from lakelens.sources.storage import materialize
 from lakelens.tracker.items import ITEM, board_fields, count_per_item, with_item
 
@@ -14,8 +13,8 @@ def similar_cases(
     requests: DataFrame, issues: DataFrame, project_items: DataFrame, comments: DataFrame
 ) -> DataFrame:
     """Each accepted request's `top_k` issues with customer, state and lead time, ignoring its type filter."""
-    vector = sparse_vector(F.concat_ws("\n", "title", "body"))
-    index = postings(issues.withColumn("doc_type", F.lit("ISSUE")), vector, ["issue_id"])
+    vectors = with_sparse_vector(issues, F.concat_ws("\n", "title", "body"))
+    index = postings(vectors.withColumn("doc_type", F.lit("ISSUE")), ["issue_id"])
     of_issues = requests.withColumn("doc_types", F.lit(["ISSUE"]))
     hits = materialize(sparse_hits(of_issues, index, ["issue_id"], "top_k"))
     found = broadcast_if_small(hits.select(F.col("issue_id").alias("found_id")))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lakelens.documents.embedding import Encoder
 from lakelens.functions.text import sparse_vector
 from lakelens.plans.tracker_gold import TrackerGold
+from lakelens.search.dense import DenseIndex
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, SearchResult, Weights, hybrid_search
-from lakelens.search.keyword import postings
+from lakelens.search.keyword import KeywordIndex
 from lakelens.sources.keyed import KeyedTable
 from lakelens.sources.storage import materialize, materialize_counted, require, scratch_scope
 
@@ -70,17 +71,32 @@ class VectorStore:
             self._record_state()
         return pending
 
+    def build_indexes(self, dim: int) -> None:
+        """Index the collection as it is now, unless that is done. This pays off for many searches per sync."""
+        require(self.spark, self.collection.path)
+        dense, sparse = self._indexes(dim)
+        if not dense.is_built():
+            sparse.build(self.collection.read())
+            dense.build(self.collection.read())
+
     def search(
         self, requests: DataFrame, chunks: DataFrame, encoder: Encoder, weights: Weights = DEFAULT_WEIGHTS
     ) -> SearchResult:
-        """Hybrid search of the synced chunks for requests given as text, with the encoder of the last sync."""
+        """Hybrid search of the synced chunks for requests given as text, with the encoder of the last sync.
+
+        The search goes through the indexes if they were built since that sync, and otherwise scans everything.
+        """
         require(self.spark, self.collection.path)
         vectors = self.collection.read()
         # A sync stores all of its vectors at once, so any one of them names the model.
         stored = vectors.select("embed_model").first()
         if stored and stored.embed_model != encoder.name:
             raise ValueError(f"The collection was embedded with {stored.embed_model}, not {encoder.name}")
-        collection = Collection(chunks, vectors, postings(vectors, F.col("sparse_vector")), encoder.dim)
+        dense, sparse = self._indexes(encoder.dim)
+        if dense.is_built():
+            collection = Collection.indexed(chunks, dense, sparse)
+        else:
+            collection = Collection.of(chunks, encoder.dim, vectors)
         embedded = materialize(requests.withColumn("dense_vector", encoder.dense_vector(F.trim("query_text"))))
         return hybrid_search(embedded, collection, weights)
 
@@ -99,6 +115,10 @@ class VectorStore:
             .drop("text_hash", "synced_hash")
         )
 
+    def _indexes(self, dim: int) -> tuple[DenseIndex, KeywordIndex]:
+        folder = f"{self.collection.path}/indexes/{self.collection.version()}"
+        return DenseIndex(self.spark, f"{folder}/dense", dim), KeywordIndex(self.spark, f"{folder}/keyword")
+
     def _record_state(self) -> None:
         self.state.follow(self.collection, lambda vectors: vectors)
 

@@ -15,11 +15,12 @@ from lakelens.operators.joins import salted_lookup
 from lakelens.operators.neighbours import Match
 from lakelens.operators.ranking import first_per_key, top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, count_eligible
-from lakelens.sources.storage import materialize, materialize_counted
+from lakelens.sources.storage import is_finished, materialize, materialize_counted, write_folder
 from lakelens.sources.tables import PartitionedTable
 
 BEST_CHUNKS = Match("request_id", "chunk_uid", MAX_TOP_K, FILTERS)
 INDEXED = "chunk_uid string, doc_uid string, repo string, doc_type string, vector binary, cell int"
+CELL_SIZES = "cell int, repo string, doc_type string, n_chunks bigint"
 
 
 def _queries(requests: DataFrame) -> DataFrame:
@@ -62,11 +63,15 @@ class DenseIndex:
             centres = np.zeros((1, self.dim))
         self.vectors.overwrite(points.withColumn("cell", nearest_centres(self.spark, centres, 1)[0]))
         numbered = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": from_matrix(centres)})
-        self.spark.createDataFrame(numbered).write.parquet(f"{self.path}/centres", "overwrite")
+        write_folder(self.spark.createDataFrame(numbered), f"{self.path}/centres")
         sizes = self.vectors.read().groupBy("cell", *FILTERS.values()).agg(F.count("*").alias("n_chunks"))
-        sizes.write.parquet(f"{self.path}/sizes", "overwrite")
+        write_folder(sizes, f"{self.path}/sizes")
         return self
 
+    def is_built(self) -> bool:
+        """Whether a build has run to its end."""
+        return is_finished(self.spark, f"{self.path}/sizes")
+
     def centres(self) -> np.ndarray:
         """The centres in the order of their cells."""
         stored = self.spark.read.schema("cell int, centre array<double>").parquet(f"{self.path}/centres")
@@ -80,7 +85,7 @@ class DenseIndex:
         """
         queries, centres = _queries(requests), self.centres()
         by_nearness = nearest_centres(self.spark, directions(centres), len(centres))
-        sizes = self.spark.read.parquet(f"{self.path}/sizes")
+        sizes = self.spark.read.schema(CELL_SIZES).parquet(f"{self.path}/sizes")
         up_to_here = Window.partitionBy("request_id").orderBy("position")
         probes = materialize(
             queries.select("request_id", "prefetch", F.posexplode(by_nearness).alias("position", "cell"))

@@ -1,17 +1,19 @@
 """Hybrid search: a dense and a keyword hit list, fused by weight and reduced to one hit per document."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelens.functions.text import preview, sparse_vector
+from lakelens.functions.text import preview
 from lakelens.functions.vectors import DENSE_DIM
 from lakelens.operators.joins import broadcast_if_small
 from lakelens.search import keyword
-from lakelens.search.dense import dense_hits
+from lakelens.search.dense import DenseIndex, dense_hits
 from lakelens.search.requests import accepted, rejected, validate
 from lakelens.sources.storage import materialize
 
@@ -44,17 +46,28 @@ DEFAULT_WEIGHTS = Weights()
 
 
 class Collection(NamedTuple):
-    """What is searched: the chunks with their text, their dense vectors of length `dim`, and their postings."""
+    """What is searched: the chunks with their text, and the two functions from accepted requests to hits."""
 
     chunks: DataFrame
-    vectors: DataFrame
-    postings: DataFrame
-    dim: int = DENSE_DIM
+    dense_hits: Callable[[DataFrame], DataFrame]
+    sparse_hits: Callable[[DataFrame], DataFrame]
+    dim: int
 
     @classmethod
-    def of(cls, chunks: DataFrame, dim: int = DENSE_DIM) -> "Collection":
-        """The collection held by one table that has both `chunk_text` and `dense_vector`."""
-        return cls(chunks, chunks, keyword.postings(chunks, sparse_vector("chunk_text")), dim)
+    def of(cls, chunks: DataFrame, dim: int = DENSE_DIM, vectors: DataFrame | None = None) -> "Collection":
+        """A collection that is scanned in full, for exact answers.
+
+        `vectors` has each chunk's `dense_vector` and `sparse_vector`. By default they come from `chunks`.
+        """
+        if vectors is None:
+            vectors = keyword.with_sparse_vector(chunks)
+        sparse_hits = partial(keyword.sparse_hits, index=keyword.postings(vectors))
+        return cls(chunks, partial(dense_hits, chunks=vectors, dim=dim), sparse_hits, dim)
+
+    @classmethod
+    def indexed(cls, chunks: DataFrame, dense: DenseIndex, sparse: keyword.KeywordIndex) -> "Collection":
+        """A collection that is searched through its stored indexes, which may miss a few dense hits."""
+        return cls(chunks, dense.search, sparse.search, dense.dim)
 
 
 class SearchResult(NamedTuple):
@@ -78,9 +91,8 @@ def pair_up(dense: DataFrame, sparse: DataFrame) -> DataFrame:
 
 
 def candidates(requests: DataFrame, collection: Collection) -> DataFrame:
-    """The exact dense and keyword hits of accepted requests, paired up."""
-    dense = dense_hits(requests, collection.vectors, collection.dim)
-    return pair_up(dense, keyword.sparse_hits(requests, collection.postings))
+    """The dense and keyword hits of accepted requests, paired up."""
+    return pair_up(collection.dense_hits(requests), collection.sparse_hits(requests))
 
 
 def _position(*groups: str) -> Column:

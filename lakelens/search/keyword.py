@@ -14,7 +14,7 @@ from lakelens.functions.text import sparse_vector, token_set, tokens
 from lakelens.operators.joins import broadcast_if_small
 from lakelens.operators.ranking import top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, is_eligible
-from lakelens.sources.storage import materialize
+from lakelens.sources.storage import materialize, write_folder
 
 CHUNK = ("chunk_uid", "doc_uid")
 POSTINGS = "chunk_uid string, doc_uid string, repo string, doc_type string, term_index int, weight double"
@@ -22,18 +22,23 @@ _REQUEST = ("request_id", "top_k", "prefetch")
 
 
 def _each_term(vectors: DataFrame, weight: str) -> DataFrame:
-    pairs = F.inline(F.arrays_zip("sparse.indices", "sparse.weights")).alias("term_index", weight)
-    return vectors.select("*", pairs).drop("sparse")
+    pairs = F.inline(F.arrays_zip("sparse_vector.indices", "sparse_vector.weights")).alias("term_index", weight)
+    return vectors.select("*", pairs).drop("sparse_vector")
 
 
-def postings(rows: DataFrame, vector: Column, target: Sequence[str] = CHUNK) -> DataFrame:
-    """One row per term of each row's sparse vector, with its `weight`. The first `target` names the row."""
-    vectors = rows.select(*target, *FILTERS.values(), vector.alias("sparse"))
+def with_sparse_vector(rows: DataFrame, text: Column | str = "chunk_text") -> DataFrame:
+    """Add the `sparse_vector` of each row's text."""
+    return rows.withColumn("sparse_vector", sparse_vector(text))
+
+
+def postings(rows: DataFrame, target: Sequence[str] = CHUNK) -> DataFrame:
+    """One row per term of each row's `sparse_vector`, with its `weight`. The first `target` names the row."""
+    vectors = rows.select(*target, *FILTERS.values(), "sparse_vector")
     return _each_term(vectors.repartition(target[0]), "weight")
 
 
 def _request_terms(requests: DataFrame) -> DataFrame:
-    vectors = requests.select(*_REQUEST, *FILTERS, sparse_vector("query_text").alias("sparse"))
+    vectors = with_sparse_vector(requests, "query_text").select(*_REQUEST, *FILTERS, "sparse_vector")
     return _each_term(vectors, "query_weight")
 
 
@@ -85,11 +90,10 @@ class KeywordIndex:
     spark: SparkSession
     path: str
 
-    def build(self, chunks: DataFrame) -> "KeywordIndex":
-        """Store every posting, clustered by term. A long posting list is spread over several files."""
-        index = postings(chunks, sparse_vector("chunk_text"))
-        clustered = index.hint("rebalance", "term_index").sortWithinPartitions("term_index")
-        clustered.write.parquet(f"{self.path}/postings", "overwrite")
+    def build(self, vectors: DataFrame) -> "KeywordIndex":
+        """Store every posting of the chunks' sparse vectors, clustered by term. A long list takes several files."""
+        clustered = postings(vectors).hint("rebalance", "term_index").sortWithinPartitions("term_index")
+        write_folder(clustered, f"{self.path}/postings")
         return self
 
     def read(self) -> DataFrame:

@@ -23,6 +23,11 @@ def _dense_index(spark: SparkSession, data_dir: str, n_cells: int | None = None)
     return index.build(_chunks(spark, data_dir), n_cells)
 
 
+def _keyword_index(spark: SparkSession, data_dir: str) -> keyword.KeywordIndex:
+    index = keyword.KeywordIndex(spark, scratch_folder(spark, "keyword-index"))
+    return index.build(keyword.with_sparse_vector(_chunks(spark, data_dir)))
+
+
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests that pass validation."""
     return requests.accepted(requests.validate(read_table(spark, data_dir, "search_requests")))
@@ -42,8 +47,8 @@ def dense_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best chunks by shared words."""
-    index = _collection(spark, data_dir).postings
-    return keyword.sparse_hits(accepted_requests(spark, data_dir), index).select(*_HIT, "doc_uid", "score")
+    hits = _collection(spark, data_dir).sparse_hits(accepted_requests(spark, data_dir))
+    return hits.select(*_HIT, "doc_uid", "score")
 
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +71,7 @@ def hybrid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyword index and describe each of its terms."""
-    index = keyword.KeywordIndex(spark, scratch_folder(spark, "keyword-index"))
-    return index.build(_chunks(spark, data_dir)).term_statistics()
+    return _keyword_index(spark, data_dir).term_statistics()
 
 
 def dense_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +85,13 @@ def dense_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dense_index(spark, data_dir).search(accepted_requests(spark, data_dir)).select(*_HIT, "score")
 
 
+def hybrid_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both indexes and find the best documents for every request through them."""
+    indexes = _dense_index(spark, data_dir), _keyword_index(spark, data_dir)
+    collection = hybrid.Collection.indexed(_chunks(spark, data_dir), *indexes)
+    return hybrid.hybrid_search(read_table(spark, data_dir, "search_requests"), collection).hits
+
+
 def related_documents_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar other documents of every document."""
     return dense.related_documents(_chunks(spark, data_dir))

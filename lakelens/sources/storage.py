@@ -66,6 +66,11 @@ def finished_partitions(spark: SparkSession, path: str, column: str) -> list[str
     return sorted(found.removesuffix(f"/{FINISHED}").rpartition("=")[2] for found in markers)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether `write_folder` has finished the folder."""
+    return exists(spark, f"{path}/{FINISHED}")
+
+
 def write_folder(rows: DataFrame, path: str, unless_empty: bool = False) -> int:
     """Write the rows as the Parquet folder `path`, mark it as finished, and return their number.
 

@@ -5,6 +5,7 @@ import os
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,10 +177,15 @@ def test_landed_records_become_searchable_from_the_command_line(spark, tiny, tmp
     cli.main(["run-daily", *lake, *encoder, "--run-date", "2025-04-01"])
     chunks = TrackerGold(spark, str(tmp_path / "gold"), "mail").chunks.read()
     wanted = chunks.where("doc_type = 'ISSUE'").orderBy("chunk_uid").first()
-    out = str(tmp_path / "hits")
-    cli.main(["search", wanted.chunk_text, "?!", *lake, *encoder, "--sparse-weight", "0", "--out", out])
-    best = spark.read.parquet(out).where("rank = 1").first()
-    assert (best.chunk_uid, best.score) == (wanted.chunk_uid, pytest.approx(0.6))
+
+    def best_hit(out: str) -> tuple:
+        cli.main(["search", wanted.chunk_text, "?!", *lake, *encoder, "--sparse-weight", "0", "--out", out])
+        return tuples(spark.read.parquet(out).where("rank = 1"), "chunk_uid", "score")[0]
+
+    assert best_hit(str(tmp_path / "scanned")) == (wanted.chunk_uid, pytest.approx(0.6))
+    cli.main(["build-indexes", *lake, *encoder])
+    with patch.object(Collection, "of", side_effect=AssertionError("scanned despite the indexes")):
+        assert best_hit(str(tmp_path / "indexed")) == (wanted.chunk_uid, pytest.approx(0.6))
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"rejected": {"2": "no_tokens"}}
     with pytest.raises(ValueError, match="embedded with"):
         cli.main(["search", "spf", *lake, *encoder, "--model-name", "another"])

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakelens.search import dense, evaluation, hybrid, keyword, queries, requests
@@ -75,9 +76,19 @@ def test_only_the_best_pairs_of_a_task_are_shuffled(spark, tiny, search):
 
 
 def test_the_stored_keyword_index_gives_the_same_hits(spark, small, tmp_path):
-    keyword.KeywordIndex(spark, str(tmp_path)).build(read_table(spark, small, "chunk_vectors"))
+    vectors = keyword.with_sparse_vector(read_table(spark, small, "chunk_vectors"))
+    keyword.KeywordIndex(spark, str(tmp_path)).build(vectors)
     hits = keyword.KeywordIndex(spark, str(tmp_path)).search(queries.accepted_requests(spark, small))
     assert_same_table(hits.drop("top_k", "prefetch"), defined(small, "sparse_search"))
+    for path in tmp_path.rglob("part-*"):
+        terms = pq.read_table(path)["term_index"].to_pylist()
+        assert terms == sorted(terms)
+
+
+def test_hybrid_search_through_the_indexes_gives_nearly_the_exact_hits(spark, small):
+    exact = {(hit["request_id"], hit["chunk_uid"]) for hit in defined(small, "hybrid_search_job").to_pylist()}
+    found = tuples(queries.hybrid_search_indexed(spark, small), "request_id", "chunk_uid")
+    assert len(exact.intersection(found)) >= 0.95 * max(len(exact), len(found))
 
 
 def test_copies_relate_to_the_first_other_copies_by_name(spark):
