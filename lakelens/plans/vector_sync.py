@@ -13,7 +13,7 @@ from lakelens.search.dense import DenseIndex
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, SearchResult, Weights, hybrid_search
 from lakelens.search.keyword import KeywordIndex
 from lakelens.sources.keyed import KeyedTable
-from lakelens.sources.storage import materialize, materialize_counted, require, scratch_scope
+from lakelens.sources.storage import make_folder, materialize, materialize_counted, require, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ class VectorStore:
         The state is recorded from the stored vectors, after them. If a sync stops in between, the next one
         finishes that first and encodes nothing twice.
         """
+        make_folder(self.spark, self.collection.path)
         self._record_state()
         pending, n_pending = materialize_counted(self.pending(chunks, encoder.name))
         log.info("Chunks to sync with %s: %d", encoder.name, n_pending)
