@@ -1,6 +1,7 @@
 """Keeping the vector collection in step with the gold chunks, encoding only what is new or changed."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ COLLECTION = (
 )
 # A vector is many times larger than a short text, so tasks are sized by rows rather than by input bytes.
 CHUNKS_PER_TASK = 50_000
+# The most embedding work that a stop can undo.
+CHUNKS_PER_WRITE = 200_000_000
 
 
 class VectorStore:
@@ -47,28 +50,24 @@ class VectorStore:
         pairs = chunks.select("chunk_uid", "text_hash").join(synced, "chunk_uid", "full")
         return pairs.select("chunk_uid", action.alias("action")).dropna()
 
-    def sync(self, chunks: DataFrame, encoder: Encoder, run_date: date) -> DataFrame:
+    def sync(
+        self, chunks: DataFrame, encoder: Encoder, run_date: date, chunks_per_write: int = CHUNKS_PER_WRITE
+    ) -> DataFrame:
         """Make the collection match `chunks`, and return what was pending.
 
-        The state is recorded from the stored vectors, after them. If a sync stops in between, the next one
-        finishes that first and encodes nothing twice.
+        A large backlog is stored in several writes, and the state is recorded from the stored vectors after
+        each. A sync that follows a stop finishes that record first, and encodes nothing that is already stored.
         """
         make_folder(self.spark, self.collection.path)
         self._record_state()
         pending, n_pending = materialize_counted(self.pending(chunks, encoder.name))
         log.info("Chunks to sync with %s: %d", encoder.name, n_pending)
-        if n_pending:
-            n_tasks = max(self.spark.sparkContext.defaultParallelism, n_pending // CHUNKS_PER_TASK)
-            texts = chunks.join(pending, "chunk_uid", "left_semi").repartition(n_tasks, "chunk_uid")
-            vectors = texts.withColumns(
-                {
-                    "dense_vector": encoder.dense_vector("chunk_text"),
-                    "sparse_vector": sparse_vector("chunk_text"),
-                    "embed_model": F.lit(encoder.name),
-                    "synced_on": F.lit(run_date),
-                }
-            )
-            self.collection.upsert(vectors, remove=pending.where(F.col("action") == "deleted"))
+        n_writes = math.ceil(n_pending / chunks_per_write)
+        for write in range(n_writes):
+            due = pending.where(F.pmod(F.xxhash64("chunk_uid"), n_writes) == write) if n_writes > 1 else pending
+            n_tasks = max(self.spark.sparkContext.defaultParallelism, n_pending // n_writes // CHUNKS_PER_TASK)
+            texts = chunks.join(due, "chunk_uid", "left_semi").repartition(n_tasks, "chunk_uid")
+            self.collection.upsert(_with_vectors(texts, encoder, run_date), remove=due.where("action = 'deleted'"))
             self._record_state()
         return pending
 
@@ -88,16 +87,13 @@ class VectorStore:
         The search goes through the indexes if they were built since that sync, and otherwise scans everything.
         """
         require(self.spark, self.collection.path)
-        vectors = self.collection.read()
-        # A sync stores all of its vectors at once, so any one of them names the model.
-        stored = vectors.select("embed_model").first()
-        if stored and stored.embed_model != encoder.name:
-            raise ValueError(f"The collection was embedded with {stored.embed_model}, not {encoder.name}")
+        if foreign := self.state.read().select("embed_model").where(F.col("embed_model") != encoder.name).first():
+            raise ValueError(f"The collection has chunks embedded with {foreign.embed_model}, not {encoder.name}")
         dense, sparse = self._indexes(encoder.dim)
         if dense.is_built():
             collection = Collection.indexed(chunks, dense, sparse)
         else:
-            collection = Collection.of(chunks, encoder.dim, vectors)
+            collection = Collection.of(chunks, encoder.dim, self.collection.read())
         embedded = materialize(requests.withColumn("dense_vector", encoder.dense_vector(F.trim("query_text"))))
         return hybrid_search(embedded, collection, weights)
 
@@ -124,6 +120,17 @@ class VectorStore:
         self.state.follow(self.collection, lambda vectors: vectors)
 
 
+def _with_vectors(chunks: DataFrame, encoder: Encoder, run_date: date) -> DataFrame:
+    return chunks.withColumns(
+        {
+            "dense_vector": encoder.dense_vector("chunk_text"),
+            "sparse_vector": sparse_vector("chunk_text"),
+            "embed_model": F.lit(encoder.name),
+            "synced_on": F.lit(run_date),
+        }
+    )
+
+
 def sync_vectors(
     spark: SparkSession, gold_location: str, dataset: str, encoder: Encoder, run_date: date
 ) -> dict[str, int]:

@@ -91,6 +91,18 @@ def test_sync_encodes_only_what_changed_and_survives_a_stop(spark, tmp_path):
     assert sync(now, later, replace(HASHING_ENCODER, name="next")) == dict.fromkeys("abd", "changed")
 
 
+def test_a_large_backlog_keeps_what_was_stored_before_a_stop(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path), "d")
+    chunks = table(spark, "chunk_vectors", [{"chunk_uid": f"c{n}", "chunk_text": "text"} for n in range(40)])
+    chunks = chunks.withColumn("text_hash", F.lit(b"hash"))
+    with stopping_before_write("vector_sync_state"):
+        store.sync(chunks, HASHING_ENCODER, RUN_DATE, chunks_per_write=15)
+    n_stored = store.collection.read().count()
+    assert 0 < n_stored < 40
+    assert store.sync(chunks, HASHING_ENCODER, RUN_DATE, chunks_per_write=15).count() == 40 - n_stored
+    assert tuples(store.collection.read(), "chunk_uid") == tuples(chunks, "chunk_uid")
+
+
 def test_two_syncs_of_the_sample_report_the_difference_of_their_chunks(spark, small, tmp_path):
     for name in SCHEMAS:
         if name.startswith("raw_"):
