@@ -19,7 +19,7 @@ CHANGES, FULL = "changes", "full"
 MIN_CHANGED_SHARE = 0.1
 MAX_CHANGE_FOLDERS = 256
 
-RowFilter = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class KeyedTable:
         """The number of the last write; 0 for a table that was never written."""
         return max(self._versions(CHANGES), default=0)
 
-    def read(self, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+    def read(self, version: int | None = None, only: Transform = lambda rows: rows) -> DataFrame:
         """The current rows, or the rows as they stood at `version`.
 
         `only` is applied to the full copy before the changes are laid over it. Give it any semi join, which
@@ -75,19 +75,21 @@ class KeyedTable:
         is_newer = F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored"))
         return rows.join(stored, list(self.keys), "left").where(is_newer).drop("_stored")
 
-    def reconcile(self, wanted: DataFrame, stored: DataFrame) -> int:
-        """Turn `stored`, a part of this table with one row per key, into `wanted`. Only differences are written."""
+    def reconcile(self, wanted: DataFrame, stored: DataFrame, finish: Transform = lambda rows: rows) -> int:
+        """Turn `stored`, a part of this table with one row per key, into `wanted`.
+
+        Rows are compared by the columns of `stored`. Only those that differ go through `finish` and are written.
+        """
         if self.version() == 0:
-            return self.upsert(wanted)
+            return self.upsert(finish(wanted))
         fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*stored.columns)), 256))
         pairs = wanted.withColumn("_wanted", fingerprint).join(
             stored.select(*self.keys, fingerprint.alias("_stored")), list(self.keys), "full"
         )
         differences = pairs.where(~F.col("_wanted").eqNullSafe(F.col("_stored")))
-        changes = differences.select(*stored.columns, F.col("_wanted").isNull().alias(DELETED))
-        return self._commit(changes, self.version() + 1)
+        return self._commit(finish(differences).withColumn(DELETED, F.isnull("_wanted")), self.version() + 1)
 
-    def follow(self, source: "KeyedTable", derive: Callable[[DataFrame], DataFrame]) -> int:
+    def follow(self, source: "KeyedTable", derive: Transform) -> int:
         """Catch up with a table of the same keys, from whose rows `derive` makes this table's rows.
 
         This table takes over the source's version number, which is how it knows what it has seen.
