@@ -4,7 +4,7 @@ Use `lookup` where a key may be hot, `salted_lookup` where one is expected to be
 sides repeat a key. Pass a table that is usually small through `broadcast_if_small` first.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakelens.sources.storage import materialize, materialize_counted
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+BITMAP_WORDS = MAX_BROADCAST_BYTES // 16
 ROWS_PER_SALT = 5000
 MAX_SALTS = 20_000
 MAX_HOT_KEYS = 1000
@@ -82,10 +83,35 @@ def with_group_total(rows: DataFrame, groups: Sequence[str], column: str, name:
     return lookup_with_nulls(rows, broadcast_if_small(rows.groupBy(*groups).agg(F.sum(column).alias(name))), groups)
 
 
+def _fits(rows: DataFrame, max_bytes: int) -> bool:
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure the rows and mark them for broadcast if they fit; otherwise leave them to be shuffled."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return F.broadcast(rows) if _fits(rows, max_bytes) else rows
+
+
+def key_filter(wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose key, the columns of `wanted`, occurs there, without shuffling the rest.
+
+    Keys too many to broadcast are hashed into a bitmap of fixed size. That is broadcast instead and turns most
+    other rows away before the exact join.
+    """
+    keys = wanted.columns
+    if _fits(wanted, max_bytes):
+        return lambda rows: rows.join(F.broadcast(wanted), keys, "left_semi")
+    word = F.pmod(F.xxhash64(*keys), BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys), 64))
+    bitmap = F.broadcast(materialize(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        likely = rows.select("*", word).join(bitmap, "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+        # Joining on a column of the bitmap too keeps Spark from doing the exact join first.
+        exact = wanted.select("*", word).join(bitmap, "_word")
+        return likely.join(exact, [*keys, "_bits"], "left_semi").select(rows.columns)
+
+    return keep
 
 
 def tiled(

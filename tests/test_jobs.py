@@ -5,6 +5,7 @@ import os
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from lakelens import cli
 from lakelens.documents.embedding import HASHING_ENCODER, hashed_words
 from lakelens.functions.times import Period
-from lakelens.plans import conversations, customer, daily, queries
+from lakelens.operators.joins import key_filter
+from lakelens.plans import conversations, customer, daily, queries, tracker_gold
 from lakelens.plans.tracker_gold import TrackerGold, silver_to_gold
 from lakelens.plans.tracker_silver import TrackerSilver, bronze_to_silver
 from lakelens.plans.vector_sync import VectorStore
@@ -65,7 +67,8 @@ def test_gold_built_in_steps_and_through_a_stop_equals_gold_built_at_once(spark,
     with stopping_before_write("chunks"):
         build("steps")
     merge(comment(2, 4, on=3, body="moved again"), card(1, None, on=3))
-    assert build("steps")["item_details"] == 3
+    with patch.object(tracker_gold, "key_filter", partial(key_filter, max_bytes=0)):
+        assert build("steps")["item_details"] == 3
     assert build("steps") == {}
     build("once")
     stepwise, at_once = (TrackerGold(spark, str(tmp_path / folder), "silver") for folder in ("steps", "once"))

@@ -98,6 +98,15 @@ def test_only_a_small_table_is_broadcast(spark):
         assert "BroadcastHashJoin" not in final_plan(rows.join(joins.broadcast_if_small(rows, 100), "id"))
 
 
+def test_keys_too_many_to_broadcast_are_still_filtered_before_the_shuffle(spark):
+    wanted = spark.range(0, 200_000, 7).selectExpr("id", "id % 3 as kind")
+    with settings(spark, NO_BROADCAST):
+        kept = joins.key_filter(wanted, max_bytes=0)(spark.range(100_000).selectExpr("id", "id % 2 as kind"))
+        plan = final_plan(kept)
+    assert tuples(kept) == [(n, n % 2) for n in range(0, 100_000, 7) if n % 2 == n % 3]
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_tiles_are_small_and_hold_every_pair_once(spark):
     left = table(spark, "key int, a int", [(min(n, 3), n) for n in range(200)] + [(8, n) for n in range(90)])
     right = table(spark, "key int, b int", [(min(n, 3), n) for n in range(1, 150)] + [(9, n) for n in range(90)])
