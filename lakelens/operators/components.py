@@ -40,6 +40,18 @@ def connected_components(edges: DataFrame, scope: str, max_edges_in_a_task: int
     return labels
 
 
+def component_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges that one task holds, and for each the smallest node that they connect it to."""
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
 def _simple(edges: DataFrame, scope: str) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(scope, *ends).distinct()
@@ -59,12 +71,6 @@ def _contract(edges: DataFrame, merged: DataFrame, scope: str) -> DataFrame:
 
 
 def _settle(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    nodes, roots = component_roots(edges["a"].to_numpy(), edges["b"].to_numpy())
     scope = pa.repeat(edges.column(0)[0], len(nodes))
-    return pa.table([scope, nodes, nodes[root]], names=[edges.column_names[0], "node", "component"])
+    return pa.table([scope, nodes, roots], names=[edges.column_names[0], "node", "component"])

@@ -1,13 +1,14 @@
 """Joins that stay parallel when one key holds much of a table.
 
 Use `lookup` where a key may be hot, `salted_lookup` where one is expected to be, and `tiled_join` where both
-sides repeat a key. Pass a table that is usually small through `broadcast_if_small` first.
+sides repeat a key. Pass a table that is usually small through `broadcast_if_small` first, or through
+`store_for_join` if it is costly to compute.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakelens.sources.storage import materialize, materialize_counted
@@ -15,8 +16,8 @@ from lakelens.sources.storage import materialize, materialize_counted
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BITMAP_WORDS = MAX_BROADCAST_BYTES // 16
 ROWS_PER_SALT = 5000
-MAX_SALTS = 20_000
-MAX_HOT_KEYS = 1000
+# More salts than this would only make more tasks than any cluster runs.
+TOTAL_SALTS = 1_000_000
 TILE = ("left_part", "right_part")
 
 
@@ -44,23 +45,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key_hash")
 
 
+def key_sizes(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The number of rows of each key, as `n_rows`."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+
+
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """As `lookup`, for rows that are known to crowd, at the price of one more pass over their keys.
 
-    The rows of each hot key are dealt out by `row_id` to as many tasks as they need, and only the table rows
-    of those keys are repeated. The broadcast list of hot keys has at most `MAX_HOT_KEYS` pairs of numbers; a
-    key beyond them is joined unsalted.
+    The rows of every hot key are dealt out by `row_id` to as many tasks as they need, and only the table rows
+    of those keys are repeated. A salt takes `ROWS_PER_SALT` rows, or an equal share of `TOTAL_SALTS` if that is
+    more, so the broadcast list of hot keys cannot be longer than `TOTAL_SALTS`.
+
+    `sizes`, shaped like `key_sizes`, saves the extra pass. It only steers the salting, so an estimate will do.
     """
     key_hash = _key_hash(rows, table, keys)
-    hot = F.broadcast(
-        rows.groupBy(key_hash)
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_n_salts"))
-        .where("_n_salts > 1")
-        .orderBy(F.desc("_n_salts"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-    )
+    total = Observation()
+    crowded = (sizes or key_sizes(rows, keys)).where(F.col("n_rows") > ROWS_PER_SALT).select(key_hash, "n_rows")
+    crowded = materialize(crowded.observe(total, F.sum("n_rows").alias("n_rows")))
+    if not total.get["n_rows"]:
+        return lookup(rows, table, keys, how)
+    rows_per_salt = max(ROWS_PER_SALT, total.get["n_rows"] / TOTAL_SALTS)
+    hot = crowded.groupBy("_key_hash").agg(F.ceil(F.sum("n_rows") / rows_per_salt).alias("_n_salts"))
+    hot = F.broadcast(hot.where("_n_salts > 1"))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -83,8 +97,12 @@ def with_group_total(rows: DataFrame, groups: Sequence[str], column: str, name:
     return lookup_with_nulls(rows, broadcast_if_small(rows.groupBy(*groups).agg(F.sum(column).alias(name))), groups)
 
 
+def _total_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)).alias("n_bytes")
+
+
 def _fits(rows: DataFrame, max_bytes: int) -> bool:
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+    return rows.agg(_total_bytes()).first().n_bytes <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -92,6 +110,13 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if _fits(rows, max_bytes) else rows
 
 
+def store_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """As `broadcast_if_small`, but the rows are computed only once, and measured while they are stored."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, _total_bytes()))
+    return F.broadcast(stored) if measured.get["n_bytes"] <= max_bytes else stored
+
+
 def key_filter(wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose key, the columns of `wanted`, occurs there, without shuffling the rest.
 
