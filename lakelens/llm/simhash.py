@@ -143,7 +143,8 @@ def _candidates(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
+    # Not `cast`: after that, `ascii_lower` misreads a slice that does not begin with its array's first text.
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(Ragged.of_bytes(texts).to_bytes().view(pa.large_string())))
     lists = pc.ascii_split_whitespace(trimmed)
     words = Ragged.of_lengths(lists.flatten(), lists.value_lengths().to_numpy())
     has_words = pc.binary_length(trimmed).to_numpy() > 0
