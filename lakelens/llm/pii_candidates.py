@@ -1,6 +1,6 @@
 """Spans of a text that may be personal data, and the weak labelers that vote on them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import regex
@@ -48,8 +48,6 @@ class Span(NamedTuple):
     """A candidate with the text before it."""
 
     kind: "Kind"
-    start: int
-    end: int
     text: str
     before: str
 
@@ -133,14 +131,6 @@ FURTHER_KINDS = (
         lambda text: text[-2:].isalpha(),
         _has_provider,
     ),
-    Kind(
-        "local_phone",
-        "[0-9]",
-        r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![\w-])",
-        PHONE_CUES,
-        _is_phone,
-    ),
-    Kind("national_id", "[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", ID_CUES, _is_national_id),
     Kind(
         "iban",
         "[0-9]",
@@ -149,6 +139,14 @@ FURTHER_KINDS = (
         _is_iban,
         lambda text: text.startswith(IBAN_COUNTRIES),
     ),
+    Kind(
+        "local_phone",
+        "[0-9]",
+        r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![\w-])",
+        PHONE_CUES,
+        _is_phone,
+    ),
+    Kind("national_id", "[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", ID_CUES, _is_national_id),
     Kind(
         "secret",
         "[0-9]|" + "|".join(KEY_PREFIXES),
@@ -156,7 +154,13 @@ FURTHER_KINDS = (
         SECRET_CUES,
         is_known=lambda text: text.startswith(KEY_PREFIXES) or None,
     ),
-    Kind("name", r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}", r"\b(?=(\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++\b))", NAME_CUES, is_known=_is_person),
+    Kind(
+        "name",
+        r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}",
+        r"\b(?=(\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++\b))",
+        NAME_CUES,
+        is_known=_is_person,
+    ),
     Kind(
         "address",
         "[0-9]",
@@ -191,17 +195,21 @@ TRAITS: dict[str, Callable[[Span], bool]] = {
 }
 
 
-def candidates(text: str, kinds: list[Kind]) -> Iterator[dict]:
-    """The candidates of some of the `KINDS`, by kind and start. Those that overlap a base span add nothing and go."""
+def candidates(text: str, kinds: Sequence[Kind]) -> Iterator[dict]:
+    """The candidates of some of the `KINDS`, by kind and start.
+
+    A match of a further kind is none if it overlaps a valid match of an earlier kind, which explains it better.
+    """
     covered = bytearray(len(text))
     for kind in kinds:
         is_base = kind in BASE_KINDS
         for found in regex.finditer(kind.pattern, text):
             start, end = found.span(found.lastindex or 0)
-            span = Span(kind, start, end, text[start:end], text[max(start - CONTEXT_CHARS, 0) : start])
-            if kind.is_valid(span.text) if is_base else not any(covered[start:end]):
-                if is_base:
-                    covered[start:end] = b"\x01" * (end - start)
+            span = Span(kind, text[start:end], text[max(start - CONTEXT_CHARS, 0) : start])
+            is_valid = kind.is_valid(span.text)
+            if is_valid if is_base else not any(covered[start:end]):
                 votes = [labeler(span) for labeler in LABELERS.values()]
                 traits = [has_trait(span) for has_trait in TRAITS.values()]
                 yield dict(kind=kind.name, start=start, end=end, is_base=is_base, votes=votes, traits=traits)
+            if is_valid:
+                covered[start:end] = b"\x01" * (end - start)
