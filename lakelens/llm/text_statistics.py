@@ -1,5 +1,7 @@
 """Statistics of a whole text that tell prose from junk in any language that puts spaces between words."""
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -26,6 +28,7 @@ PUNCTUATION = SENTENCE_ENDS + ",;:'\"()-–—‘’“”«»¿¡、，"
 SHORT_WORD_LETTERS = 3
 # Shares are taken of this many more words, or five times as many characters, so that a tiny text is no outlier.
 SMOOTHING_WORDS = 4
+CACHED_SHAPES = 2**14
 
 _COUNTS = ("characters", "capitals", "digits", "punctuation", "symbols")
 _FLAGS = ("is_short", "is_letterless", "ends_sentence", "ends_line")
@@ -38,7 +41,8 @@ class TextStatistics:
     """Computes `STATISTICS`, which are all 0 for a text without words."""
 
     def __init__(self):
-        self._words = ChunkEncoder(lambda chunks: map(_describe, chunks), _WORD)
+        self._words = ChunkEncoder(lambda chunks: map(self._describe, chunks), _WORD)
+        self._stand_ins, self._measure = _StandIns(), lru_cache(CACHED_SHAPES)(_measure)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """A row for each text."""
@@ -63,20 +67,38 @@ class TextStatistics:
             ]
         )
 
+    def _describe(self, chunk: str) -> list[tuple]:
+        """The `_WORD` of a word with the white space after it; nothing for white space alone."""
+        if not (word := chunk.strip()):
+            return []
+        measures = self._measure(word.translate(self._stand_ins))
+        return [(xxh3_64_intdigest(word.strip(PUNCTUATION).casefold()), *measures, "\n" in chunk)]
+
+
+class _StandIns(dict):
+    """Translates a word into its shape, in which one character stands for each class. Most words share a few."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
+        classes = {
+            "A": character.isalpha() and character.isupper(),
+            "a": character.isalpha(),
+            "0": character.isdigit(),
+            ".": character in SENTENCE_ENDS,
+            ",": character in PUNCTUATION,
+        }
+        return self.setdefault(code, next(filter(classes.get, classes), "#"))
+
+
+def _measure(shape: str) -> tuple:
+    capitals, small, digits, stops, marks, symbols = map(shape.count, "Aa0.,#")
+    letters = capitals + small
+    flags = 0 < letters <= SHORT_WORD_LETTERS, not letters, shape.endswith(".")
+    return len(shape), capitals, digits, stops + marks, symbols, *flags
+
 
 def _repeats(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text, how many of its hashes are not the first of their value."""
     keys = np.sort((owners.astype(np.uint64) << (64 - _TEXT_BITS)) | (hashes >> _TEXT_BITS))
     repeated = keys[1:][keys[1:] == keys[:-1]]
     return np.bincount((repeated >> (64 - _TEXT_BITS)).astype(np.int64), minlength=n_texts)
-
-
-def _describe(chunk: str) -> list[tuple]:
-    """The `_WORD` of a word with the white space after it; nothing for white space alone."""
-    if not (word := chunk.strip()):
-        return []
-    letters, digits = sum(map(str.isalpha, word)), sum(map(str.isdigit, word))
-    punctuation = sum(map(PUNCTUATION.__contains__, word))
-    counts = len(word), sum(map(str.isupper, word)), digits, punctuation, len(word) - letters - digits - punctuation
-    flags = 0 < letters <= SHORT_WORD_LETTERS, not letters, word[-1] in SENTENCE_ENDS, "\n" in chunk
-    return [(xxh3_64_intdigest(word.strip(PUNCTUATION).casefold()), *counts, *flags)]
