@@ -1,5 +1,6 @@
 """K-means: on Spark ML for short or sparse feature vectors, and by matrix products for long dense ones."""
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 
@@ -15,11 +16,12 @@ from lakelens.functions.vectors import BLOCK_ROWS, from_matrix, to_matrix
 from lakelens.sources.storage import materialize
 
 SEED = 20_250_101
-# Centres are broadcast, so their number is limited: 2,048 of 1,024 doubles take 16 MB.
-MAX_CENTRES = 2048
-# Further vectors no longer move the centres, so a larger table is learned from a sample of this size.
-TRAINING_VECTORS_PER_CENTRE = 256
-SEED_VECTORS_PER_CENTRE = 12
+# Centres are broadcast, so their number is limited: 65,536 of 1,024 floats take 256 MB.
+MAX_CENTRES = 65_536
+DISTANCES_AT_ONCE = 2**22
+SEEDING_ROUNDS = 4
+# The centres are final once no more than this share of all vectors would move to another.
+MAX_MOVING_SHARE = 0.05
 
 
 def cluster(points: DataFrame, k: int, label: str, learn_from: DataFrame | None = None, **options) -> DataFrame:
@@ -42,8 +44,13 @@ def with_cluster_size(members: DataFrame, label: str, name: str) -> DataFrame:
     return members.join(F.broadcast(sizes), label).select(*members.columns, name)
 
 
-def fit_centres(points: DataFrame, n_points: int, k: int, max_passes: int = 10) -> np.ndarray | None:
-    """At most `k` k-means centres for the column `vector` of `n_points` rows; None if there are no rows.
+def cells_for(n_points: int) -> int:
+    """The number of cells at which choosing a cell and searching it cost about the same."""
+    return min(math.isqrt(n_points) + 1, MAX_CENTRES)
+
+
+def fit_centres(points: DataFrame, n_points: int, k: int) -> np.ndarray | None:
+    """At most `k` k-means centres, learned from the column `vector` of all `n_points` rows; None if there are none.
 
     Spark ML measures one distance at a time, which is some ten times slower for vectors of this length.
     """
@@ -51,79 +58,98 @@ def fit_centres(points: DataFrame, n_points: int, k: int, max_passes: int = 10)
         raise ValueError(f"The number of centres must be from 1 to {MAX_CENTRES}, not {k}")
     if not n_points:
         return None
-    n_training = min(n_points, k * TRAINING_VECTORS_PER_CENTRE)
-    sample = points.select("vector").sample(n_training / n_points, SEED)
-    training = sample.repartition(math.ceil(n_training / BLOCK_ROWS)).persist()
-    try:
-        seed_share = min(1.0, max(k * SEED_VECTORS_PER_CENTRE, 100) / n_training)
-        centres = _spread_seeds(to_matrix(training.sample(seed_share, SEED).toArrow()["vector"]), k)
-        cost = math.inf
-        for _ in range(max_passes):
-            earlier_cost, (centres, cost) = cost, _lloyd_pass(training, centres)
-            if cost >= 0.99 * earlier_cost:
-                break
-    finally:
-        training.unpersist()
-    return centres
+    vectors, centres = points.select("vector"), None
+    for n_seeds in np.unique(np.linspace(0, k, SEEDING_ROUNDS + 1).astype(int))[1:]:
+        centres = _with_more_seeds(vectors, centres, int(n_seeds))
+    means, _ = _lloyd_pass(vectors, centres, centres)
+    while True:
+        next_means, n_moved = _lloyd_pass(vectors, means, centres)
+        if n_moved <= MAX_MOVING_SHARE * n_points:
+            return centres
+        centres, means = means, next_means
 
 
 def nearest_centres(spark: SparkSession, centres: np.ndarray, n: int) -> Column:
     """The positions of the `n` centres nearest to the column `vector`, nearest first."""
     if len(centres) > MAX_CENTRES:
         raise ValueError(f"At most {MAX_CENTRES} centres can be broadcast, not {len(centres)}")
-    shared = spark.sparkContext.broadcast(centres)
-
-    def nearest(vectors: pa.Array) -> np.ndarray:
-        distances = _squared_distances(to_matrix(vectors), shared.value)
-        order = distances.argmin(axis=1)[:, None] if n == 1 else distances.argsort(axis=1)[:, :n]
-        return order.astype(np.int32)
+    shared = spark.sparkContext.broadcast(centres.astype(np.float32))
 
     @F.arrow_udf("array<int>")
-    def rank_centres(vectors: pa.Array) -> pa.Array:
-        starts = range(0, len(vectors), BLOCK_ROWS)
-        return from_matrix(np.concatenate([nearest(vectors.slice(start, BLOCK_ROWS)) for start in starts]))
+    def rank_centres(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        targets = shared.value.astype(np.float64)
+        for block in _blocks(batches, len(targets)):
+            distances = _squared_distances(block, targets)
+            order = distances.argmin(axis=1)[:, None] if n == 1 else distances.argsort(axis=1, kind="stable")[:, :n]
+            yield from_matrix(order.astype(np.int32))
 
     return rank_centres("vector")
 
 
+def _blocks(columns: Iterable[pa.Array], n_centres: int) -> Iterator[np.ndarray]:
+    size = min(BLOCK_ROWS, DISTANCES_AT_ONCE // n_centres)
+    for vectors in columns:
+        for start in range(0, len(vectors), size):
+            yield to_matrix(vectors.slice(start, size))
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     point_norms, centre_norms = (np.einsum("ij,ij->i", matrix, matrix) for matrix in (points, centres))
     return np.maximum(point_norms[:, None] - 2 * (points @ centres.T) + centre_norms, 0)
 
 
-def _spread_seeds(sample: np.ndarray, k: int) -> np.ndarray:
-    """Greedy k-means++: each next seed is the best of a few drawn by their distance from the seeds so far."""
-    random = np.random.default_rng(SEED)
-    chosen, gaps = [0], _squared_distances(sample, sample[:1])[:, 0]
-    while len(chosen) < k and gaps.any():
-        drawn = random.choice(len(sample), size=4, p=gaps / gaps.sum())
-        outcomes = np.minimum(_squared_distances(sample, sample[drawn]), gaps[:, None])
-        best = outcomes.sum(axis=0).argmin()
-        chosen.append(drawn[best])
-        gaps = outcomes[:, best]
-    return np.array(list({sample[i].tobytes(): sample[i] for i in chosen}.values()))
+def _with_more_seeds(vectors: DataFrame, seeds: np.ndarray | None, n_seeds: int) -> np.ndarray:
+    """Fill up the seeds with distinct vectors, drawn by their squared distance from the seeds so far.
+
+    A draw is a race that every vector runs by its own hash (Efraimidis and Spirakis, 2006), so each task needs to
+    pass on only its own leaders.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast([seeds])
+    n_wanted = n_seeds - (0 if seeds is None else len(seeds))
+
+    def leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, ahead = np.empty(0), []
+        for block in _blocks((batch["vector"] for batch in batches), n_seeds):
+            (earlier,), block = shared.value, block.astype(np.float32)
+            hashes = b"".join(hashlib.sha256(b"%d " % n_seeds + row.tobytes()).digest()[:8] for row in block)
+            pace = 1.0 if earlier is None else _squared_distances(block, earlier).min(axis=1) + 1e-30
+            times = np.append(times, -np.log((np.frombuffer(hashes, np.uint64) + 0.5) / 2.0**64) / pace)
+            best, running = np.unique(times, return_index=True)[1][:n_wanted], [*ahead, *block]
+            times, ahead = times[best], [running[at].copy() for at in best]
+        if ahead:
+            yield pa.record_batch({"time": times, "vector": [row.tobytes() for row in ahead]})
+
+    winners = vectors.mapInArrow(leaders, "time double, vector binary").distinct().orderBy("time").limit(n_wanted)
+    drawn = to_matrix(winners.toArrow()["vector"]).astype(np.float32)
+    shared.unpersist()
+    return np.unique(drawn if seeds is None else np.vstack([seeds, drawn]), axis=0)
 
 
-def _lloyd_pass(training: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the vectors nearest to each centre, and their summed squared distances to the old ones."""
-    shared = training.sparkSession.sparkContext.broadcast(centres)
+def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int]:
+    """The means of the vectors nearest to each centre, and how many vectors had another cell under `earlier`."""
+    shared = vectors.sparkSession.sparkContext.broadcast((centres, earlier))
 
     def partial_means(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            distances = _squared_distances(vectors, shared.value)
-            cells, member_of, sizes = np.unique(distances.argmin(axis=1), return_inverse=True, return_counts=True)
-            means = np.array([vectors[member_of == i].mean(axis=0) for i in range(len(cells))])
-            costs = np.bincount(member_of, distances.min(axis=1))
-            yield pa.record_batch({"cell": cells, "size": sizes, "cost": costs, "mean": from_matrix(means)})
-
-    mean = vector_to_array(Summarizer.mean(array_to_vector("mean"), F.col("size").cast("double")))
+        now, before = (each.astype(np.float64) for each in shared.value)
+        sums, (sizes, n_moved) = np.zeros_like(now), np.zeros((2, len(now)), np.int64)
+        for block in _blocks((batch["vector"] for batch in batches), len(now)):
+            own, former = (_squared_distances(block, each).argmin(axis=1) for each in (now, before))
+            for cell in np.unique(own):
+                sums[cell] += block[own == cell].sum(axis=0)
+            sizes += np.bincount(own, minlength=len(now))
+            n_moved += np.bincount(own[own != former], minlength=len(now))
+        cells = np.flatnonzero(sizes)
+        means = from_matrix(sums[cells] / sizes[cells, None])
+        yield pa.record_batch({"cell": cells, "size": sizes[cells], "n_moved": n_moved[cells], "mean": means})
+
+    mean = vector_to_array(Summarizer.mean(array_to_vector("mean"), F.col("size").cast("double")), "float32")
     moved = (
-        training.mapInArrow(partial_means, "cell bigint, size bigint, cost double, mean array<double>")
+        vectors.mapInArrow(partial_means, "cell bigint, size bigint, n_moved bigint, mean array<double>")
         .groupBy("cell")
-        .agg(mean.alias("mean"), F.sum("cost").alias("cost"))
+        .agg(mean.alias("mean"), F.sum("n_moved").alias("n_moved"))
         .toArrow()
-        .sort_by("cell")
     )
     shared.unpersist()
-    return to_matrix(moved["mean"]), moved["cost"].to_numpy().sum()
+    means = centres.copy()
+    means[moved["cell"].to_numpy()] = to_matrix(moved["mean"])
+    return means, moved["n_moved"].to_numpy().sum()

@@ -4,7 +4,6 @@ Both tables have a column `vector` of equally long, finite vectors, as lists or
 meet which points; numpy scores one bounded block at a time and passes on only the pairs that can still be best.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -15,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakelens.functions.vectors import BLOCK_ROWS, packed, to_matrix
-from lakelens.operators.clustering import MAX_CENTRES, nearest_centres
+from lakelens.functions.vectors import BLOCK_ROWS, directions, to_matrix
+from lakelens.operators.clustering import cells_for, fit_centres, nearest_centres
 from lakelens.operators.joins import TILE, tiled
 from lakelens.operators.ranking import top_per_group
 from lakelens.sources.storage import materialize, materialize_counted
 
 MAX_BROADCAST_QUERIES = 2048
-MAX_CELL_ROWS = 1024
+FIRST_PROBES = 4
+# A search has settled once looking into as many cells again replaces no more than this share of what it found.
+MAX_REPLACED_SHARE = 0.03
 
 
 @dataclass(frozen=True)
@@ -73,44 +74,30 @@ def neighbours_in_cells(
     return _ranked(tiles.applyInArrow(score_tile, schema), match)
 
 
-def approximate_neighbours(
-    queries: DataFrame,
-    points: DataFrame,
-    match: Match,
-    probes: int = 8,
-    max_broadcast: int = MAX_CENTRES,
-) -> DataFrame:
-    """Nearly the best points of every query, for two large tables, by cluster pruning.
+def approximate_neighbours(queries: DataFrame, points: DataFrame, match: Match) -> DataFrame:
+    """Nearly the best points of every query, for two large stored tables.
 
-    A random sample of the points lead the cells (Chierichetti and others, PODS 2007), so crowded regions get
-    more cells. A point joins its nearest leader and a query visits its `probes` nearest. Too many leaders to
-    broadcast are searched by this same method, which keeps the total work near n log n.
+    The points are put into k-means cells learned from all of them, and every query visits its nearest cells. The
+    number visited is doubled until the lists settle, so the depth follows how hard the data is, not how large.
     """
-    cell_rows = min(math.isqrt(points.count()) + 2, MAX_CELL_ROWS)
-    leaders, n_leaders = materialize_counted(
-        points.sample(1 / cell_rows, seed=cell_rows).select(
-            F.monotonically_increasing_id().alias("leader"), packed("vector", unit_length=True).alias("vector")
-        )
-    )
-    if n_leaders <= probes:
+    spark, n_points = points.sparkSession, points.count()
+    centres = fit_centres(points, n_points, cells_for(n_points))
+    if centres is None:
         return exact_neighbours(queries, points, match)
-    centres = to_matrix(leaders.toArrow()["vector"]) if n_leaders <= max_broadcast else None
-
-    def in_cells(rows: DataFrame, row_id: str, n_cells: int) -> DataFrame:
-        if centres is not None:
-            routed = rows.withColumn("cell", nearest_centres(rows.sparkSession, centres, n_cells))
-        else:
-            seekers = rows.select(F.col(row_id).alias("seeker"), "vector")
-            found = approximate_neighbours(
-                seekers, leaders, Match("seeker", "leader", n_cells), probes, max_broadcast
-            )
-            cells = found.groupBy(F.col("seeker").alias(row_id)).agg(F.collect_list("leader").alias("cell"))
-            routed = rows.join(cells, row_id)
-        return materialize(routed).withColumn("cell", F.explode("cell"))
-
-    return neighbours_in_cells(
-        in_cells(queries, match.query_id, probes), in_cells(points, match.point_id, 1), match
-    )
+    placed = materialize(points.withColumn("cell", nearest_centres(spark, centres, 1)[0]))
+
+    def visit(skipped: int, depth: int) -> DataFrame:
+        cells = F.slice(nearest_centres(spark, directions(centres), depth), skipped + 1, depth - skipped)
+        routed = materialize(queries.withColumn("cell", cells)).withColumn("cell", F.explode("cell"))
+        return neighbours_in_cells(routed, placed, match).withColumn("depth", F.lit(depth))
+
+    depth, best = FIRST_PROBES, visit(0, FIRST_PROBES)
+    while depth < len(centres):
+        best, n_found = materialize_counted(_ranked(best.unionByName(visit(depth, 2 * depth)), match))
+        depth *= 2
+        if best.where(F.col("depth") == depth).count() <= MAX_REPLACED_SHARE * n_found:
+            break
+    return best.drop("depth")
 
 
 def _pair_schema(queries: DataFrame, points: DataFrame, match: Match) -> StructType:

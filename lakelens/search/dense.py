@@ -1,6 +1,5 @@
 """Semantic search by inner product: exact, through a stored index, and from every document to the others."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector, packed, to_matrix
 from lakelens.operators import neighbours
-from lakelens.operators.clustering import MAX_CENTRES, fit_centres, nearest_centres
+from lakelens.operators.clustering import cells_for, fit_centres, nearest_centres
 from lakelens.operators.joins import salted_lookup
 from lakelens.operators.neighbours import Match
 from lakelens.operators.ranking import first_per_key, top_per_group
@@ -58,7 +57,7 @@ class DenseIndex:
     def build(self, chunks: DataFrame, n_cells: int | None = None) -> "DenseIndex":
         """Index every usable vector. By default the number of cells grows with the root of their number."""
         points, n_points = materialize_counted(_points(chunks, self.dim).withColumn("vector", packed("vector")))
-        centres = fit_centres(points, n_points, n_cells or min(math.isqrt(n_points) + 1, MAX_CENTRES))
+        centres = fit_centres(points, n_points, n_cells or cells_for(n_points))
         if centres is None:
             centres = np.zeros((1, self.dim))
         self.vectors.overwrite(points.withColumn("cell", nearest_centres(self.spark, centres, 1)[0]))
