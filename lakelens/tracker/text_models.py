@@ -5,7 +5,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakelens.functions.text import token_set
 from lakelens.functions.times import midnight
 from lakelens.operators.clustering import cluster, with_cluster_size
+from lakelens.operators.joins import salted_lookup
 from lakelens.operators.ranking import top_per_group
 from lakelens.sources.storage import materialize, materialize_counted
 from lakelens.tracker.entities import BUG, GENERAL, IMPROVEMENT, INCIDENT
@@ -35,10 +36,11 @@ class TypeSuggestions(NamedTuple):
     accuracy: float | None
 
 
-def suggest_issue_types(items: DataFrame, train_before: date, max_words: int = 2000) -> TypeSuggestions:
+def suggest_issue_types(items: DataFrame, train_before: date, n_features: int = 2**18) -> TypeSuggestions:
     """Learn the type from the hand-labelled serving items created before a day, and suggest one for the rest.
 
-    The model is a logistic regression on the words that go most clearly with one type or another.
+    The model is a regularised logistic regression on all the words that go with one type or another more than
+    by chance, hashed into `n_features` places.
     """
     types, is_labelled = F.lit(ISSUE_TYPES), F.col("issue_type").isin(ISSUE_TYPES)
     is_training = is_labelled & (F.col("created_at") < midnight(train_before))
@@ -48,10 +50,9 @@ def suggest_issue_types(items: DataFrame, train_before: date, max_words: int = 2
 
     predicted_type, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if class_sizes := dict(training.groupBy("label").count().collect()):
-        # With no telling word, the empty one leaves a model that knows only how common each type is.
-        vocabulary = _telling_words(training, class_sizes, max_words) or [""]
-        vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform
-        others = LogisticRegression(maxIter=10, regParam=0.02).fit(vectorize(training)).transform(vectorize(others))
+        vectorize = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True).transform
+        examples = vectorize(materialize(_with_telling_words(training, class_sizes)))
+        others = LogisticRegression(maxIter=10, regParam=0.02).fit(examples).transform(vectorize(others))
         predicted_type = F.get(types, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array("probability"))
     guesses = predicted_type.alias("predicted_type"), confidence.alias("confidence")
@@ -63,17 +64,21 @@ def suggest_issue_types(items: DataFrame, train_before: date, max_words: int = 2
     return TypeSuggestions(suggestions, accuracy)
 
 
-def _telling_words(training: DataFrame, class_sizes: dict[int, int], max_words: int) -> list[str]:
-    """The words whose spread over the labels differs most from that of all items, by chi-squared."""
+def _with_telling_words(training: DataFrame, class_sizes: dict[int, int]) -> DataFrame:
+    """The items with only the words whose spread over the labels differs from that of all items, by chi-squared."""
     chi_squared, n_items = F.lit(0.0), sum(class_sizes.values())
     for label, size in sorted(class_sizes.items()):
         expected = F.count("*") * (size / n_items)
         chi_squared += (F.count_if(F.col("label") == label) - expected) ** 2 / expected
     # This factor accounts for the items that lack the word.
     score = F.try_divide(chi_squared, 1 - F.count("*") / n_items).alias("score")
-    scored = training.select("label", F.explode("words").alias("word")).groupBy("word").agg(score)
-    best = scored.where(F.col("score") >= MIN_CHI_SQUARED).orderBy(F.desc("score"), "word").limit(max_words)
-    return [row.word for row in best.collect()]
+    uses = training.select("project_item_id", "label", F.explode("words").alias("word"))
+    scored = uses.groupBy("word").agg(score, F.count("*").alias("n_rows"))
+    telling = materialize(scored.where(F.col("score") >= MIN_CHI_SQUARED))
+    kept = salted_lookup(uses, telling, ["word"], "project_item_id", "left_semi", sizes=telling)
+    words = kept.groupBy("project_item_id").agg(F.collect_list("word").alias("words"))
+    labelled = training.drop("words").join(words, "project_item_id", "left")
+    return labelled.select("label", F.coalesce("words", F.array()).alias("words"))
 
 
 def issue_patterns(
