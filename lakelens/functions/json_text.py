@@ -1,7 +1,12 @@
 """Strict reading of JSON held in text columns."""
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from lakelens.functions.arrays import bind
 
@@ -9,15 +14,17 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def json_object(text: Column, *names: str) -> Column:
+def json_object(text: Column, *names: str, as_text: tuple[str, ...] = ()) -> Column:
     """The named fields as a struct of variants, which remember their JSON type; null unless the text is one object.
 
+    The fields in `as_text` are given as strings instead, which may hold what a variant cannot.
+
     Spark's parser stops after the first value and overlooks what trails it. The text is therefore parsed
     inside an envelope that ends in the text's own hash, which is reached only if nothing is in the way.
     """
     seal = F.xxhash64(text).cast("string")
     envelope = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    fields = "".join(f"`{name}` variant, " for name in names)
+    fields = "".join(f"`{name}` variant, " for name in names) + "".join(f"`{name}` string, " for name in as_text)
     parsed = F.from_json(envelope, f"array<struct<{fields}_seal string>>", STRICT)
     return bind(parsed, lambda values: F.when(F.get(values, 1)["_seal"] == seal, F.get(values, 0)))
 
@@ -27,6 +34,39 @@ def is_json_object(text: Column) -> Column:
     return json_object(text).isNotNull()
 
 
+def has_json_type(value: Column, data_type: DataType) -> Column:
+    """Whether a variant is absent, null or of the type, which is string, bigint or an array of either."""
+    only_nulls = ["ARRAY<VOID>"] if isinstance(data_type, ArrayType) else []
+    return value.isNull() | F.schema_of_variant(value).isin(data_type.simpleString().upper(), "VOID", *only_nulls)
+
+
+def raw_member(text: Column, *path: str) -> Column:
+    """A nested member of valid JSON exactly as it is written; null if absent. Of repeated keys the last counts.
+
+    Spark's own extractors write the value anew, which rounds long numbers.
+    """
+
+    @F.arrow_udf("string")
+    def extract(texts: pa.Array) -> pa.Array:
+        found = texts.to_pylist()
+        for name in path:
+            found = [each and _members(each).get(name) for each in found]
+        return pa.array(found, pa.string())
+
+    return extract(text)
+
+
+def _members(text: str) -> dict[str, str]:
+    read, skip = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode, re.compile(r"\s*[{:,]?\s*").match
+    members, at = {}, skip(text).end()
+    while text.lstrip().startswith("{") and text[at] != "}":
+        name, at = read(text, at)
+        start = skip(text, at).end()
+        _, end = read(text, start)
+        members[name], at = text[start:end], skip(text, end).end()
+    return members
+
+
 def json_string(value: Column) -> Column:
     """A variant's text if it is a JSON string, otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -79,7 +79,7 @@ class CustomerBronze:
         exports = self._exports[sheet]
         if storage.partition_values(self.spark, exports.path, exports.column):
             return exports.as_of(day, required=True)
-        return sheets.with_bronze_names(self.spark.read.parquet(exports.path), sheet)
+        return sheets.read_parquet_export(self.spark, exports.path, sheet)
 
 
 class CustomerSilver:

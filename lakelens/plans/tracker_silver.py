@@ -11,7 +11,7 @@ from lakelens.plans.tracker_bronze import TrackerBronze
 from lakelens.session import side_by_side
 from lakelens.sources import storage
 from lakelens.sources.keyed import KeyedTable
-from lakelens.sources.tables import BatchTable, PartitionedTable
+from lakelens.sources.tables import PartitionedTable
 from lakelens.tracker.entities import ENTITIES, Entity
 from lakelens.tracker.items import Tracker
 
@@ -54,19 +54,15 @@ class TrackerSilver:
 
     def quarantine_days(self, entity: Entity, bronze: DataFrame, days: Period = ALL_TIME) -> int:
         """Store the invalid rows among all bronze rows of these days, in place of any stored before."""
-        return self._daily_quarantine(entity.name).replace_days(entity.quarantined(bronze), days)
+        return self.quarantine(entity.name).replace_days(entity.quarantined(bronze), days)
 
-    def stream_quarantine(self, entity: str) -> BatchTable:
-        """Where a stream, whose batches need not be whole days, puts its invalid rows."""
-        return BatchTable(self.spark, f"{self.folder}/stream_quarantine/{entity}", QUARANTINE)
+    def quarantine(self, entity: str) -> PartitionedTable:
+        """The rows of one entity that were set aside, by their day of collection."""
+        return PartitionedTable(self.spark, f"{self.folder}/quarantine/{entity}", QUARANTINE, "ingest_date")
 
     def quarantined(self) -> DataFrame:
         """Every row that was set aside, with the rules it broke and its original values."""
-        kinds = self.stream_quarantine, self._daily_quarantine
-        return union_all(table(name).read() for name in ENTITIES for table in kinds)
-
-    def _daily_quarantine(self, entity: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/quarantine/{entity}", QUARANTINE, "ingest_date")
+        return union_all(self.quarantine(name).read() for name in ENTITIES)
 
 
 def bronze_to_silver(

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from lakelens.documents.embedding import Encoder
 from lakelens.functions.text import sparse_vector
+from lakelens.operators.joins import key_filter
 from lakelens.plans.tracker_gold import TrackerGold
 from lakelens.search.dense import DenseIndex
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, SearchResult, Weights, hybrid_search
 from lakelens.search.keyword import KeywordIndex
-from lakelens.sources.keyed import KeyedTable
-from lakelens.sources.storage import make_folder, materialize, materialize_counted, require, scratch_scope
+from lakelens.sources.keyed import KeyedTable, Transform
+from lakelens.sources.storage import make_folder, materialize, materialize_counted, no_rows, require, scratch_scope
 
 log = logging.getLogger(__name__)
 
-SYNC_STATE = "chunk_uid string, text_hash binary, embed_model string, synced_on date"
+SYNC_STATE = "chunk_uid string, doc_uid string, text_hash binary, embed_model string, synced_on date"
 COLLECTION = (
-    f"{SYNC_STATE}, doc_uid string, repo string, doc_type string, chunk_index bigint, "
+    f"{SYNC_STATE}, repo string, doc_type string, chunk_index bigint, "
     "dense_vector array<float>, sparse_vector struct<indices array<int>, weights array<double>>"
 )
+PROGRESS = "embed_model string, chunks_version int, collection_version int"
 # A vector is many times larger than a short text, so tasks are sized by rows rather than by input bytes.
 CHUNKS_PER_TASK = 50_000
 # The most embedding work that a stop can undo.
@@ -37,10 +39,11 @@ class VectorStore:
         folder = f"{location}/{dataset}"
         self.collection = KeyedTable(spark, f"{folder}/vector_collection", COLLECTION, ["chunk_uid"])
         self.state = KeyedTable(spark, f"{folder}/vector_sync_state", SYNC_STATE, ["chunk_uid"])
+        self._progress = KeyedTable(spark, f"{folder}/vector_sync_progress", PROGRESS, ["embed_model"])
 
-    def pending(self, chunks: DataFrame, model_name: str) -> DataFrame:
+    def pending(self, chunks: DataFrame, model_name: str, in_scope: Transform = lambda rows: rows) -> DataFrame:
         """The `chunk_uid`s that are out of step, with an `action`: new, changed or deleted. Reads no text."""
-        synced = self.state.read().selectExpr("chunk_uid", "text_hash as synced_hash", "embed_model")
+        synced = self.state.read(only=in_scope).selectExpr("chunk_uid", "text_hash as synced_hash", "embed_model")
         is_outdated = (F.col("text_hash") != F.col("synced_hash")) | (F.col("embed_model") != model_name)
         action = (
             F.when(F.col("synced_hash").isNull(), "new")
@@ -50,17 +53,39 @@ class VectorStore:
         pairs = chunks.select("chunk_uid", "text_hash").join(synced, "chunk_uid", "full")
         return pairs.select("chunk_uid", action.alias("action")).dropna()
 
+    def follow(self, chunks: KeyedTable, encoder: Encoder, run_date: date) -> DataFrame:
+        """As `sync`, for stored chunks. Only the documents written since the last call are compared.
+
+        Everything is compared after a change of model, or if the collection has changed since, as in a stopped sync.
+        """
+        version, last = chunks.version(), self._progress.written_since(self._progress.version() - 1).first()
+        if not last or (last.embed_model, last.collection_version) != (encoder.name, self.collection.version()):
+            done = self.sync(chunks.read(), encoder, run_date)
+        elif last.chunks_version == version:
+            return no_rows(self.spark, "chunk_uid string, action string")
+        else:
+            in_scope = key_filter(materialize(chunks.keys_changed_since(last.chunks_version)))
+            done = self.sync(materialize(chunks.read(only=in_scope)), encoder, run_date, in_scope=in_scope)
+        reached = map(F.lit, (encoder.name, version, self.collection.version()))
+        self._progress.upsert(self.spark.range(1).select(*reached).toDF(*self._progress.read().columns))
+        return done
+
     def sync(
-        self, chunks: DataFrame, encoder: Encoder, run_date: date, chunks_per_write: int = CHUNKS_PER_WRITE
+        self,
+        chunks: DataFrame,
+        encoder: Encoder,
+        run_date: date,
+        chunks_per_write: int = CHUNKS_PER_WRITE,
+        in_scope: Transform = lambda rows: rows,
     ) -> DataFrame:
-        """Make the collection match `chunks`, and return what was pending.
+        """Make the collection, or the part that `in_scope` keeps, match `chunks`, and return what was pending.
 
         A large backlog is stored in several writes, and the state is recorded from the stored vectors after
         each. A sync that follows a stop finishes that record first, and encodes nothing that is already stored.
         """
         make_folder(self.spark, self.collection.path)
         self._record_state()
-        pending, n_pending = materialize_counted(self.pending(chunks, encoder.name))
+        pending, n_pending = materialize_counted(self.pending(chunks, encoder.name, in_scope))
         log.info("Chunks to sync with %s: %d", encoder.name, n_pending)
         n_writes = math.ceil(n_pending / chunks_per_write)
         for write in range(n_writes):
@@ -138,5 +163,5 @@ def sync_vectors(
     gold = TrackerGold(spark, gold_location, dataset)
     require(spark, gold.documents.path)
     with scratch_scope(spark):
-        done = VectorStore(spark, gold_location, dataset).sync(gold.chunks.read(), encoder, run_date)
+        done = VectorStore(spark, gold_location, dataset).follow(gold.chunks, encoder, run_date)
         return dict(done.groupBy("action").count().collect())

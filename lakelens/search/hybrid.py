@@ -64,6 +64,11 @@ class Collection(NamedTuple):
         sparse_hits = partial(keyword.sparse_hits, index=keyword.postings(vectors))
         return cls(chunks, partial(dense_hits, chunks=vectors, dim=dim), sparse_hits, dim)
 
+    def with_keyword_index(self, path: str) -> "Collection":
+        """The same collection and answers, its text tokenised once into an index at `path` for all later searches."""
+        index = keyword.KeywordIndex(self.chunks.sparkSession, path).build(keyword.with_sparse_vector(self.chunks))
+        return self._replace(sparse_hits=index.search)
+
     @classmethod
     def indexed(cls, chunks: DataFrame, dense: DenseIndex, sparse: keyword.KeywordIndex) -> "Collection":
         """A collection that is searched through its stored indexes, which may miss a few dense hits."""

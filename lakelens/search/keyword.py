@@ -4,20 +4,22 @@ No term is dropped for being common. Postings are partitioned by what they point
 requests' terms are broadcast when they measure small, so each task sums its scores and keeps only the best.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import sparse_vector, token_set, tokens
-from lakelens.operators.joins import broadcast_if_small
+from lakelens.operators.joins import broadcast_if_small, store_for_join
 from lakelens.operators.ranking import top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, is_eligible
-from lakelens.sources.storage import materialize, write_folder
+from lakelens.sources.storage import materialize
+from lakelens.sources.tables import PartitionedTable
 
 CHUNK = ("chunk_uid", "doc_uid")
-POSTINGS = "chunk_uid string, doc_uid string, repo string, doc_type string, term_index int, weight double"
+POSTINGS = "chunk_uid string, doc_uid string, repo string, doc_type string, term_index int, weight double, bucket int"
+TERM_BUCKETS = 64
 _REQUEST = ("request_id", "top_k", "prefetch")
 
 
@@ -42,6 +44,11 @@ def _request_terms(requests: DataFrame) -> DataFrame:
     return _each_term(vectors, "query_weight")
 
 
+def _is_among(column: str, numbers: Collection[int]) -> Column:
+    # As text, a long list crosses to the JVM in one call instead of one per number.
+    return F.expr(f"{column} in ({', '.join(map(str, numbers))})" if numbers else "false")
+
+
 def _best(matches: DataFrame, target: Sequence[str], score: Column, limit: str, order: Column) -> DataFrame:
     scored = matches.where(is_eligible()).groupBy(*_REQUEST, *target).agg(F.sum(score).alias("score"))
     ranked = top_per_group(scored, ["request_id"], [order.desc(), target[0]], MAX_TOP_K)
@@ -77,7 +84,7 @@ def bm25_hits(requests: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float
     n_chunks, mean_length = frequencies.where("token = ''").agg(F.count("*"), F.avg("length")).first()
     idf = F.ln(1 + (n_chunks - F.count("*") + 0.5) / (F.count("*") + 0.5))
     weighted = asked.join(frequencies.groupBy("token").agg(idf.alias("idf")), "token")
-    matches = frequencies.repartition("chunk_uid").join(broadcast_if_small(weighted), "token")
+    matches = frequencies.repartition("chunk_uid").join(store_for_join(weighted), "token")
     damping = k1 * (1 - b + b * F.col("length") / (mean_length or 1))
     score = F.col("idf") * F.col("tf") * (k1 + 1) / (F.col("tf") + damping)
     return _best(matches, CHUNK, score, "top_k", F.round("score", 9))
@@ -90,20 +97,28 @@ class KeywordIndex:
     spark: SparkSession
     path: str
 
+    @property
+    def _postings(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/postings", POSTINGS, "bucket")
+
     def build(self, vectors: DataFrame) -> "KeywordIndex":
-        """Store every posting of the chunks' sparse vectors, clustered by term. A long list takes several files."""
-        clustered = postings(vectors).hint("rebalance", "term_index").sortWithinPartitions("term_index")
-        write_folder(clustered, f"{self.path}/postings")
+        """Store every posting of the chunks' sparse vectors, in buckets of terms whose files are sorted by term."""
+        listed = _each_term(vectors.select(*CHUNK, *FILTERS.values(), "sparse_vector"), "weight")
+        self._postings.overwrite(listed.withColumn("bucket", F.col("term_index") % TERM_BUCKETS), ["term_index"])
         return self
 
     def read(self) -> DataFrame:
         """All postings."""
-        return self.spark.read.schema(POSTINGS).parquet(f"{self.path}/postings")
+        return self._postings.read().drop("bucket")
 
     def search(self, requests: DataFrame) -> DataFrame:
-        """As `sparse_hits`. Only the postings of the terms asked for are shuffled."""
-        asked = broadcast_if_small(_request_terms(requests).select("term_index").distinct())
-        return sparse_hits(requests, self.read().join(asked, "term_index", "left_semi").repartition(CHUNK[0]))
+        """As `sparse_hits`, but opening only the buckets, and reading only the pages, of the terms asked for.
+
+        The terms are collected; there cannot be more than the hash has values.
+        """
+        terms = sorted(term for (term,) in _request_terms(requests).select("term_index").distinct().collect())
+        wanted = _is_among("bucket", {term % TERM_BUCKETS for term in terms}) & _is_among("term_index", terms)
+        return sparse_hits(requests, self._postings.read().where(wanted).drop("bucket").repartition(CHUNK[0]))
 
     def term_statistics(self) -> DataFrame:
         """Per term: its chunks and documents, its total and greatest weight, and where that is."""

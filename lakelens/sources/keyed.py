@@ -4,12 +4,15 @@ Each write adds a numbered folder that holds only the rows that changed, and a r
 over the last full copy. A write therefore costs as much as its change, never touches a file that is being
 read, and does not count until its marker file exists, so a stopped job can simply be started again.
 A table has one writer at a time.
+
+The folders lie on shelves by their number, and only the shelves back to the last full copy are listed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelens.sources import storage
@@ -18,6 +21,10 @@ DELETED = "is_deleted"
 CHANGES, FULL = "changes", "full"
 MIN_CHANGED_SHARE = 0.1
 MAX_CHANGE_FOLDERS = 256
+SHELF_SIZE = 32
+# Wanted keys that agree in all but these low bits are asked for as one range.
+KEY_RANGE_BITS = 16
+MAX_KEY_RANGES = 64
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,10 +38,12 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_after: int = 16
+    # A smaller copy is scanned sooner than the ranges of the wanted keys are found.
+    prune_from_bytes: int = 64 * 1024 * 1024
 
     def version(self) -> int:
         """The number of the last write; 0 for a table that was never written."""
-        return max(self._versions(CHANGES), default=0)
+        return next(self._newest_first(CHANGES), 0)
 
     def read(self, version: int | None = None, only: Transform = lambda rows: rows) -> DataFrame:
         """The current rows, or the rows as they stood at `version`.
@@ -54,13 +63,20 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)).select(copy.drop(DELETED).columns)
 
     def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows of the keys that occur in `wanted`."""
-        return self.read(version, lambda rows: rows.join(wanted, list(self.keys), "left_semi"))
+        """The stored rows of the keys that occur in `wanted`, which has the first key column or more.
+
+        Where the keys are numbers that lie close together, the files without any are skipped by their statistics.
+        """
+        keys, near = [key for key in self.keys if key in wanted.columns], self._near(wanted, version)
+        return self.read(version, lambda rows: rows.where(near).join(wanted, keys, "left_semi"))
 
     def written_since(self, version: int) -> DataFrame:
         """Every row written after `version`, also those that were replaced again."""
-        rows = self._scan(CHANGES, [v for v in self._versions(CHANGES) if v > version])
-        return rows.where(~F.col(DELETED)).drop(DELETED, "version")
+        return self._scan(CHANGES, self._writes_after(version)).where(~F.col(DELETED)).drop(DELETED, "version")
+
+    def keys_changed_since(self, version: int) -> DataFrame:
+        """The keys written or removed after `version`."""
+        return self._scan(CHANGES, self._writes_after(version)).select(*self.keys).distinct()
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> int:
         """Drop the keys in `remove`, then let `rows` replace the rows of their keys.
@@ -94,8 +110,7 @@ class KeyedTable:
 
         This table takes over the source's version number, which is how it knows what it has seen.
         """
-        seen = self.version()
-        unseen = [v for v in source._versions(CHANGES) if v > seen]
+        unseen = source._writes_after(self.version())
         if not unseen:
             return 0
         changed = source._net(unseen)
@@ -103,10 +118,11 @@ class KeyedTable:
         return self._commit(self._as_changes(rows, changed), unseen[-1], unless_empty=False)
 
     def compact(self) -> None:
-        """Write a full copy, so that readers need not open older folders. Those stay as history."""
+        """Write a full copy in key order, so that readers need not open older folders. Those stay as history."""
         version = self.version()
-        if version and version not in self._versions(FULL):
-            storage.write_folder(self._as_changes(self.read()), self._folder(FULL, version))
+        if version and not storage.is_finished(self.spark, self._folder(FULL, version)):
+            in_order = self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+            storage.write_folder(self._as_changes(in_order), self._folder(FULL, version))
 
     def _as_changes(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         changes = rows.withColumn(DELETED, F.lit(False))
@@ -124,12 +140,25 @@ class KeyedTable:
 
     def _layers(self, version: int | None = None) -> tuple[str, int, list[int]] | None:
         """The kind and number of the last full copy, which the first write also is, and the writes after it."""
-        written = [v for v in self._versions(CHANGES) if version is None or v <= version]
-        if not written:
-            return None
-        compacted = [v for v in self._versions(FULL) if v <= written[-1]]
-        kind, start = (FULL, compacted[-1]) if compacted else (CHANGES, written[0])
-        return kind, start, [v for v in written if v > start]
+        compacted = next((v for v in self._newest_first(FULL) if version is None or v <= version), 0)
+        written = [v for v in self._writes_after(compacted) if version is None or v <= version]
+        if compacted:
+            return FULL, compacted, written
+        return (CHANGES, written[0], written[1:]) if written else None
+
+    def _near(self, wanted: DataFrame, version: int | None) -> Column:
+        """A condition on the first key column that every wanted row meets, and that a Parquet scan can use."""
+        key, layers = self.keys[0], self._layers(version)
+        if not layers or dict(wanted.dtypes)[key] not in ("int", "bigint"):
+            return F.lit(True)
+        if storage.size_in_bytes(self.spark, self._folder(*layers[:2])) < self.prune_from_bytes:
+            return F.lit(True)
+        stretches = wanted.dropna(subset=key).groupBy(F.shiftright(key, KEY_RANGE_BITS).alias("stretch"))
+        ranges = storage.materialize(stretches.agg(F.min(key).alias("low"), F.max(key).alias("high")))
+        few = ranges.take(MAX_KEY_RANGES + 1)
+        if len(few) > MAX_KEY_RANGES:
+            few = ranges.agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()
+        return F.expr(" or ".join(f"`{key}` between {row.low} and {row.high}" for row in few) or "false")
 
     def _is_worth_compacting(self) -> bool:
         """A large table is not rewritten for a few small changes, until their folders become too many to open."""
@@ -153,10 +182,20 @@ class KeyedTable:
         if not versions:
             return storage.no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
+        return reader.parquet(*(self._folder(kind, version) for version in versions)).drop("rack", "shelf")
+
+    def _writes_after(self, version: int) -> list[int]:
+        return sorted(takewhile(lambda later: later > version, self._newest_first(CHANGES)))
+
+    def _newest_first(self, kind: str) -> Iterator[int]:
+        """The finished folders of a kind. A shelf is listed only when the caller gets that far."""
+
+        def numbers(listing: Callable, folder: str, column: str) -> list[int]:
+            return sorted(map(int, listing(self.spark, f"{self.path}/{kind}{folder}", column)), reverse=True)
 
-    def _versions(self, kind: str) -> list[int]:
-        return sorted(map(int, storage.finished_partitions(self.spark, f"{self.path}/{kind}", "version")))
+        for rack in numbers(storage.partition_values, "", "rack"):
+            for shelf in numbers(storage.partition_values, f"/rack={rack}", "shelf"):
+                yield from numbers(storage.finished_partitions, f"/rack={rack}/shelf={shelf}", "version")
 
     def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
+        return f"{self.path}/{kind}/rack={version // SHELF_SIZE**2}/shelf={version // SHELF_SIZE}/version={version}"

@@ -1,12 +1,14 @@
 """The landing zone: tracker records as JSON lines under `<entity>/date=<day>/`, exactly as extracted."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakelens.functions.json_text import STRICT, is_json_object
+from lakelens.functions.json_text import has_json_type, json_object
 from lakelens.functions.times import ALL_TIME, Period
 from lakelens.sources import storage
 from lakelens.sources.raw import RECORD_SCHEMAS
@@ -38,11 +40,11 @@ class LandingZone:
         lines = records.select(line.alias("line"), F.col("ingest_date").alias("date"))
         return self._table(entity).replace_partitions(lines)
 
-    def days(self, entity: str, period: Period = ALL_TIME) -> list[date]:
+    def days(self, entity: str, period: Collection[date] | Period = ALL_TIME) -> list[date]:
         """The days of the period that have landed, oldest first."""
         return self._table(entity).days(period)
 
-    def lines(self, entity: str, days: Period = ALL_TIME) -> DataFrame:
+    def lines(self, entity: str, days: Collection[date] | Period = ALL_TIME) -> DataFrame:
         """The landed `line`s of these days with their `ingest_date`. Other days' files are not opened."""
         landed = self._table(entity).read_days(days) if self.days(entity, days) else storage.no_rows(self.spark, LINES)
         return landed.withColumnRenamed("date", "ingest_date")
@@ -51,7 +53,7 @@ class LandingZone:
         """As `lines`, as a stream that takes each file once."""
         path = self._table(entity).path
         storage.make_folder(self.spark, path)
-        return self.spark.readStream.schema(LINES).text(path).withColumnRenamed("date", "ingest_date")
+        return storage.file_stream(self.spark, LINES).text(path).withColumnRenamed("date", "ingest_date")
 
     def _table(self, entity: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.location}/{entity}", LINES, "date", file_format="text")
@@ -61,14 +63,18 @@ def parse_lines(entity: str, lines: DataFrame) -> DataFrame:
     """The record of each line with its `ingest_date`.
 
     `broken_line` is null for a sound record, and the line's text if that is no JSON object of the entity's schema.
+    A field of another JSON type, such as a number where text belongs, breaks its line and is not converted.
     """
-    options = {**STRICT, "columnNameOfCorruptRecord": "misfit"}
-    parsed = lines.withColumn("record", F.from_json("line", f"{RECORD_SCHEMAS[entity]}, misfit string", options))
-    sound = is_json_object(F.col("line")) & F.col("record.misfit").isNull()
+    fields, record = StructType.fromDDL(RECORD_SCHEMAS[entity]), F.col("record")
+    values = {field.name: record[field.name].try_cast(field.dataType).alias(field.name) for field in fields}
+    sound = record.isNotNull()
+    for field in fields:
+        sound &= has_json_type(record[field.name], field.dataType)
     for name in REQUIRED_FIELDS[entity]:
-        sound &= F.col(f"record.{name}").isNotNull()
-    broken_line = F.when(~sound, F.col("line")).alias("broken_line")
-    return parsed.select("record.*", "ingest_date", broken_line).drop("misfit")
+        sound &= values[name].isNotNull()
+    # Unlike a projection, a generator is not copied into later filters, which would parse the line once per field.
+    parsed = lines.select("*", F.explode(F.array(json_object(F.col("line"), *fields.names))).alias("record"))
+    return parsed.select(*values.values(), "ingest_date", F.when(~sound, F.col("line")).alias("broken_line"))
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:

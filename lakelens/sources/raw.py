@@ -53,6 +53,8 @@ SCHEMAS = {
         "request_id bigint, requested_at timestamp, query_text string, repo string, "
         "doc_types array<string>, top_k int, dense_vector array<float>"
     ),
+    "search_judgments": "judgment_id bigint, request_id bigint, doc_uid string, assessor string, relevant boolean",
+    "word_vectors": "token string, dense_vector array<float>",
     "chat_log": (
         "conv_id bigint, seq bigint, ts timestamp, op string, message_id string, msg_type string, "
         "content string, blocks array<struct<type string, text string>>, tool_name string, "
@@ -79,7 +81,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return storage.file_stream(spark, SCHEMAS[name]).parquet(path)
 
 
 def location_and_dataset(data_dir: str) -> tuple[str, str]:

@@ -2,8 +2,13 @@
 
 import csv
 import io
+from collections import defaultdict
+from collections.abc import Callable, Hashable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,14 +42,24 @@ HEADERS = {
     },
 }
 MAX_HEADER_LINES = 200
+HEADERS_AT_ONCE = 16
 
 
 def read_export(spark: SparkSession, export_folder: str, sheet: str) -> DataFrame:
     """Read `<sheet>.csv` or `<sheet>.parquet`, each a file or a folder of files, with every cell as text."""
     csv_path = f"{export_folder}/{sheet}.csv"
-    if storage.exists(spark, csv_path):
-        return with_bronze_names(_read_csv(spark, csv_path), sheet)
-    return with_bronze_names(spark.read.parquet(f"{export_folder}/{sheet}.parquet"), sheet)
+    if not storage.exists(spark, csv_path):
+        return read_parquet_export(spark, f"{export_folder}/{sheet}.parquet", sheet)
+    layouts = _files_by_header(spark, csv_path, partial(_header_record, spark))
+    parts = (_read_csv(_reader(spark, csv_path), files, header) for header, files in layouts.items())
+    return _together([with_bronze_names(rows, sheet) for rows in parts])
+
+
+def read_parquet_export(spark: SparkSession, path: str, sheet: str) -> DataFrame:
+    """Read a Parquet file or folder. Every file must have all the sheet's columns, but may spell them its own way."""
+    layouts = _files_by_header(spark, path, lambda file: spark.read.parquet(file).schema)
+    parts = (_reader(spark, path).schema(schema).parquet(*files) for schema, files in layouts.items())
+    return _together([with_bronze_names(rows, sheet) for rows in parts])
 
 
 def with_bronze_names(rows: DataFrame, sheet: str) -> DataFrame:
@@ -62,13 +77,33 @@ def with_bronze_names(rows: DataFrame, sheet: str) -> DataFrame:
     return rows.select(*cells, *load_date)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _files_by_header(spark: SparkSession, path: str, header_of: Callable[[str], Hashable]) -> dict:
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    files = [file for file in files if storage.size_in_bytes(spark, file)]
+    if not files:
+        raise ValueError(f"{path} has no header record")
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(header_of, files)):
+            layouts[header].append(file)
+    return layouts
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader of files under `path` that keeps the columns which their folders name."""
+    return spark.read if storage.is_file(spark, path) else spark.read.option("basePath", path)
+
+
+def _together(parts: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _read_csv(reader: DataFrameReader, files: list[str], header: str) -> DataFrame:
     # Left to itself the reader takes a line break inside a header for the record separator, and then
     # rewrites the line breaks inside cells to match.
-    header = _header_record(spark, path)
     names = next(csv.reader(io.StringIO(header, newline="")))
-    return spark.read.csv(
-        path,
+    return reader.csv(
+        files,
         schema=StructType([StructField(name, StringType()) for name in names]),
         header=True,
         enforceSchema=False,

@@ -8,15 +8,18 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 FINISHED = "_FINISHED"
+# Left to itself, a file stream silently skips a file that is dated a week before the newest that it has seen.
+ANY_FILE_AGE = "3650000d"
 
 _scratch_made: ContextVar[list[str] | None] = ContextVar("scratch_made", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -50,6 +53,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name, which must be free."""
+    file_system, located = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A stream reader that takes every file once, however old it says it is."""
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+
+
 def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, located = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]

@@ -1,14 +1,16 @@
 """Tables that are written one partition at a time."""
 
+import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.functions.cells import is_calendar_month
 from lakelens.functions.times import ALL_TIME, Period
+from lakelens.operators.joins import store_for_join
 from lakelens.sources import storage
 
 
@@ -28,17 +30,18 @@ class PartitionedTable:
             return storage.no_rows(self.spark, self.schema)
         return self.spark.read.load(self.path, self.file_format, self.schema)
 
-    def days(self, period: Period = ALL_TIME) -> list[date]:
+    def days(self, period: Collection[date] | Period = ALL_TIME) -> list[date]:
         """For a table partitioned by date, the stored days of the period, oldest first."""
         stored = map(date.fromisoformat, storage.partition_values(self.spark, self.path, self.column))
         return [day for day in stored if day in period]
 
-    def read_days(self, period: Period) -> DataFrame:
+    def read_days(self, period: Collection[date] | Period) -> DataFrame:
         """For a table partitioned by date, the rows of the period. Other days' files are not even listed."""
         if period != ALL_TIME and (days := self.days(period)):
             folders = [f"{self.path}/{self.column}={day}" for day in days]
             return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        return self.read().where(period.holds_date(F.col(self.column)))
+        day = F.col(self.column)
+        return self.read().where(period.holds_date(day) if isinstance(period, Period) else day.isin(list(period)))
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` has and keep the others. Returns the number of rows written."""
@@ -47,8 +50,8 @@ class PartitionedTable:
     def replace_days(self, rows: DataFrame, covered: Collection[date] | Period) -> int:
         """As `replace_partitions`, but a stored day that is `covered` and gets no rows is emptied."""
         outdated = {day for day in self.days() if day in covered}
-        written = self._write(rows, "dynamic")
-        for day in outdated - set(map(date.fromisoformat, written["partitions"])):
+        written = self._write(rows, "dynamic", noting=[F.collect_set(F.col(self.column).cast("string")).alias("days")])
+        for day in outdated - set(map(date.fromisoformat, written["days"])):
             nothing = storage.no_rows(self.spark, self.schema).drop(self.column)
             nothing.write.save(f"{self.path}/{self.column}={day}", self.file_format, "overwrite")
         return written["n_rows"]
@@ -57,13 +60,14 @@ class PartitionedTable:
         """Replace the whole table, sorting each file. Rows of the table itself must be stored aside first."""
         return self._write(rows, "static", sort_by)["n_rows"]
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, sort_by: Sequence[str] = ()) -> dict:
+    def _write(
+        self, rows: DataFrame, overwrite_mode: str, sort_by: Sequence[str] = (), noting: Sequence[Column] = ()
+    ) -> dict:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         written = Observation()
-        partitions = F.collect_set(F.col(self.column).cast("string"))
         (
             rows.hint("rebalance", self.column)
-            .observe(written, F.count("*").alias("n_rows"), partitions.alias("partitions"))
+            .observe(written, F.count("*").alias("n_rows"), *noting)
             .sortWithinPartitions(self.column, *sort_by)
             .write.option("partitionOverwriteMode", overwrite_mode)
             .option("parquet.compression", "snappy")
@@ -82,7 +86,13 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
         self.path = path
         self.column = column
-        self._stored = PartitionedTable(spark, path, f"{schema}, odd_label string", column)
+        self._table = PartitionedTable(spark, path, f"{schema}, odd_label string", column)
+
+    @property
+    def _stored(self) -> PartitionedTable:
+        """The partitions, after finishing an overwrite that stopped with its new copy complete."""
+        self._finish_swap()
+        return self._table
 
     def read(self) -> DataFrame:
         """All rows under their own labels."""
@@ -90,16 +100,32 @@ class MonthlyTable:
 
     def read_months(self, months: DataFrame) -> DataFrame:
         """The rows of the months that occur in `months`. Other partitions are not opened."""
-        folders = [row[0] for row in self._to_stored(months).select(self.column).distinct().collect()]
-        return self._from_stored(self._stored.read().where(F.col(self.column).isin(folders)))
+        folders = store_for_join(self._to_stored(months).select(self.column).distinct())
+        # Spark prunes partitions by a join only if the other side has a filter. No folder has an empty name.
+        wanted = folders.where(F.col(self.column) > "")
+        return self._from_stored(self._stored.read().join(wanted, self.column, "left_semi"))
 
     def replace_months(self, rows: DataFrame) -> int:
         """Replace the months that `rows` has and keep the others."""
         return self._stored.replace_partitions(self._to_stored(rows))
 
     def overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
-        """Replace the whole table, sorting each file. The rows may come from the table itself."""
-        return self._stored.overwrite(storage.materialize(self._to_stored(rows)), sort_by)
+        """Replace the whole table, sorting each file. The rows may come from the table itself.
+
+        The new table is written beside the old one, which is then kept under another name, so a stop loses nothing.
+        """
+        staged = replace(self._stored, path=f"{self.path}.staged-{uuid.uuid4().hex}")
+        n_rows = staged.overwrite(self._to_stored(rows), sort_by)
+        storage.rename(staged.spark, staged.path, f"{self.path}.next")
+        self._finish_swap()
+        return n_rows
+
+    def _finish_swap(self) -> None:
+        spark, waiting = self._table.spark, f"{self.path}.next"
+        if storage.exists(spark, waiting):
+            if storage.exists(spark, self.path):
+                storage.rename(spark, self.path, f"{self.path}.replaced-{uuid.uuid4().hex}")
+            storage.rename(spark, waiting, self.path)
 
     def _from_stored(self, rows: DataFrame) -> DataFrame:
         label = F.coalesce("odd_label", self.column).alias(self.column)

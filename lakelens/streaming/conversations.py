@@ -59,5 +59,5 @@ class MessageStore(TableJob):
         changed = history.edited_messages(self._journal.append(entries, batch_id))
         self.table.upsert(
             lookup(changed, broadcast_if_small(self._deleted.read()), ["conv_id"], "left_anti"),
-            remove=self.table.read(only=lambda stored: lookup(stored, just_deleted, ["conv_id"], "left_semi")),
+            remove=self.table.read_keys(just_deleted),
         )

@@ -58,5 +58,4 @@ class BlockSummaries:
         before = self._summaries.version()
         past = self._journal.append(rows.withColumn("block", counter_block("seq")), batch_id)
         self._summaries.upsert(self._summarize(past))
-        touched = self._summaries.written_since(before)
-        return self._summaries.read(only=lambda blocks: blocks.join(touched, self._key, "left_semi"))
+        return self._summaries.read_keys(self._summaries.written_since(before).select(self._key))

@@ -74,7 +74,8 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every search request, with a stop and restart half-way."""
     requests, chunks = (read_table(spark, data_dir, name) for name in ("search_requests", "chunk_vectors"))
     deliveries = _earlier_and_later_half(requests, "requested_at")
-    return SearchResponder(spark, scratch_folder(spark, "stream"), Collection.of(chunks)).replay(deliveries)
+    collection = Collection.of(chunks).with_keyword_index(scratch_folder(spark, "keyword-index"))
+    return SearchResponder(spark, scratch_folder(spark, "stream"), collection).replay(deliveries)
 
 
 def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

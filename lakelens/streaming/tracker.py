@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakelens.operators.joins import lookup
+from lakelens.operators.joins import lookup, store_for_join
 from lakelens.plans.tracker_silver import TrackerSilver
 from lakelens.session import side_by_side
 from lakelens.sources import landing
@@ -22,34 +22,42 @@ STATUS_COUNTS = (
 
 
 class SilverLoader(TableJob):
-    """Merges one entity's landed lines into silver, quarantining broken lines and invalid records."""
+    """Merges one entity's landed lines into silver, quarantining broken lines and invalid records.
 
-    def __init__(self, silver: TrackerSilver, entity: Entity):
+    The quarantine of a day that a batch touches is made anew from all its landed files, so that it is right
+    whether the batch adds to the day or the day was landed again.
+    """
+
+    def __init__(self, zone: LandingZone, silver: TrackerSilver, entity: Entity):
         super().__init__(f"{silver.folder}/streams/{entity.name}", silver.tables[entity.name])
+        self._zone = zone
         self._silver = silver
         self._entity = entity
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        name = self._entity.name
-        parsed = materialize(landing.parse_lines(name, batch))
-        records = landing.sound_records(parsed)
-        unreadable = landing.broken_lines(parsed).select(
-            F.lit(name), F.lit(None), "ingest_date", F.lit(["bad_json"]), "broken_line"
-        )
-        set_aside = self._entity.quarantined(records).union(unreadable)
+        parsed = materialize(landing.parse_lines(self._entity.name, batch))
         steps = {
-            "quarantine": partial(self._silver.stream_quarantine(name).write, set_aside, batch_id),
-            "merge": partial(self._silver.merge, self._entity, records),
+            "quarantine": partial(self._quarantine, parsed),
+            "merge": partial(self._silver.merge, self._entity, landing.sound_records(parsed)),
         }
         side_by_side(self._silver.spark, steps)
 
+    def _quarantine(self, batch: DataFrame) -> int:
+        name, days = self._entity.name, {day for (day,) in batch.select("ingest_date").distinct().collect()}
+        parsed = landing.parse_lines(name, self._zone.lines(name, days))
+        unreadable = landing.broken_lines(parsed).select(
+            F.lit(name), F.lit(None), "ingest_date", F.lit(["bad_json"]), "broken_line"
+        )
+        set_aside = self._entity.quarantined(landing.sound_records(parsed)).union(unreadable)
+        return self._silver.quarantine(name).replace_days(set_aside, days)
+
 
 def start_landing_to_silver(
     zone: LandingZone, silver: TrackerSilver, every: str | None = None
 ) -> list[StreamingQuery]:
     """Start one stream per entity that takes each newly landed file into silver."""
     return [
-        SilverLoader(silver, entity).start(zone.stream_lines(name), every) for name, entity in ENTITIES.items()
+        SilverLoader(zone, silver, entity).start(zone.stream_lines(name), every) for name, entity in ENTITIES.items()
     ]
 
 
@@ -67,7 +75,7 @@ class CardStatusCounts(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         group = F.struct("customer_name", "status").alias("board_group")
         changed = materialize(self._cards.newer(PROJECT_ITEMS.current(batch), PROJECT_ITEMS.recency))
-        touched = materialize(changed.unionByName(self._cards.read_keys(changed)).select(group).distinct())
+        touched = store_for_join(changed.unionByName(self._cards.read_keys(changed)).select(group).distinct())
         members = self._cards.read(
             only=lambda cards: lookup(cards.select("*", group), touched, ["board_group"], "left_semi")
         )

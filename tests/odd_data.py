@@ -17,6 +17,8 @@ NEVER_NULL = {
     "raw_timeline": {"ingest_date", "event_uid"},
     "chunk_vectors": {"chunk_uid", "doc_uid", "repo", "doc_type", "chunk_index"},
     "search_requests": {"request_id", "requested_at"},
+    "search_judgments": {"judgment_id", "request_id", "doc_uid"},
+    "word_vectors": {"token"},
     "chat_log": {"conv_id", "seq", "ts", "op"},
     "reply_lines": {"response_id", "seq", "ts"},
     "documents": {"doc_id"},
@@ -43,7 +45,7 @@ def write_odd_copy(source: str, target: Path) -> str:
         original = pq.read_table(table_path(source, name))
         rows = original.to_pylist()
         changed = [_corrupted(name, row, rows[0]) for row in rows]
-        if name not in ("chunk_vectors", "search_requests", "documents"):
+        if name not in ("chunk_vectors", "search_requests", "word_vectors", "documents"):
             changed += changed[::20]
         random.Random(name).shuffle(changed)
         folder = Path(table_path(target, name))
@@ -73,6 +75,8 @@ def _corrupted(table: str, row: dict, hot_row: dict) -> dict:
 def _odd_value(value, dice: random.Random):
     if isinstance(value, str):
         return dice.choice(ODD_TEXTS)
+    if isinstance(value, bool):
+        return not value
     if isinstance(value, int):
         return dice.choice([-1, 0, 2**31 - 1])
     return [None, *value[1:]] if isinstance(value, list) else None

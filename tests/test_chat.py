@@ -149,3 +149,13 @@ def test_a_reply_of_many_blocks_stays_in_order(spark):
     lines = spark.range(70_000).select(F.lit(1).alias("response_id"), F.col("id").alias("seq"), line.alias("line"))
     reply = replies.assemble_replies(replies.reply_blocks(replies.decode_lines(lines)))
     assert tuples(reply, "content", "complete") == [("".join(f"{n}," for n in range(40_000)), True)]
+
+
+def test_tool_arguments_keep_their_exact_text(spark):
+    # Tool calls made up for the test.
+    arguments = ['{"a":1e400}', f'{{"n": {"7" * 43}, "x": 0.{"1" * 30}}}', '{"a": 1, "a": [{"}": "\\""}]}', '"text"', "{}"]
+    calls = [f'{{"id": "c", "args" : {each} }}' for each in [*arguments, "null"]] + ["{}", '"{\\"id\\": \\"c\\"}"', "[1]"]
+    lines = [(1, seq, None, f'data:  {{"tool_call": {call}, "type": "tool_call"}}') for seq, call in enumerate(calls)]
+    decoded = tuples(replies.decode_lines(table(spark, "reply_lines", lines)), "seq", "kind", "call_id", "tool_args")
+    expected = [("c", each) for each in [*arguments, None]] + [(None, None)] * 3
+    assert decoded == [(seq, "chunk", *fields) for seq, fields in enumerate(expected)]

@@ -4,16 +4,19 @@ import csv
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakelens.functions.times import Period
 from lakelens.session import side_by_side
 from lakelens.sources import landing, sheets, storage
-from lakelens.sources.keyed import KeyedTable
+from lakelens.sources.keyed import CHANGES, FULL, SHELF_SIZE, KeyedTable
 from lakelens.sources.tables import BatchTable, MonthlyTable, PartitionedTable, SnapshotTable
-from tests.support import settings, table, tuples
+from tests.support import final_plan, settings, table, tuples
 
 PAIRS = "k int, v string"
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
@@ -69,6 +72,35 @@ def test_a_large_table_is_not_rewritten_for_small_changes(spark, keyed):
     assert tuples(keyed.read_keys(table(spark, "k int", [(2,), (-1,)]))) == [(2, "new")]
 
 
+def test_an_old_table_lists_no_more_than_its_newest_shelves(spark, keyed):
+    # The empty history of a stream that has run for a day and was just compacted.
+    for kind, version in [*((CHANGES, n) for n in range(1, 1441)), *((FULL, n) for n in range(14, 1441, 16))]:
+        Path(keyed._folder(kind, version)).mkdir(parents=True)
+        Path(keyed._folder(kind, version), storage.FINISHED).touch()
+    keyed.upsert(table(spark, PAIRS, [(1, "a")]))
+    listed, list_paths = [], storage._matching_paths
+
+    def noting(*args) -> list[str]:
+        listed.extend(paths := list_paths(*args))
+        return paths
+
+    with patch.object(storage, "_matching_paths", noting):
+        assert tuples(keyed.read()) == [(1, "a")]
+    assert keyed.version() == 1441 and len(listed) <= 3 * SHELF_SIZE
+
+
+def test_a_few_keys_are_read_without_scanning_the_rest(spark, keyed):
+    keyed = replace(keyed, prune_from_bytes=0)
+    keyed.upsert(spark.range(400_000).selectExpr("id * 7 % 400000 as k", "'old' as v"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        keyed.compact()
+    found = keyed.read_keys(table(spark, "k int", [(3,), (5,), (399_000,), (None,)]))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert sorted(row.k for row in found.collect()) == [3, 5, 399_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 3 <= scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
 def test_reconcile_writes_only_differences_within_its_part(spark, keyed):
     keyed.upsert(table(spark, PAIRS, [(1, "same"), (2, ""), (3, "gone"), (9, "outside")]))
     wanted = table(spark, PAIRS, [(1, "same"), (2, None), (4, "new")])
@@ -121,6 +153,25 @@ def test_any_month_label_survives_being_a_partition(spark, tmp_path):
     assert all(path.name.endswith(".snappy.parquet") for path in files_under(tmp_path))
 
 
+def test_months_are_chosen_by_pruning_partitions_at_run_time(spark, tmp_path):
+    months = MonthlyTable(spark, str(tmp_path / "months"), "month string, n int", "month")
+    months.replace_months(table(spark, "month string, n int", [("2025-01", 1), ("2025-02", 2), ("n/a", 3)]))
+    for path in files_under(tmp_path / "months/month=2025-01"):
+        path.write_bytes(b"deliberately unreadable")
+    chosen = months.read_months(table(spark, "month string", [("2025-02",), ("n/a",), ("n/a",)]))
+    assert "dynamicpruningexpression(month" in final_plan(chosen) and tuples(chosen) == [("2025-02", 2), ("n/a", 3)]
+
+
+@pytest.mark.parametrize("n_renames, expected", [(0, 1), (1, 2), (2, 2)])
+def test_a_stopped_overwrite_leaves_the_whole_old_or_new_table(spark, tmp_path, n_renames, expected):
+    months = MonthlyTable(spark, str(tmp_path / "months"), "month string, n int", "month")
+    months.replace_months(table(spark, "month string, n int", [("2025-01", 1)]))
+    allowed = [storage.rename] * n_renames
+    with patch.object(storage, "rename", lambda *args: allowed.pop()(*args)), pytest.raises(IndexError):
+        months.overwrite(months.read().withColumn("n", F.col("n") + 1))
+    assert tuples(months.read()) == [("2025-01", expected)]
+
+
 def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), PAIRS)
     for batch_id in (0, 1, 1):
@@ -160,6 +211,20 @@ def test_a_missing_export_column_is_an_error(spark, tmp_path):
         sheets.read_export(spark, str(tmp_path), "contact_sheet")
 
 
+def test_every_file_of_a_parquet_export_is_read_under_its_own_headers(spark, tmp_path):
+    def write(name: str, *headers: str) -> None:
+        folder = tmp_path / "contact_sheet.parquet/ingest_date=2025-01-01"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({header: [header[0]] for header in headers}), folder / f"{name} 파일.parquet")
+
+    write("plain", "도메인명", "담당자명", "이메일", "현재_담당")
+    write("wrapped", "이메\n일", "도메인명", "현재\r\n_담당", "담당자명")
+    assert tuples(sheets.read_export(spark, str(tmp_path), "contact_sheet")) == [("도", "담", "이", "현", JAN)] * 2
+    write("short", "도메인명", "담당자명", "현재_담당")
+    with pytest.raises(ValueError, match="이메일"):
+        sheets.read_export(spark, str(tmp_path), "contact_sheet")
+
+
 def test_landed_records_come_back_exactly(spark, tmp_path):
     base = {"repo": "o/r", "number": 1, "ingest_date": JAN}
     records = [
@@ -175,7 +240,17 @@ def test_landed_records_come_back_exactly(spark, tmp_path):
 def test_lines_that_are_no_record_are_set_aside(spark):
     # Deliberately broken lines, made up for the test.
     broken = ['{"comment_id": 1, "bo', '{"comment_id": "x"}', '{"body": "no id"}', '{"comment_id": 1} x', "[]", ""]
+    broken += [f'{{"comment_id": 1, {field}}}' for field in ('"author": 7', '"body": {"x": 1}', '"parent_id": "2"')]
     lines = table(spark, "line string, ingest_date date", [(line, JAN) for line in ['{"comment_id": 7}', *broken]])
     parsed = landing.parse_lines("comments", lines)
     assert tuples(landing.sound_records(parsed), "comment_id") == [(7,)]
     assert tuples(landing.broken_lines(parsed)) == [(line, JAN) for line in sorted(broken)]
+
+
+def test_a_list_field_holds_only_texts_and_nulls(spark):
+    # Deliberately mistyped labels, made up for the test.
+    labels = ["null", "[]", "[null]", '["a", null]', '"a"', '[{"name": "bug"}]', '["a", 1]', "[true]", '[["a"]]']
+    lines = [(f'{{"issue_id": {n}, "repo": "o/r", "number": 1, "labels": {each}}}', JAN) for n, each in enumerate(labels)]
+    parsed = landing.parse_lines("issues", table(spark, "line string, ingest_date date", lines))
+    assert tuples(landing.sound_records(parsed), "issue_id", "labels") == [*enumerate([None, [], [None], ["a", None]])]
+    assert landing.broken_lines(parsed).count() == 5

@@ -1,12 +1,16 @@
 """Streams fed in random order, stopped in the middle of a batch and restarted, against the batch SQL."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakelens.plans.tracker_silver import TrackerSilver
 from lakelens.search.hybrid import Collection
 from lakelens.sources.landing import LandingZone
-from lakelens.sources.raw import SCHEMAS, read_table
+from lakelens.sources.raw import SCHEMAS, read_table, stream_table
 from lakelens.streaming.conversations import BudgetAlerts, MessageStore
 from lakelens.streaming.journal import Journal
 from lakelens.streaming.replies import ChunkLog, ReplyHealth, ReplyStore, ToolCallStore
@@ -14,7 +18,7 @@ from lakelens.streaming.search import SearchResponder
 from lakelens.streaming.tracker import CardStatusCounts, SilverLoader
 from lakelens.tracker.entities import ISSUES
 from tests.records import card, issue
-from tests.support import assert_same_table, defined, stopping_before_write, table, tuples, utc
+from tests.support import arrow_table, assert_same_table, defined, stopping_before_write, table, tuples, utc
 
 
 def feeder(spark, job, data_dir: str, name: str, inbox: str):
@@ -70,15 +74,31 @@ def test_a_late_message_in_an_earlier_block_moves_the_crossing(spark, tmp_path):
         assert tuples(alerts.read(), "crossed_seq", "tokens_at_crossing", "total_tokens") == expected
 
 
-def test_reply_health_counts_a_line_once_and_only_within_its_delay(spark, tmp_path):
+def make_a_month_old(path) -> None:
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+@pytest.mark.parametrize("job_type", [ChunkLog, ReplyStore])
+def test_a_backfilled_file_is_read_however_old_it_looks(spark, tmp_path, job_type):
+    job, folder = job_type(spark, str(tmp_path / "job")), tmp_path / "reply_lines.parquet"
+    folder.mkdir()
+    for n in range(2):
+        pq.write_table(arrow_table("reply_lines", [(n, 0, utc("2025-12-01"), "data: [DONE]")]), folder / f"{n}.parquet")
+        if n:
+            make_a_month_old(folder / f"{n}.parquet")
+        job.start(stream_table(spark, tmp_path, "reply_lines")).awaitTermination()
+    assert tuples(job.read(), "response_id") == [(0,), (1,)]
+
+
+def test_reply_health_counts_every_line_once_however_late_and_despite_a_wrong_clock(spark, tmp_path):
     def lines(*rows):
         # Cut-off reply lines, made up for the test.
-        return table(spark, "reply_lines", [(1, seq, utc(time), "data: {") for seq, time in rows])
+        return table(spark, "reply_lines", [(1, seq, utc(instant), "data: {") for seq, instant in rows])
 
-    first, next_day, much_later = "2025-12-01T10:00", "2025-12-02T10:00", "2025-12-20T10:00"
-    deliveries = [lines((0, first), (5, next_day)), lines((0, first), (1, first), (9, much_later)), lines((2, first))]
+    first, next_day, far_ahead = "2025-12-01T10:00", "2025-12-02T10:00", "2052-12-20T10:00"
+    deliveries = [lines((0, first), (5, next_day), (9, far_ahead)), lines((0, first), (1, first), (6, next_day))]
     health = ReplyHealth(spark, str(tmp_path)).replay(deliveries)
-    assert tuples(health, "window_start", "n_malformed") == [(utc(first), 2), (utc(next_day), 1), (utc(much_later), 1)]
+    assert tuples(health, "window_start", "n_malformed") == [(utc(first), 2), (utc(next_day), 2), (utc(far_ahead), 1)]
 
 
 def test_every_request_is_answered_once_across_a_stop(spark, tiny, tmp_path):
@@ -114,22 +134,25 @@ def test_landed_files_stream_into_silver_once(spark, tmp_path):
 
     def catch_up(*records) -> None:
         zone.land("issues", table(spark, "raw_issues", records))
-        SilverLoader(silver, ISSUES).start(zone.stream_lines("issues")).awaitTermination()
+        SilverLoader(zone, silver, ISSUES).start(zone.stream_lines("issues")).awaitTermination()
 
     catch_up()
     catch_up(issue(1, on=2, labels=["a", "b"]), issue(2, on=2, state="?"))
     # A deliberately cut-off line, made up for the test.
     (tmp_path / "landing/issues/date=2025-01-02/extra.jsonl").write_text('{"issue_id": 3, "re\n')
+    make_a_month_old(tmp_path / "landing/issues/date=2025-01-02/extra.jsonl")
     catch_up(issue(1, on=3, labels=["b"]))
     catch_up(issue(1, on=1, labels=["stale"]))
     catch_up()
     assert (silver.tables["issues"].version(), tuples(silver.tables["issue_labels"].read())) == (2, [(1, "b")])
     assert tuples(silver.quarantined(), "record_id", "failed_rules") == [(None, ["bad_json"]), ("2", ["bad_state"])]
+    catch_up(issue(1, on=2, labels=["a", "b"]), issue(2, on=2, state="?"))
+    assert tuples(silver.quarantined(), "record_id", "failed_rules") == [("2", ["bad_state"])]
 
 
 def test_a_running_stream_takes_in_what_lands_after_its_start(spark, tmp_path):
     zone, silver = LandingZone(spark, str(tmp_path / "landing")), TrackerSilver(spark, str(tmp_path), "silver")
-    stream = SilverLoader(silver, ISSUES).start(zone.stream_lines("issues"), every="200 milliseconds")
+    stream = SilverLoader(zone, silver, ISSUES).start(zone.stream_lines("issues"), every="200 milliseconds")
     try:
         zone.land("issues", table(spark, "raw_issues", [issue(1, on=2)]))
         stream.processAllAvailable()
