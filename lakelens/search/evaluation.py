@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelens.functions.text import token_set
-from lakelens.operators.joins import broadcast_if_small
+from lakelens.operators.joins import broadcast_if_small, lookup
 from lakelens.search import hybrid
 from lakelens.search.hybrid import Collection, Weights
 from lakelens.search.requests import FILTERS, is_eligible
 from lakelens.sources.storage import materialize
 
-TITLE_LINE = r"\A# [^\n]*"
 WEIGHT_GRID = (
     Weights(1.0, 0.0),
     Weights(0.0, 1.0),
@@ -20,25 +18,21 @@ WEIGHT_GRID = (
 )
 
 
-def title_judgments(requests: DataFrame, chunks: DataFrame, max_title_share: float = 0.02) -> DataFrame:
-    """Weak relevance labels `(request_id, doc_uid)`, for tuning a collection that has no human ones.
+def relevant_documents(opinions: DataFrame, requests: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The pairs `(request_id, doc_uid)` that more opinions call relevant than not, each opinion counting once.
 
-    An eligible document is relevant if its title has a word of the request that few titles have. Search
-    `without_titles(chunks)` against these labels, or keyword search is handed the answer.
+    A document that the collection lacks, or that the request's filters rule out, is left out, as no method could
+    have found it.
     """
-    titled = chunks.where((F.col("chunk_index") == 0) & F.col("chunk_text").rlike(TITLE_LINE))
-    title = F.regexp_extract("chunk_text", TITLE_LINE, 0)
-    words = titled.select("doc_uid", *FILTERS.values(), F.explode(token_set(title)).alias("token"))
-    telling = words.groupBy("token").count().where(F.col("count") <= max(titled.count() * max_title_share, 1))
-    asked = requests.select("request_id", *FILTERS, F.explode(token_set("query_text")).alias("token"))
-    asked = broadcast_if_small(materialize(asked.join(telling, "token", "left_semi")))
-    return words.join(asked, "token").where(is_eligible()).select("request_id", "doc_uid").distinct()
-
-
-def without_titles(chunks: DataFrame) -> DataFrame:
-    """The collection with the documents' title lines withheld from its text."""
-    untitled = F.when(F.col("chunk_index") == 0, F.regexp_replace("chunk_text", TITLE_LINE, ""))
-    return chunks.withColumn("chunk_text", F.coalesce(untitled, "chunk_text"))
+    agreed = (
+        opinions.dropDuplicates(["judgment_id"])
+        .groupBy("request_id", "doc_uid")
+        .agg((F.count_if("relevant") > F.count_if(~F.col("relevant"))).alias("relevant"))
+        .where("relevant")
+    )
+    asked = lookup(agreed, broadcast_if_small(requests.select("request_id", *FILTERS)), ["request_id"])
+    stored = lookup(asked, chunks.select("doc_uid", *FILTERS.values()).distinct(), ["doc_uid"])
+    return stored.where(is_eligible()).select("request_id", "doc_uid").distinct()
 
 
 def evaluate_weights(

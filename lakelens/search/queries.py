@@ -98,7 +98,7 @@ def related_documents_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_quality_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense, keyword and hybrid search compared, with relevance taken from the withheld titles."""
-    asked, chunks = accepted_requests(spark, data_dir), _chunks(spark, data_dir)
-    untitled = hybrid.Collection.of(evaluation.without_titles(chunks))
-    return evaluation.evaluate_weights(asked, untitled, evaluation.title_judgments(asked, chunks))
+    """Dense, keyword and hybrid search of the whole collection, compared by the engineers' relevance judgments."""
+    asked, collection = accepted_requests(spark, data_dir), _collection(spark, data_dir)
+    relevant = evaluation.relevant_documents(read_table(spark, data_dir, "search_judgments"), asked, collection.chunks)
+    return evaluation.evaluate_weights(asked, collection, relevant)

@@ -7,8 +7,8 @@ import pytest
 
 from lakelens.search import dense, evaluation, hybrid, keyword, queries, requests
 from lakelens.search.hybrid import Collection, Weights
-from lakelens.sources.raw import read_table
-from tests.support import assert_same_table, defined, dicts, final_plan, table, tuples
+from lakelens.sources.raw import read_table, table_path
+from tests.support import arrow_table, assert_same_table, defined, dicts, final_plan, table, tuples
 
 
 def chunks_of(spark, *chunks):
@@ -85,6 +85,16 @@ def test_the_stored_keyword_index_gives_the_same_hits(spark, small, tmp_path):
         assert terms == sorted(terms)
 
 
+def test_a_collection_with_a_keyword_index_reads_only_the_buckets_asked_for_and_no_text(spark, tiny, tmp_path):
+    plain = Collection.of(read_table(spark, tiny, "chunk_vectors"))
+    asked = queries.accepted_requests(spark, tiny)
+    hits = plain.with_keyword_index(str(tmp_path)).sparse_hits(asked)
+    plan = final_plan(hits)
+    assert re.search(r"PartitionFilters: \[bucket#\d+ IN.*PushedFilters: \[In\(term_index", plan)
+    assert "chunk_text" not in plan
+    assert_same_table(hits, plain.sparse_hits(asked))
+
+
 def test_hybrid_search_through_the_indexes_gives_nearly_the_exact_hits(spark, small):
     exact = {(hit["request_id"], hit["chunk_uid"]) for hit in defined(small, "hybrid_search_job").to_pylist()}
     found = tuples(queries.hybrid_search_indexed(spark, small), "request_id", "chunk_uid")
@@ -120,11 +130,25 @@ def test_evaluation_measures_each_method_against_the_judgments(spark):
     ]
 
 
-def test_title_judgments_use_rare_title_words_that_search_does_not_see(spark):
-    chunks = chunks_of(spark, ("a#0", "# spf mail\nbody", None), ("b#0", "# mail\nspf", None), ("b#1", "# spf", None))
-    asked = requests.accepted(requests.validate(asking(spark, {"query_text": "spf mail"}), 2))
-    assert tuples(evaluation.title_judgments(asked, chunks)) == [(0, "a")]
-    assert tuples(evaluation.without_titles(chunks), "chunk_text") == [("\nbody",), ("\nspf",), ("# spf",)]
+def test_the_evaluation_goes_by_the_majority_of_opinions_and_finds_the_known_winner(spark, tmp_path):
+    def vector(first: float) -> list[float]:
+        return [first] + [0.0] * 1023
+
+    chunks = [("meaning", "PR", "other", 1), ("near", "PR", "other", 0.5), ("words", "PR", "# spf spf", 0)]
+    chunks += [("spam", "PR", "spf spf spf", -9), ("filtered", "ISSUE", "spf", 1)]
+    opinions = [("meaning", True), ("words", True), ("words", True), ("words", False), ("filtered", True)]
+    opinions += [("gone", True), ("spam", None), ("near", False), ("near", True)]
+    judgments = [(n, 1, uid, None, relevant) for n, (uid, relevant) in enumerate(opinions)]
+    tables = {
+        "chunk_vectors": [(uid, uid, "o/r", kind, 0, text, vector(x)) for uid, kind, text, x in chunks],
+        "search_requests": [(1, None, "spf", None, ["pr"], 2, vector(1))],
+        "search_judgments": [*judgments, judgments[-1]],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), table_path(tmp_path, name))
+    report = queries.search_quality_evaluation(spark, tmp_path).where("is_chosen or method != 'hybrid'")
+    expected = [("dense", 0.5, False), ("hybrid", 1.0, True), ("keyword", 0.5, False)]
+    assert tuples(report, "method", "recall", "is_chosen") == expected
 
 
 def test_the_sample_evaluation_chooses_one_setting_on_the_tuning_half(spark, small):
