@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakelens.chat.log import MESSAGE, entries, once
 from lakelens.functions.numbers import percent
 from lakelens.functions.times import utc_date
-from lakelens.operators.joins import broadcast_if_small, lookup
+from lakelens.operators.joins import key_sizes, lookup, salted_lookup
 from lakelens.operators.ordered import counter_block, ordered_list, row_numbers
 from lakelens.operators.ranking import first_per_key
 
@@ -47,7 +47,8 @@ def current_messages(log: DataFrame) -> DataFrame:
     n_blocks = F.when((F.col("n_edits") == 0) & F.isnotnull("blocks"), F.size("blocks")).otherwise(0)
     shown = ["msg_type", "content", "n_blocks", "n_edits", "updated_at"]
     messages = edited_messages(log).withColumn("n_blocks", n_blocks).select(*MESSAGE, "seq", *shown)
-    live = lookup(messages, broadcast_if_small(deleted_conversations(log)), ["conv_id"], "left_anti")
+    deleted, sizes = deleted_conversations(log), key_sizes(log, ["conv_id"])
+    live = salted_lookup(messages, deleted, ["conv_id"], "seq", "left_anti", sizes)
     numbered = row_numbers(live, ["conv_id"], ["seq"], "message_no", counter_block("seq"))
     return numbered.select(*MESSAGE, "message_no", *shown)
 

@@ -11,9 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelens.catalog import ready_made_queries
+from lakelens.documents.assembly import with_item_headers
 from lakelens.documents.embedding import Encoder
 from lakelens.functions.times import Period
 from lakelens.plans import conversations, customer, daily, tracker_bronze, tracker_gold, tracker_silver, vector_sync
+from lakelens.plans.answers import answer_question, describe_items
 from lakelens.plans.views import create_views
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Weights
 from lakelens.session import build_session
@@ -22,6 +24,7 @@ from lakelens.sources.raw import RECORD_SCHEMAS, read_table, stream_table
 from lakelens.streaming.conversations import BudgetAlerts, MessageStore
 from lakelens.streaming.replies import ChunkLog, ReplyHealth, ReplyStore, ToolCallStore
 from lakelens.streaming.tracker import CardStatusCounts, start_landing_to_silver
+from lakelens.tracker import questions
 
 Args = argparse.Namespace
 
@@ -57,7 +60,7 @@ OPTIONS = {
     "--batch-size": dict(type=int, help="texts per call of the encoder (default: the encoder's)"),
     "--last-stage": dict(choices=daily.STAGES, default=daily.STAGES[-1], help="stage after which to stop"),
     "--out": dict(help="new Parquet folder for the result (default: show its first rows)"),
-    "--repo": dict(help="search only this repository"),
+    "--repo": dict(help="look only in this repository"),
     "--doc-types": dict(nargs="+", help="search only these types of document"),
     "--top-k": dict(type=int, help="documents per search"),
     "--dense-weight": dict(type=float, default=DEFAULT_WEIGHTS.dense, help="weight of meaning"),
@@ -65,6 +68,14 @@ OPTIONS = {
     "--scaled": dict(action="store_true", help="scale both scores first, so that word counts cannot dominate"),
     "--every": dict(help='keep running at this interval, such as "1 minute" (default: catch up and end)'),
     "--as-of": dict(type=date.fromisoformat, default=date.max, help="day of the snapshots (default: the latest)"),
+    "--start-date": dict(help="first day of the period, as YYYY-MM-DD"),
+    "--end-date": dict(help="the period ends at 00:00 UTC of this day"),
+    "--status": dict(help="list only items with this board status"),
+    "--customer": dict(help="list only items whose customer's name contains this"),
+    "--limit": dict(type=int, help="most items to list"),
+    "--group-by": dict(help="customer, type or assignee; for summaries also status"),
+    "tool": dict(choices=questions.TOOLS, help="the kind of question"),
+    "number": dict(type=int, help="the number of an issue or pull request"),
     "job": dict(choices=STREAMS, help="the table to keep up to date"),
     "statement": dict(help="a Spark SQL statement; SHOW VIEWS lists the tables"),
     "name": dict(help="a name that list-queries shows"),
@@ -73,6 +84,7 @@ OPTIONS = {
 DATASET = ("--lake", "--dataset")
 DAYS = ("--first-day", "--last-day")
 MODEL = ("--encoder", "--model-name", "--batch-size")
+QUESTION = ("tool", "--start-date", "--end-date", "--status", "--customer", "--limit", "--group-by", "--out")
 SEARCH = ("texts", "--repo", "--doc-types", "--top-k", "--dense-weight", "--sparse-weight", "--scaled", "--out")
 
 
@@ -148,7 +160,7 @@ def stream_tracker(spark: SparkSession, args: Args) -> None:
 
 
 def build_documents(spark: SparkSession, args: Args) -> dict:
-    """Bring gold documents, chunks, details and timelines up to date."""
+    """Bring gold documents, chunks, details, timelines and serving items up to date."""
     lake = _lake(args)
     return tracker_gold.silver_to_gold(spark, lake.silver, lake.gold, args.dataset)
 
@@ -174,13 +186,29 @@ def search(spark: SparkSession, args: Args) -> dict:
     asked = [(n, text, args.repo, args.doc_types, args.top_k) for n, text in enumerate(args.texts, 1)]
     schema = "request_id bigint, query_text string, repo string, doc_types array<string>, top_k int"
     gold, weights = _lake(args).gold, Weights(args.dense_weight, args.sparse_weight, args.scaled)
-    chunks = tracker_gold.TrackerGold(spark, gold, args.dataset).chunks.read()
+    tables = tracker_gold.TrackerGold(spark, gold, args.dataset)
     store = vector_sync.VectorStore(spark, gold, args.dataset)
-    result = store.search(spark.createDataFrame(asked, schema), chunks, _encoder(args), weights)
-    _deliver(result.hits.orderBy("request_id", "rank"), args.out)
+    result = store.search(spark.createDataFrame(asked, schema), tables.chunks.read(), _encoder(args), weights)
+    hits = with_item_headers(result.hits, tables.documents.read(), tables.details.read())
+    _deliver(hits.orderBy("request_id", "rank"), args.out)
     return {"rejected": dict(result.rejected.collect())}
 
 
+def ask(spark: SparkSession, args: Args) -> None:
+    """List, summarise or time the stored serving items, with your own filters."""
+    given = {name: getattr(args, name) for name in (*questions.DATES, *questions.TOOLS[args.tool])}
+    answer = answer_question(spark, _lake(args).gold, args.dataset, args.tool, **given)
+    _deliver(answer.drop("tool", "args").orderBy("rank"), args.out)
+
+
+def describe(spark: SparkSession, args: Args) -> None:
+    """Show an issue or pull request from gold, with its recent comments and its timeline."""
+    asked = spark.createDataFrame([(args.number, args.repo)], "issue_number bigint, asked_repo string")
+    details, activity = describe_items(spark, _lake(args).gold, args.dataset, asked)
+    _deliver(details, args.out and f"{args.out}/details")
+    _deliver(activity.orderBy("entry_type", "entry_no"), args.out and f"{args.out}/activity")
+
+
 def apply_chat_log(spark: SparkSession, args: Args) -> dict:
     """Write the day's snapshot of current chat messages."""
     log = read_table(spark, args.data, "chat_log")
@@ -219,6 +247,8 @@ COMMANDS = {
     run_daily: (*DATASET, *DAYS, *MODEL, "--run-date", "--last-stage"),
     build_indexes: (*DATASET, "--encoder"),
     search: (*DATASET, *MODEL, *SEARCH),
+    ask: (*DATASET, *QUESTION),
+    describe: ("number", *DATASET, "--repo", "--out"),
     apply_chat_log: (*DATASET, "--data", "--run-date"),
     stream: ("job", *DATASET, "--data", "--every"),
     sql: ("statement", *DATASET, "--as-of", "--out"),

@@ -1,5 +1,6 @@
 """Dense vectors from a caller-supplied model."""
 
+import hashlib
 import re
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -9,13 +10,16 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix
+from lakelens.functions.text import TOKEN_CHARACTER
+from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector
 
 Encode = Callable[[list[str]], Sequence[Sequence[float]]]
 
+MAX_WORD_MODEL_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -64,6 +68,28 @@ class Encoder:
         return matrix
 
 
+def word_vector_encoder(word_vectors: DataFrame, dim: int = DENSE_DIM) -> Encoder:
+    """The model of a table `(token, dense_vector)`: a text points where the sum of its known words does.
+
+    The table is broadcast, so its size is limited. The name follows its content, so a changed table re-embeds.
+    """
+    most_words = MAX_WORD_MODEL_BYTES // (4 * dim)
+    usable = word_vectors.where(is_usable_vector("dense_vector", dim)).limit(most_words + 1).toArrow().sort_by("token")
+    if usable.num_rows > most_words:
+        raise ValueError(f"A word model may have at most {most_words} words")
+    rows = {token: row for row, token in enumerate(usable["token"].to_pylist())}
+    matrix = usable["dense_vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+    shared = word_vectors.sparkSession.sparkContext.broadcast((rows, matrix))
+
+    def encode(texts: list[str]) -> np.ndarray:
+        row_of, vectors = shared.value
+        words = (re.findall(f"{TOKEN_CHARACTER}+", text.lower()) for text in texts)
+        return directions(np.array([vectors[[row_of[w] for w in own if w in row_of]].sum(axis=0) for own in words]))
+
+    content = hashlib.sha256(repr(list(rows)).encode() + matrix.tobytes()).hexdigest()
+    return Encoder(f"word-vectors-{content[:12]}", lambda: encode, dim)
+
+
 def hashed_words(texts: list[str], dim: int = DENSE_DIM) -> np.ndarray:
     """Unit vectors in which each word or sign adds +1 or -1 at two places chosen by its hash."""
     words = [re.findall(r"\w+|\S", text.lower()) for text in texts]

@@ -7,15 +7,16 @@ from lakelens.documents import assembly, chunking
 from lakelens.documents.embedding import HASHING_ENCODER, Encoder
 from lakelens.functions.text import sparse_vector
 from lakelens.sources.raw import read_table
-from lakelens.tracker.items import ITEM
-from lakelens.tracker.queries import read_current
+from lakelens.tracker.items import ITEM, item_sizes
+from lakelens.tracker.queries import read_bronze, read_current
 
 
 def documents_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per issue, pull request, comment and card."""
     entities = ("issues", "pull_requests", "comments", "project_items")
     silver = (read_current(spark, data_dir, entity) for entity in entities)
-    return assembly.assemble_documents(*silver).drop(*ITEM)
+    sizes = item_sizes(*(read_bronze(spark, data_dir, entity) for entity in ("comments", "project_items")))
+    return assembly.assemble_documents(*silver, sizes).drop(*ITEM)
 
 
 def code_blocks_extract(spark: SparkSession, data_dir: str) -> DataFrame:

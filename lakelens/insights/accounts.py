@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakelens.customers.cleaning import USAGE_MEASURES
 from lakelens.functions.times import Period, utc_month
-from lakelens.operators.joins import lookup
+from lakelens.operators.joins import lookup, salted_lookup
 from lakelens.operators.ranking import top_per_group, top_rows
+from lakelens.sources.storage import materialize
 from lakelens.tracker.entities import INCIDENT
 from lakelens.tracker.items import issue_discussions
 from lakelens.tracker.keywords import keyword_counts
@@ -92,7 +93,7 @@ def sector_interests(customers: DataFrame, items: DataFrame, top: int = 10) -> D
     """The keywords raised by the most customers of each sector."""
     sectors = customers.select("customer_name", "public_sector_type")
     interests = (
-        lookup(keyword_counts(items, ["customer_name"]), sectors, ["customer_name"])
+        salted_lookup(materialize(keyword_counts(items, ["customer_name"])), sectors, ["customer_name"], "keyword")
         .groupBy("public_sector_type", "keyword")
         .agg(F.count("*").alias("n_customers"), F.sum("n_items").alias("n_items"))
     )

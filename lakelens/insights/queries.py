@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelens.customers.queries import contract_headroom, current_contracts, usage_silver
+from lakelens.customers.queries import contract_headroom, contracts_silver, current_contracts, usage_silver
 from lakelens.functions.times import Period
-from lakelens.insights import accounts, summaries
+from lakelens.insights import accounts, history, summaries
 from lakelens.insights.similar_cases import similar_cases
 from lakelens.search.queries import accepted_requests
 from lakelens.sources.raw import REPORT_YEAR, RUN_DATE
@@ -24,6 +24,12 @@ def customer_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.monthly_report(customers, usage, serving_items(spark, data_dir), REPORT_YEAR.first.year)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's contracts, usage and cases in order, with the quota, usage and open items at every point."""
+    contracts, usage = contracts_silver(spark, data_dir), usage_silver(spark, data_dir)
+    return history.customer_history(contracts, usage, serving_items(spark, data_dir))
+
+
 def top_customer_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents of the ten customers who had the most in the last quarter."""
     items, comments = serving_items(spark, data_dir), comments_silver(spark, data_dir)

@@ -4,7 +4,7 @@ A plain window sorts a whole group in one task. Here a group is cut into blocks
 block is handled by itself and then shifted by the total of the blocks before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,15 +19,15 @@ def counter_block(counter: Column | str) -> Column:
     return F.shiftright(counter, BLOCK_BITS)
 
 
-def running_total(
+def running_values(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column | str],
-    value: Column,
-    name: str,
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column],
     block: Column | None = None,
 ) -> DataFrame:
-    """Add the sum of `value` from the start of the row's group through the row. `order` has no ties.
+    """Add, under their names, sums and maxima from the start of the row's group through the row. `order` has no ties.
 
     `block` never decreases along the order. Without one, the blocks are Spark's range partitions; those come
     from a sample, so they are stored once and a retried task sees the same blocks.
@@ -40,22 +40,38 @@ def running_total(
     # A struct key also matches groups that are named by a null.
     slot = F.struct(*groups, "_block").alias("_slot")
     earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    totals |= {name: F.max(value) for name, value in maxima.items()}
+    carried = {f"_before_{name}": (F.sum if name in sums else F.max)(name).over(earlier) for name in totals}
     offsets = (
         rows.groupBy(*groups, "_block")
-        .agg(F.sum(value).alias("_total"))
-        .select(slot, F.sum("_total").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(slot, *(value.alias(name) for name, value in carried.items()))
+        .dropna(how="all", subset=list(carried))
     )
     so_far = Window.partitionBy("_slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.select("*", slot)
-        .withColumn(name, F.sum(value).over(so_far))
+        .withColumns({name: total.over(so_far) for name, total in totals.items()})
         .join(offsets, "_slot", "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_slot", "_block", "_offset")
+        .withColumns({name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in sums})
+        .withColumns({name: F.greatest(name, f"_before_{name}") for name in maxima})
+        .drop("_slot", "_block", *carried)
     )
 
 
+def running_total(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    block: Column | None = None,
+) -> DataFrame:
+    """`running_values` for a single sum."""
+    return running_values(rows, groups, order, {name: value}, {}, block)
+
+
 def row_numbers(
     rows: DataFrame,
     groups: Sequence[str],

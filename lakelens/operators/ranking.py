@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakelens.operators.ordered import row_numbers
+
+# The default of the threshold above.
+MAX_EARLY_LIMIT = 1000
+
 
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
@@ -18,6 +23,13 @@ def top_per_group(
     return numbered.where(F.col(rank) <= k)
 
 
+def top_up_to(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: str) -> DataFrame:
+    """As `top_per_group`, where each group has its own k, however large, in the column `limit`."""
+    few = top_per_group(rows.where(F.col(limit) <= MAX_EARLY_LIMIT), groups, order, MAX_EARLY_LIMIT)
+    many = row_numbers(rows.where(F.col(limit) > MAX_EARLY_LIMIT), groups, order, "rank")
+    return few.unionByName(many).where(F.col("rank") <= F.col(limit))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")

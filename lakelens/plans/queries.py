@@ -6,23 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakelens.chat.tool_calls import calls_of
 from lakelens.customers.cleaning import clean_usage
 from lakelens.customers.master import customer_master
 from lakelens.customers.queries import contacts_silver, contracts_silver, usage_silver
-from lakelens.documents.assembly import assemble_documents, normalize_documents
+from lakelens.documents.assembly import assemble_documents, normalize_documents, with_item_headers
 from lakelens.documents.chunking import chunk_documents
-from lakelens.documents.embedding import HASHING_ENCODER
+from lakelens.documents.embedding import HASHING_ENCODER, word_vector_encoder
 from lakelens.functions.times import ALL_TIME, Period
 from lakelens.operators.joins import union_all
-from lakelens.plans import conversations, customer, tracker_bronze, tracker_gold, tracker_silver
+from lakelens.plans import answers, conversations, customer, tracker_bronze, tracker_gold, tracker_silver
 from lakelens.plans.vector_sync import VectorStore
 from lakelens.session import side_by_side
 from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import RUN_DATE, location_and_dataset, read_table
 from lakelens.sources.storage import materialize, scratch_folder
 from lakelens.tracker.entities import ENTITIES, ISSUES
-from lakelens.tracker.items import with_comment_ids_only
-from lakelens.tracker.queries import read_bronze
+from lakelens.tracker.items import Tracker, item_details, item_sizes, with_comment_ids_only
+from lakelens.tracker.queries import read_bronze, read_current
+from lakelens.tracker.questions import TOOLS
 
 # Earlier runs that the incremental jobs continue from.
 MID_YEAR_RUN = date(2025, 7, 1)
@@ -47,10 +49,19 @@ def _loaded(spark: SparkSession, data_dir: str, table: str, days: Period) -> Dat
     return read_table(spark, data_dir, table).where(days.holds_date(F.col("ingest_date")))
 
 
-def _chunks(spark: SparkSession, data_dir: str, days: Period) -> DataFrame:
+def _tracker(spark: SparkSession, data_dir: str) -> Tracker:
+    return Tracker(*(read_current(spark, data_dir, name) for name in ENTITIES))
+
+
+def _documents(spark: SparkSession, data_dir: str, days: Period) -> DataFrame:
     names = ("issues", "pull_requests", "comments", "project_items")
-    silver = (ENTITIES[name].current(_loaded(spark, data_dir, f"raw_{name}", days)) for name in names)
-    return materialize(chunk_documents(normalize_documents(assemble_documents(*silver))))
+    bronze = {name: _loaded(spark, data_dir, f"raw_{name}", days) for name in names}
+    sizes = item_sizes(bronze["comments"], bronze["project_items"])
+    return assemble_documents(*(ENTITIES[name].current(rows) for name, rows in bronze.items()), sizes)
+
+
+def _chunks(spark: SparkSession, data_dir: str, days: Period) -> DataFrame:
+    return materialize(chunk_documents(normalize_documents(_documents(spark, data_dir, days))))
 
 
 def customer_bronze_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +186,13 @@ def tracker_silver_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_comment_ids_only(tracker_gold.TrackerGold(spark, gold, dataset).details.read())
 
 
+def item_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the serving items in gold, then answer the chat log's list, summary and lead-time questions from there."""
+    gold = scratch_folder(spark, "gold")
+    tracker_gold.TrackerGold(spark, gold, "tracker").update_serving_items(_tracker(spark, data_dir))
+    return answers.answer_questions(spark, gold, "tracker", calls_of(read_table(spark, data_dir, "chat_log"), TOOLS))
+
+
 def vector_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the chunks of the autumn and then today's; returns what the second sync did with each chunk."""
     periods = {"autumn": Period(last=AUTUMN_RUN), "today": ALL_TIME}
@@ -192,11 +210,13 @@ def vector_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracker_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the tracker's chunks, then answer the search requests from their text alone; returns the hits."""
+    """Embed the tracker's chunks with the word model and answer the requests' texts; returns the hits with headers."""
     chunks = _chunks(spark, data_dir, ALL_TIME)
+    encoder = word_vector_encoder(read_table(spark, data_dir, "word_vectors"))
     store = VectorStore(spark, scratch_folder(spark, "gold"), "tracker")
-    store.sync(chunks, HASHING_ENCODER, RUN_DATE)
-    return store.search(read_table(spark, data_dir, "search_requests"), chunks, HASHING_ENCODER).hits
+    store.sync(chunks, encoder, RUN_DATE)
+    hits = store.search(read_table(spark, data_dir, "search_requests"), chunks, encoder).hits
+    return with_item_headers(hits, _documents(spark, data_dir, ALL_TIME), item_details(_tracker(spark, data_dir)))
 
 
 def conversation_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from lakelens.plans.daily import Locations
 from lakelens.plans.tracker_gold import TrackerGold
 from lakelens.plans.tracker_silver import TrackerSilver
 from lakelens.plans.vector_sync import VectorStore
-from lakelens.tracker.items import serving_items
 
 
 def create_views(spark: SparkSession, locations: Locations, dataset: str, as_of: date = date.max) -> list[str]:
@@ -37,10 +36,10 @@ def create_views(spark: SparkSession, locations: Locations, dataset: str, as_of:
         "gold_chunks": gold.chunks.read(),
         "gold_item_details": gold.details.read(),
         "gold_item_timelines": gold.timelines.read(),
+        "gold_serving_items": gold.serving_items.read(),
         "gold_vector_collection": vectors.collection.read(),
         "gold_vector_sync_state": vectors.state.read(),
     }
-    views["gold_serving_items"] = serving_items(views["silver_issues"], views["silver_project_items"])
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

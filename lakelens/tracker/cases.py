@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.text import TOKEN_CHARACTER, token_set
 from lakelens.operators.components import connected_components
-from lakelens.operators.joins import lookup, tiled_join
+from lakelens.operators.joins import salted_lookup, tiled_join
 from lakelens.operators.set_similarity import Banding, similar_sets
 from lakelens.sources.storage import materialize, materialize_counted
 from lakelens.tracker.items import ITEM, with_item
@@ -24,16 +24,17 @@ def linked_case_groups(items: DataFrame, comments: DataFrame) -> DataFrame:
     A case is a repository and number among `all_items`. A group is named by its smallest number.
     """
     cases = items.select("repo", "number").distinct()
-    in_comments = with_item(comments).select(*ITEM, _mentioned_number("body")).distinct()
+    in_comments = materialize(with_item(comments).select(*ITEM, _mentioned_number("body")).distinct())
     mentions = items.select("repo", F.col("number").alias("a"), _mentioned_number("title", "body")).union(
-        lookup(in_comments, items.select(*ITEM, "repo", "number"), ITEM).select("repo", "number", "b")
+        salted_lookup(in_comments, items.select(*ITEM, "repo", "number"), ITEM, "b").select("repo", "number", "b")
     )
-    links = lookup(mentions, cases.toDF("repo", "b"), ["repo", "b"], "left_semi")
+    links = salted_lookup(materialize(mentions), cases.toDF("repo", "b"), ["repo", "b"], "a", "left_semi")
     members = materialize(connected_components(links, "repo").withColumnRenamed("node", "number"))
     groups = members.groupBy("repo", "component").agg(
         F.min("number").alias("group_number"), F.count("*").alias("group_size")
     )
-    return cases.join(lookup(members, groups, ["repo", "component"]), ["repo", "number"], "left").select(
+    grouped = salted_lookup(members, groups, ["repo", "component"], "number")
+    return cases.join(grouped, ["repo", "number"], "left").select(
         "repo",
         "number",
         F.coalesce("group_number", "number").alias("group_number"),

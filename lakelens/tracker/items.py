@@ -9,11 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.operators.joins import lookup, salted_lookup, union_all
+from lakelens.operators.joins import key_sizes, lookup, salted_lookup, union_all
 from lakelens.operators.ordered import row_numbers
 from lakelens.operators.ranking import latest_per_key, top_per_group
 
 ITEM = ["item_type", "item_id"]
+CHILDREN = ("comments", "project_items", "timeline")
 
 
 class Tracker(NamedTuple):
@@ -37,6 +38,15 @@ def with_item(rows: DataFrame) -> DataFrame:
     return rows.select(item_type.alias("item_type"), F.col(item_id).alias("item_id"), "*")
 
 
+def item_sizes(*children: DataFrame) -> DataFrame:
+    """About how many rows each item has in these bronze tables.
+
+    Where silver is computed on the fly, this tells a join which items to salt without computing it twice.
+    """
+    named = union_all(with_item(rows).select(*ITEM) for rows in children)
+    return key_sizes(named, [F.upper(F.trim("item_type")).alias("item_type"), "item_id"])
+
+
 def all_items(issues: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """Issues and pull requests in one table."""
     both = with_item(issues).unionByName(with_item(pull_requests), allowMissingColumns=True)
@@ -135,15 +145,15 @@ def with_comment_ids_only(details: DataFrame) -> DataFrame:
     return ids.withColumnRenamed("recent_comments", "recent_comment_ids")
 
 
-def item_timelines(items: DataFrame, timeline: DataFrame) -> DataFrame:
+def item_timelines(items: DataFrame, timeline: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Every event of every item in `all_items`, numbered in time order."""
-    events = salted_lookup(with_item(timeline), items.select(*ITEM, "repo", "number"), ITEM, "event_uid")
+    events = salted_lookup(with_item(timeline), items.select(*ITEM, "repo", "number"), ITEM, "event_uid", sizes=sizes)
     columns = ["repo", "number", "event_uid", "event_type", "detail", "created_at"]
     numbered = row_numbers(events.select(*ITEM, *columns), ITEM, ["created_at", "event_uid"], "event_no")
     return numbered.select(*ITEM, "event_no", *columns)
 
 
-def orphans(tracker: Tracker) -> DataFrame:
+def orphans(tracker: Tracker, sizes: DataFrame | None = None) -> DataFrame:
     """Comments, events and cards that name a parent which does not exist. Naming none is allowed."""
     keys = {"comments": "comment_id", "timeline": "event_uid", "project_items": "project_item_id"}
     children = union_all(
@@ -153,6 +163,6 @@ def orphans(tracker: Tracker) -> DataFrame:
         for name, key in keys.items()
     )
     parents = all_items(tracker.issues, tracker.pull_requests).select(*ITEM)
-    return salted_lookup(children, parents, ITEM, "child_id", "left_anti").selectExpr(
+    return salted_lookup(children, parents, ITEM, "child_id", "left_anti", sizes).selectExpr(
         "child_table", "child_id", "item_type as parent_type", "item_id as parent_id"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import token_set, tokens
-from lakelens.operators.joins import lookup
+from lakelens.operators.joins import lookup, salted_lookup
 from lakelens.operators.ranking import top_per_group
 from lakelens.sources.storage import materialize
 
@@ -49,9 +49,9 @@ def customer_reach(issues: DataFrame, project_items: DataFrame, comments: DataFr
         .agg(F.hll_sketch_agg("customer_name", SKETCH_BITS).alias("customers"))
         .join(issues.select("issue_id", "created_at"), "issue_id")
     )
-    mentions = texts.select("issue_id", F.explode(tokens("text")).alias("keyword")).distinct()
+    mentions = materialize(texts.select("issue_id", F.explode(tokens("text")).alias("keyword")).distinct())
     return (
-        lookup(mentions, raised, ["issue_id"])
+        salted_lookup(mentions, raised, ["issue_id"], "keyword")
         .groupBy("keyword")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("n_customers"),

@@ -9,6 +9,7 @@ from lakelens.chat.tool_calls import detail_requests
 from lakelens.functions.times import Period, utc_quarter
 from lakelens.operators.joins import union_all
 from lakelens.sources.raw import REPORT_YEAR, RUN_DATE, read_table
+from lakelens.sources.storage import materialize
 from lakelens.tracker import breakdowns, cases, items, keywords, leadtime, listing, text_models
 from lakelens.tracker.entities import BUG, DONE, ENTITIES, IMPROVEMENT, IN_PROGRESS, INCIDENT, NEW, ON_HOLD
 from lakelens.tracker.listing import ItemFilter
@@ -65,7 +66,8 @@ def label_assignee_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments, events and cards whose parent does not exist."""
-    return items.orphans(_tracker(spark, data_dir))
+    sizes = items.item_sizes(*(read_bronze(spark, data_dir, name) for name in items.CHILDREN))
+    return items.orphans(_tracker(spark, data_dir), sizes)
 
 
 def serving_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,8 @@ def serving_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole, ordered timeline of every issue and pull request."""
-    return items.item_timelines(_all_items(spark, data_dir), timeline_silver(spark, data_dir))
+    sizes = items.item_sizes(read_bronze(spark, data_dir, "timeline"))
+    return items.item_timelines(_all_items(spark, data_dir), timeline_silver(spark, data_dir), sizes)
 
 
 def items_newest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +110,13 @@ def item_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.look_up_details(details, detail_requests(read_table(spark, data_dir, "chat_log")))
 
 
+def item_detail_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent comments, with their text, and the whole timeline of each of those items."""
+    requests = detail_requests(read_table(spark, data_dir, "chat_log"))
+    answers = materialize(listing.look_up_details(items.item_details(_tracker(spark, data_dir)), requests))
+    return listing.activity(answers, item_timelines(spark, data_dir))
+
+
 def issue_share_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's 20 largest groups by customer, type, assignee and status."""
     axes = ["customer", "type", "assignee", "status"]

@@ -2,18 +2,22 @@
 
 import json
 import os
+import re
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 from functools import partial
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakelens import cli
-from lakelens.documents.embedding import HASHING_ENCODER, hashed_words
+from lakelens.documents.embedding import HASHING_ENCODER
 from lakelens.functions.times import Period
+from lakelens.functions.vectors import directions
 from lakelens.operators.joins import key_filter
 from lakelens.plans import conversations, customer, daily, queries, tracker_gold
 from lakelens.plans.tracker_gold import TrackerGold, silver_to_gold
@@ -72,7 +76,7 @@ def test_gold_built_in_steps_and_through_a_stop_equals_gold_built_at_once(spark,
     assert build("steps") == {}
     build("once")
     stepwise, at_once = (TrackerGold(spark, str(tmp_path / folder), "silver") for folder in ("steps", "once"))
-    for name in ("documents", "chunks", "details", "timelines"):
+    for name in ("documents", "chunks", "details", "timelines", "serving_items"):
         assert_same_table(getattr(stepwise, name).read(), getattr(at_once, name).read())
 
 
@@ -94,6 +98,26 @@ def test_sync_encodes_only_what_changed_and_survives_a_stop(spark, tmp_path):
     assert sync(now, later, replace(HASHING_ENCODER, name="next")) == dict.fromkeys("abd", "changed")
 
 
+def test_following_gold_compares_only_the_documents_written_since(spark, tmp_path):
+    store, chunks = VectorStore(spark, str(tmp_path), "d"), TrackerGold(spark, str(tmp_path), "d").chunks
+
+    def write(texts: dict, removed: str = "") -> None:
+        rows = [(uid, uid[0], "PR", "o/r", int(uid[1]), text, text.encode()) for uid, text in texts.items()]
+        chunks.upsert(table(spark, chunks.schema, rows), remove=table(spark, "doc_uid string", zip(removed)))
+
+    def follow(encoder=HASHING_ENCODER) -> tuple[dict, list]:
+        with patch.object(store, "pending", wraps=store.pending) as pending:
+            done = dict(tuples(store.follow(chunks, encoder, RUN_DATE)))
+        return done, [uid for call in pending.call_args_list for (uid,) in tuples(call.args[0], "chunk_uid")]
+
+    write({"a0": "x", "a1": "y", "b0": "z", "c0": "same"})
+    follow()
+    assert follow() == ({}, [])
+    write({"a0": "edited"}, removed="b")
+    assert follow() == ({"a0": "changed", "a1": "deleted", "b0": "deleted"}, ["a0"])
+    assert follow(replace(HASHING_ENCODER, name="next")) == ({"a0": "changed", "c0": "changed"}, ["a0", "c0"])
+
+
 def test_a_large_backlog_keeps_what_was_stored_before_a_stop(spark, tmp_path):
     store = VectorStore(spark, str(tmp_path), "d")
     chunks = table(spark, "chunk_vectors", [{"chunk_uid": f"c{n}", "chunk_text": "text"} for n in range(40)])
@@ -126,8 +150,12 @@ def test_two_syncs_of_the_sample_report_the_difference_of_their_chunks(spark, sm
 
 
 def test_searching_the_synced_collection_equals_searching_one_built_by_hand(spark, tiny):
+    model = pq.read_table(table_path(tiny, "word_vectors")).to_pandas().set_index("token").dense_vector.to_dict()
+    model = {word: vector for word, vector in model.items() if vector is not None and len(vector) == 1024}
+
     def embedded(text: str | None) -> list[float]:
-        return hashed_words([text or ""])[0].tolist()
+        known = [model[word] for word in re.findall("[0-9a-z가-힣_#@]+", (text or "").lower()) if word in model]
+        return directions(sum(known, np.zeros((1, 1024), np.float32)))[0].tolist()
 
     chunks = []
     for uid, text in plain_text.gold_chunks(defined(tiny, "documents_assemble").to_pylist()).items():
@@ -137,7 +165,11 @@ def test_searching_the_synced_collection_equals_searching_one_built_by_hand(spar
     requests = table(spark, "search_requests", [{**row, "dense_vector": embedded(row["query_text"])} for row in asked])
     expected = hybrid_search(requests, Collection.of(table(spark, "chunk_vectors", chunks))).hits
     assert not expected.isEmpty()
-    assert_same_table(queries.tracker_text_search(spark, tiny), expected)
+    found, header = queries.tracker_text_search(spark, tiny), ("title", "customer_name", "created_at")
+    assert_same_table(found.drop(*header), expected)
+    items = {"{item_type}:{repo}:{item_id}".format(**row): row for row in defined(tiny, "item_details").to_pylist()}
+    for hit in dicts(found):
+        assert hit["created_at"] and all(hit[name] == items.get(hit["doc_uid"], hit)[name] for name in header[:2])
 
 
 @pytest.mark.parametrize("failures, expected", [(2, "bsssgv"), (3, "bsss")])
@@ -207,6 +239,13 @@ def test_landed_records_become_searchable_from_the_command_line(spark, tiny, tmp
     cli.main(["sql", "SELECT count(*) FROM gold_chunks", *lake, "--out", str(tmp_path / "count")])
     assert tuples(spark.read.parquet(str(tmp_path / "count"))) == [(chunks.count(),)]
 
+    cli.main(["ask", "projects_list", *lake, "--status", "완료", "--limit", "1", "--out", str(tmp_path / "newest")])
+    newest = spark.sql("SELECT * FROM gold_serving_items WHERE status = '완료' ORDER BY created_at DESC").first()
+    assert tuples(spark.read.parquet(str(tmp_path / "newest")), "issue_number") == [(newest.issue_number,)]
+    cli.main(["describe", str(newest.issue_number), "--repo", newest.repo, *lake, "--out", str(tmp_path / "item")])
+    details, activity = (spark.read.parquet(str(tmp_path / "item" / part)) for part in ("details", "activity"))
+    assert tuples(details, "item_id", "n_events") == [(newest.issue_id, activity.where("entry_type = 'event'").count())]
+
 
 def test_chat_commands_store_the_same_messages_in_batch_and_as_a_stream(spark, tiny, tmp_path):
     common = ["--lake", str(tmp_path), "--dataset", "mail", "--data", tiny]

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakelens.operators import clustering, joins, neighbours, ordered, quality, ranking
+from lakelens.functions.vectors import directions
+from lakelens.operators import clustering, joins, neighbours, ordered, quality, ranges, ranking
 from lakelens.operators.components import connected_components
 from lakelens.operators.neighbours import Match
 from lakelens.operators.set_similarity import Banding, similar_sets
@@ -86,16 +87,26 @@ def test_salting_spreads_a_hot_key(spark):
         assert largest_task_share(joins.salted_lookup(rows, known, ["key"], "id")) < 0.2
 
 
+def test_the_salts_grow_rather_than_the_list_of_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "TOTAL_SALTS", 150)
+    rows, known = hot_rows(spark, 60_000), spark.range(1000).selectExpr("id as key")
+    with settings(spark, FIXED_PARTITIONS):
+        joined = joins.salted_lookup(rows, known, ["key"], "id")
+        assert joined.count() == 60_000 and largest_task_share(joined) < 0.2
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         joins.lookup(table(spark, "k int", []), table(spark, "k bigint", []), ["k"])
 
 
-def test_only_a_small_table_is_broadcast(spark):
+@pytest.mark.parametrize("measured", [joins.broadcast_if_small, joins.store_for_join])
+def test_only_a_small_table_is_broadcast(spark, measured):
     rows = spark.range(1000)
     with settings(spark, NO_BROADCAST):
-        assert "BroadcastHashJoin" in final_plan(rows.join(joins.broadcast_if_small(rows), "id"))
-        assert "BroadcastHashJoin" not in final_plan(rows.join(joins.broadcast_if_small(rows, 100), "id"))
+        assert "BroadcastHashJoin" in final_plan(rows.join(measured(rows), "id"))
+        assert "BroadcastHashJoin" not in final_plan(rows.join(measured(rows, 100), "id"))
 
 
 def test_keys_too_many_to_broadcast_are_still_filtered_before_the_shuffle(spark):
@@ -115,6 +126,16 @@ def test_tiles_are_small_and_hold_every_pair_once(spark):
         assert side.groupBy("key", *joins.TILE).count().agg(F.max("count")).first()[0] <= 40
 
 
+@pytest.mark.parametrize("greatest", [0, 7, 63, 150])
+def test_a_range_shares_one_node_with_each_of_its_points_and_none_with_others(spark, greatest):
+    ends = [None, -9, 0, 1, 7, 8, 9, 63, 64, 127, 149, 10**7]
+    spans = table(spark, "first bigint, last bigint", [(first, last) for first in ends for last in ends])
+    points = tuples(spark.range(greatest + 1).select("id", ranges.nodes_above(F.col("id"), greatest)))
+    for first, last, nodes in tuples(spans.select("*", ranges.nodes_between(F.col("first"), F.col("last"), greatest))):
+        inside = [n for n, _ in points if (first is None or first <= n) and (last is None or n <= last)]
+        assert [n for n, above in points for node in nodes if node in above] == inside and len(nodes) <= 30
+
+
 def test_a_null_rule_counts_as_broken(spark):
     rows = table(spark, "n int", [(2,), (3,), (-1,), (None,)])
     rules = {"positive": F.col("n") > 0, "even": F.col("n") % 2 == 0}
@@ -172,11 +193,13 @@ def test_exact_neighbours_with_filters_and_a_flood_of_copies(spark, max_broadcas
     assert tuples(found, "query", "rank", "point") == expected
 
 
-def test_approximate_neighbours_when_the_leaders_are_too_many_to_broadcast(spark):
-    vectors = clustered_vectors(2500, 16)
+@pytest.mark.parametrize("is_clustered", [True, False])
+def test_approximate_neighbours_search_as_deep_as_the_data_needs(spark, is_clustered):
+    scattered = directions(np.random.default_rng(1).normal(size=(2500, 64))).astype(np.float32)
+    vectors = clustered_vectors(2500, 16) if is_clustered else scattered
     points = table(spark, "point bigint, vector array<float>", enumerate(vectors.tolist()))
     queries = points.withColumnRenamed("point", "query")
-    found = neighbours.approximate_neighbours(queries, points, Match("query", "point", 3), 4, max_broadcast=20)
+    found = neighbours.approximate_neighbours(queries, points, Match("query", "point", 3))
     best = np.argsort(-(vectors @ vectors.T), axis=1)[:, :3]
     assert sum(point in best[query] for query, point in tuples(found, "query", "point")) >= 0.9 * best.size
 
