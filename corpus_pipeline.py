@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakelens.llm import decontamination, exact_dedup, quality, sentence_pieces, simhash
 from lakelens.llm.queries import PIECE_MODEL, read_table, training_labels
 from lakelens.llm.vocabulary import vocabulary_path
-from lakelens.sources.storage import materialize
+from lakelens.sources.storage import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet under `spark.checkpoint.dir` and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
