@@ -62,7 +62,7 @@ class TrackerSilver:
 
     def quarantined(self) -> DataFrame:
         """Every row that was set aside, with the rules it broke and its original values."""
-        return union_all(self.quarantine(name).read() for name in ENTITIES)
+        return storage.conform(union_all(self.quarantine(name).read() for name in ENTITIES), QUARANTINE)
 
 
 def bronze_to_silver(

@@ -57,8 +57,8 @@ def write_odd_copy(source: str, target: Path) -> str:
 
 def write_empty_copy(source: str, target: Path) -> str:
     """Copy every table without its rows."""
-    for name in SCHEMAS:
-        pq.write_table(pq.read_table(table_path(source, name)).slice(0, 0), table_path(target, name))
+    for path in Path(source).glob("*.parquet"):
+        pq.write_table(pq.read_table(path).slice(0, 0), target / path.name)
     return str(target)
 
 

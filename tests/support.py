@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lakelens import definitions
 from lakelens.sources import storage
-from lakelens.sources.raw import SCHEMAS, table_path
+from lakelens.sources.raw import SCHEMAS
 
 
 def utc(text: str) -> datetime:
@@ -56,10 +56,9 @@ def evaluate(spark, expression, data_type: str, values) -> list:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """A DuckDB query over the raw tables of a dataset."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

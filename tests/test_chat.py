@@ -153,8 +153,10 @@ def test_a_reply_of_many_blocks_stays_in_order(spark):
 
 def test_tool_arguments_keep_their_exact_text(spark):
     # Tool calls made up for the test.
-    arguments = ['{"a":1e400}', f'{{"n": {"7" * 43}, "x": 0.{"1" * 30}}}', '{"a": 1, "a": [{"}": "\\""}]}', '"text"', "{}"]
-    calls = [f'{{"id": "c", "args" : {each} }}' for each in [*arguments, "null"]] + ["{}", '"{\\"id\\": \\"c\\"}"', "[1]"]
+    arguments = ['{"a":1e400}', f'{{"n": {"7" * 43}, "x": 0.{"1" * 30}}}', '{"a": 1, "a": [{"}": "\\""}]}']
+    arguments += ['"text"', "{}"]
+    calls = [f'{{"id": "c", "args" : {each} }}' for each in [*arguments, "null"]]
+    calls += ["{}", '"{\\"id\\": \\"c\\"}"', "[1]"]
     lines = [(1, seq, None, f'data:  {{"tool_call": {call}, "type": "tool_call"}}') for seq, call in enumerate(calls)]
     decoded = tuples(replies.decode_lines(table(spark, "reply_lines", lines)), "seq", "kind", "call_id", "tool_args")
     expected = [("c", each) for each in [*arguments, None]] + [(None, None)] * 3

@@ -250,7 +250,7 @@ def test_lines_that_are_no_record_are_set_aside(spark):
 def test_a_list_field_holds_only_texts_and_nulls(spark):
     # Deliberately mistyped labels, made up for the test.
     labels = ["null", "[]", "[null]", '["a", null]', '"a"', '[{"name": "bug"}]', '["a", 1]', "[true]", '[["a"]]']
-    lines = [(f'{{"issue_id": {n}, "repo": "o/r", "number": 1, "labels": {each}}}', JAN) for n, each in enumerate(labels)]
+    lines = [(f'{{"issue_id": {n}, "repo": "o/r", "number": 1, "labels": {x}}}', JAN) for n, x in enumerate(labels)]
     parsed = landing.parse_lines("issues", table(spark, "line string, ingest_date date", lines))
     assert tuples(landing.sound_records(parsed), "issue_id", "labels") == [*enumerate([None, [], [None], ["a", None]])]
     assert landing.broken_lines(parsed).count() == 5
