@@ -4,6 +4,7 @@ Each URL yields the few keys, a host suffix followed by a path prefix, under whi
 cascade built against all such keys of the table says exactly which are rules, and a second one which rules allow.
 """
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from lakelens.sources.storage import materialize
 
 VERDICTS = ("allow", "block")
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# The cascade of this many rules stays within its size limit against 10 ** 13 other keys.
+RULES_PER_PASS = 8_000_000
 
 
 def url_host(url: Column | str) -> Column:
@@ -27,7 +30,9 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), HOST_AND_PATH, 2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """The pages with the `host` and `path` of their `url`, the `rule` that decides and the `verdict`.
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains if the URL's path starts with
@@ -37,23 +42,35 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Where no rule fits, as for a null URL, `rule` is null and the verdict is `default`. Every row stays, repeated
     ones too, and columns that have one of the four new names are replaced. The pages are read three times and must be
-    the same each time, because the cascade is exact only for the keys that it has seen.
+    the same each time, because the cascade is exact only for the keys that it has seen. More than `rules_per_pass`
+    rules take several passes, with the same result.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}, not {default!r}")
     rules = materialize(_usable(rules))
     # There are no more distinct lengths than the longest path has characters.
-    most_labels, path_lengths = rules.agg(F.max("n_labels"), F.collect_set("path_length")).first()
-    keys = _keys(F.col("host"), F.col("path"), most_labels or 1, sorted(path_lengths) or [0])
+    n_rules, most_labels, lengths = rules.agg(F.count("*"), F.max("n_labels"), F.collect_set("path_length")).first()
+    keys = _keys(F.col("host"), F.col("path"), most_labels or 1, sorted(lengths) or [0])
 
-    located = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    is_rule = build_cascade(rules.select("key"), located.select(F.explode(keys).alias("key")))
+    judged = pages.withColumns({"host": url_host("url"), "path": url_path("url"), "rule": F.lit(None)})
+    universe, n_passes = judged.select(F.explode(keys).alias("key")), math.ceil(n_rules / rules_per_pass) or 1
+    for nth in range(n_passes):
+        best = _best_rule(keys, rules.where(F.pmod(F.hash("key"), n_passes) == nth), universe)
+        judged = (materialize(judged) if nth else judged).withColumn("rule", F.greatest(best, "rule"))
+    return judged.withColumns({"rule": F.col("rule.key"), "verdict": F.coalesce("rule.verdict", F.lit(default))})
+
+
+def _best_rule(keys: Column, rules: DataFrame, universe: DataFrame) -> Column:
+    """The best of the keys that are rules, as a struct that is greater for a better rule; null if there is none."""
+    is_rule = build_cascade(rules.select("key"), universe)
     allows = build_cascade(rules.where("allows").select("key"), rules.select("key"))
 
-    fitting = F.filter(keys, is_rule.contains)
-    ranked = F.transform(fitting, lambda key, position: F.struct(F.length(key), position, key.alias("key")))
-    verdict = F.when(F.isnull("rule"), default).when(allows.contains(F.col("rule")), "allow").otherwise("block")
-    return located.withColumn("rule", F.array_max(ranked)["key"]).withColumn("verdict", verdict)
+    def described(key: Column) -> Column:
+        host_length = F.length(F.substring_index(key, "/", 1)).alias("host_length")
+        verdict = F.when(allows.contains(key), "allow").otherwise("block").alias("verdict")
+        return F.struct(F.length(key).alias("length"), host_length, key.alias("key"), verdict)
+
+    return F.array_max(F.transform(F.filter(keys, is_rule.contains), described))
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -2,17 +2,13 @@
 
 import random
 
-import duckdb
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lakelens import definitions
 from lakelens.llm import queries
 from lakelens.llm.bloom_cascade import build_cascade
 from lakelens.llm.url_filter import judge_urls
-from lakelens.sources.raw import table_path
-from tests.support import assert_same_table, final_plan, table, tuples
+from tests.support import assert_same_table, defined, final_plan, table, tuples
 
 RULES = "host string, path string, verdict string"
 
@@ -28,7 +24,8 @@ def test_later_levels_undo_every_mistake_of_the_first(spark):
         build_cascade(listed, universe, max_bytes=100)
 
 
-def test_verdicts_are_those_of_the_longest_fitting_rule_and_need_no_join(spark):
+@pytest.mark.parametrize("rules_per_pass", [25, 1000])
+def test_verdicts_are_those_of_the_longest_fitting_rule_and_need_no_join(spark, rules_per_pass):
     dice = random.Random(3)
 
     def place(most: int) -> tuple[str, str]:
@@ -42,7 +39,8 @@ def test_verdicts_are_those_of_the_longest_fitting_rule_and_need_no_join(spark):
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         expected.append((page_id, host, path, *((best[0] + best[1], best[2]) if best else (None, "allow"))))
     urls = [f"https://{host.upper()}{path}?q=/a#b" for host, path in places]
-    judged = judge_urls(table(spark, "page_id int, url string", enumerate(urls)), table(spark, RULES, rules))
+    pages = table(spark, "page_id int, url string", enumerate(urls))
+    judged = judge_urls(pages, table(spark, RULES, rules), rules_per_pass=rules_per_pass)
     assert tuples(judged.drop("url")) == expected
     assert not [step for step in ("Join", "Exchange", "Python") if step in final_plan(judged)]
 
@@ -62,7 +60,8 @@ def test_odd_urls_and_rules(spark):
         "http://org": ("org", "", "org"),
         f"http://{long_host}/": (long_host, "/", "net/"),
     }
-    rules = [("NET", "/", "allow"), ("org", None, "allow"), (None, "/", "allow"), ("", "", "allow"), ("a.net", "", None)]
+    rules = [("NET", "/", "allow"), ("org", None, "allow"), (None, "/", "allow"), ("", "", "allow")]
+    rules.append(("a.net", "", None))
     pages = table(spark, "rule int, page_id int, url string", [(0, *page) for page in enumerate([*cases] * 2)])
     judged = judge_urls(pages, table(spark, RULES, rules), default="block")
     expected = [(n, *case, "allow" if case[2] else "block") for n, case in enumerate([*cases.values()] * 2)]
@@ -71,7 +70,4 @@ def test_odd_urls_and_rules(spark):
 
 
 def test_the_sample_is_judged_as_in_sql(spark, small):
-    with duckdb.connect() as connection:
-        connection.register("pages", pq.read_table(table_path(small, "pages")))
-        expected = connection.sql(definitions.statement("url_verdicts")).to_arrow_table()
-    assert_same_table(queries.url_verdicts(spark, small), expected)
+    assert_same_table(queries.url_verdicts(spark, small), defined(small, "url_verdicts"))
