@@ -44,7 +44,7 @@ class PieceCodec:
         self._library = SentencePieceProcessor(model_proto=model_file)
         self._unknown = self._library.unk_id()
         self._ids = {each.piece: n for n, each in enumerate(model.pieces) if each.type == kinds.NORMAL}
-        self._byte_ids = {int(each.piece[1:-1], 16): n for n, each in enumerate(model.pieces) if each.type == kinds.BYTE}
+        self._byte_ids = {int(p.piece[1:-1], 16): n for n, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         scores = {piece: model.pieces[n].score for piece, n in self._ids.items()}
         self.search = StreamingViterbi(scores, gains[trainer.model_type](scores))
         self._stretches = ChunkEncoder(lambda stretches: map(self._stretch_ids, stretches), np.int32)
@@ -81,7 +81,8 @@ class PieceCodec:
         is_shown = ~self._is_control[known]
         shown = Ragged.of_lengths(known[is_shown], ids.sums(is_shown))
         content = Ragged.of_bytes(self._surfaces.take(shown.values))
-        starts, ends, filled = content.offsets[shown.offsets[:-1]], content.offsets[shown.offsets[1:]], shown.lengths > 0
+        starts, ends = content.offsets[shown.offsets[:-1]], content.offsets[shown.offsets[1:]]
+        filled = shown.lengths > 0
         starts[filled] += self._opens_with_prefix[shown.values[shown.offsets[:-1][filled]]]
         texts = (str(content.values[start:end], "utf-8", "replace") for start, end in zip(starts, ends))
         return pa.array(texts, pa.large_string())

@@ -23,8 +23,8 @@ def find_repeats(docs: DataFrame, rules: UnitRules = UnitRules(), rank: Column |
     """Every occurrence of a unit but the earliest: `doc_id`, `text_hash`, `start`, `end`, and where the earliest is.
 
     That is given by `first_doc_id` and `first_start`. Offsets are code points of the original text, the end exclusive.
-    Occurrences are ordered by `rank`, an expression over `docs` whose nulls come last, then by `doc_id`, the hash of the
-    text and their offset. One that overlaps the earliest, as in a chant of one word, is no repeat.
+    Occurrences are ordered by `rank`, an expression over `docs` whose nulls come last, then by `doc_id`, the hash of
+    the text and their offset. One that overlaps the earliest, as in a chant of one word, is no repeat.
     """
     cutter = once_per_worker(docs.sparkSession, lambda: UnitCutter(rules))
     units = in_slices(lambda texts: cutter()(texts), UNITS, readable("text"))

@@ -34,7 +34,8 @@ def test_runs_stay_sorted_distinct_and_short_while_the_holders_thin_out(spark):
 
 @pytest.mark.parametrize("keep, choose", [("smallest", min), ("largest", max)])
 def test_nulls_extreme_ids_and_repeated_rows(spark, keep, choose):
-    rows = [(1, None), (2, ""), (-(2**63), "a"), (2**63 - 1, "a"), (None, "a"), (None, "b"), (3, "A"), (3, "A"), (3, "c")]
+    rows = [(1, None), (2, ""), (-(2**63), "a"), (2**63 - 1, "a"), (None, "a"), (None, "b")]
+    rows += [(3, "A"), (3, "A"), (3, "c")]
     expected = []
     for doc_id, text in rows:
         group = [other for other, same in rows if (same or "") == (text or "")]

@@ -41,7 +41,8 @@ def test_summed_partitions_give_the_ridge_fit_of_the_distinct_labelled_documents
     model = quality.fit_quality_model(docs, table(spark, LABELS, labels), n_features=64)
 
     features = model.features(TextStatistics()(pa.array(texts)))
-    residual = (features.T @ features + quality.RIDGE * np.eye(64)) @ model.weights - features.T @ (truth - truth.mean())
+    gram = features.T @ features + quality.RIDGE * np.eye(64)
+    residual = gram @ model.weights - features.T @ (truth - truth.mean())
     assert np.abs(residual).max() < 1e-9 and (np.diff(model.probabilities) >= 0).all()
 
     unseen = [prose(70, "new"), "!! ".join(words(3, "new") * 30).upper(), *ODD_TEXTS]

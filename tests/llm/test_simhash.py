@@ -1,6 +1,7 @@
 """SimHash groups against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -28,9 +29,7 @@ def smallest_reachable(nodes, links) -> dict:
 
 
 def near_pairs(prints: dict, max_distance: int) -> list[tuple]:
-    return [
-        (a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance
-    ]
+    return [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
 
 
 @pytest.mark.parametrize("n_words", [1, 3])

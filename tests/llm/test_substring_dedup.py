@@ -19,7 +19,8 @@ LINES = UnitRules(min_words=2, passage_words=None)
 def test_lines_go_as_in_a_walk_through_the_corpus(spark):
     dice = random.Random(1)
     lines = [" ".join(words(dice.randint(1, 5), n)) for n in range(40)] + ["ﬁn  ÉTÉ", "fin e\u0301te\u0301", "😀 😀"]
-    texts = ["\n".join(dice.choice([str.upper, "  {}".format, str])(x) for x in dice.choices(lines, k=6)) for _ in lines]
+    styles = [str.upper, "  {}".format, str]
+    texts = ["\n".join(dice.choice(styles)(line) for line in dice.choices(lines, k=6)) for _ in lines]
     first_seen, expected = {}, []
     for doc_id, text in enumerate(texts):
         kept, removed = "", []

@@ -58,7 +58,8 @@ def test_tokens_are_allocated_as_by_trying_every_section(spark, rule):
         for start, end in encoded(text).offsets:
             touched = {n: size for n, (a, b) in enumerate(spans) if (size := min(b, end) - max(a, start)) > 0}
             if touched:
-                winner = dict(first=min(touched), last=max(touched), largest_overlap=max(touched, key=touched.get))[rule]
+                winners = dict(first=min(touched), last=max(touched), largest_overlap=max(touched, key=touched.get))
+                winner = winners[rule]
                 counts[winner] += 1
                 crossing[winner] += touched[winner] < end - start
         rows.append((doc_id, text, [("part", *span) for span in spans]))
