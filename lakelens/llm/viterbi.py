@@ -5,15 +5,19 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 from sys import intern
-from typing import NamedTuple
 
-# What a path gains by a piece, given the piece before it, which is empty at the start of a text.
+# What a path gains by a piece, given the piece before it, which is empty at the start. It is never positive.
 Gain = Callable[[str, str], float]
+# The best path to a boundary: its last piece, which serves as the backpointer, its score, and its trail, in which
+# bit n says that the path passes the boundary n characters earlier.
+Path = tuple[str, float, int]
 
 # How far below its worst piece a unigram model scores a character that it does not know.
 UNKNOWN_PENALTY = 10.0
-CACHED_PAIRS = 2**17
-CACHED_STEPS = 400_000
+CACHED_PAIRS = 2**19
+CACHED_TAILS = 2**17
+# Paths are compared this many piece lengths back. They nearly always meet within one.
+TRAIL_PIECES = 4
 
 
 def unigram_gain(scores: Mapping[str, float]) -> Gain:
@@ -40,86 +44,53 @@ def merge_gain(scores: Mapping[str, float]) -> Gain:
     return gain
 
 
-class Window(NamedTuple):
-    """All that the search retains.
-
-    For each boundary since the last commit, `pieces` has the last piece of the best path to it, which serves as its
-    backpointer, and `scores` how far that path is ahead. `unfinished` is the longest tail that may grow into a piece.
-    """
-
-    pieces: tuple[str, ...] = ("",)
-    scores: tuple[float, ...] = (0.0,)
-    unfinished: str = ""
-
-
 class StreamingViterbi:
-    """Finds the best path of pieces; a single character is always a possible piece.
+    """Finds the best path of pieces; a single character is always a possible piece."""
 
-    Windows are short, so the same ones recur. Up to `cached_steps` steps from one to the next are remembered.
-    """
-
-    def __init__(self, pieces: Iterable[str], gain: Gain, cached_steps: int = CACHED_STEPS):
-        self._pieces, self._gain, self._cached_steps = frozenset(pieces), gain, cached_steps
+    def __init__(self, pieces: Iterable[str], gain: Gain):
+        self._pieces, self._gain = frozenset(pieces), gain
         self._beginnings = frozenset(piece[:end] for piece in self._pieces for end in range(1, len(piece)))
-        self._forget()
+        self._trail_mask = 2 ** (TRAIL_PIECES * max(map(len, self._pieces))) - 1
+        self._endings = lru_cache(CACHED_TAILS)(self._find_endings)
 
     def __call__(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield each piece as soon as no further character can change it."""
-        window, steps = self._start
-        for character in characters:
-            if character not in steps:
-                committed, following = self.step(window, character)
-                steps[character] = committed, self._states.setdefault(following, (following, {}))
-                self._n_steps += 1
-            committed, (window, steps) = steps[character]
-            yield from committed
-            if self._n_steps > self._cached_steps:
-                self._forget()
-                steps = {}
-        yield from _path(window.pieces, len(window.pieces) - 1)
-
-    def step(self, window: Window, character: str) -> tuple[tuple[str, ...], Window]:
-        """The pieces that one more character settles, and the window after it.
+        """Yield each piece as soon as no further character can change it.
 
         A path survives while the characters after its end begin some piece, so all survivors end within one piece
-        length of the newest character. Where their backpointers meet, everything before is committed.
+        length of the newest character. Where their trails meet, everything before is committed and leaves the window.
         """
-        tail, end = window.unfinished + character, len(window.pieces)
-        best_score, best_piece, survivors = -math.inf, "", {end}
-        for length in range(len(tail), 0, -1):
-            piece, start = tail[-length:], end - length
-            if length == 1 or piece in self._pieces:
-                if (score := window.scores[start] + self._gain(window.pieces[start], piece)) > best_score:
-                    best_score, best_piece = score, piece
-            if piece in self._beginnings:
-                survivors.add(start)
-        pieces, scores = (*window.pieces, intern(best_piece)), (*window.scores, best_score)
-        meeting = _meeting_point(pieces, set(survivors))
-        # The last committed piece matters only to a path that ends with it.
-        retained = (pieces[meeting] if meeting in survivors else "", *pieces[meeting + 1 :])
-        ahead = tuple(score - scores[meeting] for score in scores[meeting:])
-        unfinished = intern(tail[len(tail) - (end - min(survivors)) :])
-        return _path(pieces, meeting), Window(retained, self._scores.setdefault(ahead, ahead), unfinished)
-
-    def _forget(self) -> None:
-        self._start = (Window(), {})
-        self._states: dict[Window, tuple[Window, dict]] = {}
-        self._scores: dict[tuple[float, ...], tuple[float, ...]] = {}
-        self._n_steps = 0
-
-
-def _meeting_point(pieces: tuple[str, ...], ends: set[int]) -> int:
-    """The last boundary that the paths to all the `ends` have in common."""
-    while len(ends) > 1:
-        last = max(ends)
-        ends.remove(last)
-        ends.add(last - len(pieces[last]))
-    return ends.pop()
-
-
-def _path(pieces: tuple[str, ...], end: int) -> tuple[str, ...]:
-    path = []
+        gain, endings, trail_mask = self._gain, self._endings, self._trail_mask
+        window: list[Path] = [("", 0.0, 1)]
+        unfinished = ""
+        for character in characters:
+            unfinished, finished, open_lengths = endings(unfinished + character)
+            top = -math.inf
+            for piece, length in finished:
+                before, score, trail = window[-length]
+                if (score := score + gain(before, piece)) > top:
+                    top, best, shared = score, piece, (trail << length | 1) & trail_mask
+                    if not top:
+                        break
+            window.append((best, top, shared))
+            for length in open_lengths:
+                shared &= window[-1 - length][2] << length
+            n_retained = (shared & -shared).bit_length()
+            if 0 < n_retained < len(window):
+                yield from _pieces_to(window, len(window) - n_retained)
+                del window[:-n_retained]
+        yield from _pieces_to(window, len(window) - 1)
+
+    def _find_endings(self, tail: str) -> tuple[str, tuple[tuple[str, int], ...], tuple[int, ...]]:
+        """Of the tail's endings: the longest that begins a piece, those that are pieces, and how long all begun are."""
+        endings = [intern(tail[start:]) for start in range(len(tail))]
+        begun = [ending for ending in endings if ending in self._beginnings]
+        finished = tuple((ending, len(ending)) for ending in endings if ending in self._pieces or len(ending) == 1)
+        return begun[0] if begun else "", finished, tuple(map(len, begun))
+
+
+def _pieces_to(window: list[Path], end: int) -> Iterator[str]:
+    pieces = []
     while end:
-        path.append(pieces[end])
-        end -= len(pieces[end])
-    return tuple(reversed(path))
+        pieces.append(piece := window[end][0])
+        end -= len(piece)
+    return reversed(pieces)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import cycle, islice, product
+from operator import length_hint
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,6 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from lakelens.llm import queries
 from lakelens.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
-from lakelens.llm.viterbi import StreamingViterbi, Window, unigram_gain
 from lakelens.llm.vocabulary import read_vocabulary, vocabulary_path
 from tests.llm.samples import ODD_TEXTS, corpus, prose
 from tests.support import table, tuples
@@ -64,18 +64,13 @@ def test_pieces_come_out_of_an_endless_stream():
     assert list(islice(CODEC.search(cycle("▁the▁station")), 4)) == ["▁the", "▁station"] * 2
 
 
-def test_the_window_stays_within_a_few_piece_lengths():
-    window, longest = Window(), 0
-    for character in prose(300, 1).replace(" ", "") + "▁" * 200 + "=" * 200 + "a" * 200:
-        _, window = CODEC.search.step(window, character)
-        longest = max(longest, len(window.pieces))
-    assert longest <= 3 * 16
-
-
-def test_forgetting_steps_changes_no_piece():
-    scores, text = made_up_scores(), random.Random(2).choices("▁abc", k=2000)
-    forgetful, patient = (StreamingViterbi(scores, unigram_gain(scores), steps) for steps in (3, 10**6))
-    assert list(forgetful(text)) == list(patient(text))
+def test_the_search_never_lags_more_than_a_few_piece_lengths_behind_its_input():
+    text = prose(300, 1).replace(" ", "") + "▁" * 200 + "=" * 200 + "a" * 200
+    unread, n_committed = iter(text), 0
+    for piece in CODEC.search(unread):
+        assert len(text) - length_hint(unread) - n_committed <= 3 * 16
+        n_committed += len(piece)
+    assert n_committed == len(text)
 
 
 def test_documents_are_encoded_as_by_the_library_and_decode_to_themselves(spark):
