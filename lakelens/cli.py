@@ -177,7 +177,7 @@ def run_daily(spark: SparkSession, args: Args) -> dict:
 
 
 def build_indexes(spark: SparkSession, args: Args) -> None:
-    """Index the synced collection, so that searches until the next sync need not scan it."""
+    """Index the synced collection, so that searches need scan only what is synced later."""
     vector_sync.VectorStore(spark, _lake(args).gold, args.dataset).build_indexes(args.encoder.dim)
 
 

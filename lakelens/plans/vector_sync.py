@@ -15,7 +15,15 @@ from lakelens.search.dense import DenseIndex
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, SearchResult, Weights, hybrid_search
 from lakelens.search.keyword import KeywordIndex
 from lakelens.sources.keyed import KeyedTable, Transform
-from lakelens.sources.storage import make_folder, materialize, materialize_counted, no_rows, require, scratch_scope
+from lakelens.sources.storage import (
+    make_folder,
+    materialize,
+    materialize_counted,
+    no_rows,
+    partition_values,
+    require,
+    scratch_scope,
+)
 
 log = logging.getLogger(__name__)
 
@@ -97,9 +105,9 @@ class VectorStore:
         return pending
 
     def build_indexes(self, dim: int) -> None:
-        """Index the collection as it is now, unless that is done. This pays off for many searches per sync."""
+        """Index the collection as it is now, unless that is done. Do it again when much has changed."""
         require(self.spark, self.collection.path)
-        dense, sparse = self._indexes(dim)
+        dense, sparse = self._indexes(self.collection.version(), dim)
         if not dense.is_built():
             sparse.build(self.collection.read())
             dense.build(self.collection.read())
@@ -109,18 +117,13 @@ class VectorStore:
     ) -> SearchResult:
         """Hybrid search of the synced chunks for requests given as text, with the encoder of the last sync.
 
-        The search goes through the indexes if they were built since that sync, and otherwise scans everything.
+        The search goes through the newest indexes and scans what was synced after them; without any, everything.
         """
         require(self.spark, self.collection.path)
         if foreign := self.state.read().select("embed_model").where(F.col("embed_model") != encoder.name).first():
             raise ValueError(f"The collection has chunks embedded with {foreign.embed_model}, not {encoder.name}")
-        dense, sparse = self._indexes(encoder.dim)
-        if dense.is_built():
-            collection = Collection.indexed(chunks, dense, sparse)
-        else:
-            collection = Collection.of(chunks, encoder.dim, self.collection.read())
         embedded = materialize(requests.withColumn("dense_vector", encoder.dense_vector(F.trim("query_text"))))
-        return hybrid_search(embedded, collection, weights)
+        return hybrid_search(embedded, self._searchable(chunks, encoder.dim), weights)
 
     def audit(self, chunks: DataFrame) -> DataFrame:
         """The chunks with the sizes of their stored vectors, and whether those are of the present text."""
@@ -137,8 +140,18 @@ class VectorStore:
             .drop("text_hash", "synced_hash")
         )
 
-    def _indexes(self, dim: int) -> tuple[DenseIndex, KeywordIndex]:
-        folder = f"{self.collection.path}/indexes/{self.collection.version()}"
+    def _searchable(self, chunks: DataFrame, dim: int) -> Collection:
+        begun = map(int, partition_values(self.spark, f"{self.collection.path}/indexes", "version"))
+        version = next((v for v in sorted(begun, reverse=True) if self._indexes(v, dim)[0].is_built()), None)
+        if version is None:
+            return Collection.of(chunks, dim, self.collection.read())
+        indexed = Collection.indexed(chunks, *self._indexes(version, dim))
+        if version == self.collection.version():
+            return indexed
+        return indexed.amended(self.collection.keys_changed_since(version), self.collection.current_since(version))
+
+    def _indexes(self, version: int, dim: int) -> tuple[DenseIndex, KeywordIndex]:
+        folder = f"{self.collection.path}/indexes/version={version}"
         return DenseIndex(self.spark, f"{folder}/dense", dim), KeywordIndex(self.spark, f"{folder}/keyword")
 
     def _record_state(self) -> None:

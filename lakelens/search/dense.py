@@ -14,6 +14,7 @@ from lakelens.operators.joins import salted_lookup
 from lakelens.operators.neighbours import Match
 from lakelens.operators.ranking import first_per_key, top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, count_eligible
+from lakelens.sources.keyed import Transform
 from lakelens.sources.storage import is_finished, materialize, materialize_counted, write_folder
 from lakelens.sources.tables import PartitionedTable
 
@@ -76,8 +77,10 @@ class DenseIndex:
         stored = self.spark.read.schema("cell int, centre array<double>").parquet(f"{self.path}/centres")
         return to_matrix(stored.toArrow().sort_by("cell")["centre"])
 
-    def search(self, requests: DataFrame, min_cells: int = 8, candidates_per_hit: int = 8) -> DataFrame:
-        """As `dense_hits`, but looking only into the cells nearest to each request.
+    def search(
+        self, requests: DataFrame, only: Transform = lambda rows: rows, min_cells: int = 8, candidates_per_hit: int = 8
+    ) -> DataFrame:
+        """As `dense_hits`, but looking only into the cells nearest to each request, at the chunks that `only` keeps.
 
         A request goes on to further cells until it has seen `candidates_per_hit` eligible chunks for each
         hit that it wants, so a narrow filter costs little recall.
@@ -94,7 +97,7 @@ class DenseIndex:
             .select("request_id", "cell")
         )
         cells = [cell for (cell,) in probes.select("cell").distinct().collect()]
-        points = self.vectors.read().where(F.col("cell").isin(cells))
+        points = only(self.vectors.read().where(F.col("cell").isin(cells)))
         return _hits(neighbours.neighbours_in_cells(queries.join(probes, "request_id"), points, BEST_CHUNKS))
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.text import preview
 from lakelens.functions.vectors import DENSE_DIM
-from lakelens.operators.joins import broadcast_if_small
+from lakelens.operators.joins import store_for_join
 from lakelens.search import keyword
 from lakelens.search.dense import DenseIndex, dense_hits
 from lakelens.search.requests import accepted, rejected, validate
-from lakelens.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -74,6 +73,19 @@ class Collection(NamedTuple):
         """A collection that is searched through its stored indexes, which may miss a few dense hits."""
         return cls(chunks, dense.search, sparse.search, dense.dim)
 
+    def amended(self, outdated: DataFrame, vectors: DataFrame) -> "Collection":
+        """An indexed collection that has changed since: `outdated` chunks are skipped, newer `vectors` scanned."""
+        skipped, recent = store_for_join(outdated), Collection.of(self.chunks, self.dim, vectors)
+
+        def merged(from_index: Callable, from_scan: Callable, requests: DataFrame) -> DataFrame:
+            indexed = from_index(requests, only=lambda rows: rows.join(skipped, "chunk_uid", "left_anti"))
+            return best_chunks(indexed.unionByName(from_scan(requests)))
+
+        return self._replace(
+            dense_hits=partial(merged, self.dense_hits, recent.dense_hits),
+            sparse_hits=partial(merged, self.sparse_hits, recent.sparse_hits),
+        )
+
 
 class SearchResult(NamedTuple):
     """The ranked hits of the accepted requests, and the other requests with their reason."""
@@ -129,8 +141,8 @@ def hybrid_search(
     """
     validated = validate(requests, collection.dim)
     best = best_documents(fuse(candidates(accepted(validated), collection), weights))
-    best = materialize(best.select("request_id", "rank", "chunk_uid", "score"))
-    hits = collection.chunks.join(broadcast_if_small(best), "chunk_uid").select(
+    best = store_for_join(best.select("request_id", "rank", "chunk_uid", "score"))
+    hits = collection.chunks.join(best, "chunk_uid").select(
         "request_id",
         "rank",
         "chunk_uid",

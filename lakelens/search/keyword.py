@@ -14,6 +14,7 @@ from lakelens.functions.text import sparse_vector, token_set, tokens
 from lakelens.operators.joins import broadcast_if_small, store_for_join
 from lakelens.operators.ranking import top_per_group
 from lakelens.search.requests import FILTERS, MAX_TOP_K, is_eligible
+from lakelens.sources.keyed import Transform
 from lakelens.sources.storage import materialize
 from lakelens.sources.tables import PartitionedTable
 
@@ -111,14 +112,14 @@ class KeywordIndex:
         """All postings."""
         return self._postings.read().drop("bucket")
 
-    def search(self, requests: DataFrame) -> DataFrame:
+    def search(self, requests: DataFrame, only: Transform = lambda rows: rows) -> DataFrame:
         """As `sparse_hits`, but opening only the buckets, and reading only the pages, of the terms asked for.
 
-        The terms are collected; there cannot be more than the hash has values.
+        `only` may leave chunks out. The terms are collected; there cannot be more than the hash has values.
         """
         terms = sorted(term for (term,) in _request_terms(requests).select("term_index").distinct().collect())
         wanted = _is_among("bucket", {term % TERM_BUCKETS for term in terms}) & _is_among("term_index", terms)
-        return sparse_hits(requests, self._postings.read().where(wanted).drop("bucket").repartition(CHUNK[0]))
+        return sparse_hits(requests, only(self._postings.read().where(wanted)).drop("bucket").repartition(CHUNK[0]))
 
     def term_statistics(self) -> DataFrame:
         """Per term: its chunks and documents, its total and greatest weight, and where that is."""

@@ -74,6 +74,10 @@ class KeyedTable:
         """Every row written after `version`, also those that were replaced again."""
         return self._scan(CHANGES, self._writes_after(version)).where(~F.col(DELETED)).drop(DELETED, "version")
 
+    def current_since(self, version: int) -> DataFrame:
+        """The current rows that were written after `version`. No older folder is opened."""
+        return self._net(self._writes_after(version)).where(~F.col(DELETED)).drop(DELETED)
+
     def keys_changed_since(self, version: int) -> DataFrame:
         """The keys written or removed after `version`."""
         return self._scan(CHANGES, self._writes_after(version)).select(*self.keys).distinct()

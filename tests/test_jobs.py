@@ -7,6 +7,7 @@ from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -118,6 +119,24 @@ def test_following_gold_compares_only_the_documents_written_since(spark, tmp_pat
     assert follow(replace(HASHING_ENCODER, name="next")) == ({"a0": "changed", "c0": "changed"}, ["a0", "c0"])
 
 
+def test_the_indexes_stay_in_use_after_a_sync_and_hide_nothing_of_it(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path), "d")
+    asked = table(spark, "search_requests", [{"request_id": 1, "query_text": "spf"}])
+
+    def sync(texts: dict):
+        chunks = table(spark, "chunk_vectors", [(uid, uid, "o/r", "PR", 0, texts[uid], None) for uid in texts])
+        store.sync(chunks.withColumn("text_hash", F.unhex(F.md5("chunk_text"))), HASHING_ENCODER, RUN_DATE)
+        return chunks
+
+    sync({"same": "spf", "edited": "spf " * 5, "removed": "spf " * 9})
+    store.build_indexes(HASHING_ENCODER.dim)
+    chunks = sync({"same": "spf", "edited": "spf spf", "added": "spf " * 3})
+    for path in Path(store.collection.path, "changes").rglob("version=1/part-*"):
+        path.write_bytes(b"deliberately unreadable")
+    hits = tuples(store.search(asked, chunks, HASHING_ENCODER).hits, "rank", "chunk_uid", F.round("score", 3))
+    assert hits == [(1, "added", 1.8), (2, "edited", 1.4), (3, "same", 1.0)]
+
+
 def test_a_large_backlog_keeps_what_was_stored_before_a_stop(spark, tmp_path):
     store = VectorStore(spark, str(tmp_path), "d")
     chunks = table(spark, "chunk_vectors", [{"chunk_uid": f"c{n}", "chunk_text": "text"} for n in range(40)])
