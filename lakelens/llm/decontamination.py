@@ -38,6 +38,7 @@ def find_contamination(
 
     Items with the same words are one, under their smallest id. Null texts, and items or documents with fewer words
     than a shingle, match nothing. Repeated rows are one document and give one row.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = identified(docs)
     searched = union_all(

@@ -39,6 +39,7 @@ def find_copies(
     Rows whose texts are identical, after `normalise` if given, form a group; null and empty texts are the same.
     `keep_id` is the group's smallest or largest id, as `keep` says, and is null only if none of its rows has an id.
     Repeated rows all count in `group_size` and get the same answer.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Entries are merged only if their length and a second hash agree as well as their digest. Finally the texts of
     each group are compared themselves, and `DigestCollision` is raised rather than a different text given up.

@@ -96,6 +96,7 @@ def find_personal_data(
     numbers and international phone numbers, and always count. Other candidates count from `threshold` up. Without a
     `classifier`, one is learned from these documents. A null or empty text has no spans. Repeated rows and null ids
     pass through, and every row counts in the learning.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     found = find_candidates(docs)
     if classifier is None:

@@ -207,7 +207,8 @@ def candidates(text: str, kinds: Sequence[Kind]) -> Iterator[dict]:
             start, end = found.span(found.lastindex or 0)
             span = Span(kind, text[start:end], text[max(start - CONTEXT_CHARS, 0) : start])
             is_valid = kind.is_valid(span.text)
-            if is_valid if is_base else not any(covered[start:end]):
+            is_candidate = is_valid if is_base else not any(covered[start:end])
+            if is_candidate:
                 votes = [labeler(span) for labeler in LABELERS.values()]
                 traits = [has_trait(span) for has_trait in TRAITS.values()]
                 yield dict(kind=kind.name, start=start, end=end, is_base=is_base, votes=votes, traits=traits)

@@ -100,7 +100,11 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column | str =
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """For every row, repeated or without an id too: `doc_id`, `score`, and `predicted`, 1 from `threshold` up."""
+    """For every row, repeated or without an id too: `doc_id`, `score`, and `predicted`, 1 from `threshold` up.
+
+    The score depends on the text alone, and a null text scores as an empty one.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     scored = docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -102,6 +102,7 @@ def encode_documents(docs: DataFrame, model_path: Path | str) -> DataFrame:
 
     It does not where the model normalises or lacks a character, or where the text itself holds the space mark U+2581.
     A null or empty text has no pieces. Rows are independent: repeated rows and null ids pass through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     codec = _shared_codec(docs.sparkSession, model_path)
 

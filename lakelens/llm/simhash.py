@@ -50,6 +50,7 @@ def find_near_copies(
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and links are followed to any
     depth. `component_id` is the smallest id in the group, null only if no row of it has one, and that document is
     `kept`. Texts without words form a group like any other. Repeated rows get the same answer.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = identified(docs).select(*DOCUMENT, fingerprint("text", shingle_words).alias("fingerprint"))
     prints = materialize(prints)

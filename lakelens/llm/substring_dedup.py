@@ -47,6 +47,7 @@ def remove_repeats(docs: DataFrame, rules: UnitRules = UnitRules(), rank: Column
     These are the `(start, end, first_doc_id, first_start)` of `find_repeats` in text order; they may overlap. A text
     without repeats is unchanged, a null text becomes empty, and a text that loses everything stays as an empty one.
     Repeated rows are one document: they get the same answer and take nothing from each other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     unit = F.struct("start", "end", "first_doc_id", "first_start")
     per_document = find_repeats(docs, rules, rank).groupBy(document_key())

@@ -50,6 +50,7 @@ def count_tokens(
     none it is unassigned, so the counts always add up to `n_tokens`.
 
     A null or empty text has no tokens. Rows are independent: repeated rows and null ids pass through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {sorted(RULES)}, not {rule!r}")

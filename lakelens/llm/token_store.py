@@ -66,7 +66,7 @@ def write_store(
 
     A null or empty text is just the end id. A long text makes its block longer than `block_ids`. Repeated rows are
     all stored, different texts with one id in the order of their hashes, and rows without an id come last. An empty
-    table gives a store without blocks.
+    table gives a store without blocks. Other columns are ignored.
     """
     spark = docs.sparkSession
     tokenizer = shared_tokenizer(spark, tokenizer_path)

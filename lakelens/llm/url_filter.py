@@ -40,10 +40,11 @@ def judge_urls(
     that is both allowed and blocked is blocked. A null path is empty, and so fits every path. A rule without a host or
     without a known verdict fits nothing.
 
-    Where no rule fits, as for a null URL, `rule` is null and the verdict is `default`. Every row stays, repeated
-    ones too, and columns that have one of the four new names are replaced. The pages are read three times and must be
-    the same each time, because the cascade is exact only for the keys that it has seen. More than `rules_per_pass`
-    rules take several passes, with the same result.
+    Where no rule fits, as for a null or empty URL, `rule` is null and the verdict is `default`. Every row stays,
+    repeated ones too, and an empty table stays empty. Columns that have one of the four new names are replaced.
+
+    The pages are read several times and must be the same each time, because a cascade is exact only for the keys
+    that it has seen. More than `rules_per_pass` rules take several passes, with the same result.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}, not {default!r}")
