@@ -1,5 +1,6 @@
 """Running numpy over the texts of a task, a bounded slice at a time."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
@@ -186,6 +187,8 @@ def in_slices(compute: Callable[..., pa.Array], result: str, *arguments: Column)
         for batch in batches:
             for rows in slices(batch):
                 yield compute(*rows.flatten()).cast(arrow_type)
+            # Arrow would keep what it has freed, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     return sliced(F.struct(*(argument.alias(f"argument_{n}") for n, argument in enumerate(arguments))))
 
@@ -200,6 +203,8 @@ def once_per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[],
     def made() -> T:
         slot = shared.value
         if "made" not in slot:
+            # Earlier jobs' caches are garbage by now, but Python seldom looks at objects so old.
+            gc.collect()
             slot["made"] = pickle.loads(slot["make"])()
         return slot["made"]
 
