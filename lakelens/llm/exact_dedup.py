@@ -56,8 +56,9 @@ def find_copies(
     runs = leaf_runs(digests.withColumn("identifier", identifier("doc_id")), math.ceil(n_rows / run_entries) or 1)
     for _ in range(rounds):
         runs = merge_round(runs)
-    groups = runs.select(F.inline("run")).select("content", identifier("identifier").alias("keep_id"), "n_rows")
-    groups = materialize(groups)
+    # No run is empty. With plain `inline`, Spark would test for that in a filter that repeats the last merge.
+    entries = runs.select(F.inline_outer("run"))
+    groups = materialize(entries.select("content", identifier("identifier").alias("keep_id"), "n_rows"))
 
     members = materialize(salted_lookup(digests.drop("holder"), groups, ["content"], "doc_id", sizes=groups))
     _compare_texts(texts, members.where("n_rows > 1"))
