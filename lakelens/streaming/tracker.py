@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelens.operators.joins import lookup, store_for_join
+from lakelens.operators.ranking import top_per_group
 from lakelens.plans.tracker_silver import TrackerSilver
 from lakelens.session import side_by_side
 from lakelens.sources import landing
@@ -16,9 +17,13 @@ from lakelens.sources.storage import materialize
 from lakelens.streaming.runner import TableJob
 from lakelens.tracker.entities import ENTITIES, PROJECT_ITEMS, Entity
 
+# Either half of a group may be null, and as a struct it still matches itself.
+GROUP = "board_group"
 STATUS_COUNTS = (
-    "board_group struct<customer_name string, status string>, n_items bigint, last_updated_at timestamp"
+    f"{GROUP} struct<customer_name string, status string>, n_items bigint,"
+    " newest array<struct<updated_at timestamp, project_item_id bigint>>"
 )
+REMEMBERED_CARDS = 64
 
 
 class SilverLoader(TableJob):
@@ -64,31 +69,58 @@ def start_landing_to_silver(
 class CardStatusCounts(TableJob):
     """Keeps the number of board cards per customer and status, from a stream of bronze cards.
 
-    Only the groups that a batch's cards leave or join are counted again.
+    A batch adds the cards that join a group and takes off those that leave. A latest update cannot be taken off like
+    that, so each group remembers up to `remembered` of its newest cards (Yi and others, ICDE 2003). The stored cards
+    are scanned only when a group has lost all of those and still has others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        # Either half of the key may be null, and as a struct it still matches itself.
-        super().__init__(folder, KeyedTable(spark, f"{folder}/counts", STATUS_COUNTS, ["board_group"]))
+    def __init__(self, spark: SparkSession, folder: str, remembered: int = REMEMBERED_CARDS):
+        super().__init__(folder, KeyedTable(spark, f"{folder}/counts", STATUS_COUNTS, [GROUP]))
         self._cards = KeyedTable(spark, f"{folder}/cards", PROJECT_ITEMS.silver_schema, [PROJECT_ITEMS.key])
+        self._remembered = remembered
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        group = F.struct("customer_name", "status").alias("board_group")
         changed = materialize(self._cards.newer(PROJECT_ITEMS.current(batch), PROJECT_ITEMS.recency))
-        touched = store_for_join(changed.unionByName(self._cards.read_keys(changed)).select(group).distinct())
-        members = self._cards.read(
-            only=lambda cards: lookup(cards.select("*", group), touched, ["board_group"], "left_semi")
-        )
-        counts = (
-            members.join(changed, PROJECT_ITEMS.key, "left_anti")
-            .unionByName(changed)
-            .groupBy(group)
-            .agg(F.count("*").alias("n_items"), F.max("updated_at").alias("last_updated_at"))
-        )
-        # The cards come last: until they are stored, a repeated batch finds the same changes.
-        self.table.upsert(counts, remove=touched)
+        # A batch writes to both tables or to neither. So if the counts are ahead, it stopped after it was counted.
+        if self.table.version() == self._cards.version():
+            self._count(_memberships(changed), materialize(_memberships(self._cards.read_keys(changed))))
         self._cards.upsert(changed)
 
     def read(self) -> DataFrame:
         """The counts as of the last batch. A group that has emptied has no row."""
-        return self.table.read().select("board_group.*", "n_items", "last_updated_at")
+        last_update = F.array_max("newest.updated_at").alias("last_updated_at")
+        return self.table.read().select(f"{GROUP}.*", "n_items", last_update)
+
+    def _count(self, joining: DataFrame, leaving: DataFrame) -> None:
+        moves = joining.select(GROUP, F.lit(1).alias("gain")).union(leaving.select(GROUP, F.lit(-1)))
+        gains = moves.groupBy(GROUP).agg(F.sum("gain").alias("gain"))
+        groups = gains.join(self.table.read_keys(gains), GROUP, "left").select(
+            GROUP,
+            (F.coalesce("n_items", F.lit(0)) + F.col("gain")).alias("n_items"),
+            "newest",
+            # Below this card there are forgotten ones, among which a joining card could not be placed.
+            F.when(F.size("newest") < F.col("n_items"), F.array_min("newest")).alias("horizon"),
+        )
+        groups = materialize(groups)
+        staying = groups.select(GROUP, F.explode("newest").alias("card")).join(leaving, [GROUP, "card"], "left_anti")
+        placed = lookup(joining, groups.select(GROUP, "horizon"), [GROUP]).where("horizon is null or card >= horizon")
+        newest = materialize(self._newest(staying.unionByName(placed.drop("horizon"))))
+
+        exhausted = store_for_join(groups.where("n_items > 0").select(GROUP).join(newest, GROUP, "left_anti"))
+        if not exhausted.isEmpty():
+            stored = self._cards.read(only=lambda cards: lookup(_with_group(cards), exhausted, [GROUP], "left_semi"))
+            members = _memberships(stored).join(leaving, [GROUP, "card"], "left_anti")
+            newest = newest.union(self._newest(members.union(lookup(joining, exhausted, [GROUP], "left_semi"))))
+        self.table.upsert(groups.select(GROUP, "n_items").join(newest, GROUP), remove=groups)
+
+    def _newest(self, memberships: DataFrame) -> DataFrame:
+        top = top_per_group(memberships, [GROUP], [F.desc("card")], self._remembered)
+        return top.groupBy(GROUP).agg(F.collect_list("card").alias("newest"))
+
+
+def _with_group(cards: DataFrame) -> DataFrame:
+    return cards.withColumn(GROUP, F.struct("customer_name", "status"))
+
+
+def _memberships(cards: DataFrame) -> DataFrame:
+    return _with_group(cards).select(GROUP, F.struct("updated_at", PROJECT_ITEMS.key).alias("card"))

@@ -2,6 +2,7 @@
 
 import os
 import time
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakelens.plans.tracker_silver import TrackerSilver
 from lakelens.search.hybrid import Collection
+from lakelens.sources.keyed import KeyedTable
 from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import SCHEMAS, read_table, stream_table
 from lakelens.streaming.conversations import BudgetAlerts, MessageStore
@@ -111,6 +113,26 @@ def test_every_request_is_answered_once_across_a_stop(spark, tiny, tmp_path):
     assert_same_table(job.read(), defined(tiny, "stream_search_requests"))
 
 
+def test_cards_are_scanned_only_when_a_group_has_lost_all_that_it_remembers(spark, tmp_path):
+    job = CardStatusCounts(spark, str(tmp_path), remembered=2)
+
+    def deliver(*cards) -> tuple[int, list]:
+        """For cards as (id, day, status): the scans of a whole table, and each status with its size and last day."""
+        batch = table(spark, "raw_project_items", [card(key, None, on, status=status) for key, on, status in cards])
+        with (
+            patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as reads,
+            patch.object(KeyedTable, "read_keys", autospec=True, side_effect=KeyedTable.read_keys) as keyed_reads,
+        ):
+            job.apply(batch, 0)
+        counts = job.read().select("status", "n_items", F.day("last_updated_at").alias("day"))
+        return reads.call_count - keyed_reads.call_count, tuples(counts)
+
+    assert deliver(*((key, key, "new") for key in (2, 3, 4, 5))) == (0, [("new", 4, 5)])
+    assert deliver((5, 6, "done")) == (0, [("done", 1, 6), ("new", 3, 4)])
+    assert deliver((4, 7, "done"), (1, 1, "new")) == (1, [("done", 2, 7), ("new", 3, 3)])
+    assert deliver((4, 8, "new"), (5, 9, "new"), (3, 1, "done")) == (0, [("new", 5, 9)])
+
+
 def test_a_batch_runs_with_adaptive_execution(spark, tmp_path):
     class Probe(CardStatusCounts):
         def apply(self, batch, batch_id):
