@@ -1,22 +1,27 @@
 """Removing lines, paragraphs and passages that the corpus already has.
 
-Texts are cut into units, and only their digests and offsets are grouped. The earliest occurrence of each digest is
-found by an aggregate and looked up with salt, so a line that every document has loads no single task.
+Texts are cut into units, and only their digests and offsets are grouped, in one shuffle. The few units that very many
+documents have stay out of it: their earliest occurrences are found by an aggregate and sent to every task, so a line
+that every document has loads no single one.
 """
 
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelens.llm.batches import in_slices, once_per_worker, readable, strings
 from lakelens.llm.corpus import DOCUMENT, document_key, id_order, identified
 from lakelens.llm.text_units import UNITS, UnitCutter, UnitRules
-from lakelens.operators.joins import salted_lookup, store_for_join
-from lakelens.sources.storage import materialize
+from lakelens.operators.joins import key_sizes, store_for_join
+from lakelens.sources.storage import materialize, materialize_counted
 
-DIGEST = ("high", "low")
+DIGEST = ["high", "low"]
+# A unit is common if it has more occurrences than `COMMON_ROWS`, and than one in `MAX_COMMON_UNITS` of all.
+# So there cannot be more common units than that, which bounds their broadcast.
+COMMON_ROWS = 1000
+MAX_COMMON_UNITS = 400_000
 
 
 def find_repeats(docs: DataFrame, rules: UnitRules = UnitRules(), rank: Column | None = None) -> DataFrame:
@@ -29,13 +34,10 @@ def find_repeats(docs: DataFrame, rules: UnitRules = UnitRules(), rank: Column |
     cutter = once_per_worker(docs.sparkSession, lambda: UnitCutter(rules))
     units = in_slices(lambda texts: cutter()(texts), UNITS, readable("text"))
     ranks = [] if rank is None else [F.struct(rank.isNull().alias("is_null"), rank.alias("value")).alias("rank")]
-    occurrences = materialize(identified(docs, *ranks).select("*", F.inline(units)).drop("text"))
-
+    occurrences = identified(docs, *ranks).select("*", F.inline(units)).drop("text")
     place = F.struct(*(["rank"] if ranks else []), *id_order(), "start", "end")
-    earliest = occurrences.groupBy(*DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
-    earliest = materialize(earliest.where("n_rows > 1"))
     return (
-        salted_lookup(occurrences, earliest, DIGEST, F.struct("doc_id", "start"), sizes=earliest)
+        _with_earliest(occurrences, place)
         .where("not (doc_id <=> first.doc_id and text_hash = first.text_hash and start < first.end)")
         .selectExpr(*DOCUMENT, "start", "end", "first.doc_id as first_doc_id", "first.start as first_start")
     )
@@ -64,6 +66,20 @@ def remove_repeats(docs: DataFrame, rules: UnitRules = UnitRules(), rank: Column
     )
 
 
+def _with_earliest(occurrences: DataFrame, place: Column) -> DataFrame:
+    """Add `first`, the least `place` among the occurrences of the same digest."""
+    occurrences, n_rows = materialize_counted(occurrences)
+    is_common = F.col("n_rows") > max(COMMON_ROWS, n_rows / MAX_COMMON_UNITS)
+    # Half a digest is enough to rule a unit out, and is all that this count shuffles.
+    halves = F.broadcast(materialize(key_sizes(occurrences, ["high"]).where(is_common)))
+    likely = occurrences.join(halves, "high", "left_semi").groupBy(DIGEST)
+    common = likely.agg(F.min(place).alias("first"), F.count("*").alias("n_rows")).where(is_common)
+    common = F.broadcast(materialize(common.drop("n_rows")))
+    rare = occurrences.join(common, DIGEST, "left_anti")
+    rare = rare.withColumn("first", F.min(place).over(Window.partitionBy(DIGEST)))
+    return rare.unionByName(occurrences.join(common, DIGEST))
+
+
 def _cut_out(texts: pa.Array, starts: pa.ListArray, ends: pa.ListArray) -> pa.Array:
     spans = zip(starts.flatten().to_numpy().tolist(), ends.flatten().to_numpy().tolist())
     rests = []

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lakelens.llm import substring_dedup
 from lakelens.llm.substring_dedup import remove_repeats
 from lakelens.llm.text_units import UnitCutter, UnitRules
 from tests.llm.samples import DOCS, ODD_TEXTS, corpus, prose, words
@@ -16,7 +17,9 @@ from tests.support import dicts, table, tuples
 LINES = UnitRules(min_words=2, passage_words=None)
 
 
-def test_lines_go_as_in_a_walk_through_the_corpus(spark):
+@pytest.mark.parametrize("common_rows", [0, 5, substring_dedup.COMMON_ROWS])
+def test_lines_go_as_in_a_walk_through_the_corpus(spark, monkeypatch, common_rows):
+    monkeypatch.setattr(substring_dedup, "COMMON_ROWS", common_rows)
     dice = random.Random(1)
     lines = [" ".join(words(dice.randint(1, 5), n)) for n in range(40)] + ["ﬁn  ÉTÉ", "fin e\u0301te\u0301", "😀 😀"]
     styles = [str.upper, "  {}".format, str]
