@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import partial
 from itertools import pairwise
 from sys import intern
 
@@ -12,10 +12,10 @@ Gain = Callable[[str, str], float]
 # bit n says that the path passes the boundary n characters earlier.
 Path = tuple[str, float, int]
 
+IMPOSSIBLE = -math.inf
 # How far below its worst piece a unigram model scores a character that it does not know.
 UNKNOWN_PENALTY = 10.0
 CACHED_PAIRS = 2**19
-CACHED_TAILS = 2**17
 # Paths are compared this many piece lengths back. They nearly always meet within one.
 TRAIL_PIECES = 4
 
@@ -33,25 +33,43 @@ def merge_gain(scores: Mapping[str, float]) -> Gain:
     (Berglund and van der Merwe, NCMA 2023). Only such steps are allowed, which leaves the one right path.
     """
 
-    @lru_cache(CACHED_PAIRS)
     def gain(before: str, piece: str) -> float:
         symbols = list(before + piece)
         while ranks := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
             _, at = min(ranks)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return 0.0 if symbols == ([before, piece] if before else [piece]) else -math.inf
+        return 0.0 if symbols == ([before, piece] if before else [piece]) else IMPOSSIBLE
 
     return gain
 
 
+class _Memo(dict):
+    """A table that computes what it lacks. Unlike `lru_cache`, it makes no key or link object per entry."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: str):
+        return self.setdefault(key, self._compute(key))
+
+
 class StreamingViterbi:
-    """Finds the best path of pieces; a single character is always a possible piece."""
+    """Finds the best path of pieces; a single character is always a possible piece.
+
+    It remembers the endings of the vocabulary's own strings and the gains of up to `cached_pairs` pairs of pieces,
+    so its memory does not grow with the text that it has seen.
+    """
 
-    def __init__(self, pieces: Iterable[str], gain: Gain):
+    def __init__(self, pieces: Iterable[str], gain: Gain, cached_pairs: int = CACHED_PAIRS):
         self._pieces, self._gain = frozenset(pieces), gain
         self._beginnings = frozenset(piece[:end] for piece in self._pieces for end in range(1, len(piece)))
         self._trail_mask = 2 ** (TRAIL_PIECES * max(map(len, self._pieces))) - 1
-        self._endings = lru_cache(CACHED_TAILS)(self._find_endings)
+        self._known = self._pieces | self._beginnings
+        self._endings = _Memo(self._find_endings)
+        self._gains = _Memo(lambda piece: _Memo(partial(self._find_gain, piece)))
+        self._cached_pairs, self._n_pairs = cached_pairs, 0
 
     def __call__(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield each piece as soon as no further character can change it.
@@ -59,15 +77,18 @@ class StreamingViterbi:
         A path survives while the characters after its end begin some piece, so all survivors end within one piece
         length of the newest character. Where their trails meet, everything before is committed and leaves the window.
         """
-        gain, endings, trail_mask = self._gain, self._endings, self._trail_mask
+        known, endings, gains, trail_mask = self._known, self._endings, self._gains, self._trail_mask
         window: list[Path] = [("", 0.0, 1)]
         unfinished = ""
         for character in characters:
-            unfinished, finished, open_lengths = endings(unfinished + character)
-            top = -math.inf
+            tail = unfinished + character
+            while tail not in known and tail != character:
+                tail = tail[1:]
+            unfinished, finished, open_lengths = endings[tail]
+            top = IMPOSSIBLE
             for piece, length in finished:
                 before, score, trail = window[-length]
-                if (score := score + gain(before, piece)) > top:
+                if (score := score + gains[piece][before]) > top:
                     top, best, shared = score, piece, (trail << length | 1) & trail_mask
                     if not top:
                         break
@@ -80,6 +101,12 @@ class StreamingViterbi:
                 del window[:-n_retained]
         yield from _pieces_to(window, len(window) - 1)
 
+    def _find_gain(self, piece: str, before: str) -> float:
+        self._n_pairs += 1
+        if self._n_pairs % self._cached_pairs == 0:
+            self._gains.clear()
+        return self._gain(before, piece)
+
     def _find_endings(self, tail: str) -> tuple[str, tuple[tuple[str, int], ...], tuple[int, ...]]:
         """Of the tail's endings: the longest that begins a piece, those that are pieces, and how long all begun are."""
         endings = [intern(tail[start:]) for start in range(len(tail))]

@@ -3,6 +3,7 @@
 import random
 from itertools import cycle, islice, product
 from operator import length_hint
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from lakelens.llm import queries
 from lakelens.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
+from lakelens.llm.viterbi import StreamingViterbi, merge_gain
 from lakelens.llm.vocabulary import read_vocabulary, vocabulary_path
 from tests.llm.samples import ODD_TEXTS, corpus, prose
 from tests.support import table, tuples
@@ -73,6 +75,14 @@ def test_the_search_never_lags_more_than_a_few_piece_lengths_behind_its_input():
     assert n_committed == len(text)
 
 
+def test_a_small_cache_of_pairs_costs_work_but_changes_no_piece():
+    scores, text = made_up_scores(), "".join(random.Random(2).choices("▁abc", k=300)) * 3
+    gains = {size: Mock(wraps=merge_gain(scores)) for size in (7, 10**6)}
+    forgetful, retentive = (list(StreamingViterbi(scores, gain, size)(text)) for size, gain in gains.items())
+    assert forgetful == retentive and "".join(retentive) == text
+    assert gains[7].call_count > 2 * gains[10**6].call_count
+
+
 def test_documents_are_encoded_as_by_the_library_and_decode_to_themselves(spark):
     texts = [*ODD_TEXTS, prose(100_000, 1), "a▁b"]
     encoded = encode_documents(corpus(spark, texts, 2), PATH)
