@@ -32,8 +32,8 @@ def find_contamination(
 
     A match is the document's most similar window for an item: `start` and `end` in code points, `item_id`, the
     `distance` of the fingerprints and the `similarity`. Ties go to the nearer fingerprint, then the earlier window.
-    Case, punctuation and spacing do not count. A copy of an item is always found; an edited one is if its fingerprint
-    stays within the radius. A shingle that n of the N items have weighs ln(1 + N / n) / ln(1 + N) in those items, so
+    Case, punctuation and spacing do not count. Every window that reaches the threshold is found, however far its
+    fingerprint has moved. A shingle that n of the N items have weighs ln(1 + N / n) / ln(1 + N) in those items, so
     wording that a whole benchmark shares counts for little.
 
     Items with the same words are one, under their smallest id. Null texts, and items or documents with fewer words

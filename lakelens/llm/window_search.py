@@ -5,6 +5,9 @@ into `N_BLOCKS` blocks. If it lies within `radius` bits of an item's, then some
 `(radius - n) // N_BLOCKS`, and the index lists each item under all those values of each block. So no fingerprint
 within the radius is missed.
 
+An edit can move a fingerprint any number of bits and still leave the window similar enough. Windows beyond the radius
+are therefore found by the shingles that they share with an item, so the similarity alone decides what matches.
+
 Where a bit is set in exactly half of a window's shingles, the last shingle's vote is left out. A window of an even
 size thus has the fingerprint of the odd one below it, and one pass serves both.
 """
@@ -12,6 +15,7 @@ size thus has the fingerprint of the odd one below it, and one pass serves both.
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +31,10 @@ BLOCK_VALUES = 2 ** (64 // N_BLOCKS)
 # Of four bytes that belong to the four blocks of a fingerprint, this keeps bit n of byte n.
 OWN_BLOCK_BITS = 0x08040201
 WINDOWS_AT_ONCE = 30_000
+# The leading bits of a shingle's hash by which most shingles of a text are ruled out before any search.
+SIEVE_BITS = 22
+# Weights are summed as whole multiples of one over this, rounded in the window's favour.
+WEIGHT_STEPS = 2**20
 
 
 class Item(NamedTuple):
@@ -38,7 +46,7 @@ class Item(NamedTuple):
 
 
 class Matching(NamedTuple):
-    """When a window matches an item: within `radius` bits, and with a weighted similarity from `threshold` up."""
+    """A window matches an item from a weighted similarity of `threshold` up. `radius` only says how it is found."""
 
     shingle_words: int = 5
     radius: int = 9
@@ -52,16 +60,17 @@ def normal_words(text: str) -> list[str]:
 
 def similarity(words: Sequence[str], item: Item, shingle_words: int) -> float:
     """The weighted Jaccard similarity of the two bags of shingles."""
-    ours, theirs = (
-        Counter(" ".join(side[at : at + shingle_words]) for at in range(len(side) - shingle_words + 1))
-        for side in (words, item.words)
-    )
+    ours, theirs = (Counter(_shingle_texts(side, shingle_words)) for side in (words, item.words))
     shared, either = (
         sum(n * item.weights.get(shingle, 1.0) for shingle, n in bag.items()) for bag in (ours & theirs, ours | theirs)
     )
     return shared / either
 
 
+def _shingle_texts(words: Sequence[str], shingle_words: int) -> Iterator[str]:
+    return (" ".join(words[at : at + shingle_words]) for at in range(len(words) - shingle_words + 1))
+
+
 def word_hashes(words: Sequence[str]) -> list[int]:
     """A 64-bit hash of each word."""
     return list(map(xxh3_64_intdigest, words))
@@ -120,6 +129,56 @@ class HammingIndex:
         return asked[within], listed[within], distances[within]
 
 
+class ShingleIndex:
+    """Finds all windows that share enough shingles with one of some items to reach a similarity of `threshold`.
+
+    The union of two bags weighs at least as much as the item's, so such a window holds `threshold` of that weight.
+    Up to half of it is granted to every window in place of the item's most widely shared shingles. These need no
+    entries then, so wording that a whole benchmark shares does not pair a text with every item.
+    """
+
+    def __init__(self, items: Sequence[Item], shingle_words: int, threshold: float):
+        self._sizes = np.array([len(item.words) - shingle_words + 1 for item in items], np.int64)
+        self._needed, entries = np.zeros(len(items), np.int64), []
+        for nth, (item, size) in enumerate(zip(items, self._sizes)):
+            hashes = shingle_hashes(np.array(word_hashes(item.words), np.uint64), shingle_words)[:size]
+            weights = np.array([item.weights.get(each, 1.0) for each in _shingle_texts(item.words, shingle_words)])
+            hashes, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+            needed, order = threshold * weights.sum(), np.argsort(weights[firsts])
+            hashes, weights, counts = hashes[order], weights[firsts[order]], counts[order]
+            listed = (weights == 1) | (np.cumsum(weights * counts) > needed / 2)
+            self._needed[nth] = int((needed - (weights * counts)[~listed].sum()) * WEIGHT_STEPS)
+            steps = np.ceil(weights[listed] * WEIGHT_STEPS).astype(np.int32)
+            entries.append((hashes[listed], np.full(len(steps), nth, np.int32), steps))
+        hashes, members, steps = map(np.concatenate, zip(*entries))
+        order = np.argsort(hashes)
+        self._hashes, self._members, self._steps = hashes[order], members[order], steps[order]
+        self._sieve = np.zeros(2**SIEVE_BITS, bool)
+        self._sieve[hashes >> (64 - SIEVE_BITS)] = True
+
+    def windows(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `shingles` the windows begin, and their items' positions in the index. They may run past the end."""
+        at = np.flatnonzero(self._sieve[shingles >> (64 - SIEVE_BITS)])
+        entries = Ragged.of_ranges(*(np.searchsorted(self._hashes, shingles[at], side) for side in ("left", "right")))
+        # Each item has a stretch of places to itself, so that one running sum serves all.
+        stride = len(shingles) + self._sizes.max()
+        places = self._members[entries.values].astype(np.int64) * stride + np.repeat(at, entries.lengths)
+        order = np.argsort(places)
+        places, sums = places[order], np.append(0, np.cumsum(self._steps[entries.values[order]], dtype=np.int64))
+
+        def holds_enough(firsts: np.ndarray) -> np.ndarray:
+            begins, ends = np.searchsorted(places, [firsts, firsts + self._sizes[firsts // stride]])
+            return sums[ends] - sums[begins] >= self._needed[firsts // stride]
+
+        # Of the windows with the same first shared shingle, the one that begins with it holds the most.
+        earliest = places - np.minimum(places % stride, self._sizes[places // stride] - 1)
+        earliest[1:] = np.maximum(earliest[1:], places[:-1] + 1)
+        likely = holds_enough(places)
+        firsts = Ragged.of_ranges(earliest[likely], places[likely] + 1).values
+        listed, windows = np.divmod(firsts[holds_enough(firsts)], stride)
+        return windows, listed
+
+
 class WindowSearch:
     """Gives, for each text, its best match with every item that it has one with."""
 
@@ -131,12 +190,14 @@ class WindowSearch:
         prints = np.array([whole_print(each[:size]) for each, size in zip(shingles, self._sizes)], np.uint64)
         members = {size: np.flatnonzero(_n_voters(self._sizes) == size) for size in np.unique(_n_voters(self._sizes))}
         self._indexes = [(size, at, HammingIndex(prints[at], matching.radius)) for size, at in members.items()]
+        self._prints = prints
+        self._shared = ShingleIndex(items, matching.shingle_words, matching.threshold) if items else None
 
     def __call__(self, texts: pa.Array) -> list[list[dict]]:
         text = Ragged.of_bytes(texts)
         words = self._words(text, follows_space(text.values)).codes
         candidates = defaultdict(set)
-        for found in self._candidates(words):
+        for found in chain(self._near_windows(words), self._sharing_windows(words)):
             for owner, *candidate in zip(*(column.tolist() for column in found)):
                 candidates[owner].add(tuple(candidate))
         return [self._verify(texts[at].as_py(), candidates[at]) if at in candidates else [] for at in range(len(texts))]
@@ -144,7 +205,7 @@ class WindowSearch:
     def _shingles(self, hashes: np.ndarray) -> np.ndarray:
         return shingle_hashes(hashes, self._matching.shingle_words)
 
-    def _candidates(self, words: Ragged) -> Iterator[list[np.ndarray]]:
+    def _near_windows(self, words: Ragged) -> Iterator[list[np.ndarray]]:
         """Columns of text, distance, the window's first word in the text, and item."""
         shingles, n_shingles = self._shingles(words.values), words.lengths - self._matching.shingle_words + 1
         longest = self._sizes.max(initial=0)
@@ -167,6 +228,23 @@ class WindowSearch:
             is_shorter = n_shingles[owners] < self._sizes[items]
             yield [column[is_shorter] for column in (owners, distances, np.zeros_like(owners), items)]
 
+    def _sharing_windows(self, words: Ragged) -> Iterator[list[np.ndarray]]:
+        """The same columns for the windows that share enough shingles with an item, at whatever distance."""
+        if self._shared is None:
+            return
+        shingles, n_shingles = self._shingles(words.values), words.lengths - self._matching.shingle_words + 1
+        for start in range(0, len(shingles), WINDOWS_AT_ONCE):
+            part = shingles[start : start + WINDOWS_AT_ONCE + self._sizes.max()]
+            windows, items = self._shared.windows(part)
+            owners = np.searchsorted(words.offsets, start + windows, "right") - 1
+            firsts, sizes = start + windows - words.offsets[owners], np.minimum(self._sizes[items], n_shingles[owners])
+            fits = (windows < WINDOWS_AT_ONCE) & (sizes > 0) & (firsts + sizes <= n_shingles[owners])
+            if fits.any():
+                walks, windows, items = bit_walks(part), windows[fits], items[fits]
+                rises = walks[windows + _n_voters(sizes[fits])] > walks[windows]
+                prints = np.packbits(rises, bitorder="little").view(np.uint64)
+                yield [owners[fits], np.bitwise_count(prints ^ self._prints[items]), firsts[fits], items]
+
     def _verify(self, text: str, candidates: set[tuple[int, int, int]]) -> list[dict]:
         spans = [found.span() for found in WORD.finditer(text)]
         best: dict[int, dict] = {}

@@ -49,7 +49,7 @@ def test_matches_are_those_of_trying_every_window(monkeypatch):
             for first in range(max(len(own) - len(item.words) + 1, len(own) >= 5)):
                 window = own[first : first + len(item.words)]
                 score = similarity(window, item, 5)
-                if score >= 0.6 and (plain_print(window) != plain_print(item.words)).sum() <= 13:
+                if score >= 0.6:
                     best[item.item_id] = max(score, best.get(item.item_id, 0))
         texts.append(" ".join(own))
         expected.append(best)
@@ -58,6 +58,31 @@ def test_matches_are_those_of_trying_every_window(monkeypatch):
     assert {score == 1 for best in expected for score in best.values()} == {True, False}
 
 
+@pytest.mark.parametrize("n_light", [0, 12, 40])
+def test_the_similarity_alone_decides_under_the_default_settings(monkeypatch, n_light):
+    monkeypatch.setattr(window_search, "WINDOWS_AT_ONCE", 101)
+    dice, items, texts, expected = random.Random(n_light), [], [], []
+    for n, own in enumerate([words(15, 1), words(50, 2), words(59, 3), words(16, 4) * 4]):
+        light = [" ".join(own[at : at + 5]) for at in range(len(own) - 4)][:n_light]
+        items.append(Item(n, own, {shingle: dice.uniform(0.1, 0.9) for shingle in light}))
+    for seed in range(160):
+        passage = list(items[seed % 4].words)
+        at = dice.randrange(len(passage))
+        passage[at : at + 1] = dice.choice([[], ["other"], ["two", "more"]])
+        own, best = [*words(seed % 3 * 7, f"a{seed}"), *passage, *words(seed % 5 * 3, f"b{seed}")], {}
+        for item in items:
+            windows = [own[first:][: len(item.words)] for first in range(max(len(own) - len(item.words) + 1, 1))]
+            scores = [similarity(window, item, 5) for window in windows]
+            if max(scores) >= 0.8:
+                prints = [plain_print(window) for window, score in zip(windows, scores) if score == max(scores)]
+                best[item.item_id] = (max(scores), min((each != plain_print(item.words)).sum() for each in prints))
+        texts.append(" ".join(own))
+        expected.append(best)
+    found = WindowSearch(items, Matching())(pa.array(texts))
+    assert [{m["item_id"]: (m["similarity"], m["distance"]) for m in matches} for matches in found] == expected
+    assert any(distance > Matching().radius for best in expected for _, distance in best.values())
+
+
 def test_a_window_does_not_reach_into_the_next_text_and_an_item_may_be_very_long():
     short, long = words(20, 1), words(40_000, 2)
     texts = [" ".join(each) for each in (short[:10], short[10:], ["first", *long])]
