@@ -18,8 +18,8 @@ BREAKS = {"line": 1, "paragraph": 2}
 class UnitRules:
     """Which units a text has.
 
-    Every line or paragraph, as `kind` says, of at least `min_words` words is a unit. Shorter ones, like a closing
-    brace or a greeting, repeat without being copies.
+    Every line or paragraph, as `kind` says, that is not blank is a unit: boilerplate is often short, and a line in a
+    script without spaces is a single word. To spare short ones, like the closing braces of code, raise `min_words`.
 
     A passage pasted into the middle of a line changes that line's digest. So, unless `passage_words` is None, runs of
     about half as many words are units too. They start at words that the wording around them picks (winnowing:
@@ -28,7 +28,7 @@ class UnitRules:
     """
 
     kind: str = "line"
-    min_words: int = 6
+    min_words: int = 1
     passage_words: int | None = 50
 
     def __post_init__(self):

@@ -17,8 +17,9 @@ from tests.support import dicts, table, tuples
 LINES = UnitRules(min_words=2, passage_words=None)
 
 
+@pytest.mark.parametrize("rules, min_words", [(LINES, 2), (UnitRules(), 1)])
 @pytest.mark.parametrize("common_rows", [0, 5, substring_dedup.COMMON_ROWS])
-def test_lines_go_as_in_a_walk_through_the_corpus(spark, monkeypatch, common_rows):
+def test_lines_go_as_in_a_walk_through_the_corpus(spark, monkeypatch, common_rows, rules, min_words):
     monkeypatch.setattr(substring_dedup, "COMMON_ROWS", common_rows)
     dice = random.Random(1)
     lines = [" ".join(words(dice.randint(1, 5), n)) for n in range(40)] + ["ﬁn  ÉTÉ", "fin e\u0301te\u0301", "😀 😀"]
@@ -30,12 +31,19 @@ def test_lines_go_as_in_a_walk_through_the_corpus(spark, monkeypatch, common_row
         for line in re.finditer(".+\n?", text):
             key = tuple(unicodedata.normalize("NFKC", line[0]).casefold().split())
             first = first_seen.setdefault(key, (doc_id, line.start()))
-            if len(key) < 2 or first == (doc_id, line.start()):
+            if len(key) < min_words or first == (doc_id, line.start()):
                 kept += line[0]
             else:
                 removed.append(dict(start=line.start(), end=line.end(), first_doc_id=first[0], first_start=first[1]))
         expected.append((doc_id, kept, len(text) - len(kept), removed))
-    assert tuples(remove_repeats(corpus(spark, texts), LINES)) == expected
+    assert tuples(remove_repeats(corpus(spark, texts), rules)) == expected
+
+
+def test_short_and_unspaced_lines_go_by_default(spark):
+    # The notice and the Japanese line are made up for the test.
+    page = "All rights reserved.\nHome\n無断転載を禁じます。"
+    kept = remove_repeats(corpus(spark, [page, page, "own\nall rights reserved.\nown\nend"]))
+    assert tuples(kept, "doc_id", "text") == [(0, page), (1, ""), (2, "own\nend")]
 
 
 def test_paragraphs_stay_with_the_best_ranked_document(spark):
@@ -61,7 +69,8 @@ def test_the_units_of_a_text_do_not_depend_on_its_neighbours():
 
 def test_a_passage_within_a_line_goes_and_other_texts_are_unchanged(spark):
     passage, before, after = (" ".join(words(n, n)) for n in (120, 30, 31))
-    texts = [f"{prose(40, 1)} {passage} end", f"{before} {passage} {after}", prose(60_000, 3), *ODD_TEXTS]
+    distinct_lines = "\n".join(dict.fromkeys(prose(60_000, 3).split("\n")))
+    texts = [f"{prose(40, 1)} {passage} end", f"{before} {passage} {after}", distinct_lines, *ODD_TEXTS]
     rows = sorted(dicts(remove_repeats(corpus(spark, texts))), key=lambda row: row["doc_id"])
     cut = rows.pop(1)
     assert cut["text"].startswith(before) and cut["text"].endswith(after)
