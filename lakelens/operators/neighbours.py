@@ -55,7 +55,7 @@ def exact_neighbours(
     shared = queries.sparkSession.sparkContext.broadcast(few)
     schema = _pair_schema(queries, points, match)
     pairs = points.mapInArrow(lambda batches: _contenders(shared.value, batches, match, schema), schema)
-    return _ranked(pairs, match)
+    return ranked(pairs, match)
 
 
 def neighbours_in_cells(
@@ -71,7 +71,7 @@ def neighbours_in_cells(
     queries, points = tiled(queries, points, "cell", match.query_id, match.point_id, tile_side)
     # Fresh column identities let both sides come from one table.
     tiles = queries.toDF(*queries.columns).groupBy("cell", *TILE).cogroup(points.groupBy("cell", *TILE))
-    return _ranked(tiles.applyInArrow(score_tile, schema), match)
+    return ranked(tiles.applyInArrow(score_tile, schema), match)
 
 
 def approximate_neighbours(queries: DataFrame, points: DataFrame, match: Match) -> DataFrame:
@@ -93,7 +93,7 @@ def approximate_neighbours(queries: DataFrame, points: DataFrame, match: Match)
 
     depth, best = FIRST_PROBES, visit(0, FIRST_PROBES)
     while depth < len(centres):
-        best, n_found = materialize_counted(_ranked(best.unionByName(visit(depth, 2 * depth)), match))
+        best, n_found = materialize_counted(ranked(best.unionByName(visit(depth, 2 * depth)), match))
         depth *= 2
         if best.where(F.col("depth") == depth).count() <= MAX_REPLACED_SHARE * n_found:
             break
@@ -106,7 +106,8 @@ def _pair_schema(queries: DataFrame, points: DataFrame, match: Match) -> StructT
     return StructType(fields).add("score", "double").toNullable()
 
 
-def _ranked(pairs: DataFrame, match: Match) -> DataFrame:
+def ranked(pairs: DataFrame, match: Match) -> DataFrame:
+    """The best `k` of each query's scored pairs, with their `rank`."""
     return top_per_group(pairs, [match.query_id], [F.desc("score"), match.point_id], match.k)
 
 

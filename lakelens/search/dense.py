@@ -82,23 +82,43 @@ class DenseIndex:
     ) -> DataFrame:
         """As `dense_hits`, but looking only into the cells nearest to each request, at the chunks that `only` keeps.
 
-        A request goes on to further cells until it has seen `candidates_per_hit` eligible chunks for each
-        hit that it wants, so a narrow filter costs little recall.
+        A request starts with `min_cells` cells, or as many more as hold `candidates_per_hit` eligible chunks for each
+        hit that it wants, so a narrow filter costs little recall. It then doubles its cells until its own hits settle
+        or no cell is left, so it follows a large topic through all the cells that the topic spans.
         """
         queries, centres = _queries(requests), self.centres()
         by_nearness = nearest_centres(self.spark, directions(centres), len(centres))
         sizes = self.spark.read.schema(CELL_SIZES).parquet(f"{self.path}/sizes")
         up_to_here = Window.partitionBy("request_id").orderBy("position")
+        is_first = (F.col("position") < min_cells) | (F.col("seen") < F.col("prefetch") * candidates_per_hit)
         probes = materialize(
             queries.select("request_id", "prefetch", F.posexplode(by_nearness).alias("position", "cell"))
             .join(count_eligible(queries, sizes, ["cell"]), ["request_id", "cell"])
             .withColumn("seen", F.sum("n_eligible").over(up_to_here) - F.col("n_eligible"))
-            .where((F.col("position") < min_cells) | (F.col("seen") < F.col("prefetch") * candidates_per_hit))
-            .select("request_id", "cell")
+            .withColumn("nth", F.row_number().over(up_to_here))
+            .withColumn("n_first", F.greatest(F.count_if(is_first).over(up_to_here), F.lit(1)))
+            .select("request_id", "cell", (F.col("nth") / F.col("n_first")).alias("depth"))
         )
-        cells = [cell for (cell,) in probes.select("cell").distinct().collect()]
-        points = only(self.vectors.read().where(F.col("cell").isin(cells)))
-        return _hits(neighbours.neighbours_in_cells(queries.join(probes, "request_id"), points, BEST_CHUNKS))
+        vectors = self.vectors.read()
+
+        # Depths are multiples of the number of cells that a request starts with.
+        def visit(unsettled: DataFrame, skipped: int, depth: int) -> DataFrame:
+            due = unsettled.where((F.col("depth") > skipped) & (F.col("depth") <= depth)).drop("depth")
+            cells = [cell for (cell,) in due.select("cell").distinct().collect()]
+            points = only(vectors.where(F.col("cell").isin(cells)))
+            found = neighbours.neighbours_in_cells(queries.join(due, "request_id"), points, BEST_CHUNKS)
+            return found.withColumn("depth", F.lit(depth))
+
+        depth, best, unsettled = 1, visit(probes, 0, 1), probes
+        while not unsettled.where(F.col("depth") > depth).isEmpty():
+            merged = neighbours.ranked(best.unionByName(visit(unsettled, depth, 2 * depth)), BEST_CHUNKS)
+            best = materialize(merged.where(F.col("rank") <= F.col("prefetch")))
+            depth *= 2
+            # Counting the hits that stayed keeps a request going while `only` leaves its list short.
+            stayed = best.where(F.col("depth") < depth).groupBy("request_id", "prefetch").count()
+            settled = stayed.where(F.col("count") >= (1 - neighbours.MAX_REPLACED_SHARE) * F.col("prefetch"))
+            unsettled = probes.join(settled, "request_id", "left_anti")
+        return _hits(best)
 
 
 def related_documents(chunks: DataFrame, k: int = 5, dim: int = DENSE_DIM) -> DataFrame:
