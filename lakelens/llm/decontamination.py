@@ -36,8 +36,9 @@ def find_contamination(
     fingerprint has moved. A shingle that n of the N items have weighs ln(1 + N / n) / ln(1 + N) in those items, so
     wording that a whole benchmark shares counts for little.
 
-    Items with the same words are one, under their smallest id. Null texts, and items or documents with fewer words
-    than a shingle, match nothing. Repeated rows are one document and give one row.
+    Items with the same words are one, under their smallest id. In scripts without spaces, each character is a word.
+    An item with fewer words than a shingle matches wherever all of them stand in a row, however common they are.
+    Null texts, and items or documents without a word, match nothing. Repeated rows are one document and give one row.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = identified(docs)
@@ -69,9 +70,9 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     words = in_slices(split, "array<string>", readable("text")).alias("words")
     distinct = benchmark.select("item_id", words).groupBy("words").agg(F.min("item_id").cast("long").alias("item_id"))
     items, n_items = materialize_counted(
-        distinct.where(F.size("words") >= shingle_words).withColumn("item", F.monotonically_increasing_id())
+        distinct.where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id())
     )
-    starts = F.sequence(F.lit(1), F.size("words") - shingle_words + 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
     own = F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice("words", at, shingle_words), " ")))
     shingles = items.select("item", F.explode(own).alias("shingle"))
     weight = F.log1p(n_items / F.col("count")) / F.log1p(F.lit(n_items))

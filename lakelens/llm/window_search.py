@@ -25,7 +25,9 @@ from xxhash import xxh3_64_intdigest
 
 from lakelens.llm.batches import ChunkEncoder, Ragged, follows_space, shingle_hashes
 
-WORD = regex.compile(r"\w+")
+# The characters of scripts that put no spaces between words. Each is a word, with the marks that follow it.
+UNSPACED = r"[\w&&[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Bopomofo}\p{Yi}\p{Javanese}\p{Balinese}\p{lb=Complex_Context}]]"
+WORD = regex.compile(rf"[\w--{UNSPACED}]+|{UNSPACED}[\p{{M}}\uff9e\uff9f]*", regex.V1)
 N_BLOCKS = 4
 BLOCK_VALUES = 2 ** (64 // N_BLOCKS)
 # Of four bytes that belong to the four blocks of a fingerprint, this keeps bit n of byte n.
@@ -54,12 +56,13 @@ class Matching(NamedTuple):
 
 
 def normal_words(text: str) -> list[str]:
-    """The runs of letters and digits, after NFKC and case folding."""
+    """The runs of letters and digits, and the single characters of unspaced scripts, after NFKC and case folding."""
     return [unicodedata.normalize("NFKC", word).casefold() for word in WORD.findall(text)]
 
 
 def similarity(words: Sequence[str], item: Item, shingle_words: int) -> float:
-    """The weighted Jaccard similarity of the two bags of shingles."""
+    """The weighted Jaccard similarity of the two bags of shingles. An item shorter than a shingle is one shingle."""
+    shingle_words = min(shingle_words, len(item.words))
     ours, theirs = (Counter(_shingle_texts(side, shingle_words)) for side in (words, item.words))
     shared, either = (
         sum(n * item.weights.get(shingle, 1.0) for shingle, n in bag.items()) for bag in (ours & theirs, ours | theirs)
@@ -180,22 +183,36 @@ class ShingleIndex:
 
 
 class WindowSearch:
-    """Gives, for each text, its best match with every item that it has one with."""
+    """Gives, for each text, its best match with every item that it has one with. Items have at least one word."""
 
     def __init__(self, items: Sequence[Item], matching: Matching):
-        self._items, self._matching = items, matching
         self._words = ChunkEncoder(lambda chunks: map(word_hashes, map(normal_words, chunks)), np.uint64)
+        groups = defaultdict(list)
+        for item in items:
+            groups[min(len(item.words), matching.shingle_words)].append(item)
+        self._searches = [_ItemSearch(group, matching._replace(shingle_words=n)) for n, group in groups.items()]
+
+    def __call__(self, texts: pa.Array) -> list[list[dict]]:
+        text = Ragged.of_bytes(texts)
+        words = self._words(text, follows_space(text.values)).codes
+        found = [search(texts, words) for search in self._searches]
+        return [[match for matches in found for match in matches[at]] for at in range(len(texts))]
+
+
+class _ItemSearch:
+    """The search for one or more items, none of them shorter than a shingle."""
+
+    def __init__(self, items: Sequence[Item], matching: Matching):
+        self._items, self._matching = items, matching
         self._sizes = np.array([len(item.words) - matching.shingle_words + 1 for item in items], np.int64)
         shingles = (self._shingles(np.array(word_hashes(item.words), np.uint64)) for item in items)
         prints = np.array([whole_print(each[:size]) for each, size in zip(shingles, self._sizes)], np.uint64)
         members = {size: np.flatnonzero(_n_voters(self._sizes) == size) for size in np.unique(_n_voters(self._sizes))}
         self._indexes = [(size, at, HammingIndex(prints[at], matching.radius)) for size, at in members.items()]
         self._prints = prints
-        self._shared = ShingleIndex(items, matching.shingle_words, matching.threshold) if items else None
+        self._shared = ShingleIndex(items, matching.shingle_words, matching.threshold)
 
-    def __call__(self, texts: pa.Array) -> list[list[dict]]:
-        text = Ragged.of_bytes(texts)
-        words = self._words(text, follows_space(text.values)).codes
+    def __call__(self, texts: pa.Array, words: Ragged) -> list[list[dict]]:
         candidates = defaultdict(set)
         for found in chain(self._near_windows(words), self._sharing_windows(words)):
             for owner, *candidate in zip(*(column.tolist() for column in found)):
@@ -230,8 +247,6 @@ class WindowSearch:
 
     def _sharing_windows(self, words: Ragged) -> Iterator[list[np.ndarray]]:
         """The same columns for the windows that share enough shingles with an item, at whatever distance."""
-        if self._shared is None:
-            return
         shingles, n_shingles = self._shingles(words.values), words.lengths - self._matching.shingle_words + 1
         for start in range(0, len(shingles), WINDOWS_AT_ONCE):
             part = shingles[start : start + WINDOWS_AT_ONCE + self._sizes.max()]

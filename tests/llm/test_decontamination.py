@@ -99,13 +99,30 @@ def test_leaks_are_placed_and_weighted_whatever_the_blocks(spark, block_words):
     texts = [f"😀 {restyled}!", f"{prose(80_000, 1)} {first}", first.replace("answer", "skip"), opening, *ODD_TEXTS]
     found = find_contamination(corpus(spark, texts), benchmark, block_words=block_words)
     rows = tuples(found, "doc_id", "contaminated", "matches")
-    assert [contaminated for _, contaminated, _ in rows] == [n < 3 for n in range(len(texts))]
-    # Both items have the shingle that the third text changes, so it weighs ln 2 / ln 3 beside the other 70.
-    edited = pytest.approx(70 / (70 + 1 + math.log(2) / math.log(3)))
+    assert [contaminated for _, contaminated, _ in rows] == [n < 3 or text == "Two  words" for n, text in enumerate(texts)]
+    # Two of three items have the shingle that the third text changes, so it weighs ln 2.5 / ln 4 beside the other 70.
+    edited = pytest.approx(70 / (70 + 1 + math.log(2.5) / math.log(4)))
     assert [(m["item_id"], m["start"], m["end"], m["similarity"]) for _, _, matches in rows for m in matches] == [
         (None, 2, 2 + len(restyled), 1.0),
         (1, len(texts[1]) - len(first), len(texts[1]), 1.0),
         (1, 0, len(texts[2]), edited),
+        (2, 0, len("Two  words"), 1.0),
+    ]
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["Name the capital", "Zyx", "水在多少度沸腾，为什么？", "ガスはどこですか", "น้ำเดือดที่กี่องศา", "?!"]
+    texts = ["so NAME the, capital now", "zyx", f"请问{items[2]}谢谢", "あのｶﾞｽはどこですかね", f"ถามว่า{items[4]}ครับ"]
+    clean = ["name the", "capital zyxw", "水在哪里？", "?!"]
+    found = find_contamination(corpus(spark, texts + clean), table(spark, ITEMS, enumerate(items)))
+    rows = tuples(found, "doc_id", "matches")
+    assert [(n, m["item_id"], (texts + clean)[n][m["start"] : m["end"]]) for n, matches in rows for m in matches] == [
+        (0, 0, "NAME the, capital"),
+        (1, 1, "zyx"),
+        (2, 2, items[2][:-1]),
+        (3, 3, "ｶﾞｽはどこですか"),
+        (4, 4, items[4]),
     ]
 
 
