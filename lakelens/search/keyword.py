@@ -2,8 +2,10 @@
 
 No term is dropped for being common. Postings are partitioned by what they point to, not by term, and the
 requests' terms are broadcast when they measure small, so each task sums its scores and keeps only the best.
+The number of tasks follows the number of matches, which can be far larger than the postings' bytes suggest.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +23,8 @@ from lakelens.sources.tables import PartitionedTable
 CHUNK = ("chunk_uid", "doc_uid")
 POSTINGS = "chunk_uid string, doc_uid string, repo string, doc_type string, term_index int, weight double, bucket int"
 TERM_BUCKETS = 64
+# A task holds one sum for each request and target that it matches, so this bounds its memory.
+MATCHES_PER_TASK = 500_000
 _REQUEST = ("request_id", "top_k", "prefetch")
 
 
@@ -36,8 +40,7 @@ def with_sparse_vector(rows: DataFrame, text: Column | str = "chunk_text") -> Da
 
 def postings(rows: DataFrame, target: Sequence[str] = CHUNK) -> DataFrame:
     """One row per term of each row's `sparse_vector`, with its `weight`. The first `target` names the row."""
-    vectors = rows.select(*target, *FILTERS.values(), "sparse_vector")
-    return _each_term(vectors.repartition(target[0]), "weight")
+    return _each_term(rows.select(*target, *FILTERS.values(), "sparse_vector"), "weight")
 
 
 def _request_terms(requests: DataFrame) -> DataFrame:
@@ -57,11 +60,34 @@ def _best(matches: DataFrame, target: Sequence[str], score: Column, limit: str,
     return hits.select("request_id", "rank", *target, "score", "top_k", "prefetch")
 
 
+def _matches(terms: DataFrame, index: DataFrame, key: str, is_stored: bool) -> DataFrame:
+    """Every posting with every request that has its term, partitioned by `key` into tasks of a fixed size."""
+    # There cannot be more distinct terms than the hash has values.
+    demand = F.broadcast(terms.groupBy("term_index").agg(F.count("*").alias("n_requests")))
+    wanted = index.join(demand, "term_index")
+    if not is_stored:
+        wanted = materialize(wanted)
+    n_matches = wanted.agg(F.sum("n_requests")).first()[0] or 0
+    n_tasks = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(n_matches / MATCHES_PER_TASK))
+    wanted, marked = wanted.drop("n_requests"), broadcast_if_small(terms)
+    if marked is terms:
+        # Without a broadcast the join partitions by term, so its result is what has to be dealt out.
+        return wanted.join(terms, "term_index").repartition(n_tasks, key)
+    return wanted.repartition(n_tasks, key).join(marked, "term_index")
+
+
 def sparse_hits(
-    requests: DataFrame, index: DataFrame, target: Sequence[str] = CHUNK, limit: str = "prefetch"
+    requests: DataFrame,
+    index: DataFrame,
+    target: Sequence[str] = CHUNK,
+    limit: str = "prefetch",
+    is_stored: bool = False,
 ) -> DataFrame:
-    """The best eligible targets in `index`, a table of postings, by inner product of term frequencies."""
-    matches = index.join(broadcast_if_small(_request_terms(requests)), "term_index")
+    """The best eligible targets in `index`, a table of postings, by inner product of term frequencies.
+
+    The postings asked for are read twice. Unless the index `is_stored`, they are set aside for that first.
+    """
+    matches = _matches(materialize(_request_terms(requests)), index, target[0], is_stored)
     return _best(matches, target, F.col("weight") * F.col("query_weight"), limit, F.col("score"))
 
 
@@ -119,7 +145,7 @@ class KeywordIndex:
         """
         terms = sorted(term for (term,) in _request_terms(requests).select("term_index").distinct().collect())
         wanted = _is_among("bucket", {term % TERM_BUCKETS for term in terms}) & _is_among("term_index", terms)
-        return sparse_hits(requests, only(self._postings.read().where(wanted)).drop("bucket").repartition(CHUNK[0]))
+        return sparse_hits(requests, only(self._postings.read().where(wanted)).drop("bucket"), is_stored=True)
 
     def term_statistics(self) -> DataFrame:
         """Per term: its chunks and documents, its total and greatest weight, and where that is."""

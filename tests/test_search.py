@@ -1,9 +1,11 @@
 """Search on a few hand-made chunks with two-dimensional vectors."""
 
 import re
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakelens.search import dense, evaluation, hybrid, keyword, queries, requests
 from lakelens.search.hybrid import Collection, Weights
@@ -75,6 +77,24 @@ def test_only_the_best_pairs_of_a_task_are_shuffled(spark, tiny, search):
     assert "row_number(), 50, Partial" in plan
 
 
+@pytest.mark.parametrize("is_indexed, is_broadcast", [(False, True), (True, True), (False, False)])
+def test_a_word_of_every_chunk_and_request_is_summed_in_tasks_of_a_fixed_size(
+    spark, tmp_path, monkeypatch, is_indexed, is_broadcast
+):
+    monkeypatch.setattr(keyword, "MATCHES_PER_TASK", 1000, raising=False)
+    if not is_broadcast:
+        monkeypatch.setattr(keyword, "broadcast_if_small", lambda rows: rows)
+    collection = Collection.of(chunks_of(spark, *((f"d{n:04}#0", "spf", None) for n in range(2000))), 2)
+    if is_indexed:
+        collection = collection.with_keyword_index(str(tmp_path))
+    asked = requests.accepted(requests.validate(asking(spark, *[{"top_k": 1}] * 20), 2))
+    with patch.object(keyword, "_best", wraps=keyword._best) as best:
+        hits = tuples(collection.sparse_hits(asked), "request_id", "rank", "chunk_uid", "score")
+    assert hits == [(request, n + 1, f"d{n:04}#0", 1.0) for request in range(20) for n in range(3)]
+    per_task = dict(tuples(best.call_args.args[0].groupBy(F.spark_partition_id()).count())).values()
+    assert sum(per_task) == 20 * 2000 and max(per_task) <= 2000
+
+
 def test_the_stored_keyword_index_gives_the_same_hits(spark, small, tmp_path):
     vectors = keyword.with_sparse_vector(read_table(spark, small, "chunk_vectors"))
     keyword.KeywordIndex(spark, str(tmp_path)).build(vectors)
