@@ -1,10 +1,14 @@
 """Checks on dense vectors, and their conversion between Arrow and numpy."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakelens.functions.batches import slices
+
 DENSE_DIM = 1024
 # The most vectors that numpy compares at once, which bounds the memory of a task.
 BLOCK_ROWS = 2048
@@ -23,9 +27,9 @@ def packed(vector: Column | str, unit_length: bool = False) -> Column:
     """A usable vector as its raw floats, which Spark stores and moves whole instead of value by value."""
 
     @F.arrow_udf("binary")
-    def pack(vectors: pa.Array) -> pa.Array:
-        matrix = directions(to_matrix(vectors)) if unit_length else to_matrix(vectors)
-        return pa.array([row.tobytes() for row in matrix.astype(PACKED_FLOAT)], pa.binary())
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for matrix in map(to_matrix, slices(batches)):
+            yield packed_rows(directions(matrix) if unit_length else matrix)
 
     return pack(vector)
 
@@ -51,3 +55,8 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow list array of the same element type."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def packed_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as packed vectors."""
+    return pa.array([row.tobytes() for row in matrix.astype(PACKED_FLOAT, copy=False)], pa.binary())

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakelens.functions.batches import use_small_batches
 from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector, packed, to_matrix
 from lakelens.operators import neighbours
 from lakelens.operators.clustering import cells_for, fit_centres, nearest_centres
@@ -57,6 +58,7 @@ class DenseIndex:
 
     def build(self, chunks: DataFrame, n_cells: int | None = None) -> "DenseIndex":
         """Index every usable vector. By default the number of cells grows with the root of their number."""
+        use_small_batches(chunks.sparkSession)
         points, n_points = materialize_counted(_points(chunks, self.dim).withColumn("vector", packed("vector")))
         centres = fit_centres(points, n_points, n_cells or cells_for(n_points))
         if centres is None:
@@ -127,6 +129,7 @@ def related_documents(chunks: DataFrame, k: int = 5, dim: int = DENSE_DIM) -> Da
     Copies of a vector are searched for once. Only their first k + 1 can ever be an answer, as ties go to the
     smaller name, so a flood of copies costs no more than a handful.
     """
+    use_small_batches(chunks.sparkSession)
     firsts = first_per_key(
         chunks.where(is_usable_vector("dense_vector", dim)), ["doc_uid"], ["chunk_index", "chunk_uid"]
     )
