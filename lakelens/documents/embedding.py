@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import TOKEN_CHARACTER
-from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector
+from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector, packed_rows
 
 Encode = Callable[[list[str]], Sequence[Sequence[float]]]
 
 MAX_WORD_MODEL_BYTES = 256 * 1024 * 1024
+# A vector is many times larger than a short text, so a batch of texts is answered in parts of about this many.
+VECTORS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,20 @@ class Encoder:
     attempts: int = 3
     wait_seconds: float = 0.5
 
-    def dense_vector(self, text: Column | str) -> Column:
-        """The text's embedding. Null text counts as empty."""
+    def dense_vector(self, text: Column | str, packed: bool = False) -> Column:
+        """The text's embedding, as an array or as its `packed` floats. Null text counts as empty."""
+        at_once = max(VECTORS_AT_ONCE // self.batch_size, 1) * self.batch_size
+        to_arrow = packed_rows if packed else from_matrix
 
-        @F.arrow_udf("array<float>")
+        @F.arrow_udf("binary" if packed else "array<float>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = self.load()
             for batch in batches:
-                texts = batch.to_pylist()
-                starts = range(0, len(texts), self.batch_size)
-                parts = [self._call(encode, texts[start : start + self.batch_size]) for start in starts]
-                yield from_matrix(np.concatenate(parts))
+                for first in range(0, len(batch), at_once):
+                    texts = batch.slice(first, at_once).to_pylist()
+                    starts = range(0, len(texts), self.batch_size)
+                    parts = [self._call(encode, texts[start : start + self.batch_size]) for start in starts]
+                    yield to_arrow(np.concatenate(parts))
 
         # Otherwise the optimizer may call the model again for a filter on its result.
         return embed.asNondeterministic()(F.coalesce(text, F.lit("")))

@@ -34,6 +34,23 @@ def packed(vector: Column | str, unit_length: bool = False) -> Column:
     return pack(vector)
 
 
+def unpacked(vector: Column | str) -> Column:
+    """A packed vector as an array of floats again."""
+
+    @F.arrow_udf("array<float>")
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in slices(batches):
+            rows = [None if raw is None else np.frombuffer(raw, PACKED_FLOAT) for raw in part.to_pylist()]
+            yield pa.array(rows, pa.list_(pa.float32()))
+
+    return unpack(vector)
+
+
+def packed_size(vector: Column | str) -> Column:
+    """The number of values in a packed vector."""
+    return (F.octet_length(vector) / np.dtype(PACKED_FLOAT).itemsize).cast("int")
+
+
 def directions(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1; a zero row stays as it is."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

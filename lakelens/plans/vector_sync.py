@@ -4,11 +4,12 @@ import logging
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.documents.embedding import Encoder
 from lakelens.functions.text import sparse_vector
+from lakelens.functions.vectors import packed, packed_size, unpacked
 from lakelens.operators.joins import key_filter
 from lakelens.plans.tracker_gold import TrackerGold
 from lakelens.search.dense import DenseIndex
@@ -28,9 +29,11 @@ from lakelens.sources.storage import (
 log = logging.getLogger(__name__)
 
 SYNC_STATE = "chunk_uid string, doc_uid string, text_hash binary, embed_model string, synced_on date"
+# Parquet writes an array value by value, which takes longer than computing it, so a sync fills `packed_vector`.
+# Rows that were stored with a `dense_vector` instead stay valid.
 COLLECTION = (
     f"{SYNC_STATE}, repo string, doc_type string, chunk_index bigint, "
-    "dense_vector array<float>, sparse_vector struct<indices array<int>, weights array<double>>"
+    "dense_vector array<float>, sparse_vector struct<indices array<int>, weights array<double>>, packed_vector binary"
 )
 PROGRESS = "embed_model string, chunks_version int, collection_version int"
 # A vector is many times larger than a short text, so tasks are sized by rows rather than by input bytes.
@@ -45,10 +48,16 @@ class VectorStore:
     def __init__(self, spark: SparkSession, location: str, dataset: str):
         self.spark = spark
         folder = f"{location}/{dataset}"
-        self.collection = KeyedTable(spark, f"{folder}/vector_collection", COLLECTION, ["chunk_uid"])
+        self.collection = KeyedTable(
+            spark, f"{folder}/vector_collection", COLLECTION, ["chunk_uid"], compression="zstd"
+        )
         self.state = KeyedTable(spark, f"{folder}/vector_sync_state", SYNC_STATE, ["chunk_uid"])
         self._progress = KeyedTable(spark, f"{folder}/vector_sync_progress", PROGRESS, ["embed_model"])
 
+    def vectors(self) -> DataFrame:
+        """The collection with every `dense_vector` as an array of floats."""
+        return _in_one_form(self.collection.read(), F.col("dense_vector"), unpacked("packed_vector"))
+
     def pending(self, chunks: DataFrame, model_name: str, in_scope: Transform = lambda rows: rows) -> DataFrame:
         """The `chunk_uid`s that are out of step, with an `action`: new, changed or deleted. Reads no text."""
         synced = self.state.read(only=in_scope).selectExpr("chunk_uid", "text_hash as synced_hash", "embed_model")
@@ -110,7 +119,7 @@ class VectorStore:
         dense, sparse = self._indexes(self.collection.version(), dim)
         if not dense.is_built():
             sparse.build(self.collection.read())
-            dense.build(self.collection.read())
+            dense.build(_all_packed(self.collection.read()))
 
     def search(
         self, requests: DataFrame, chunks: DataFrame, encoder: Encoder, weights: Weights = DEFAULT_WEIGHTS
@@ -129,7 +138,7 @@ class VectorStore:
         """The chunks with the sizes of their stored vectors, and whether those are of the present text."""
         sizes = self.collection.read().select(
             "chunk_uid",
-            F.array_size("dense_vector").alias("dense_dim"),
+            F.coalesce(packed_size("packed_vector"), F.array_size("dense_vector")).alias("dense_dim"),
             F.array_size("sparse_vector.indices").alias("sparse_terms"),
         )
         synced = self.state.read().select("chunk_uid", F.col("text_hash").alias("synced_hash"))
@@ -144,11 +153,12 @@ class VectorStore:
         begun = map(int, partition_values(self.spark, f"{self.collection.path}/indexes", "version"))
         version = next((v for v in sorted(begun, reverse=True) if self._indexes(v, dim)[0].is_built()), None)
         if version is None:
-            return Collection.of(chunks, dim, self.collection.read())
+            return Collection.of(chunks, dim, _all_packed(self.collection.read()))
         indexed = Collection.indexed(chunks, *self._indexes(version, dim))
         if version == self.collection.version():
             return indexed
-        return indexed.amended(self.collection.keys_changed_since(version), self.collection.current_since(version))
+        recent = _all_packed(self.collection.current_since(version))
+        return indexed.amended(self.collection.keys_changed_since(version), recent)
 
     def _indexes(self, version: int, dim: int) -> tuple[DenseIndex, KeywordIndex]:
         folder = f"{self.collection.path}/indexes/version={version}"
@@ -158,10 +168,22 @@ class VectorStore:
         self.state.follow(self.collection, lambda vectors: vectors)
 
 
+def _in_one_form(stored: DataFrame, from_array: Column, from_packed: Column) -> DataFrame:
+    """Stored rows with one `dense_vector`. Each form has its own branch, so only rows to convert go through Python."""
+    arrays = stored.where(F.isnotnull("dense_vector")).withColumn("dense_vector", from_array)
+    others = stored.where(F.isnull("dense_vector")).withColumn("dense_vector", from_packed)
+    return others.union(arrays).drop("packed_vector")
+
+
+def _all_packed(stored: DataFrame) -> DataFrame:
+    return _in_one_form(stored, packed("dense_vector"), F.col("packed_vector"))
+
+
 def _with_vectors(chunks: DataFrame, encoder: Encoder, run_date: date) -> DataFrame:
     return chunks.withColumns(
         {
-            "dense_vector": encoder.dense_vector("chunk_text"),
+            "dense_vector": F.lit(None),
+            "packed_vector": encoder.dense_vector("chunk_text", packed=True),
             "sparse_vector": sparse_vector("chunk_text"),
             "embed_model": F.lit(encoder.name),
             "synced_on": F.lit(run_date),

@@ -37,7 +37,7 @@ def create_views(spark: SparkSession, locations: Locations, dataset: str, as_of:
         "gold_item_details": gold.details.read(),
         "gold_item_timelines": gold.timelines.read(),
         "gold_serving_items": gold.serving_items.read(),
-        "gold_vector_collection": vectors.collection.read(),
+        "gold_vector_collection": vectors.vectors(),
         "gold_vector_sync_state": vectors.state.read(),
     }
     for name, rows in views.items():

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelens.functions.batches import use_small_batches
-from lakelens.functions.vectors import DENSE_DIM, directions, from_matrix, is_usable_vector, packed, to_matrix
+from lakelens.functions.vectors import (
+    DENSE_DIM,
+    directions,
+    from_matrix,
+    is_usable_vector,
+    packed,
+    packed_size,
+    to_matrix,
+)
 from lakelens.operators import neighbours
 from lakelens.operators.clustering import cells_for, fit_centres, nearest_centres
 from lakelens.operators.joins import salted_lookup
@@ -28,9 +36,12 @@ def _queries(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "top_k", "prefetch", *FILTERS, F.col("dense_vector").alias("vector"))
 
 
-def _points(chunks: DataFrame, dim: int) -> DataFrame:
-    usable = chunks.where(is_usable_vector("dense_vector", dim))
-    return usable.select("chunk_uid", "doc_uid", *FILTERS.values(), F.col("dense_vector").alias("vector"))
+def _points(chunks: DataFrame, dim: int, pack: bool = False) -> DataFrame:
+    """The chunks with a usable vector. The values of one that comes packed were checked before it was packed."""
+    is_packed = dict(chunks.dtypes)["dense_vector"] == "binary"
+    usable = chunks.where(packed_size("dense_vector") == dim if is_packed else is_usable_vector("dense_vector", dim))
+    vector = packed("dense_vector") if pack and not is_packed else F.col("dense_vector")
+    return usable.select("chunk_uid", "doc_uid", *FILTERS.values(), vector.alias("vector"))
 
 
 def _hits(ranked: DataFrame) -> DataFrame:
@@ -59,7 +70,7 @@ class DenseIndex:
     def build(self, chunks: DataFrame, n_cells: int | None = None) -> "DenseIndex":
         """Index every usable vector. By default the number of cells grows with the root of their number."""
         use_small_batches(chunks.sparkSession)
-        points, n_points = materialize_counted(_points(chunks, self.dim).withColumn("vector", packed("vector")))
+        points, n_points = materialize_counted(_points(chunks, self.dim, pack=True))
         centres = fit_centres(points, n_points, n_cells or cells_for(n_points))
         if centres is None:
             centres = np.zeros((1, self.dim))

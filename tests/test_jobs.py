@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelens import cli
-from lakelens.documents.embedding import HASHING_ENCODER
+from lakelens.documents.embedding import HASHING_ENCODER, hashed_words
 from lakelens.functions.times import Period
 from lakelens.functions.vectors import directions
 from lakelens.operators.joins import key_filter
@@ -137,6 +137,37 @@ def test_the_indexes_stay_in_use_after_a_sync_and_hide_nothing_of_it(spark, tmp_
     assert hits == [(1, "added", 1.8), (2, "edited", 1.4), (3, "same", 1.0)]
 
 
+def synced_chunks(store: VectorStore, texts: dict):
+    chunks = table(store.spark, "chunk_vectors", [(uid, uid, "o/r", "PR", 0, texts[uid], None) for uid in texts])
+    chunks = chunks.withColumn("text_hash", F.unhex(F.md5("chunk_text")))
+    store.sync(chunks, HASHING_ENCODER, RUN_DATE)
+    return chunks
+
+
+def test_a_vector_is_stored_as_one_value_and_read_back_exactly(spark, tmp_path):
+    store, texts = VectorStore(spark, str(tmp_path), "d"), {f"c{n:02}": f"spf {n}" for n in range(30)}
+    synced_chunks(store, texts)
+    expected = hashed_words(list(texts.values())).astype(np.float32).tolist()
+    files = [pq.read_metadata(path) for path in Path(store.collection.path).rglob("part-*")]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert 0 < sum(group.column(n).num_values for group in groups for n in range(group.num_columns)) < 20 * len(texts)
+    assert tuples(store.vectors(), "chunk_uid", "dense_vector") == list(zip(texts, expected))
+
+
+def test_vectors_stored_as_arrays_are_used_beside_packed_ones(spark, tmp_path):
+    source, store = (VectorStore(spark, str(tmp_path), name) for name in ("source", "d"))
+    synced_chunks(source, {"array": "spf"})
+    as_arrays = replace(store.collection, schema=store.collection.schema.removesuffix(", packed_vector binary"))
+    as_arrays.upsert(source.vectors())
+    chunks = synced_chunks(store, {"array": "spf", "packed": "spf spf"})
+    assert tuples(store.collection.read().dropna(subset="packed_vector"), "chunk_uid") == [("packed",)]
+    assert tuples(store.audit(chunks), "dense_dim", "synced") == [(1024, True)] * 2
+    assert tuples(store.vectors(), "dense_vector") == tuples(source.vectors(), "dense_vector") * 2
+    asked = table(spark, "search_requests", [{"request_id": 1, "query_text": "spf"}])
+    hits = tuples(store.search(asked, chunks, HASHING_ENCODER).hits, "rank", "chunk_uid", F.round("score", 3))
+    assert hits == [(1, "packed", 1.4), (2, "array", 1.0)]
+
+
 def test_a_large_backlog_keeps_what_was_stored_before_a_stop(spark, tmp_path):
     store = VectorStore(spark, str(tmp_path), "d")
     chunks = table(spark, "chunk_vectors", [{"chunk_uid": f"c{n}", "chunk_text": "text"} for n in range(40)])
