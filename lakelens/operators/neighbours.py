@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakelens.functions.batches import slices, use_small_batches
 from lakelens.functions.vectors import BLOCK_ROWS, directions, to_matrix
 from lakelens.operators.clustering import cells_for, fit_centres, nearest_centres
 from lakelens.operators.joins import TILE, tiled
@@ -48,6 +49,7 @@ def exact_neighbours(
     Up to `max_broadcast` queries are sent to the points, which are scanned once and never shuffled. More
     queries meet the points in tiles.
     """
+    use_small_batches(points.sparkSession)
     few = queries.limit(max_broadcast + 1).toArrow()
     if few.num_rows > max_broadcast:
         everywhere = F.lit(0).alias("cell")
@@ -119,20 +121,19 @@ def _contenders(
         return
     query_matrix = to_matrix(queries["vector"])
     best = np.full((queries.num_rows, match.k), -np.inf)
-    for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            block = batch.slice(start, BLOCK_ROWS).sort_by(match.point_id)
-            point_matrix = to_matrix(block["vector"])
-            allowed = _allowed(queries, block, match.filters)
-            scores = np.where(allowed, query_matrix @ point_matrix.T, -np.inf)
-            best = np.partition(np.hstack([best, scores]), -match.k, axis=1)[:, -match.k :]
-            query_at, point_at = np.nonzero(allowed & _reaches(scores, best.min(axis=1), match.k))
-            columns = [
-                queries[name].take(query_at) if name in queries.column_names else block[name].take(point_at)
-                for name in schema.names[:-1]
-            ]
-            columns.append(_pair_scores(query_matrix, query_at, point_matrix, point_at))
-            yield from pa.table(columns, schema=to_arrow_schema(schema)).to_batches()
+    for unsorted in slices(batches, BLOCK_ROWS):
+        block = unsorted.sort_by(match.point_id)
+        point_matrix = to_matrix(block["vector"])
+        allowed = _allowed(queries, block, match.filters)
+        scores = np.where(allowed, query_matrix @ point_matrix.T, -np.inf)
+        best = np.partition(np.hstack([best, scores]), -match.k, axis=1)[:, -match.k :]
+        query_at, point_at = np.nonzero(allowed & _reaches(scores, best.min(axis=1), match.k))
+        columns = [
+            queries[name].take(query_at) if name in queries.column_names else block[name].take(point_at)
+            for name in schema.names[:-1]
+        ]
+        columns.append(_pair_scores(query_matrix, query_at, point_matrix, point_at))
+        yield from pa.table(columns, schema=to_arrow_schema(schema)).to_batches()
 
 
 def _allowed(queries: pa.Table, block: pa.RecordBatch, filters: Mapping[str, str]) -> np.ndarray:

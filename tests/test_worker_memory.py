@@ -7,11 +7,13 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.udf import UserDefinedFunction
 
 from lakelens.functions import batches, vectors
+from lakelens.operators import neighbours
 from lakelens.search.dense import DenseIndex
-from tests.support import table
+from tests.support import table, tuples
 
 MB = 1024 * 1024
 
@@ -68,3 +70,20 @@ def test_an_index_is_built_from_small_batches(spark, tmp_path):
     chunks = table(session, "chunk_vectors", [("a#0", "a", "o/r", "PR", 0, "spf", [1.0, 0.0])])
     DenseIndex(session, str(tmp_path), 2).build(chunks)
     assert largest_batch(session) < 5 * MB
+
+
+def test_scoring_holds_a_few_megabytes_of_points(spark):
+    points = pa.record_batch({"point": np.arange(10_000), "vector": embeddings(10_000)})
+    queries = pa.table({"query": np.arange(10), "vector": embeddings(10)})
+    schema = StructType.fromDDL("query bigint, point bigint, score double")
+    pairs = neighbours._contenders(queries, [points], neighbours.Match("query", "point", 1), schema)
+    n_pairs, peak = rows_and_peak_bytes(pairs)
+    assert n_pairs == 10 and peak < 16 * MB
+
+
+def test_an_exact_search_gets_small_batches(spark):
+    session = spark.newSession()
+    queries, points = (table(session, f"{name} int, vector array<float>", [(1, [2.0])]) for name in ("query", "point"))
+    found = neighbours.exact_neighbours(queries, points, neighbours.Match("query", "point", 1))
+    assert tuples(found, "score") == [(4.0,)]
+    assert largest_batch(found.sparkSession) < 5 * MB
