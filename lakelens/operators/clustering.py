@@ -12,6 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.functions.batches import slices, use_small_batches
 from lakelens.functions.vectors import BLOCK_ROWS, from_matrix, to_matrix
 from lakelens.sources.storage import materialize
 
@@ -58,6 +59,7 @@ def fit_centres(points: DataFrame, n_points: int, k: int) -> np.ndarray | None:
         raise ValueError(f"The number of centres must be from 1 to {MAX_CENTRES}, not {k}")
     if not n_points:
         return None
+    use_small_batches(points.sparkSession)
     vectors, centres = points.select("vector"), None
     for n_seeds in np.unique(np.linspace(0, k, SEEDING_ROUNDS + 1).astype(int))[1:]:
         centres = _with_more_seeds(vectors, centres, int(n_seeds))
@@ -87,10 +89,7 @@ def nearest_centres(spark: SparkSession, centres: np.ndarray, n: int) -> Column:
 
 
 def _blocks(columns: Iterable[pa.Array], n_centres: int) -> Iterator[np.ndarray]:
-    size = min(BLOCK_ROWS, DISTANCES_AT_ONCE // n_centres)
-    for vectors in columns:
-        for start in range(0, len(vectors), size):
-            yield to_matrix(vectors.slice(start, size))
+    return map(to_matrix, slices(columns, min(BLOCK_ROWS, DISTANCES_AT_ONCE // n_centres)))
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.udf import UserDefinedFunction
 
 from lakelens.functions import batches, vectors
-from lakelens.operators import neighbours
+from lakelens.operators import clustering, neighbours
 from lakelens.search.dense import DenseIndex
 from tests.support import table, tuples
 
@@ -87,3 +87,10 @@ def test_an_exact_search_gets_small_batches(spark):
     found = neighbours.exact_neighbours(queries, points, neighbours.Match("query", "point", 1))
     assert tuples(found, "score") == [(4.0,)]
     assert largest_batch(found.sparkSession) < 5 * MB
+
+
+def test_finding_the_nearest_centres_holds_a_few_megabytes_of_distances(spark):
+    centres = vectors.to_matrix(embeddings(500))
+    rank_centres = worker_function(lambda _: clustering.nearest_centres(spark, centres, 1))
+    n_rows, peak = rows_and_peak_bytes(rank_centres([embeddings(10_000)]))
+    assert n_rows == 10_000 and peak < 24 * MB
