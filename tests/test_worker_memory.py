@@ -2,6 +2,7 @@
 
 import gc
 import tracemalloc
+import unicodedata
 from unittest.mock import patch
 
 import numpy as np
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.udf import UserDefinedFunction
 
-from lakelens.functions import batches, vectors
+from lakelens.functions import batches, markdown, vectors
 from lakelens.operators import clustering, neighbours
 from lakelens.search.dense import DenseIndex
-from tests.support import table, tuples
+from tests.support import evaluate, table, tuples
 
 MB = 1024 * 1024
 
@@ -94,3 +95,16 @@ def test_finding_the_nearest_centres_holds_a_few_megabytes_of_distances(spark):
     rank_centres = worker_function(lambda _: clustering.nearest_centres(spark, centres, 1))
     n_rows, peak = rows_and_peak_bytes(rank_centres([embeddings(10_000)]))
     assert n_rows == 10_000 and peak < 24 * MB
+
+
+def test_normalising_keeps_nothing_of_earlier_batches(spark):
+    texts = pa.array(["ﬁ\n" + "가나 word " * 60] * 5000)
+    n_rows, peak = rows_and_peak_bytes(worker_function(markdown.nfkc)([texts] * 12))
+    assert n_rows == 60_000 and peak < 8 * MB
+
+
+def test_normalising_line_by_line_equals_normalising_the_whole_text(spark):
+    # Marks and syllables broken across lines, made up for the test.
+    texts = ["e\n\u0301", "e\u0301\r\n\u1112\n\u1161\u11ab", "a\u0301\n\u0323ﬁ\n\n", "\n", "", "ｘ" * MB]
+    expected = [unicodedata.normalize("NFKC", text) for text in texts]
+    assert evaluate(spark, markdown.nfkc, "string", [*texts, None]) == [*expected, None]
