@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakelens.functions.batches import use_small_batches
 from lakelens.search.hybrid import DEFAULT_WEIGHTS, Collection, Weights, answers
 from lakelens.sources.storage import materialize
 from lakelens.sources.tables import BatchTable
@@ -21,4 +22,6 @@ class SearchResponder(TableJob):
         self._weights = weights
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, which a setting on the collection's session does not reach.
+        use_small_batches(batch.sparkSession)
         self.table.write(answers(materialize(batch), self._collection, self._weights), batch_id)

@@ -14,6 +14,8 @@ from pyspark.sql.udf import UserDefinedFunction
 from lakelens.functions import batches, markdown, vectors
 from lakelens.operators import clustering, neighbours
 from lakelens.search.dense import DenseIndex
+from lakelens.search.hybrid import Collection
+from lakelens.streaming.search import SearchResponder
 from tests.support import evaluate, table, tuples
 
 MB = 1024 * 1024
@@ -108,3 +110,18 @@ def test_normalising_line_by_line_equals_normalising_the_whole_text(spark):
     texts = ["e\n\u0301", "e\u0301\r\n\u1112\n\u1161\u11ab", "a\u0301\n\u0323ﬁ\n\n", "\n", "", "ｘ" * MB]
     expected = [unicodedata.normalize("NFKC", text) for text in texts]
     assert evaluate(spark, markdown.nfkc, "string", [*texts, None]) == [*expected, None]
+
+
+def test_a_stream_of_requests_is_answered_from_small_batches(spark, tmp_path):
+    session, sizes = spark.newSession(), []
+
+    class Measured(SearchResponder):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            sizes.append(largest_batch(batch.sparkSession))
+
+    chunks = table(session, "chunk_vectors", [("a#0", "a", "o/r", "PR", 0, "spf", [1.0, 0.0])])
+    asked = table(session, "search_requests", [{"request_id": 1, "query_text": "spf", "dense_vector": [1.0, 0.0]}])
+    answered = Measured(session, str(tmp_path), Collection.of(chunks, 2)).replay([asked])
+    assert tuples(answered, "doc_uids") == [(["a"],)]
+    assert max(sizes) < 5 * MB
