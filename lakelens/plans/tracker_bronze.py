@@ -63,10 +63,13 @@ def landing_to_bronze(
         landed = zone.days(entity, days)
         parsed = landing.parse_lines(entity, zone.lines(entity, days)).persist()
         try:
-            return LoadCounts(
-                records=bronze.records(entity).replace_days(landing.sound_records(parsed), landed),
-                broken_lines=bronze.broken_lines(entity).replace_days(landing.broken_lines(parsed), landed),
-            )
+            lines, seen = storage.counted(parsed)
+            n_records = bronze.records(entity).replace_days(landing.sound_records(lines), landed)
+            broken = landing.broken_lines(parsed)
+            # If every line was a record, there is no need to look again. A write of no rows loses its count of lines.
+            if n_records and n_records == seen.get["n_rows"]:
+                broken = broken.limit(0)
+            return LoadCounts(records=n_records, broken_lines=bronze.broken_lines(entity).replace_days(broken, landed))
         finally:
             parsed.unpersist()
 

@@ -2,9 +2,10 @@
 
 import logging
 import math
+from collections import Counter
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.documents.embedding import Encoder
@@ -36,6 +37,7 @@ COLLECTION = (
     "dense_vector array<float>, sparse_vector struct<indices array<int>, weights array<double>>, packed_vector binary"
 )
 PROGRESS = "embed_model string, chunks_version int, collection_version int"
+ACTIONS = ("new", "changed", "deleted")
 # A vector is many times larger than a short text, so tasks are sized by rows rather than by input bytes.
 CHUNKS_PER_TASK = 50_000
 # The most embedding work that a stop can undo.
@@ -43,10 +45,14 @@ CHUNKS_PER_WRITE = 200_000_000
 
 
 class VectorStore:
-    """The collection of vectors, and the sync state that says which text and model each one came from."""
+    """The collection of vectors, and the sync state that says which text and model each one came from.
+
+    `n_synced` has the number of chunks per action in the syncs that this object has finished.
+    """
 
     def __init__(self, spark: SparkSession, location: str, dataset: str):
         self.spark = spark
+        self.n_synced: Counter[str] = Counter()
         folder = f"{location}/{dataset}"
         self.collection = KeyedTable(
             spark, f"{folder}/vector_collection", COLLECTION, ["chunk_uid"], compression="zstd"
@@ -82,7 +88,8 @@ class VectorStore:
             return no_rows(self.spark, "chunk_uid string, action string")
         else:
             in_scope = key_filter(materialize(chunks.keys_changed_since(last.chunks_version)))
-            done = self.sync(materialize(chunks.read(only=in_scope)), encoder, run_date, in_scope=in_scope)
+            written = chunks.current_since(last.chunks_version).dropna(subset=list(chunks.keys))
+            done = self.sync(written, encoder, run_date, in_scope=in_scope)
         reached = map(F.lit, (encoder.name, version, self.collection.version()))
         self._progress.upsert(self.spark.range(1).select(*reached).toDF(*self._progress.read().columns))
         return done
@@ -102,15 +109,24 @@ class VectorStore:
         """
         make_folder(self.spark, self.collection.path)
         self._record_state()
-        pending, n_pending = materialize_counted(self.pending(chunks, encoder.name, in_scope))
+        is_first_sync, found = self.state.version() == 0, Observation()
+        counts = [F.count_if(F.col("action") == action).alias(action) for action in ACTIONS]
+        pending, n_pending = materialize_counted(self.pending(chunks, encoder.name, in_scope).observe(found, *counts))
         log.info("Chunks to sync with %s: %d", encoder.name, n_pending)
         n_writes = math.ceil(n_pending / chunks_per_write)
         for write in range(n_writes):
-            due = pending.where(F.pmod(F.xxhash64("chunk_uid"), n_writes) == write) if n_writes > 1 else pending
+            in_write = F.pmod(F.xxhash64("chunk_uid"), n_writes) == write if n_writes > 1 else F.lit(True)
+            due = pending.where(in_write)
+            if is_first_sync:
+                # Every named chunk is pending, so a join would shuffle all the text and leave none out.
+                texts = chunks.where(in_write & F.isnotnull("chunk_uid"))
+            else:
+                texts = chunks.join(due, "chunk_uid", "left_semi")
             n_tasks = max(self.spark.sparkContext.defaultParallelism, n_pending // n_writes // CHUNKS_PER_TASK)
-            texts = chunks.join(due, "chunk_uid", "left_semi").repartition(n_tasks, "chunk_uid")
-            self.collection.upsert(_with_vectors(texts, encoder, run_date), remove=due.where("action = 'deleted'"))
+            vectors = _with_vectors(texts.repartition(n_tasks, "chunk_uid"), encoder, run_date)
+            self.collection.upsert(vectors, remove=due.where("action = 'deleted'"))
             self._record_state()
+        self.n_synced += Counter(found.get)
         return pending
 
     def build_indexes(self, dim: int) -> None:
@@ -195,8 +211,8 @@ def sync_vectors(
     spark: SparkSession, gold_location: str, dataset: str, encoder: Encoder, run_date: date
 ) -> dict[str, int]:
     """Sync the collection with the stored gold chunks. Returns the number of chunks per action."""
-    gold = TrackerGold(spark, gold_location, dataset)
+    gold, store = TrackerGold(spark, gold_location, dataset), VectorStore(spark, gold_location, dataset)
     require(spark, gold.documents.path)
     with scratch_scope(spark):
-        done = VectorStore(spark, gold_location, dataset).follow(gold.chunks, encoder, run_date)
-        return dict(done.groupBy("action").count().collect())
+        store.follow(gold.chunks, encoder, run_date)
+    return dict(store.n_synced)

@@ -139,6 +139,11 @@ def stopping_before_write(table_name: str):
         yield
 
 
+def optimized_plan(frame) -> str:
+    """The logical plan as Spark would run it."""
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def final_plan(frame) -> str:
     """The physical plan as it was in the end, after running it."""
     frame.collect()

@@ -19,18 +19,43 @@ from lakelens import cli
 from lakelens.documents.embedding import HASHING_ENCODER, hashed_words
 from lakelens.functions.times import Period
 from lakelens.functions.vectors import directions
+from lakelens.operators import joins
 from lakelens.operators.joins import key_filter
-from lakelens.plans import conversations, customer, daily, queries, tracker_gold
+from lakelens.plans import conversations, customer, daily, queries, tracker_gold, vector_sync
+from lakelens.plans.tracker_bronze import TrackerBronze, landing_to_bronze
 from lakelens.plans.tracker_gold import TrackerGold, silver_to_gold
 from lakelens.plans.tracker_silver import TrackerSilver, bronze_to_silver
 from lakelens.plans.vector_sync import VectorStore
 from lakelens.search.hybrid import Collection, hybrid_search
 from lakelens.sources.raw import RUN_DATE, SCHEMAS, location_and_dataset, read_table, table_path
+from lakelens.sources.tables import PartitionedTable
 from lakelens.streaming.conversations import MessageStore
 from lakelens.tracker.entities import ENTITIES
 from tests import plain_text
-from tests.records import bronze, card, comment, event, issue
-from tests.support import assert_same_table, defined, dicts, stopping_before_write, table, tuples
+from tests.records import bronze, card, comment, event, issue, pull_request
+from tests.support import assert_same_table, defined, dicts, optimized_plan, stopping_before_write, table, tuples
+
+
+def test_bronze_looks_for_broken_lines_only_if_some_line_was_no_record(spark, tmp_path):
+    landed = tmp_path / "landing/comments/date=2025-01-01/lines.jsonl"
+    landed.parent.mkdir(parents=True)
+    stored = TrackerBronze(spark, str(tmp_path), "bronze")
+    records, side_table = stored.records("comments"), stored.broken_lines("comments")
+
+    def load(*lines: str) -> tuple[list, list, bool]:
+        landed.write_text("".join(f"{line}\n" for line in lines))
+        replace_days = PartitionedTable.replace_days
+        with patch.object(PartitionedTable, "replace_days", autospec=True, side_effect=replace_days) as writes:
+            landing_to_bronze(spark, str(tmp_path / "landing"), str(tmp_path), "bronze", Period())
+        looked = any(call.args[1].inputFiles() for call in writes.call_args_list if call.args[0] == side_table)
+        return tuples(records.read(), "comment_id"), tuples(side_table.read(), "broken_line"), looked
+
+    # A sound and a deliberately cut-off line, made up for the test.
+    sound, cut = '{"comment_id": 7}', '{"comment_id": 8, "bo'
+    assert load(sound, cut, "") == ([(7,)], [("",), (cut,)], True)
+    assert load(sound, sound) == ([(7,), (7,)], [], False)
+    assert load(cut) == ([], [(cut,)], True)
+    assert load()[:2] == ([], [])
 
 
 def test_silver_is_the_same_for_days_out_of_order_and_repeated(spark, tiny, tmp_path):
@@ -81,6 +106,61 @@ def test_gold_built_in_steps_and_through_a_stop_equals_gold_built_at_once(spark,
         assert_same_table(getattr(stepwise, name).read(), getattr(at_once, name).read())
 
 
+def test_gold_tables_share_one_count_of_comments_and_events(spark, tmp_path):
+    silver = TrackerSilver(spark, str(tmp_path), "silver")
+    records = [issue(1), issue(1), issue(2), issue(3), pull_request(1), card(1, 1), card(2, None)]
+    records += [*(comment(n, 1) for n in (1, 1, 2, 3)), comment(4, 1, parent_type="PR"), comment(5, 9)]
+    records += [comment(6, None), comment(7, 1, parent_type=None), event("x", None), *(event(n, 2) for n in "abcc")]
+    for name, rows in bronze(spark, records).items():
+        silver.merge(ENTITIES[name], rows)
+    with (
+        patch.object(joins, "ROWS_PER_SALT", 2),
+        patch.object(joins, "key_sizes", side_effect=AssertionError("counted again")),
+        patch.object(joins, "lookup", side_effect=AssertionError("a busy item was not salted")),
+    ):
+        silver_to_gold(spark, str(tmp_path), str(tmp_path / "shared"), "silver")
+    shared, apart = (TrackerGold(spark, str(tmp_path / folder), "silver") for folder in ("shared", "apart"))
+    assert tuples(shared.details.read(), "item_type", "item_id", "n_comments", "n_events") == [
+        ("ISSUE", 1, 3, 0),
+        ("ISSUE", 2, 0, 3),
+        ("ISSUE", 3, 0, 0),
+        ("PR", 1, 1, 0),
+    ]
+    for name in ("documents", "details", "timelines"):
+        getattr(apart, f"update_{name}")(silver.read(), lambda rows: rows)
+        assert_same_table(getattr(shared, name).read(), getattr(apart, name).read())
+
+
+def test_a_first_sync_encodes_every_named_chunk_without_a_join(spark, tmp_path):
+    store, texts = VectorStore(spark, str(tmp_path), "d"), [("a", "x"), ("a", "x"), ("b", None), ("c", ""), (None, "y")]
+    chunks = table(spark, "chunk_vectors", [{"chunk_uid": uid, "chunk_text": text} for uid, text in texts])
+    with patch.object(vector_sync, "_with_vectors", wraps=vector_sync._with_vectors) as encoding:
+        store.sync(chunks.withColumn("text_hash", F.unhex(F.md5("chunk_text"))), HASHING_ENCODER, RUN_DATE)
+    assert tuples(store.collection.read(), "chunk_uid") == [("a",), ("a",), ("b",), ("c",)]
+    assert "Join" not in optimized_plan(encoding.call_args.args[0])
+
+
+def test_a_later_sync_counts_its_actions_and_opens_no_older_chunks(spark, tmp_path):
+    gold = TrackerGold(spark, str(tmp_path), "d")
+    Path(gold.documents.path).mkdir(parents=True)
+    sync = partial(vector_sync.sync_vectors, spark, str(tmp_path), "d", HASHING_ENCODER, RUN_DATE)
+
+    def write(texts: dict, removed: str = "") -> None:
+        rows = [(f"{doc}#0", doc, "PR", "o/r", 0, text, text.encode()) for doc, text in texts.items()]
+        gold.chunks.upsert(table(spark, gold.chunks.schema, rows), remove=table(spark, "doc_uid string", zip(removed)))
+
+    assert sync() == {}
+    write({"a": "x", "b": "y", "c": "z"})
+    assert sync() == {"new": 3}
+    write({"a": "draft", "d": "added", None: "of no document"})
+    write({"a": "edited"}, removed="b")
+    # Files corrupted for the test, so that opening one fails.
+    for path in Path(gold.chunks.path).rglob("version=1/part-*"):
+        path.write_bytes(b"deliberately unreadable")
+    assert sync() == {"new": 1, "changed": 1, "deleted": 1}
+    assert sync() == {}
+
+
 def test_sync_encodes_only_what_changed_and_survives_a_stop(spark, tmp_path):
     store, later = VectorStore(spark, str(tmp_path), "d"), date(2026, 1, 2)
 
