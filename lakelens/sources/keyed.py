stream_landing_to_silver: work on each batch once

Symptom: Streaming 658,000 landed records into silver read 5.9 million rows and parsed every line three times.
Evidence: The quarantine scanned the parsed batch for its days, then read and parsed those days' files again for invalid records and again for broken lines; the merge typed and ranked the batch a second time only to pick out stored keys.
Fix: The batch notes its days and files while it is parsed and the quarantine reuses it, parsing a day once more only if its files differ from the batch's; the merge skips the second pass when the table is smaller than the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1600 -> 885 s, shuffle 2.03 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 4.44 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 168 -> 172 MB; at 6 GB of input CPU 5159 -> 2898 s, shuffle 12.41 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 50.60 -> 26.46 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1694 -> 1251 s, shuffle 2.02 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 4.42 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 168 -> 172 MB.

@@ -91,8 +91,12 @@ class KeyedTable:
         return self._commit(self._as_changes(rows, remove), self.version() + 1)
 
     def newer(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
-        """Those of `rows`, one per key, that are new or greater in `recency` than the stored row."""
-        stored = self.read_keys(rows).select(*self.keys, F.struct(*recency).alias("_stored"))
+        """Those of `rows`, one per key, that are new or greater in `recency` than the stored row.
+
+        Picking out their stored keys computes `rows` a second time, so a table smaller than they are is read whole.
+        """
+        stored = self.read() if self._is_smaller_than(rows) else self.read_keys(rows)
+        stored = stored.select(*self.keys, F.struct(*recency).alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored"))
         return rows.join(stored, list(self.keys), "left").where(is_newer).drop("_stored")
 
@@ -165,6 +169,15 @@ class KeyedTable:
             few = ranges.agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()
         return F.expr(" or ".join(f"`{key}` between {row.low} and {row.high}" for row in few) or "false")
 
+    def _is_smaller_than(self, rows: DataFrame) -> bool:
+        """Whether the table has files, and those that a reader opens hold fewer bytes than `rows`."""
+        layers = self._layers()
+        if layers is None:
+            return False
+        kind, start, later = layers
+        folders = [self._folder(kind, start), *(self._folder(CHANGES, version) for version in later)]
+        return sum(storage.size_in_bytes(self.spark, folder) for folder in folders) < storage.estimated_bytes(rows)
+
     def _is_worth_compacting(self) -> bool:
         """A large table is not rewritten for a few small changes, until their folders become too many to open."""
         kind, start, later = self._layers() or (CHANGES, 0, [])

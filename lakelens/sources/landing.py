@@ -1,5 +1,6 @@
 """The landing zone: tracker records as JSON lines under `<entity>/date=<day>/`, exactly as extracted."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -55,6 +56,11 @@ class LandingZone:
         storage.make_folder(self.spark, path)
         return storage.file_stream(self.spark, LINES).text(path).withColumnRenamed("date", "ingest_date")
 
+    def files(self, entity: str, days: Collection[date] | Period = ALL_TIME) -> set[tuple[date, str]]:
+        """The day and URL of each file behind `lines`. None is opened."""
+        urls = self.lines(entity, days).inputFiles()
+        return {(date.fromisoformat(re.findall("/date=([^/]+)/", url)[-1]), url) for url in urls}
+
     def _table(self, entity: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.location}/{entity}", LINES, "date", file_format="text")
 

@@ -47,6 +47,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, from the files that they come from; 0 without files. Nothing is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) if rows.inputFiles() else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are absent."""
     file_system, located = _locate(spark, path)

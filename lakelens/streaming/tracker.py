@@ -1,8 +1,9 @@
 """Streams over tracker records."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +31,8 @@ class SilverLoader(TableJob):
     """Merges one entity's landed lines into silver, quarantining broken lines and invalid records.
 
     The quarantine of a day that a batch touches is made anew from all its landed files, so that it is right
-    whether the batch adds to the day or the day was landed again.
+    whether the batch adds to the day or the day was landed again. A day whose files are exactly those that the
+    batch took is not read a second time for that.
     """
 
     def __init__(self, zone: LandingZone, silver: TrackerSilver, entity: Entity):
@@ -40,16 +42,21 @@ class SilverLoader(TableJob):
         self._entity = entity
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(landing.parse_lines(self._entity.name, batch))
+        taken = Observation()
+        lines = batch.withColumn("file", F.struct("ingest_date", F.input_file_name()))
+        lines = lines.observe(taken, F.collect_set("file").alias("files"))
+        parsed = materialize(landing.parse_lines(self._entity.name, lines))
         steps = {
-            "quarantine": partial(self._quarantine, parsed),
+            "quarantine": partial(self._quarantine, parsed, set(taken.get["files"])),
             "merge": partial(self._silver.merge, self._entity, landing.sound_records(parsed)),
         }
         side_by_side(self._silver.spark, steps)
 
-    def _quarantine(self, batch: DataFrame) -> int:
-        name, days = self._entity.name, {day for (day,) in batch.select("ingest_date").distinct().collect()}
-        parsed = landing.parse_lines(name, self._zone.lines(name, days))
+    def _quarantine(self, parsed: DataFrame, files: set[tuple[date, str]]) -> int:
+        name, days = self._entity.name, {day for day, _ in files}
+        if days_to_reread := {day for day, _ in files ^ self._zone.files(name, days)}:
+            reread = materialize(landing.parse_lines(name, self._zone.lines(name, days_to_reread)))
+            parsed = parsed.where(F.col("ingest_date").isin(days - days_to_reread)).union(reread)
         unreadable = landing.broken_lines(parsed).select(
             F.lit(name), F.lit(None), "ingest_date", F.lit(["bad_json"]), "broken_line"
         )

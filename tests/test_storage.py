@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from lakelens.functions.times import Period
 from lakelens.session import side_by_side
 from lakelens.sources import landing, sheets, storage
-from lakelens.sources.keyed import CHANGES, FULL, SHELF_SIZE, KeyedTable
+from lakelens.sources.keyed import CHANGES, DELETED, FULL, SHELF_SIZE, KeyedTable
 from lakelens.sources.tables import BatchTable, MonthlyTable, PartitionedTable, SnapshotTable
-from tests.support import final_plan, settings, table, tuples
+from tests.support import final_plan, optimized_plan, settings, table, tuples
 
 PAIRS = "k int, v string"
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
@@ -101,6 +101,19 @@ def test_a_few_keys_are_read_without_scanning_the_rest(spark, keyed):
     assert 3 <= scan.metrics().apply("numOutputRows").value() <= 100_000
 
 
+@pytest.mark.parametrize(("n_added", "n_scans"), [(0, 3), (20_000, 1)])
+def test_only_a_batch_smaller_than_the_table_picks_out_its_keys(spark, keyed, tmp_path, n_added, n_scans):
+    keyed.upsert(spark.range(1000).selectExpr("nullif(id, 0) as k", "'m' as v"))
+    keyed.upsert(table(spark, PAIRS, [(5, "y")]), remove=table(spark, "k int", [(6,)]))
+    winning, losing = [(None, "a"), (1, "x"), (1, "x"), (6, "a")], [(2, "m"), (3, ""), (4, None), (5, "x")]
+    added = spark.range(1000, 1000 + n_added).selectExpr("int(id) as k", "md5(string(id)) as v")
+    table(spark, PAIRS, winning + losing).union(added).coalesce(1).write.parquet(str(tmp_path / "batch"))
+    newer = keyed.newer(spark.read.parquet(str(tmp_path / "batch")), ["v"])
+    assert tuples(newer) == tuples(table(spark, PAIRS, winning).union(added))
+    scans = [line for line in optimized_plan(newer).splitlines() if "Relation" in line and DELETED not in line]
+    assert len(scans) == n_scans
+
+
 def test_reconcile_writes_only_differences_within_its_part(spark, keyed):
     keyed.upsert(table(spark, PAIRS, [(1, "same"), (2, ""), (3, "gone"), (9, "outside")]))
     wanted = table(spark, PAIRS, [(1, "same"), (2, None), (4, "new")])

@@ -2,6 +2,7 @@
 
 import os
 import time
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakelens.plans.tracker_silver import TrackerSilver
 from lakelens.search.hybrid import Collection
+from lakelens.sources import landing
 from lakelens.sources.keyed import KeyedTable
 from lakelens.sources.landing import LandingZone
 from lakelens.sources.raw import SCHEMAS, read_table, stream_table
@@ -172,6 +174,41 @@ def test_landed_files_stream_into_silver_once(spark, tmp_path):
     assert tuples(silver.quarantined(), "record_id", "failed_rules") == [("2", ["bad_state"])]
 
 
+def test_a_day_is_parsed_again_only_if_it_has_files_outside_the_batch(spark, tmp_path):
+    zone, silver = LandingZone(spark, str(tmp_path / "landed 파일")), TrackerSilver(spark, str(tmp_path), "silver")
+
+    def add_file(path: str, text: str) -> None:
+        Path(zone.location, "issues", path).parent.mkdir(exist_ok=True)
+        Path(zone.location, "issues", path).write_text(text)
+
+    def catch_up() -> tuple[set, list]:
+        """The folders that were parsed besides the batch, and the day and rule of each quarantined row."""
+        with patch.object(landing, "parse_lines", wraps=landing.parse_lines) as parsing:
+            SilverLoader(zone, silver, ISSUES).start(zone.stream_lines("issues")).awaitTermination()
+        again = {Path(url).parent.name for call in parsing.call_args_list[1:] for url in call.args[1].inputFiles()}
+        return again, tuples(silver.quarantined(), F.day("ingest_date"), F.array_join("failed_rules", ","))
+
+    records = [issue(1, title=None, body=""), issue(2, state=None), issue(2, state=None), issue(3, on=2, state="?")]
+    zone.land("issues", table(spark, "raw_issues", records))
+    # Deliberately broken lines and empty files, made up for the test.
+    add_file("date=2025-01-02/odd lines.jsonl", '{"issue_id": null}\n\n')
+    set_aside = [(1, "bad_state"), (1, "bad_state"), (2, "bad_json"), (2, "bad_json"), (2, "bad_state")]
+    assert catch_up() == (set(), set_aside)
+
+    add_file("date=2025-01-01/late.jsonl", '{"issue_id": 4, "re\n')
+    zone.land("issues", table(spark, "raw_issues", [issue(5, on=3), issue(6, on=3, created_at="")]))
+    set_aside = [(1, "bad_json"), *set_aside, (3, "bad_created_at")]
+    assert catch_up() == ({"date=2025-01-01"}, set_aside)
+
+    add_file("date=2025-01-03/late.jsonl", '{"issue_id": 7, "repo": "o/r", "number": 7}\n')
+    set_aside.append((3, "bad_created_at,bad_state,bad_updated_at"))
+    assert catch_up() == ({"date=2025-01-03"}, set_aside)
+
+    add_file("date=2025-01-04/empty.jsonl", "")
+    assert catch_up() == (set(), set_aside)
+    assert tuples(silver.tables["issues"].read(), "issue_id") == [(1,), (5,)]
+
+
 def test_a_running_stream_takes_in_what_lands_after_its_start(spark, tmp_path):
     zone, silver = LandingZone(spark, str(tmp_path / "landing")), TrackerSilver(spark, str(tmp_path), "silver")
     stream = SilverLoader(zone, silver, ISSUES).start(zone.stream_lines("issues"), every="200 milliseconds")
