@@ -31,6 +31,7 @@ from lakelens.sources.raw import RUN_DATE, SCHEMAS, location_and_dataset, read_t
 from lakelens.sources.tables import PartitionedTable
 from lakelens.streaming.conversations import MessageStore
 from lakelens.tracker.entities import ENTITIES
+from lakelens.tracker.items import activity_counts
 from tests import plain_text
 from tests.records import bronze, card, comment, event, issue, pull_request
 from tests.support import assert_same_table, defined, dicts, optimized_plan, stopping_before_write, table, tuples
@@ -129,6 +130,8 @@ def test_gold_tables_share_one_count_of_comments_and_events(spark, tmp_path):
     for name in ("documents", "details", "timelines"):
         getattr(apart, f"update_{name}")(silver.read(), lambda rows: rows)
         assert_same_table(getattr(shared, name).read(), getattr(apart, name).read())
+    plan = optimized_plan(activity_counts(silver.read()))
+    assert plan.count("Aggregate") == 1 and "Join" not in plan
 
 
 def test_a_first_sync_encodes_every_named_chunk_without_a_join(spark, tmp_path):
